@@ -1,0 +1,173 @@
+"""Streams that watch the serving system: failed lookups, lost events and reached caps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from bidloom.functions.clock import MINUTE_MS, SECOND_MS, floor_to
+from bidloom.operators.inventory.snapshot import with_campaign
+from bidloom.operators.reports.fill import is_filled
+from bidloom.operators.state.counters import PAIR, in_windows, running_counters
+from bidloom.operators.telemetry.series import HAS_READING, SERIES, increases
+from bidloom.plans.intervals import coverage, is_covered
+from bidloom.plans.skew import lookup_join
+from bidloom.policy import DEFAULT_POLICY, Policy
+from bidloom.sources import schemas
+from bidloom.sources.outputs import AppendTable, SnapshotTable, UpsertTable
+from bidloom.sources.scratch import materialize
+from bidloom.streaming.base import StreamJob
+
+
+class FailOpenRate(StreamJob):
+    """Per minute, the share of lookups that timed out or failed. Scrapes must come in order of ``ts_millis``."""
+
+    COUNTS = ("lookups", "timeouts", "errors")
+    SCHEMA = "minute_ms bigint, lookups double, timeouts double, errors double, fail_open_rate double"
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        super().__init__(spark, output_dir)
+        self.minutes = UpsertTable(spark, f"{output_dir}/fail_open_rate", self.SCHEMA, ["minute_ms"])
+        self.last_readings = SnapshotTable(spark, f"{output_dir}/last_readings", schemas.METRIC_SAMPLES)
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return stream.where(f"metric = 'lookup_duration_seconds_bucket' AND le = '+Inf' AND {HAS_READING}")
+
+    def commit(self, batch: DataFrame, number: int) -> None:
+        last = self.last_readings.read(before=number)
+        series = F.struct(*SERIES).alias("series")
+        read_through = last.select(series, F.col("ts_millis").alias("read_through"))
+        new = lookup_join(batch.select("*", series), read_through, ["series"], spread_by="ts_millis")
+        samples = last.unionByName(new.where("read_through IS NULL OR ts_millis > read_through").select(*last.columns))
+
+        gained = increases(samples).select(
+            floor_to(F.col("ts_millis"), MINUTE_MS).alias("minute_ms"),
+            F.col("increase").alias("lookups"),
+            F.expr("if(tag = 'timeout', increase, 0) AS timeouts"),
+            F.expr("if(tag = 'error', increase, 0) AS errors"),
+        )
+        touched = batch.select(floor_to(F.col("ts_millis"), MINUTE_MS).alias("minute_ms"))
+        totals = (
+            gained.unionByName(self.minutes.read(before=number, matching=touched).drop("fail_open_rate"))
+            .groupBy("minute_ms")
+            .agg(*(F.sum(name).alias(name) for name in self.COUNTS))
+        )
+        self.minutes.write(totals.withColumn("fail_open_rate", F.expr("try_divide(timeouts + errors, lookups)")), number)
+        latest = (F.max("ts_millis").alias("ts_millis"), F.max_by("reading", "ts_millis").alias("reading"))
+        self.last_readings.write(samples.groupBy(*SERIES).agg(*latest), number)
+
+    def summary(self) -> DataFrame:
+        return self.minutes.read().where("lookups > 0")
+
+
+def both_topics(results: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Filled results and impressions as one stream of events, the input of ``LostEvents``."""
+    fills = results.where(is_filled()).withColumnRenamed("winner_campaign_id", "campaign_id")
+    shared = ("record_id", *PAIR, "ts_millis")
+    return fills.selectExpr("'auction_results' AS topic", *shared).unionByName(
+        impressions.selectExpr("'impressions' AS topic", *shared)
+    )
+
+
+class LostEvents(StreamJob):
+    """Keeps in ``unmatched`` the events whose counterpart has not come, in any order of arrival.
+
+    An impression matches a result of the same user and campaign at most ``max_delay_ms`` before it.
+    A stream-stream join would have to give up at a watermark and would pair every two events of a
+    burst. Instead, ``vouched`` records the times at which each topic's events have a counterpart.
+    """
+
+    KEYS = ("topic", *PAIR, "block")
+    EVENTS = "topic string, record_id bigint, user_id string, campaign_id string, ts_millis bigint"
+    VOUCHED = "topic string, user_id string, campaign_id string, block bigint, covered_from bigint, covered_until bigint"
+
+    def __init__(self, spark: SparkSession, output_dir: str, max_delay_ms: int = SECOND_MS) -> None:
+        super().__init__(spark, output_dir)
+        self.max_delay_ms = max_delay_ms
+        self.unmatched = SnapshotTable(spark, f"{output_dir}/unmatched_events", self.EVENTS)
+        self.vouched = AppendTable(spark, f"{output_dir}/vouched_times", self.VOUCHED)
+
+    def commit(self, batch: DataFrame, number: int) -> None:
+        ts, length = F.col("ts_millis"), self.max_delay_ms + 1
+        for_other_topic = batch.selectExpr(
+            "if(topic = 'impressions', 'auction_results', 'impressions') AS topic",
+            *PAIR,
+            f"ts_millis - if(topic = 'impressions', {self.max_delay_ms}, 0) AS start",
+        )
+        self.vouched.write(coverage(for_other_topic, self.KEYS[:-1], F.col("start"), length), number)
+
+        first_ms, last_ms = (time or 0 for time in batch.agg(F.min(ts), F.max(ts)).first())
+        nearby = (
+            self.vouched.read()
+            .where(F.col("block").between(first_ms - 2 * length, last_ms + length))
+            .groupBy(*self.KEYS)
+            .agg(F.min("covered_from").alias("covered_from"), F.max("covered_until").alias("covered_until"))
+        )
+        events = self.unmatched.read(before=number).unionByName(batch).withColumn("block", floor_to(ts, length))
+        waiting = lookup_join(events, nearby, self.KEYS).where(~F.coalesce(is_covered(ts), F.lit(False)))
+        self.unmatched.write(waiting.select(*self.unmatched.columns).distinct(), number)
+
+
+class CapReached(StreamJob):
+    """Appends to ``events`` the impression that brings a run to its campaign's cap.
+
+    Impressions must come in order of (ts_millis, record_id). ``runs`` holds the counters that can still
+    be continued, with the last impression that each has counted.
+    """
+
+    EVENTS = "record_id bigint, user_id string, campaign_id string, frequency_cap int, run_start_ms bigint, ts_millis bigint"
+    RUNS = """
+        user_id string, campaign_id string, window_end_ms bigint, counter bigint, run_start_ms bigint,
+        last struct<ts_millis: bigint, record_id: bigint>
+    """
+
+    def __init__(self, campaigns: DataFrame, output_dir: str, policy: Policy = DEFAULT_POLICY) -> None:
+        super().__init__(campaigns.sparkSession, output_dir)
+        self.policy = policy
+        self.events = AppendTable(self.spark, f"{output_dir}/cap_reached", self.EVENTS)
+        self.runs = SnapshotTable(self.spark, f"{output_dir}/open_runs", self.RUNS)
+        self._capped_campaigns = campaigns.where("frequency_cap > 0")
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return in_windows(stream.select("record_id", *PAIR, "ts_millis"), self.policy)
+
+    def commit(self, batch: DataFrame, number: int) -> None:
+        runs = self.runs.read(before=number)
+        new = lookup_join(batch.distinct(), runs.select(*PAIR, "last"), PAIR)
+        new = new.where("last IS NULL OR struct(ts_millis, record_id) > last").drop("last")
+        counters = materialize(self._continue(runs, new), "runs")
+        self.events.write(self._reaching_cap(counters, new), number)
+
+        end = F.col("window_end_ms")
+        latest = counters.groupBy(*PAIR).agg(F.max(F.struct(*self.runs.columns[len(PAIR) :])).alias("latest"))
+        can_continue = end >= counters.agg(F.max(end)).scalar() - self.policy.cap_window_ms
+        self.runs.write(latest.select(*PAIR, "latest.*").where(can_continue), number)
+
+    def _continue(self, runs: DataFrame, new: DataFrame) -> DataFrame:
+        """The counter after each window. A run so far enters as a write to its last window."""
+        arrivals = new.selectExpr(
+            *PAIR, "window_end_ms", "1 AS counter", "ts_millis AS run_start_ms", "struct(ts_millis, record_id) AS last"
+        )
+        writes = (
+            runs.withColumn("arrivals", F.lit(0))
+            .unionByName(arrivals.withColumn("arrivals", F.lit(1)))
+            .groupBy(*PAIR, "window_end_ms")
+            .agg(
+                F.sum("counter").alias("added"),
+                F.sum("arrivals").alias("arrivals"),
+                F.min("run_start_ms").alias("first_ms"),
+                F.max("last").alias("last"),
+            )
+        )
+        run_start = F.min("first_ms").over(Window.partitionBy(*PAIR, "run"))
+        return running_counters(writes, self.policy).withColumn("run_start_ms", run_start)
+
+    def _reaching_cap(self, counters: DataFrame, new: DataFrame) -> DataFrame:
+        window = [*PAIR, "window_end_ms"]
+        crossings = (
+            with_campaign(counters, self._capped_campaigns, "frequency_cap", how="inner", spread_by="user_id")
+            .withColumn("needed", F.expr("frequency_cap - (counter - arrivals)"))
+            .where("needed BETWEEN 1 AND arrivals")
+        )
+        place = F.row_number().over(Window.partitionBy(*window).orderBy("ts_millis", "record_id"))
+        return new.join(crossings, window).withColumn("place", place).where("place = needed")
