@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.store_keys import counter_key
-from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_tie_break
+from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_draw
 from bidloom.operators.auction.enrichment import UserState, with_state
 from bidloom.operators.auction.events import STORED_RESULTS, impressions_of, responses_of
 from bidloom.operators.inventory.snapshot import Inventory
@@ -16,7 +16,6 @@ from bidloom.operators.state.counters import in_windows, merge_counters
 from bidloom.operators.state.history import merge_history
 from bidloom.operators.state.store import stored_counters, stored_members
 from bidloom.plans.records import once
-from bidloom.plans.sizing import use_all_cores
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.outputs import AppendTable, SnapshotTable, publish
 from bidloom.sources.scratch import materialize
@@ -39,8 +38,8 @@ def run_auctions(
 ) -> DataFrame:
     """Auction decoded requests. Writes the events and ``rejected_requests``, and returns the stored results."""
     publish(without_slot(bid_requests), f"{output_dir}/rejected_requests")
-    slots = with_state(use_all_cores(first_slots(bid_requests), "record_id"), state, inventory.campaigns)
-    return write_events(Auction(inventory.offers(), tie_break=seeded_tie_break(seed)).run(slots), output_dir)
+    slots = with_state(first_slots(bid_requests), state, inventory.campaigns)
+    return write_events(Auction(inventory.offers(), draw=seeded_draw(seed)).run(slots), output_dir)
 
 
 def serve_bodies(
@@ -53,7 +52,7 @@ def serve_bodies(
     rejected = publish(refused, f"{output_dir}/rejected_bodies").selectExpr("record_id", "400 AS http_status")
 
     slots = with_state(first_slots(decoded), state, inventory.campaigns)
-    results = write_events(Auction(offers, tie_break=seeded_tie_break(seed)).run(slots), output_dir)
+    results = write_events(Auction(offers, draw=seeded_draw(seed)).run(slots), output_dir)
     answered = responses_of(results, offers).selectExpr(
         "record_id", "200 AS http_status", "nbr", "winner_price AS price", "response"
     )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.jobs.common import read_inventory, read_state, slots_to_auction, slots_with_state, slots_without_state
+from bidloom.jobs.common import read_inventory, read_slots, read_state, slots_with_state, slots_without_state
 from bidloom.operators.auction import analysis
-from bidloom.operators.auction.core import DEFAULT_SEED, seeded_tie_break
+from bidloom.operators.auction.core import DEFAULT_SEED
 from bidloom.operators.requests.slots import first_slots
 from bidloom.sources.inputs import read_table
 
@@ -33,7 +33,7 @@ def site_slot_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each block list entry by the candidates and best bids that it removes."""
-    return analysis.block_list_hits(slots_to_auction(spark, data_dir), read_inventory(spark, data_dir).offers())
+    return analysis.block_list_hits(read_slots(spark, data_dir), read_inventory(spark, data_dir).offers())
 
 
 def fail_open_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +45,4 @@ def fail_open_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def tie_break_shares(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Check that ties at the top bid are spread evenly: each creative's actual against its expected wins."""
     offers = read_inventory(spark, data_dir).offers()
-    return analysis.tie_shares(slots_without_state(spark, data_dir), offers, seeded_tie_break(seed))
+    return analysis.tie_shares(slots_without_state(spark, data_dir), offers, seed)

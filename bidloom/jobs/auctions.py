@@ -10,11 +10,10 @@ from bidloom.jobs.common import (
     read_inventory,
     read_slots,
     read_state,
-    slots_to_auction,
     slots_with_state,
     slots_without_state,
 )
-from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_tie_break
+from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_draw
 from bidloom.operators.auction.enrichment import look_up
 from bidloom.operators.auction.events import results_of
 from bidloom.operators.auction.rules import SECURE_MARKUP, STANDARD_STAGES
@@ -48,7 +47,7 @@ def auction_serve(
 
 def auction_stateless(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Auction the request log without user state, as in a total lookup outage: the upper bound on fill and price."""
-    auction = Auction(read_inventory(spark, data_dir).offers(), tie_break=seeded_tie_break(seed))
+    auction = Auction(read_inventory(spark, data_dir).offers(), draw=seeded_draw(seed))
     return results_of(auction.run(slots_without_state(spark, data_dir)))
 
 
@@ -83,4 +82,4 @@ def auction_candidate_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequency_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request's lookup from the stored state: campaign counters and recent categories."""
     _, campaigns, creatives = read_inventory(spark, data_dir)
-    return look_up(slots_to_auction(spark, data_dir), read_state(spark, data_dir), campaigns, creatives)
+    return look_up(read_slots(spark, data_dir), read_state(spark, data_dir), campaigns, creatives)

@@ -8,7 +8,6 @@ from bidloom.operators.auction.enrichment import UserState, with_state, without_
 from bidloom.operators.inventory.snapshot import Inventory
 from bidloom.operators.requests.slots import first_slots
 from bidloom.operators.state.store import state_in
-from bidloom.plans.sizing import use_all_cores
 from bidloom.sources.inputs import read_table
 from bidloom.sources.scratch import scratch_path
 
@@ -29,14 +28,10 @@ def read_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_slots(read_table(spark, data_dir, "bid_requests"))
 
 
-def slots_to_auction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_slots(spark, data_dir), "record_id")
-
-
 def slots_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
     campaigns = read_table(spark, data_dir, "campaigns")
-    return with_state(slots_to_auction(spark, data_dir), read_state(spark, data_dir), campaigns)
+    return with_state(read_slots(spark, data_dir), read_state(spark, data_dir), campaigns)
 
 
 def slots_without_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return without_state(slots_to_auction(spark, data_dir))
+    return without_state(read_slots(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.batch import write_events
-from bidloom.jobs.common import output_folder, read_inventory, read_slots, slots_to_auction
+from bidloom.jobs.common import output_folder, read_inventory, read_slots
 from bidloom.operators.auction.closed_loop import ClosedLoop
 from bidloom.operators.auction.core import DEFAULT_SEED, Auction
 from bidloom.operators.auction.events import results_of
@@ -20,7 +20,7 @@ from bidloom.sources.scratch import materialize
 
 def _replay(spark: SparkSession, data_dir: str, timelines: Timelines) -> DataFrame:
     inventory = read_inventory(spark, data_dir)
-    slots = with_state_as_of(slots_to_auction(spark, data_dir), timelines, inventory.campaigns)
+    slots = with_state_as_of(read_slots(spark, data_dir), timelines, inventory.campaigns)
     return results_of(Auction(inventory.offers()).run(slots))
 
 

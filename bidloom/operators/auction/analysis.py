@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom import outcomes
 from bidloom.functions.clock import HOUR_MS, floor_to
 from bidloom.functions.money import revenue
-from bidloom.operators.auction.core import SIZE, Auction, TieBreak, each_offer, one_offer_per_campaign
+from bidloom.operators.auction.core import DEFAULT_SEED, SIZE, Auction, each_offer, one_offer_per_campaign, seeded_draw
 from bidloom.operators.auction.enrichment import UserState, with_state
-from bidloom.operators.auction.rules import BLOCKING, CAPS_AND_SEPARATION, FLOOR, ZERO_CAP, Stage, below_floor
+from bidloom.operators.auction.rules import BLOCKING, CAPS_AND_SEPARATION, FLOOR, ZERO_CAP, Stage
 from bidloom.operators.inventory.snapshot import Inventory
 from bidloom.operators.requests.slots import slot_size
 from bidloom.plans.skew import lookup_join
@@ -25,6 +25,14 @@ FLOOR_PERCENTS = (0, 50, 75, 100, 125, 150, 200)
 BID_PERCENTS = (50, 100, 125, 150, 200)
 
 
+def _clears(bid: str, floor: str) -> str:
+    return f"({floor} <= 0 OR {bid} >= {floor})"
+
+
+def _with_second_bid(auction: Auction, slots: DataFrame) -> DataFrame:
+    return auction.screen(slots).selectExpr("*", f"{auction.shelves.second_bid(FLOOR.survivors)} AS second_bid")
+
+
 def loss_reasons(slots: DataFrame, inventory: Inventory) -> DataFrame:
     """Per active campaign, the auctions that it entered, by what became of it."""
     fates = ["capped", "separated", "below_floor", "outbid", "top_bid"]
@@ -46,22 +54,20 @@ def loss_reasons(slots: DataFrame, inventory: Inventory) -> DataFrame:
 def bid_landscape(slots: DataFrame, inventory: Inventory, percents: Sequence[int] = BID_PERCENTS) -> DataFrame:
     """Per active campaign and trial bid, the auctions in which it would clear the floor, win or tie."""
 
-    def trial(percent: int) -> Column:
-        bid = F.col("offer.bid_price") * (percent / 100)
-        eligible = ~below_floor(bid, F.col("bidfloor"))
-        return F.struct(
-            F.count_if(eligible).alias("eligible"),
-            F.count_if(eligible & (F.col("rival_bid") < bid)).alias("sole_wins"),
-            F.count_if(eligible & (F.col("rival_bid") == bid)).alias("tied"),
-        )
+    def trial(percent: int) -> str:
+        bid = f"bid_price * {percent / 100}D"
+        eligible = _clears(bid, "bidfloor")
+        return f"""struct(
+            count_if({eligible}) AS eligible,
+            count_if({eligible} AND rival_bid < {bid}) AS sole_wins,
+            count_if({eligible} AND rival_bid = {bid}) AS tied)"""
 
-    auction = Auction(one_offer_per_campaign(inventory.offers()))
-    screened = auction.screen(slots).withColumn("second_bid", auction.shelves.second_bid(FLOOR.survivors))
+    screened = _with_second_bid(Auction(one_offer_per_campaign(inventory.offers())), slots)
     trials = (
         each_offer(screened, CAPS_AND_SEPARATION.survivors)
-        .withColumn("rival_bid", F.expr("coalesce(if(offer.bid_price = top_bid, second_bid, top_bid), double('-inf'))"))
-        .groupBy("offer.campaign_id")
-        .agg(F.array(*map(trial, percents)).alias("trials"))
+        .withColumn("rival_bid", F.expr("coalesce(if(bid_price = top_bid, second_bid, top_bid), double('-inf'))"))
+        .groupBy("campaign_id")
+        .agg(F.expr(f"array({', '.join(map(trial, percents))}) AS trials"))
     )
     return (
         inventory.serving_campaigns()
@@ -71,20 +77,20 @@ def bid_landscape(slots: DataFrame, inventory: Inventory, percents: Sequence[int
             "campaign_id",
             "bid_percent",
             "bid_price * (bid_percent / 100) AS trial_bid",
-            *(f"coalesce(trials[at].{name}, 0) AS {name}" for name in ("eligible", "sole_wins", "tied")),
+            *(f"coalesce(get(trials, at).{name}, 0) AS {name}" for name in ("eligible", "sole_wins", "tied")),
         )
     )
 
 
 def floor_scenarios(slots: DataFrame, offers: DataFrame, percents: Sequence[int] = FLOOR_PERCENTS) -> DataFrame:
     """Fills and revenue per size with all floors scaled. A floor never changes which bid is best."""
-    auction = Auction(one_offer_per_campaign(offers), (BLOCKING, CAPS_AND_SEPARATION))
-    floor = F.col("bidfloor") * (F.col("floor_percent") / 100)
+    auction = Auction(offers, (BLOCKING, CAPS_AND_SEPARATION))
+    price = F.expr(f"if({_clears('top_bid', 'bidfloor * (floor_percent / 100)')}, top_bid, NULL)")
     return (
         auction.shelves.one_per_slot(auction.screen(slots))
         .select(slot_size().alias("slot_size"), "bidfloor", "top_bid")
         .withColumn("floor_percent", F.explode(F.lit(list(percents))))
-        .withColumn("price", F.when(~below_floor(F.col("top_bid"), floor), F.col("top_bid")))
+        .withColumn("price", price)
         .groupBy("slot_size", "floor_percent")
         .agg(
             F.count("*").alias("requests"),
@@ -104,9 +110,8 @@ def slot_yield(slots: DataFrame, offers: DataFrame) -> DataFrame:
         "below_floor": outcomes.NBR_BELOW_FLOOR,
     }
     auction = Auction(one_offer_per_campaign(offers))
-    screened = auction.screen(slots).withColumn("second_bid", auction.shelves.second_bid(FLOOR.survivors))
     return (
-        auction.shelves.one_per_slot(auction.decide(screened))
+        auction.shelves.one_per_slot(auction.decide(_with_second_bid(auction, slots)))
         .groupBy(F.col("site.id").alias("site_id"), "tagid")
         .agg(
             F.count("*").alias("requests"),
@@ -118,18 +123,18 @@ def slot_yield(slots: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def tie_shares(slots: DataFrame, offers: DataFrame, tie_break: TieBreak | None = None) -> DataFrame:
+def tie_shares(slots: DataFrame, offers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per creative that ever had the top bid, its wins against those that an even draw would give."""
-    auction = Auction(offers, tie_break=tie_break)
-    decided = auction.decide(auction.screen(slots)).withColumn("tied", auction.shelves.count("leaders"))
+    auction = Auction(offers, draw=seeded_draw(seed))
+    decided = auction.decide(auction.screen(slots)).withColumn("tied", F.expr(auction.shelves.count("leaders")))
     return (
         each_offer(decided, "leaders")
-        .groupBy("offer.creative_id", "offer.campaign_id")
+        .groupBy("creative_id", "campaign_id")
         .agg(
             F.count("*").alias("top_requests"),
             F.expr("count_if(tied = 1) AS sole_wins"),
             F.expr("sum(1 / tied) AS expected_wins"),
-            F.expr("count_if(offer.creative_id = winner_creative_id) AS wins"),
+            F.expr("count_if(creative_id = winner_creative_id) AS wins"),
         )
     )
 
@@ -142,7 +147,7 @@ def outage_effect(slots: DataFrame, inventory: Inventory, state: UserState) -> D
     """
     auction = Auction(inventory.offers(), (BLOCKING, Stage("zero_cap", (ZERO_CAP,)), FLOOR, CAPS_AND_SEPARATION))
     enforced = with_state(slots.withColumn("fail_open", F.col("user_id") == ""), state, inventory.campaigns)
-    screened = auction.screen(enforced).withColumn("open_bid", auction.shelves.top_bid(FLOOR.survivors))
+    screened = auction.screen(enforced).withColumn("open_bid", F.expr(auction.shelves.top_bid(FLOOR.survivors)))
     return (
         auction.shelves.one_per_slot(screened)
         .groupBy(floor_to(F.col("ts_millis"), HOUR_MS).alias("hour_ms"))

@@ -13,16 +13,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.operators.auction import feedback
-from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_tie_break
+from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_draw
 from bidloom.operators.auction.point_in_time import Timelines, with_state_as_of
 from bidloom.operators.auction.rules import BLOCKING, FLOOR
+from bidloom.operators.auction.shelves import for_offer
 from bidloom.operators.state.counters import in_windows, rolling_timeline, running_counters
 from bidloom.operators.state.history import MEMBER, category_timeline
-from bidloom.plans.sizing import use_all_cores
 from bidloom.plans.skew import lookup_join
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.settings import HOT_KEY_ROWS
@@ -40,10 +40,10 @@ class ClosedLoop:
 
     def __init__(self, offers: DataFrame, policy: Policy = DEFAULT_POLICY, seed: int = DEFAULT_SEED) -> None:
         self.policy = policy
-        tie_break = seeded_tie_break(seed, per="request_id")
+        draw = seeded_draw(seed, per="request_id")
         choice = F.to_json(F.struct("campaign_id", "category", "frequency_cap"))
-        self._ranking = Auction(offers.withColumn("choice", choice), (BLOCKING, FLOOR), tie_break, carry=["choice"])
-        self._auction = Auction(offers, tie_break=tie_break)
+        self._ranking = Auction(offers.withColumn("choice", choice), (BLOCKING, FLOOR), draw, carry=["choice"])
+        self._auction = Auction(offers, draw=draw)
         self._caps = offers.selectExpr("campaign_id AS id", "frequency_cap").distinct()
         self._task_rows = HOT_KEY_ROWS.of(offers.sparkSession)
 
@@ -85,14 +85,10 @@ class ClosedLoop:
 
     def _ballots(self, slots: DataFrame) -> DataFrame:
         """Per slot, the ``choices`` that pass blocking and floor, in the order in which they would win."""
-
-        def ranked(at: Column) -> Column:
-            offer = F.col("offers")[at]
-            return F.struct(offer["bid_price"], self._ranking.tie_break(offer), offer["choice"].alias("choice"))
-
         shelves = self._ranking.shelves
-        choices = shelves.descending(F.transform(FLOOR.survivors, ranked))["choice"]
-        screened = self._ranking.screen(use_all_cores(slots, "record_id")).withColumn("choices", choices)
+        ranked = for_offer(f"struct({{bid_price}}, {self._ranking.draw}, {{choice}} AS choice)")
+        choices = shelves.descending(f"transform({FLOOR.survivors}, at -> {ranked})")
+        screened = self._ranking.screen(slots).selectExpr("*", f"coalesce({choices}.choice, array()) AS choices")
         return shelves.one_per_slot(screened).select("record_id", "user_id", "moment", "window_end_ms", "choices")
 
     def _unconditional_wins(self, slots: DataFrame) -> DataFrame:

@@ -2,40 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom import outcomes
 from bidloom.operators.auction.rules import STANDARD_STAGES, ListRule, Rule, Stage
-from bidloom.operators.auction.shelves import Shelves
+from bidloom.operators.auction.shelves import Shelves, for_offer, offer_columns_in, positions_with
+from bidloom.plans.sizing import use_all_cores
 
 DEFAULT_SEED = 42
 SIZE = ("width", "height")
 OFFER_COLUMNS = ("creative_id", "campaign_id", "advertiser_domain", "category", "bid_price", "frequency_cap")
 
-TieBreak = Callable[[Column], Column]
 
-
-def seeded_tie_break(seed: int = DEFAULT_SEED, per: str = "record_id") -> TieBreak:
-    """Among equal bids, the greatest MD5 of ``seed|per|creative_id`` wins: an even and repeatable choice."""
-    return lambda offer: F.md5(F.concat_ws("|", F.lit(str(seed)), F.col(per).cast("string"), offer["creative_id"]))
+def seeded_draw(seed: int = DEFAULT_SEED, per: str = "record_id") -> str:
+    """An even and repeatable choice among equal bids: the MD5 of ``seed|per|creative_id``."""
+    return f"md5(concat_ws('|', '{seed:d}', string({per}), {{creative_id}}))"
 
 
 class Auction:
     """An inventory made ready for auctions, to be run on any number of batches of slots.
 
     Slots come from ``first_slots``, with the user's ``capped_campaigns`` and ``recent_categories``
-    added, and ``record_id`` identifies them. ``keys`` are the columns on which slot and offer must
-    agree, and ``carry`` names further offer columns to keep.
+    added, and ``record_id`` identifies them. Among equal bids the greatest ``draw`` wins, an expression
+    written like a rule's. ``keys`` are the columns on which slot and offer must agree, and ``carry``
+    names further offer columns to keep.
     """
 
     def __init__(
         self,
         offers: DataFrame,
         stages: Sequence[Stage] = STANDARD_STAGES,
-        tie_break: TieBreak | None = None,
+        draw: str = seeded_draw(),
         keys: Sequence[str] = SIZE,
         carry: Sequence[str] = (),
     ) -> None:
@@ -44,56 +44,51 @@ class Auction:
             raise ValueError(f"stage names must be distinct identifiers, not {names}")
         self.stages = tuple(stages)
         self.steps = ["initial", *(stage.survivors for stage in stages)]
-        self.tie_break = tie_break or seeded_tie_break()
+        self.draw = draw
 
         rules = [rule for stage in stages for rule in stage.rules]
-        listing = [rule for rule in rules if isinstance(rule, ListRule)]
-        extra = [column for rule in rules if isinstance(rule, Rule) for column in rule.reads]
-        derived = {rule.attribute: F.expr(rule.derived_as) for rule in listing if rule.derived_as}
-        self.shelves = Shelves(
-            offers.withColumns(derived), keys, [*OFFER_COLUMNS, *extra, *carry], [rule.attribute for rule in listing]
-        )
+        # The column that holds the positions which each list rule drops.
+        self._listed = {rule: f"listed_{at}" for at, rule in enumerate(rules) if isinstance(rule, ListRule)}
+        templates = [draw, *(rule.drops for rule in rules if isinstance(rule, Rule))]
+        columns = [*OFFER_COLUMNS, *carry, *(name for template in templates for name in offer_columns_in(template))]
+        derived = {rule.attribute: F.expr(rule.derived_as) for rule in self._listed if rule.derived_as}
+        self.shelves = Shelves(offers.withColumns(derived), keys, columns, [rule.attribute for rule in self._listed])
 
     def screen(self, slots: DataFrame) -> DataFrame:
-        """Per slot and shelf page: ``offers``, the positions left after each step, and the slot's ``top_bid``."""
-        rows = self.shelves.attach(slots)
+        """Per slot and shelf page: the offers, the positions left after each step, and the slot's ``top_bid``."""
+        listed = [f"{positions_with(rule.attribute, rule.listed)} AS {name}" for rule, name in self._listed.items()]
+        rows = self.shelves.attach(use_all_cores(slots, "record_id")).selectExpr("*", *listed)
         for stage, entering in zip(self.stages, self.steps):
-            rows = rows.withColumn(stage.survivors, stage.apply(F.col(entering)))
-        return rows.withColumn("top_bid", self.shelves.top_bid(self.steps[-1]))
+            rows = rows.selectExpr("*", f"{self._survivors(stage, entering)} AS {stage.survivors}")
+        return rows.selectExpr("*", f"{self.shelves.top_bid(self.steps[-1])} AS top_bid")
 
     def decide(self, screened: DataFrame) -> DataFrame:
         """Add the funnel, the outcome, the positions of the ``leaders`` at the top bid, and the winner."""
-
-        def ticket(at: Column) -> Column:
-            offer = F.col("offers")[at]
-            return F.struct(self.tie_break(offer).alias("draw"), offer.alias("offer"))
-
-        endings = [(outcomes.NO_FILL_BLOCKING, outcomes.NBR_NO_CREATIVE)]
-        endings += [(stage.outcome, stage.nbr) for stage in self.stages]
-        emptied = [F.col(f"candidates_{step}") == 0 for step in self.steps]
-        outcome = F.coalesce(*(F.when(empty, end[0]) for empty, end in zip(emptied, endings)), F.lit(outcomes.FILLED))
-        nbr = F.coalesce(*(F.when(empty, end[1]) for empty, end in zip(emptied, endings)))
+        winner = ("creative_id", "campaign_id", "category")
+        ticket = for_offer(f"struct({self.draw}, " + ", ".join(f"{{{name}}} AS {name}" for name in winner) + ")")
+        endings = [Stage("size", (), outcomes.NO_FILL_BLOCKING, outcomes.NBR_NO_CREATIVE), *self.stages]
+        emptied = {f"WHEN candidates_{step} = 0 THEN": stage for step, stage in zip(self.steps, endings)}
+        outcome = " ".join(f"{when} '{stage.outcome}'" for when, stage in emptied.items())
+        nbr = " ".join(f"{when} {stage.nbr}" for when, stage in emptied.items())
         return (
-            screened.selectExpr("*", f"filter({self.steps[-1]}, at -> offers[at].bid_price = top_bid) AS leaders")
-            .select(
+            screened.selectExpr("*", f"filter({self.steps[-1]}, at -> offer_bid_price[at] = top_bid) AS leaders")
+            .selectExpr(
                 "*",
-                self.shelves.over_pages(F.max, F.array_max(F.transform("leaders", ticket))).alias("ticket"),
-                *(self.shelves.count(step).alias(f"candidates_{step}") for step in self.steps),
+                f"{self.shelves.over_pages('max', f'array_max(transform(leaders, at -> {ticket}))')} AS ticket",
+                *(f"{self.shelves.count(step)} AS candidates_{step}" for step in self.steps),
             )
-            .select(
+            .selectExpr(
                 "*",
-                outcome.alias("outcome"),
-                nbr.alias("nbr"),
-                F.col("ticket.offer.campaign_id").alias("winner_campaign_id"),
-                F.col("ticket.offer.creative_id").alias("winner_creative_id"),
-                F.col("ticket.offer.category").alias("winner_category"),
-                F.col("top_bid").alias("winner_price"),
+                f"CASE {outcome} ELSE '{outcomes.FILLED}' END AS outcome",
+                f"CASE {nbr} END AS nbr",
+                *(f"ticket.{name} AS winner_{name}" for name in winner),
+                "top_bid AS winner_price",
             )
         )
 
     def run(self, slots: DataFrame) -> DataFrame:
         """One decision per slot: its own columns, the outcome, the winner and the funnel."""
-        return self.shelves.one_per_slot(self.decide(self.screen(slots))).select(
+        return self.shelves.one_per_slot(self.decide(self.screen(slots))).selectExpr(
             *slots.columns,
             "outcome",
             "nbr",
@@ -106,17 +101,32 @@ class Auction:
 
     def trace(self, slots: DataFrame) -> DataFrame:
         """One row per slot and candidate. ``fate`` names the first rule that dropped it, else outbid or top_bid."""
-        offer = F.col("offer")
-        fates = [F.when(rule.drops(offer), rule.fate) for stage in self.stages for rule in stage.rules]
-        fate = F.coalesce(*fates, F.expr("if(offer.bid_price < top_bid, 'outbid', 'top_bid')"))
-        return each_offer(self.screen(slots), "initial").select("record_id", "offer.*", "top_bid", fate.alias("fate"))
+        fates = [F.when(F.expr(self._drops(rule)), rule.fate) for stage in self.stages for rule in stage.rules]
+        fate = F.coalesce(*fates, F.expr("if(bid_price < top_bid, 'outbid', 'top_bid')")).alias("fate")
+        return each_offer(self.screen(slots), "initial").select("record_id", *OFFER_COLUMNS, "top_bid", fate)
+
+    def _drops(self, rule: Rule | ListRule) -> str:
+        if isinstance(rule, ListRule):
+            return f"array_contains({self._listed[rule]}, at)"
+        return f"({rule.applies}) AND ({for_offer(rule.drops)})"
+
+    def _survivors(self, stage: Stage, positions: str) -> str:
+        listed = [self._listed[rule] for rule in stage.rules if isinstance(rule, ListRule)]
+        tested = [rule for rule in stage.rules if isinstance(rule, Rule)]
+        if listed:
+            positions = f"array_except({positions}, concat({', '.join(listed)}))"
+        if tested:
+            any_applies = " OR ".join(f"({rule.applies})" for rule in tested)
+            passes = f"({' OR '.join(map(self._drops, tested))}) IS NOT TRUE"
+            positions = f"if({any_applies}, filter({positions}, at -> {passes}), {positions})"
+        return positions
 
 
 def each_offer(screened: DataFrame, positions: str) -> DataFrame:
-    """One row per position, with its ``offer``."""
+    """One row per position ``at``, with the columns of its offer."""
     # From an inner explode Spark would infer a filter that evaluates all the stages a second time.
-    exploded = screened.withColumn("position", F.explode_outer(positions)).where("position IS NOT NULL")
-    return exploded.withColumn("offer", F.expr("offers[position]"))
+    exploded = screened.selectExpr("*", f"explode_outer({positions}) AS at").where("at IS NOT NULL")
+    return exploded.selectExpr("*", *(f"offer_{name}[at] AS {name}" for name in OFFER_COLUMNS))
 
 
 def one_offer_per_campaign(offers: DataFrame) -> DataFrame:

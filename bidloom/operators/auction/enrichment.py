@@ -33,8 +33,9 @@ def failing_open(rows: DataFrame, lists: Sequence[str]) -> DataFrame:
 
 def at_cap(counters: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The counters that have reached the cap of their campaign."""
-    caps = with_campaign(counters, campaigns, "frequency_cap", how="inner", spread_by="user_id")
-    return caps.where("counter >= frequency_cap").drop("frequency_cap")
+    caps = campaigns.selectExpr("id AS campaign_id", "frequency_cap")
+    reached = "counter >= frequency_cap"
+    return lookup_join(counters, caps, ["campaign_id"], "left_semi", spread_by="user_id", condition=reached)
 
 
 def with_state(slots: DataFrame, state: UserState, campaigns: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ class _Exposure:
 
 
 def play(batches: Iterator[pd.DataFrame], timing: tuple[int, int, int]) -> Iterator[pd.DataFrame]:
-    """One row per ballot that wins. Input is sorted by user, shard and moment; rows with ``added`` are known wins."""
+    """One row per ballot that wins. Input is sorted by user, shard and moment; rows without choices are known wins."""
     parse = lru_cache(maxsize=1 << 16)(lambda choice: tuple(json.loads(choice).values()))
     current = exposure = None
     for batch in batches:

@@ -1,39 +1,36 @@
 """The rule stages that thin out an auction's candidates.
 
-Rules are Catalyst expressions over the columns of a slot and of an offer, so a caller's own stage
-runs in the same map-only pass as the standard ones and gets its own funnel column.
+Rules are SQL expressions over the columns of a slot and of an offer, so a caller's own stage runs in
+the same map-only pass as the standard ones and gets its own funnel column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from bidloom import outcomes
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Drop the offers for which ``drops(offer)`` is true, and record ``fate`` as the reason.
+    """Drop the offers for which ``drops`` is true, in the slots for which ``applies`` is.
 
-    ``offer`` is a struct; the slot's columns can be named directly. ``reads`` lists offer columns
-    that are needed beyond ids, domain, category, bid and cap.
+    In ``drops``, ``{name}`` is a column of the offer and a plain name is one of the slot. ``fate`` is
+    the reason that a trace gives.
     """
 
     fate: str
-    drops: Callable[[Column], Column]
-    reads: Sequence[str] = ()
+    drops: str
+    applies: str = "true"
 
 
 @dataclass(frozen=True)
 class ListRule:
-    """Drop the offers whose ``attribute`` is in the array ``listed``, a SQL expression over the slot.
+    """Drop the offers whose ``attribute`` is in the array ``listed``, an expression over the slot.
 
-    The offers are found through an index, so this is faster than the equivalent ``Rule``.
-    ``derived_as`` defines an attribute that offers don't have, as SQL over an offer's columns.
+    The offers are found through an index, so this is faster than the equivalent ``Rule``. Values are
+    compared as text. ``derived_as`` defines an attribute that offers don't have, from their columns.
     """
 
     fate: str
@@ -41,13 +38,6 @@ class ListRule:
     listed: str
     derived_as: str | None = None
 
-    def drops(self, offer: Column) -> Column:
-        return F.array_contains(F.expr(self.listed), offer[self.attribute])
-
-    def dropped_positions(self) -> Column:
-        hits = f"transform({self.listed}, entry -> coalesce(positions_by_{self.attribute}[entry], array()))"
-        return F.expr(f"coalesce(flatten({hits}), array())")
-
 
 @dataclass(frozen=True)
 class Stage:
@@ -63,28 +53,13 @@ class Stage:
         """The column with the shelf positions of the candidates left after this stage."""
         return f"after_{self.name}"
 
-    def apply(self, positions: Column) -> Column:
-        listed = [rule.dropped_positions() for rule in self.rules if isinstance(rule, ListRule)]
-        if listed:
-            positions = F.array_except(positions, F.concat(*listed))
-        for rule in self.rules:
-            if isinstance(rule, Rule):
-                positions = _passing(positions, rule)
-        return positions
-
-
-def _passing(positions: Column, rule: Rule) -> Column:
-    return F.filter(positions, lambda at: ~F.coalesce(rule.drops(F.col("offers")[at]), F.lit(False)))
-
-
-def below_floor(bid: Column, floor: Column) -> Column:
-    """A floor of zero or less stops nothing, and a bid equal to the floor passes."""
-    return (floor > 0) & (bid < floor)
-
 
 # A campaign without a positive cap has reached it before its first impression.
 ZERO_CAP = ListRule("capped", "zero_cap", "array(true)", derived_as="frequency_cap <= 0")
 
+# A floor of zero or less stops nothing, and a bid equal to the floor passes.
+BELOW_FLOOR = Rule("below_floor", "{bid_price} < bidfloor", applies="bidfloor > 0")
+
 BLOCKING = Stage(
     "blocking",
     (ListRule("blocked_category", "category", "bcat"), ListRule("blocked_domain", "advertiser_domain", "badv")),
@@ -101,12 +76,7 @@ CAPS_AND_SEPARATION = Stage(
     outcomes.NO_FILL_FREQ_COMPSEP,
     outcomes.NBR_CAPPED_OR_SEPARATED,
 )
-FLOOR = Stage(
-    "floor",
-    (Rule("below_floor", lambda offer: below_floor(offer["bid_price"], F.col("bidfloor"))),),
-    outcomes.NO_FILL_FLOOR,
-    outcomes.NBR_BELOW_FLOOR,
-)
+FLOOR = Stage("floor", (BELOW_FLOOR,), outcomes.NO_FILL_FLOOR, outcomes.NBR_BELOW_FLOOR)
 STANDARD_STAGES = (BLOCKING, CAPS_AND_SEPARATION, FLOOR)
 
 # An optional stage: browsers refuse plain-HTTP content in a secure slot.

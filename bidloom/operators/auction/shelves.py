@@ -1,81 +1,117 @@
 """Offers arranged so that a slot meets all of its candidates in one row.
 
-A shelf holds the offers of one banner size, best bid first, with an index from attribute values to
-positions. Sets of candidates are then small arrays of positions, and an auction needs neither a row
-per candidate nor a shuffle. A size with too many offers is cut into pages, whose partial results
-are combined per slot.
+A shelf holds the offers of one banner size, best bid first, as one array ``offer_NAME`` per column,
+with an index from attribute values to positions. Sets of candidates are then small arrays of
+positions, and an auction needs neither a row per candidate nor a shuffle. A size with too many offers
+is cut into pages, whose partial results are combined per slot.
+
+Functions and methods that return text return SQL expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from string import Formatter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.plans.sizing import input_bytes
 from bidloom.plans.skew import lookup_join
-from bidloom.settings import BROADCAST_INVENTORY_BYTES, SHELF_PAGE_OFFERS
+from bidloom.settings import BROADCAST_INVENTORY_BYTES, SHELF_PAGE_OFFERS, TINY_INVENTORY_BYTES
+
+# Spark searches a map entry by entry, so an index is an array of small maps, chosen by hash.
+_BUCKETS = 32
+_BUCKET = f"(hash(value) & {_BUCKETS - 1})"
+
+
+def offer_columns_in(template: str) -> list[str]:
+    return [name for _, name, _, _ in Formatter().parse(template) if name]
+
+
+def for_offer(template: str, position: str = "at") -> str:
+    """The template with each ``{name}`` replaced by that column of the offer at ``position``."""
+    return template.format_map({name: f"offer_{name}[{position}]" for name in offer_columns_in(template)})
 
 
 def _index(attribute: str) -> str:
-    entry = f"struct(value, filter(initial, at -> offers[at].{attribute} = value))"
-    values = f"array_distinct(array_compact(offers.{attribute}))"
-    return f"map_from_entries(transform({values}, value -> {entry})) AS positions_by_{attribute}"
+    entry = f"struct(value, filter(initial, at -> string(offer_{attribute}[at]) = value))"
+    in_bucket = f"filter(values_of_{attribute}, value -> {_BUCKET} = bucket)"
+    bucket = f"map_from_entries(transform({in_bucket}, value -> {entry}))"
+    return f"transform(sequence(0, {_BUCKETS - 1}), bucket -> {bucket})"
+
+
+def positions_with(attribute: str, values: str) -> str:
+    """The positions of the offers whose indexed ``attribute`` is in the array ``values``."""
+    found = f"coalesce(index_of_{attribute}[{_BUCKET}][value], array())"
+    return f"coalesce(flatten(transform(CAST({values} AS array<string>), value -> {found})), array())"
 
 
 class Shelves:
     """The ``columns`` of ``offers``, grouped by ``keys`` and indexed by the ``indexed`` ones."""
 
     def __init__(self, offers: DataFrame, keys: Sequence[str], columns: Sequence[str], indexed: Sequence[str]) -> None:
-        spark = offers.sparkSession
         self._keys = list(keys)
-        offer = F.struct(*dict.fromkeys(["bid_price", *columns, *indexed]))
-        sizes = offers.groupBy(*keys).agg(
-            F.ceil(F.count("*") / SHELF_PAGE_OFFERS.of(spark)).alias("pages"),
-            F.sum(F.octet_length(F.to_json(offer))).alias("bytes"),
-        )
-        most_pages, total_bytes = sizes.agg(F.max("pages"), F.sum("bytes")).first()
-        self.paged = (most_pages or 1) > 1
-        self.broadcast = (total_bytes or 0) <= BROADCAST_INVENTORY_BYTES.of(spark)
-
-        page = F.lit(0)
-        if self.paged:
-            offers = lookup_join(offers, sizes.drop("bytes"), keys, spread_by="creative_id")
-            page = F.pmod(F.xxhash64(offer), "pages")
+        indexed = list(dict.fromkeys(indexed))
+        columns = list(dict.fromkeys(["bid_price", *columns, *indexed]))
+        offer = f"struct({', '.join(columns)})"
+        self.paged, self.broadcast = False, True
+        page = "0"
+
+        spark = offers.sparkSession
+        if input_bytes(offers) > TINY_INVENTORY_BYTES.of(spark):
+            sizes = offers.groupBy(*keys).agg(
+                F.expr(f"ceil(count(*) / {SHELF_PAGE_OFFERS.of(spark)}) AS pages"),
+                F.expr(f"sum(octet_length(to_json({offer}))) AS bytes"),
+            )
+            most_pages, total_bytes = sizes.agg(F.max("pages"), F.sum("bytes")).first()
+            self.paged = (most_pages or 1) > 1
+            self.broadcast = (total_bytes or 0) <= BROADCAST_INVENTORY_BYTES.of(spark)
+            if self.paged:
+                offers = lookup_join(offers, sizes.drop("bytes"), keys, spread_by="creative_id")
+                page = "pmod(xxhash64(creative_id), pages)"
+
         self._pages = (
-            offers.groupBy(*keys, page.alias("page"))
-            .agg(F.sort_array(F.collect_list(offer), asc=False).alias("offers"))
-            .withColumn("initial", F.expr("sequence(0, size(offers) - 1)"))
-            .selectExpr("*", *map(_index, dict.fromkeys(indexed)))
+            offers.groupBy(*keys, F.expr(f"{page} AS page"))
+            .agg(F.expr(f"sort_array(collect_list({offer}), false) AS offers"))
+            .selectExpr(
+                *keys,
+                "page",
+                "sequence(0, size(offers) - 1) AS initial",
+                *(f"offers.{name} AS offer_{name}" for name in columns),
+                *(f"array_distinct(array_compact(offers.{name}::array<string>)) AS values_of_{name}" for name in indexed),
+            )
+            .selectExpr("*", *(f"{_index(name)} AS index_of_{name}" for name in indexed))
         )
 
     def attach(self, slots: DataFrame) -> DataFrame:
-        """One row per slot and page of its shelf; ``offers`` is null for a size without offers."""
+        """One row per slot and page of its shelf. The page's columns are null for a size without offers."""
         if self.broadcast:
             return slots.join(F.broadcast(self._pages), self._keys, "left")
         return lookup_join(slots, self._pages, self._keys)
 
-    def over_pages(self, aggregate: Callable[[Column], Column], value: Column) -> Column:
-        """``F.sum``, ``F.min`` or ``F.max`` of a value over all pages of the slot's shelf."""
-        return aggregate(value).over(Window.partitionBy("record_id")) if self.paged else value
+    def over_pages(self, aggregate: str, value: str) -> str:
+        """The sum, min or max of a value over all pages of the slot's shelf."""
+        return f"{aggregate}({value}) OVER (PARTITION BY record_id)" if self.paged else value
 
-    def count(self, positions: str) -> Column:
-        return self.over_pages(F.sum, F.expr(f"coalesce(array_size({positions}), 0)")).cast("int")
+    def count(self, positions: str) -> str:
+        return f"int({self.over_pages('sum', f'coalesce(array_size({positions}), 0)')})"
 
-    def top_bid(self, positions: str) -> Column:
-        return self.over_pages(F.max, F.expr(f"get(offers, get({positions}, 0)).bid_price"))
+    def top_bid(self, positions: str) -> str:
+        return self.over_pages("max", f"get(offer_bid_price, get({positions}, 0))")
 
-    def second_bid(self, positions: str) -> Column:
-        best_two = F.expr(f"transform(slice({positions}, 1, 2), at -> offers[at].bid_price)")
-        return F.get(self.descending(best_two), 1)
+    def second_bid(self, positions: str) -> str:
+        if not self.paged:
+            return f"get(offer_bid_price, get({positions}, 1))"
+        return f"get({self.descending(f'transform(slice({positions}, 1, 2), at -> offer_bid_price[at])')}, 1)"
 
-    def descending(self, values: Column) -> Column:
+    def descending(self, values: str) -> str:
         """The elements of an array over all pages of the slot's shelf, greatest first."""
-        return F.sort_array(F.flatten(self.over_pages(F.collect_list, values)) if self.paged else values, asc=False)
+        gathered = f"flatten({self.over_pages('collect_list', values)})" if self.paged else values
+        return f"sort_array({gathered}, false)"
 
     def one_per_slot(self, rows: DataFrame) -> DataFrame:
         """Keep one page's row per slot, once everything needed from the others has been combined."""
         if not self.paged:
             return rows
-        is_first = F.col("page").eqNullSafe(self.over_pages(F.min, F.col("page")))
-        return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+        return rows.selectExpr("*", f"page <=> {self.over_pages('min', 'page')} AS is_first").where("is_first")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.operators.auction.core import (
@@ -21,10 +21,9 @@ from bidloom.operators.auction.core import (
     SIZE,
     Auction,
     one_offer_per_campaign,
-    seeded_tie_break,
+    seeded_draw,
 )
 from bidloom.operators.auction.enrichment import UserState, with_state
-from bidloom.plans.sizing import use_all_cores
 from bidloom.sources.scratch import materialize
 
 _CATEGORIES_PER_DEPTH = 16
@@ -68,19 +67,14 @@ def shortlist(offers: DataFrame, depth: int) -> DataFrame:
 
 def _attempt(slots: DataFrame, shown: DataFrame, state: UserState, seed: int) -> DataFrame:
     """Each slot's winner on this shortlist; ``unsettled`` holds the slot again if a stand-in decided."""
-    draw = seeded_tie_break(seed)
-
-    def real_first(offer: Column) -> Column:
-        return F.struct(offer["creative_id"].isNotNull(), draw(offer))
-
-    auction = Auction(shown, tie_break=real_first)
+    auction = Auction(shown, draw=f"struct({{creative_id}} IS NOT NULL, {seeded_draw(seed)})")
     caps = shown.selectExpr("campaign_id AS id", "frequency_cap").dropna().distinct()
-    decided = auction.decide(auction.screen(with_state(use_all_cores(slots, "record_id"), state, caps)))
+    decided = auction.decide(auction.screen(with_state(slots, state, caps)))
 
     last_standing = " ".join(f"WHEN candidates_{step} > 0 THEN {step}" for step in reversed(auction.steps[:-1]))
     witnesses = f"CASE WHEN nbr IS NULL THEN leaders {last_standing} END"
-    has_real = F.expr(f"coalesce(exists({witnesses}, at -> offers[at].creative_id IS NOT NULL), true)")
-    judged = decided.withColumn("settled", auction.shelves.over_pages(F.max, has_real))
+    has_real = f"coalesce(exists({witnesses}, at -> offer_creative_id[at] IS NOT NULL), true)"
+    judged = decided.withColumn("settled", F.expr(auction.shelves.over_pages("max", has_real)))
     unsettled = F.when(~F.col("settled"), F.struct(*_SLOT_COLUMNS))
     return auction.shelves.one_per_slot(judged).select(*_WINNER_COLUMNS, unsettled.alias("unsettled"))
 

@@ -10,7 +10,7 @@ from bidloom.operators.reports.fill import is_filled
 from bidloom.plans.records import once
 
 # Each hour lends weight to its neighbours, which evens out the short bursts of single days.
-SMOOTHING = {-1: 0.2, 0: 0.6, 1: 0.2}
+SMOOTHING = {-1: 1, 0: 3, 1: 1}
 
 
 def forecast_day(results: DataFrame, day_start_ms: int) -> DataFrame:
@@ -23,6 +23,7 @@ def forecast_day(results: DataFrame, day_start_ms: int) -> DataFrame:
     )
     is_past = hour < day_start_ms
     past_days = hourly.agg(F.count_distinct(F.when(is_past, floor_to(hour, DAY_MS)))).scalar()
+    total_weight = F.greatest(past_days, F.lit(1)) * sum(SMOOTHING.values())
     every_hour = results.sparkSession.range(day_start_ms, day_start_ms + DAY_MS, HOUR_MS, 1).selectExpr(
         "id AS hour_ms", "0L AS auctions", "0L AS fills"
     )
@@ -33,11 +34,14 @@ def forecast_day(results: DataFrame, day_start_ms: int) -> DataFrame:
     return (
         hourly.unionByName(every_hour)
         .select("*", F.explode(kernel).alias("shift", "weight"))
-        .withColumn("weight", F.when(is_past, F.col("weight") / past_days).otherwise(0.0))
         .groupBy(target.alias("target"))
         .agg(
             *(F.sum(F.when(is_actual, F.col(name))).alias(name) for name in counts),
-            *(F.sum(F.col(name) * F.col("weight")).alias(f"forecast_{name}") for name in counts),
+            *(F.sum(F.col(name) * F.when(is_past, F.col("weight")).otherwise(0)).alias(f"past_{name}") for name in counts),
+        )
+        .select(
+            F.col("target").alias("hour_ms"),
+            *counts,
+            *((F.col(f"past_{name}") / total_weight).alias(f"forecast_{name}") for name in counts),
         )
-        .withColumnRenamed("target", "hour_ms")
     )

@@ -62,11 +62,6 @@ def with_preceding_overall(rows: DataFrame, order: Sequence[str], **columns: tup
     return with_preceding(ranges, [], order, F.col("_range"), **columns).drop("_range")
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 by ``order``, which must identify a row."""
-    return with_preceding_overall(rows, order, **{name: (F.sum, F.lit(1))}).fillna({name: 0})
-
-
 def with_trailing_sum(rows: DataFrame, keys: Sequence[str], time: str, value: str, width: int, name: str) -> DataFrame:
     """Add the sum of ``value`` over the key's rows in (time - width, time]; a key has one row per time.
 

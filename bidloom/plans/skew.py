@@ -35,17 +35,32 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, spread_by: str = "record_id"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: str = "record_id",
+    condition: str | None = None,
 ) -> DataFrame:
     """An equi-join of ``rows`` with a ``lookup`` that has few rows per key.
 
     A lookup within Spark's broadcast threshold is joined in place. Otherwise the rows of each hot
     key are dealt into lanes by ``spread_by``, and that key's lookup rows are copied to each lane.
-    The result is that of a plain inner, left, left semi or left anti join.
+    The result is that of a plain inner, left, left semi or left anti join. The last two can take a
+    further ``condition``.
     """
     keys = list(keys)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if condition is None:
+            return left.join(right, on, how)
+        equal = [f"{key} = _other_{key}" for key in on]
+        other = right.withColumnsRenamed({key: f"_other_{key}" for key in on})
+        return left.join(other, F.expr(" AND ".join([*equal, f"({condition})"])), how)
+
     if input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession) or will_be_broadcast(lookup):
-        return rows.join(lookup, keys, how)
+        return join(rows, lookup, keys)
     hot = F.broadcast(_hot_keys(rows, keys))
 
     def with_lanes(side: DataFrame) -> DataFrame:
@@ -55,4 +70,4 @@ def lookup_join(
     every_lane = F.explode(F.expr("sequence(0, _lanes - 1)")).alias("_lane")
     dealt = with_lanes(rows).select(*rows.columns, lane)
     copied = with_lanes(lookup).select(*lookup.columns, every_lane)
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    return join(dealt, copied, [*keys, "_lane"]).drop("_lane")

@@ -25,7 +25,10 @@ SMALL_INPUT_BYTES = Limit("spark.bidloom.smallInputBytes", 4 << 20)
 # A key with more rows than this is divided among several tasks.
 HOT_KEY_ROWS = Limit("spark.bidloom.hotKeyRows", 50_000)
 
-# An inventory is broadcast only if its measured size is within this limit.
+# An inventory whose tables are each this small on disk is broadcast without being measured.
+TINY_INVENTORY_BYTES = Limit("spark.bidloom.tinyInventoryBytes", 64 << 10)
+
+# Any other inventory is broadcast only if its measured size is within this limit.
 BROADCAST_INVENTORY_BYTES = Limit("spark.bidloom.broadcastInventoryBytes", 32 << 20)
 
 # The creatives of one banner size are held in rows of about this many.

@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = path
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self) -> list[str]:
         """What the folder holds, sorted; nothing if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self._files.exists(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
     def holds(self, relative_path: str) -> bool:
-        return self._files.exists(self._path.suffix(f"/{relative_path}"))
+        return self._files.exists(self._location.suffix(f"/{relative_path}"))
+
+
+class OwnFolder(Folder):
+    """A folder that this object creates under a new, random name. No other folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path) or not self._files.mkdirs(self._path):
-            raise FileExistsError(f"cannot create {self._path.toString()} as a new folder")
-        self._files.deleteOnExit(self._path)
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._location)

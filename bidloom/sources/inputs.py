@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bidloom.settings import MICRO_BATCH_BYTES
 from bidloom.sources.schemas import BY_TABLE
@@ -25,4 +24,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidloom.sources.folders import Folder
 from bidloom.sources.inputs import no_rows
@@ -39,7 +40,7 @@ class Table:
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self.options = dict(options or {})
-        self.columns = no_rows(spark, schema).columns
+        self.columns = StructType.fromDDL(schema).names
 
     def commits(self, before: int | None = None) -> dict[int, str]:
         """The folder name of each finished commit, by ascending number."""

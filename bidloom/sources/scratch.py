@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.sources.folders import Folder
+from bidloom.sources.folders import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
+_application_folders: dict[str, OwnFolder] = {}
+_scope_folder: ContextVar[OwnFolder | None] = ContextVar("scope_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _shared_path(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
@@ -25,18 +29,34 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> OwnFolder:
+    shared = _shared_path(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = OwnFolder(spark, shared, "bidloom")
+        _application_folders[shared].remove_at_exit()
+    return _application_folders[shared]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own scratch folder, which lasts until the application ends."""
-    shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        own = f"{shared.rstrip('/')}/bidloom-{uuid.uuid4().hex}"
-        Folder(spark, own).create_temporary()
-        _own_folders[shared] = own
-    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    """An unused path that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back, on leaving, the scratch space taken inside. This keeps an endless stream from piling it up."""
+    folder = OwnFolder(spark, _application_folder(spark).path, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "rows", reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back: this cuts lineage and tells Spark their real size."""
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

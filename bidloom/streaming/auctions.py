@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.operators.auction.closed_loop import WINS, ClosedLoop
-from bidloom.operators.auction.core import DEFAULT_SEED, SIZE, Auction, seeded_tie_break
+from bidloom.operators.auction.core import DEFAULT_SEED, SIZE, Auction, seeded_draw
 from bidloom.operators.auction.enrichment import UserState, restrictions, with_restrictions, without_state
 from bidloom.operators.auction.events import STORED_RESULTS, impressions_of
 from bidloom.operators.inventory.snapshot import Inventory, offers_in
 from bidloom.operators.requests.slots import first_slots, without_slot
-from bidloom.plans.sizing import use_all_cores
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources import schemas
 from bidloom.sources.outputs import AppendTable, SnapshotTable
@@ -38,7 +37,7 @@ class AuctionStream(StreamJob):
         """The decisions on one micro-batch."""
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        decisions = self.decide(use_all_cores(first_slots(batch), "record_id"), number)
+        decisions = self.decide(first_slots(batch), number)
         self.results.write(decisions.sortWithinPartitions("user_id", "ts_millis"), number)
         # Taken from the written results, impressions agree with them even if a retry would decide otherwise.
         self.impressions.write(impressions_of(self.results.read_commits([number])), number)
@@ -50,7 +49,7 @@ class FixedStateAuctions(AuctionStream):
 
     def __init__(self, inventory: Inventory, state: UserState, output_dir: str, seed: int = DEFAULT_SEED) -> None:
         super().__init__(inventory.campaigns.sparkSession, output_dir)
-        self._auction = Auction(materialize(inventory.offers(), "offers"), tie_break=seeded_tie_break(seed))
+        self._auction = Auction(materialize(inventory.offers(), "offers"), draw=seeded_draw(seed))
         self._restrictions = materialize(restrictions(state, inventory.campaigns), "restrictions")
 
     def decide(self, slots: DataFrame, number: int) -> DataFrame:
@@ -85,7 +84,7 @@ class ReloadingAuctions(AuctionStream):
     def __init__(self, catalog: SnapshotCatalog, output_dir: str, seed: int = DEFAULT_SEED) -> None:
         super().__init__(catalog.spark, output_dir)
         self._catalog = catalog
-        self._tie_break = seeded_tie_break(seed)
+        self._draw = seeded_draw(seed)
 
     def decide(self, slots: DataFrame, number: int) -> DataFrame:
         first_ms, last_ms = slots.agg(F.min("ts_millis"), F.max("ts_millis")).first()
@@ -93,4 +92,4 @@ class ReloadingAuctions(AuctionStream):
         later = [F.when(F.col("ts_millis") >= start, version) for start, version in reversed(schedule[1:])]
         versioned = without_state(slots).withColumn("inventory_version", F.coalesce(*later, F.lit(schedule[0][1])))
         offers = offers_in(self._catalog.read([version for _, version in schedule]))
-        return Auction(offers, tie_break=self._tie_break, keys=("inventory_version", *SIZE)).run(versioned)
+        return Auction(offers, draw=self._draw, keys=("inventory_version", *SIZE)).run(versioned)

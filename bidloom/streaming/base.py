@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bidloom.sources.scratch import materialize, scratch_scope
+
 # Operator state goes to disk, so that it isn't limited by executor memory.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,6 +42,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    uses_state_store = False
 
     def __init__(self, spark: SparkSession, output_dir: str, checkpoint_dir: str | None = None) -> None:
         self.spark = spark
@@ -55,11 +58,17 @@ class StreamJob(ABC):
         """Write one micro-batch of ``plan``'s output."""
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        with scratch_scope(self.spark), self._computed_once(batch) as rows:
+            self.commit(rows, batch_id + 1)
+
+    @contextmanager
+    def _computed_once(self, batch: DataFrame) -> Iterator[DataFrame]:
+        if self.uses_state_store:
+            # State store operators must run for every delivery, also one that leaves nothing to write.
+            yield materialize(batch, "batch", reader=self.spark)
+            return
         try:
-            # Stateful operators save their state only when they are run, even if nothing is left to write.
-            batch.count()
-            self.commit(batch, batch_id + 1)
+            yield batch.persist()
         finally:
             batch.unpersist()
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_tie_break
+from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_draw
 from bidloom.operators.auction.enrichment import with_state
 from bidloom.operators.inventory.snapshot import Inventory
 from bidloom.policy import DEFAULT_POLICY, Policy
@@ -34,7 +34,7 @@ class FeedbackLoop(AuctionStream):
         self.aggregator.start_from(state_entries)
         self._subscription = Subscription(self.impressions, self.aggregator)
         self._campaigns = inventory.campaigns
-        self._auction = Auction(materialize(inventory.offers(), "offers"), tie_break=seeded_tie_break(seed))
+        self._auction = Auction(materialize(inventory.offers(), "offers"), draw=seeded_draw(seed))
 
     def decide(self, slots: DataFrame, number: int) -> DataFrame:
         now_ms = slots.agg(F.min("ts_millis")).first()[0] or 0

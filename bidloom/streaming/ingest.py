@@ -23,6 +23,8 @@ class FrameIngest(StreamJob):
     foreign ones are noted in ``skipped``.
     """
 
+    uses_state_store = True
+
     def __init__(self, spark: SparkSession, output_dir: str, strict: bool = False) -> None:
         super().__init__(spark, output_dir)
         self.strict = strict
@@ -54,6 +56,8 @@ class FrameIngest(StreamJob):
 class ResultArchive(StreamJob):
     """Files consistent auction results in ``archive`` by date, and the others in ``quarantine``."""
 
+    uses_state_store = True
+
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         dated = f"{schemas.AUCTION_RESULTS}, event_date date"

@@ -22,6 +22,7 @@ class RunningTotals(StreamJob):
     """Upserts a streaming aggregation into ``table``."""
 
     output_mode = "update"
+    uses_state_store = True
 
     def __init__(self, output_dir: str, table: UpsertTable) -> None:
         super().__init__(table.spark, output_dir)

@@ -20,6 +20,8 @@ class ClosedWindowCounts(StreamJob):
     ``late_rows`` lists how many rows each micro-batch dropped because their window had closed.
     """
 
+    uses_state_store = True
+
     def __init__(self, spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(spark, output_dir)
         self.policy = policy

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from bidloom.jobs import sql
 from bidloom.sources.schemas import BY_TABLE
 
 
@@ -45,3 +46,19 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order."""
     assert_same_rows(result.toArrow(), pa.table(database(data_dir).sql(statement)))
+
+
+def query(data_dir: str, statement: str) -> list[dict]:
+    """The rows of a DuckDB statement, in which ``${name}`` is one of the library's."""
+    return pa.table(database(data_dir).sql(sql.expand(statement))).to_pylist()
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """These columns, or all, as sorted tuples; nulls sort first."""
+    found = map(tuple, result.selectExpr(*columns or "*").collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def latest(spark: SparkSession, table_path: str, file_format: str = "parquet") -> DataFrame:
+    """The last commit of an output table, read as any consumer could."""
+    return spark.read.load(str(max(Path(table_path).glob("commit=*"))), file_format)
