@@ -15,6 +15,7 @@ from bidloom.operators.requests.slots import first_slots, without_slot
 from bidloom.operators.state.counters import in_windows, merge_counters
 from bidloom.operators.state.history import merge_history
 from bidloom.operators.state.store import stored_counters, stored_members
+from bidloom.plans.concurrency import side_by_side
 from bidloom.plans.records import once
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.outputs import AppendTable, SnapshotTable, publish
@@ -37,22 +38,31 @@ def run_auctions(
     bid_requests: DataFrame, inventory: Inventory, state: UserState, output_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Auction decoded requests. Writes the events and ``rejected_requests``, and returns the stored results."""
-    publish(without_slot(bid_requests), f"{output_dir}/rejected_requests")
+    auction = Auction(inventory.offers(), draw=seeded_draw(seed))
     slots = with_state(first_slots(bid_requests), state, inventory.campaigns)
-    return write_events(Auction(inventory.offers(), draw=seeded_draw(seed)).run(slots), output_dir)
+    results, _ = side_by_side(
+        bid_requests.sparkSession,
+        lambda: write_events(auction.run(slots), output_dir),
+        lambda: publish(without_slot(bid_requests), f"{output_dir}/rejected_requests"),
+    )
+    return results
 
 
 def serve_bodies(
     bodies: DataFrame, inventory: Inventory, state: UserState, output_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Answer posted bodies. Writes the events, ``rejected_bodies`` and ``responses`` as JSON lines."""
-    offers = materialize(inventory.offers(), "offers")
-    decoded = materialize(decode_bodies(bodies), "decoded")
-    refused = decoded.where("status <> 'ok'").select(*bodies.columns, "status")
-    rejected = publish(refused, f"{output_dir}/rejected_bodies").selectExpr("record_id", "400 AS http_status")
-
+    spark = bodies.sparkSession
+    offers, decoded = side_by_side(
+        spark, lambda: materialize(inventory.offers(), "offers"), lambda: materialize(decode_bodies(bodies), "decoded")
+    )
     slots = with_state(first_slots(decoded), state, inventory.campaigns)
-    results = write_events(Auction(offers, draw=seeded_draw(seed)).run(slots), output_dir)
+    refused = decoded.where("status <> 'ok'").select(*bodies.columns, "status")
+    results, rejected = side_by_side(
+        spark,
+        lambda: write_events(Auction(offers, draw=seeded_draw(seed)).run(slots), output_dir),
+        lambda: publish(refused, f"{output_dir}/rejected_bodies").selectExpr("record_id", "400 AS http_status"),
+    )
     answered = responses_of(results, offers).selectExpr(
         "record_id", "200 AS http_status", "nbr", "winner_price AS price", "response"
     )

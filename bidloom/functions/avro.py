@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.evaluation import evaluated_once
 
-# In hex: up to nine bytes with the high bit set, then one without.
-_VARINT = "^((?:[89A-F].){0,9}[0-7].)"
-
 
 def _varint(unsigned: str, bytes_left: int, shift: int = 0) -> str:
     rest = f"shiftrightunsigned({unsigned}, {shift})"
@@ -62,14 +59,18 @@ def encode_optional(value: str, encode: Callable[[str], str]) -> str:
     return f"if({value} IS NULL, X'00', concat(X'02', {encode(value)}))"
 
 
-def _read_long(rows: DataFrame, name: str) -> DataFrame:
-    digit = "shiftleft(bigint(conv(substr(_token, 2 * at + 1, 2), 16, 10)) & 127, 7 * at)"
-    number = f"""
-        aggregate(sequence(0, int(length(_token) / 2) - 1), 0L, (bits, at) -> bits | {digit},
-                  bits -> shiftrightunsigned(bits, 1) ^ -(bits & 1))
-    """
-    return rows.withColumn("_token", F.expr(f"get(regexp_extract_all(_rest, '{_VARINT}'), 0)")).withColumns(
-        {name: F.expr(number), "_rest": F.expr("substr(_rest, length(_token) + 1)")}
+def _read_long(rows: DataFrame, name: str, most_bytes: int = 10) -> DataFrame:
+    # In hex: bytes with the high bit set, then one without.
+    token = f"regexp_extract(left(_rest, {2 * most_bytes}), '^((?:[89A-F].)*+[0-7].)') AS _token"
+    bits = "0L"
+    for at in reversed(range(most_bytes)):
+        digit = f"bigint(conv(substr(_token, {2 * at + 1}, 2), 16, 10)) & 127"
+        bits = f"if(octet_length(_token) > {2 * at}, ({digit}) | shiftleft({bits}, 7), {'0L' if at else 'NULL'})"
+    kept = [column for column in rows.columns if column not in ("_rest", name)]
+    return (
+        rows.selectExpr("*", token)
+        .selectExpr(*kept, f"{bits} AS _bits", "if(_token = '', NULL, substr(_rest, octet_length(_token) + 1)) AS _rest")
+        .selectExpr(*kept, f"shiftrightunsigned(_bits, 1) ^ -(_bits & 1) AS {name}", "_rest")
     )
 
 

@@ -1,4 +1,7 @@
-"""Repeatable random draws: a function of a seed and the row, never of partitions or row order."""
+"""Repeatable random draws: functions of ``seed``, never of partitions or row order.
+
+``seed`` is a list of SQL expressions that identifies the draw, such as ``42, 'user', record_id``.
+"""
 
 from __future__ import annotations
 
@@ -9,41 +12,33 @@ from pyspark.sql import functions as F
 _ZIPF_ATTEMPTS = 8
 
 
-def uniform(*seeds: Column) -> Column:
-    """A double in [0, 1)."""
-    return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)
-
-
-def uniform_index(choices: int, *seeds: Column) -> Column:
+def uniform_index(choices: int, seed: str) -> Column:
     """An integer in [0, choices)."""
-    return F.pmod(F.xxhash64(*seeds), F.lit(choices)).cast("int")
+    return F.expr(f"int(pmod(xxhash64({seed}), {choices}))")
 
 
-def zipf_rank(ranks: int, exponent: float, *seeds: Column) -> Column:
+def zipf_rank(ranks: int, exponent: float, seed: str) -> Column:
     """A rank from 1 to ``ranks``, with probability proportional to ``rank ** -exponent``.
 
     Rejection-inversion (Hörmann and Derflinger, 1996) needs no table of weights and no join.
     """
     if ranks < 1 or exponent < 0:
         raise ValueError("ranks must be positive and the exponent must not be negative")
-    power = 1.0 - exponent
+    power = f"({1.0 - exponent}D)"
 
-    def area(x: Column) -> Column:
-        return F.log(x) if power == 0 else F.expm1(F.log(x) * power) / power
+    def area(x: str) -> str:
+        return f"ln({x})" if exponent == 1 else f"(expm1(ln({x}) * {power}) / {power})"
 
-    def position(y: Column) -> Column:
-        return F.exp(y if power == 0 else F.log1p(y * power) / power)
+    def position(y: str) -> str:
+        return f"exp({y})" if exponent == 1 else f"exp(log1p({y} * {power}) / {power})"
 
-    low, high = area(F.lit(1.5)) - 1, area(F.lit(ranks + 0.5))
+    low, high = f"({area('1.5D')} - 1)", area(f"{ranks}.5D")
 
-    def attempt(number: Column) -> Column:
-        point = low + uniform(*seeds, number) * (high - low)
-        rank = F.least(F.greatest(F.floor(position(point) + 0.5), F.lit(1)), F.lit(ranks))
-        accepted = point >= area(rank + 0.5) - F.pow(rank, -exponent)
-        return F.when(accepted | (number == _ZIPF_ATTEMPTS), rank)
+    def attempt(number: int) -> str:
+        uniform = f"shiftrightunsigned(xxhash64({seed}, {number}), 11) / {1 << 53}D"
+        point = f"({low} + {uniform} * ({high} - {low}))"
+        rank = f"least(greatest(floor({position(point)} + 0.5D), 1), {ranks})"
+        accepted = f"{point} >= {area(f'{rank} + 0.5D')} - pow({rank}, -{exponent}D)"
+        return rank if number == _ZIPF_ATTEMPTS else f"if({accepted}, {rank}, NULL)"
 
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(_ZIPF_ATTEMPTS)),
-        F.lit(None).cast("bigint"),
-        lambda found, number: F.coalesce(found, attempt(number)),
-    )
+    return F.expr(f"coalesce({', '.join(attempt(number + 1) for number in range(_ZIPF_ATTEMPTS))})")

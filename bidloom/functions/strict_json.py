@@ -1,24 +1,29 @@
 """Strict decoding of JSON documents against a declared shape.
 
-``from_json`` turns a number into a string where a string is wanted, and cannot tell a null from an
-absent key. A variant keeps both distinctions, so the checks here are expressions over a variant.
+``from_json`` accepts any value where a string is wanted, cannot tell a null from an absent key and
+ignores whatever follows the document. The first two are caught by a second reading that keeps those
+fields as variants, and the last by putting a marker behind the document.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.functions.evaluation import evaluated_once
+
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
+
 
 @dataclass(frozen=True)
 class Field:
     """A key of an object.
 
     ``shape`` is "string", "int", "double", a dict of fields, or a list holding the shape of its
-    elements. ``default`` is the SQL value of an absent key. Only a field that is neither required nor
-    defaulted may be null.
+    elements. ``default`` is the SQL value of an absent key, for a scalar or a list of scalars. Only a
+    field that is neither required nor defaulted may be null.
     """
 
     shape: str | dict | list
@@ -26,76 +31,70 @@ class Field:
     default: str | None = None
 
 
-def parse_document(text: Column) -> Column:
-    """The variant of exactly one JSON value; null for any other text."""
-    # Spark ignores what follows a complete value. Wrapped between two keys that the text cannot
-    # itself contain, it parses to an object of just those keys only if nothing follows.
-    digest = F.md5(text)
-    wrapped = F.concat(F.lit('{"a'), digest, F.lit('":'), text, F.lit(',"b'), digest, F.lit('":0}'))
-    entries = F.try_variant_get(F.try_parse_json(wrapped), "$", "map<string, variant>")
-    first, last = F.concat(F.lit("a"), digest), F.concat(F.lit("b"), digest)
-
-    def unwrap(found: Column) -> Column:
-        return F.when((F.size(found) == 2) & F.map_contains_key(found, last), found[first])
-
-    return F.transform(F.array(entries), unwrap)[0]
+def _holds_objects(shape: str | dict | list) -> bool:
+    return _holds_objects(shape[0]) if isinstance(shape, list) else isinstance(shape, dict)
 
 
-def _fits(root: str, path: str, shape: str | dict | list) -> str:
-    def get(sql_type: str = "variant") -> str:
-        return f"try_variant_get({root}, '{path}', '{sql_type}')"
-
+def _sql_type(shape: str | dict | list, raw: bool = False) -> str:
+    if raw and not _holds_objects(shape):
+        return "variant"
     if isinstance(shape, dict):
-        fields = [_field_fits(root, f"{path}.{name}", field) for name, field in shape.items()]
-        test = " AND ".join([f"{get('struct<_: int>')} IS NOT NULL", *fields])
-    elif isinstance(shape, list):
-        test = f"forall({get('array<variant>')}, {root}_item -> {_fits(f'{root}_item', '$', shape[0])})"
-    elif shape == "string":
-        test = f"schema_of_variant({get()}) = 'STRING'"
-    elif shape == "int":
-        test = f"{get('int')} IS NOT NULL AND schema_of_variant({get()}) = 'BIGINT'"
-    else:
-        test = f"abs({get('double')}) < double('inf') AND schema_of_variant({get()}) NOT IN ('STRING', 'BOOLEAN')"
-    return f"coalesce({test}, false)"
-
-
-def _field_fits(root: str, path: str, field: Field) -> str:
-    allowed = [_fits(root, path, field.shape)]
-    if not field.required:
-        allowed.append(f"try_variant_get({root}, '{path}') IS NULL")
-        if field.default is None:
-            allowed.append(f"is_variant_null(try_variant_get({root}, '{path}'))")
-    return f"({' OR '.join(allowed)})"
-
+        fields = ", ".join(f"`{name}`: {_sql_type(field.shape, raw)}" for name, field in shape.items())
+        return f"struct<{fields}>"
+    return f"array<{_sql_type(shape[0], raw)}>" if isinstance(shape, list) else shape
 
-def conforms(variant_column: str, shape: dict) -> Column:
-    """Whether the variant has this shape at every depth. Unknown keys are ignored."""
-    return F.expr(_fits(variant_column, "$", shape))
 
+def _faults(typed: str, raw: str, field: Field) -> list[str]:
+    """Conditions, each true for a fault that the typed reading let through."""
+    shape, faults = field.shape, []
+    if field.required:
+        faults.append(f"{typed} IS NULL")
+    if field.default is not None:
+        faults.append(f"is_variant_null({raw})")
 
-def _sql_type(shape: str | dict | list) -> str:
     if isinstance(shape, dict):
-        fields = ", ".join(f"`{name}`: {_sql_type(field.shape)}" for name, field in shape.items())
-        return f"struct<{fields}>"
-    return f"array<{_sql_type(shape[0])}>" if isinstance(shape, list) else shape
-
+        inner = [fault for name, each in shape.items() for fault in _faults(f"{typed}.`{name}`", f"{raw}.`{name}`", each)]
+        faults.append(f"{typed} IS NOT NULL AND ({' OR '.join(inner or ['false'])})")
+    elif _holds_objects(shape):
+        inner = _faults("typed_item", "raw_item", Field(shape[0], required=True))
+        faults.append(f"array_contains(zip_with({typed}, {raw}, (typed_item, raw_item) -> {' OR '.join(inner)}), true)")
+    elif isinstance(shape, list):
+        faults.append(f"exists({typed}, item -> item IS NULL)")
 
-def to_struct(variant_column: str, shape: dict) -> Column:
-    return F.try_variant_get(variant_column, "$", _sql_type(shape))
+    if shape == "string":
+        faults.append(f"schema_of_variant({raw}) NOT IN ('STRING', 'VOID')")
+    elif shape == ["string"]:
+        faults.append(f"schema_of_variant({raw}) NOT IN ('ARRAY<STRING>', 'ARRAY<VOID>')")
+    return faults
 
 
-def _defaulted(value: str, shape: str | dict | list) -> str:
-    if isinstance(shape, list) and not isinstance(shape[0], str):
-        return f"transform({value}, item -> {_defaulted('item', shape[0])})"
-    if not isinstance(shape, dict):
+def _with_defaults(value: str, shape: str | dict | list) -> str:
+    if not _holds_objects(shape):
         return value
+    if isinstance(shape, list):
+        return f"transform({value}, item -> {_with_defaults('item', shape[0])})"
     fields = ", ".join(
-        f"'{name}', coalesce({_defaulted(f'{value}.`{name}`', field.shape)}, {field.default or 'NULL'})"
+        f"'{name}', coalesce({_with_defaults(f'{value}.`{name}`', field.shape)}, {field.default or 'NULL'})"
         for name, field in shape.items()
     )
     return f"if({value} IS NULL, NULL, named_struct({fields}))"
 
 
-def with_defaults(struct_column: str, shape: dict) -> Column:
-    """The result of ``to_struct`` with the defaults of absent fields filled in."""
-    return F.expr(_defaulted(struct_column, shape))
+def with_document(rows: DataFrame, name: str, text: str, shape: dict) -> DataFrame:
+    """Add the struct that the column ``text`` decodes to; null unless it is exactly one object of this shape.
+
+    Keys are case-sensitive, and unknown ones are ignored.
+    """
+    # The marker is the text's own hash, so the text cannot bring a matching one along.
+    marker = F.xxhash64(text)
+    marked = F.concat(F.lit('{"items":['), text, F.lit(',{"_marker":'), marker, F.lit("}]}"))
+    envelope = {"items": Field([{**shape, "_marker": Field("bigint")}]), "_corrupt": Field("string")}
+    read = rows.select(
+        "*",
+        F.from_json(marked, _sql_type(envelope), _OPTIONS).alias("_typed"),
+        F.from_json(text, _sql_type(shape, raw=True), _OPTIONS).alias("_raw"),
+    )
+    is_whole = F.expr("_typed._corrupt IS NULL AND size(_typed.items) = 2") & (F.get("_typed.items", 1)["_marker"] == marker)
+    whole = read.withColumn("_whole", evaluated_once(F.when(is_whole, F.get("_typed.items", 0))))
+    faults = " OR ".join(_faults("_whole", "_raw", Field(shape)))
+    return whole.select(*rows.columns, F.expr(f"if({faults}, NULL, {_with_defaults('_whole', shape)})").alias(name))

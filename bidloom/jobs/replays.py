@@ -12,6 +12,7 @@ from bidloom.operators.auction.events import results_of
 from bidloom.operators.auction.point_in_time import Timelines, look_up_as_of, with_state_as_of
 from bidloom.operators.state.counters import latest_counters
 from bidloom.operators.state.history import trimmed_history
+from bidloom.plans.concurrency import side_by_side
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.inputs import read_table
 from bidloom.sources.outputs import publish
@@ -56,6 +57,10 @@ def closed_loop_replay(
     loop = ClosedLoop(materialize(read_inventory(spark, data_dir).offers(), "offers"), policy, seed)
     slots = read_slots(spark, data_dir)
     wins = loop.settle(slots)
-    publish(latest_counters(wins, policy), f"{folder}/counters")
-    publish(trimmed_history(wins, policy), f"{folder}/win_history")
-    return results_of(write_events(loop.decide(slots, wins), folder))
+    results, *_ = side_by_side(
+        spark,
+        lambda: write_events(loop.decide(slots, wins), folder),
+        lambda: publish(latest_counters(wins, policy), f"{folder}/counters"),
+        lambda: publish(trimmed_history(wins, policy), f"{folder}/win_history"),
+    )
+    return results_of(results)

@@ -9,6 +9,7 @@ from bidloom.functions.clock import utc_date
 from bidloom.jobs.common import output_folder, read_slots
 from bidloom.operators.requests import traffic
 from bidloom.operators.requests.decoding import decode_bodies, request_digest
+from bidloom.plans.concurrency import side_by_side
 from bidloom.sources import schemas
 from bidloom.sources.inputs import read_table
 from bidloom.sources.outputs import AppendTable, publish
@@ -26,9 +27,12 @@ def bid_request_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     mirrored = f"{schemas.BID_REQUESTS}, body string, event_date date"
     mirror = AppendTable(spark, f"{folder}/request_mirror", mirrored, partition_by=["event_date"])
     dated = decoded.where("status = 'ok'").withColumn("event_date", utc_date(F.col("ts_millis")))
-    mirror.insert_absent(dated, "record_id")
     rejected = AppendTable(spark, f"{folder}/rejected_bodies", f"{schemas.REQUEST_BODIES}, status string")
-    rejected.insert_absent(decoded.where("status <> 'ok'"), "record_id")
+    side_by_side(
+        spark,
+        lambda: mirror.insert_absent(dated.hint("rebalance", "event_date"), "record_id"),
+        lambda: rejected.insert_absent(decoded.where("status <> 'ok'"), "record_id"),
+    )
     return request_digest(decoded)
 
 

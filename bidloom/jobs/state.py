@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bidloom import batch
 from bidloom.jobs.common import output_folder
 from bidloom.operators.state import audits, counters, history, lateness, store
+from bidloom.plans.concurrency import side_by_side
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.inputs import read_table
 from bidloom.sources.outputs import publish
@@ -48,9 +50,12 @@ def state_dump_import(spark: SparkSession, data_dir: str, output_dir: str | None
     items = store.itemize(read_table(spark, data_dir, "state_entries"))
     usable = items.where("reason IS NULL").drop("counter_text", "reason")
     skipped = items.where("reason IS NOT NULL").select("store_key", "counter_text", "member", "score", "reason")
-    publish(usable.where("kind = 'counter'").select(*counters.PAIR, "counter", "expires_ms"), f"{folder}/counters")
-    publish(usable.where("kind = 'history'").select(*history.MEMBER, "score"), f"{folder}/win_history")
-    publish(skipped, f"{folder}/skipped_entries")
+    tables = {
+        "counters": usable.where("kind = 'counter'").select(*counters.PAIR, "counter", "expires_ms"),
+        "win_history": usable.where("kind = 'history'").select(*history.MEMBER, "score"),
+        "skipped_entries": skipped,
+    }
+    side_by_side(spark, *(partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()))
     return usable
 
 
@@ -70,6 +75,11 @@ def win_history_merge(
     return batch.update_history(*tables, output_folder(spark, output_dir), policy)
 
 
+def win_history_range(spark: SparkSession, data_dir: str, since_ms: int = 0) -> DataFrame:
+    """Read each user's stored wins from a time on, oldest first, to see what keeps a category away from them."""
+    return store.members_by_score(read_table(spark, data_dir, "state_entries"), since_ms)
+
+
 def state_expiry_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -81,9 +91,15 @@ def state_expiry_sweep(
     folder = output_folder(spark, output_dir)
     entries = read_table(spark, data_dir, "state_entries")
     marked = store.mark_expired(entries, now_ms, policy)
-    deletions = (F.expr("count_if(deleted) AS entries_deleted"), F.expr("coalesce(sum(members_deleted), 0) AS members_deleted"))
-    publish(marked.agg(*deletions), f"{folder}/sweep_report")
-    return publish(marked.where("NOT deleted").select(*entries.columns), f"{folder}/state_entries")
+    report = marked.selectExpr(
+        "count_if(deleted) AS entries_deleted", "coalesce(sum(members_deleted), 0) AS members_deleted"
+    )
+    kept, _ = side_by_side(
+        spark,
+        lambda: publish(marked.where("NOT deleted").select(*entries.columns), f"{folder}/state_entries"),
+        lambda: publish(report, f"{folder}/sweep_report"),
+    )
+    return kept
 
 
 def live_counters_hourly(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -66,3 +66,8 @@ def trace_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find outages of the frequency lookup: unbroken stretches of failed calls across the fleet."""
     return traces.outage_episodes(read_table(spark, data_dir, "trace_spans"))
+
+
+def lookup_budget_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Help to choose the lookup's time budget: how many lookups each would cut off, and the mean wait."""
+    return latency.timeouts_by_budget(read_table(spark, data_dir, "trace_spans"))

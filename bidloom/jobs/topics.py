@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.jobs.common import output_folder
 from bidloom.operators import frames
+from bidloom.plans.concurrency import side_by_side
 from bidloom.sources.inputs import read_table, stream_table
 from bidloom.sources.outputs import publish
 from bidloom.sources.scratch import materialize
@@ -22,8 +23,12 @@ def event_frame_publish(spark: SparkSession, data_dir: str, output_dir: str | No
     results = frames.result_frames(read_table(spark, data_dir, "auction_results").distinct())
     encoded = materialize(impressions.unionByName(results), "frames")
     ordered = frames.in_shard_order(encoded.where("payload IS NOT NULL"))
-    publish(ordered, f"{folder}/frames", partition_by=["topic", "shard"])
-    publish(encoded.where("payload IS NULL").select("topic", "record_id"), f"{folder}/unencodable_records")
+    unencodable = encoded.where("payload IS NULL").select("topic", "record_id")
+    side_by_side(
+        spark,
+        lambda: publish(ordered, f"{folder}/frames", partition_by=["topic", "shard"]),
+        lambda: publish(unencodable, f"{folder}/unencodable_records"),
+    )
     return encoded.drop("arrived_ms")
 
 

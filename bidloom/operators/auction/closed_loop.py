@@ -57,8 +57,10 @@ class ClosedLoop:
         enforced = slots.where("NOT fail_open")
         heavy = enforced.groupBy("user_id").count().where(F.col("count") > self._task_rows).select("user_id")
         if not heavy.isEmpty():
-            heavy = materialize(heavy, "heavy-users")
-            known = self._settle_in_passes(self._ballots(lookup_join(enforced, heavy, ["user_id"], "left_semi")), known)
+            heavy, known = materialize(heavy, "heavy-users"), materialize(known, "wins")
+            theirs = lookup_join(enforced, heavy, ["user_id"], "left_semi")
+            settled = self._settle_in_passes(theirs, known.join(heavy, "user_id", "left_semi"))
+            known = settled.unionByName(known.join(heavy, "user_id", "left_anti"))
             enforced = lookup_join(enforced, heavy, ["user_id"], "left_anti")
 
         one_shard = {"shard": F.lit(0)}
@@ -89,7 +91,7 @@ class ClosedLoop:
         ranked = for_offer(f"struct({{bid_price}}, {self._ranking.draw}, {{choice}} AS choice)")
         choices = shelves.descending(f"transform({FLOOR.survivors}, at -> {ranked})")
         screened = self._ranking.screen(slots).selectExpr("*", f"coalesce({choices}.choice, array()) AS choices")
-        return shelves.one_per_slot(screened).select("record_id", "user_id", "moment", "window_end_ms", "choices")
+        return shelves.one_per_slot(screened).select(*slots.columns, "choices")
 
     def _unconditional_wins(self, slots: DataFrame) -> DataFrame:
         winner = [F.col(f"winner_{name}").alias(name) for name in ("campaign_id", "category")]
@@ -110,28 +112,34 @@ class ClosedLoop:
             .withColumn("added", F.lit(1))
         )
 
-    def _settle_in_passes(self, ballots: DataFrame, known: DataFrame) -> DataFrame:
-        """``known`` plus the wins of these heavy users' ballots."""
-        ballots, known = materialize(ballots, "ballots"), materialize(known, "wins")
-        # All choices of a moment form one ballot that wins exactly if any of the real ones does.
-        moments = (
-            ballots.select("user_id", "moment", "window_end_ms", F.posexplode("choices").alias("place", "choice"))
-            .groupBy("user_id", "moment", "window_end_ms")
-            .agg(F.collect_set("choice").alias("choices"), F.expr("count_if(place = 0) AS ballots"))
-        )
-        moments = materialize(moments, "moments")
-        own = known.join(moments.select("user_id").distinct(), "user_id", "left_semi")
-        others = known.join(moments.select("user_id").distinct(), "user_id", "left_anti")
-        ahead = moments
-        while not (stretches := materialize(self._next_stretches(ahead, own), "stretches")).isEmpty():
-            due = lookup_join(ballots, stretches, ["user_id"], "inner").where("moment BETWEEN first AND last")
+    def _settle_in_passes(self, slots: DataFrame, wins: DataFrame) -> DataFrame:
+        """These heavy users' known ``wins`` plus those of their slots."""
+        ahead = moments = materialize(self._moments(slots), "moments")
+        while True:
+            stretches = materialize(self._next_stretches(ahead, wins), "stretches")
+            first, last = stretches.agg(F.min("first"), F.max("last")).first()
+            if first is None:
+                return wins
+            # The time filter reaches the scan, so a pass reads only the part of the log that it settles.
+            timely = slots.where(F.col("ts_millis").between(first, last + self.policy.window_ms))
+            due = lookup_join(timely, stretches, ["user_id"], "inner").where("moment BETWEEN first AND last")
             won = self._play(
-                due.withColumn("shard", F.pmod(F.xxhash64("record_id"), "shards")),
-                own.join(stretches, "user_id").withColumn("shard", F.expr("explode(sequence(0L, shards - 1))")),
+                self._ballots(due).withColumn("shard", F.pmod(F.xxhash64("record_id"), "shards")),
+                wins.join(stretches, "user_id").withColumn("shard", F.expr("explode(sequence(0L, shards - 1))")),
             )
-            own = materialize(_per_window(own.unionByName(won.drop("moment"))), "wins")
+            wins = materialize(_per_window(wins.unionByName(won.drop("moment"))), "wins")
             ahead = moments.join(stretches, "user_id").where("moment > last").select(*moments.columns)
-        return others.unionByName(own)
+
+    def _moments(self, slots: DataFrame) -> DataFrame:
+        """Per user and moment, one ballot with all choices. It wins exactly if any of the real ``ballots`` does."""
+        moment = ["user_id", "moment", "window_end_ms"]
+        offered = f"transform({FLOOR.survivors}, at -> offer_choice[at])"
+        return (
+            self._ranking.screen(slots)
+            .selectExpr(*moment, f"posexplode_outer({offered}) AS (place, choice)")
+            .groupBy(*moment)
+            .agg(F.collect_set("choice").alias("choices"), F.expr("count_if(place = 0) AS ballots"))
+        )
 
     def _next_stretches(self, moments: DataFrame, known: DataFrame) -> DataFrame:
         """Per user who can still win: the first and last moment to settle next, and in how many shards."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.operators.inventory.snapshot import with_campaign
@@ -67,28 +67,22 @@ def with_sizes_on_offer(counters: DataFrame, campaigns: DataFrame, creatives: Da
     return lookup_join(counters, sizes, ["campaign_id"], "inner", spread_by="user_id")
 
 
-def collect_counters() -> Column:
-    """Aggregate: the rows of ``with_sizes_on_offer`` as the list ``counters``, by campaign."""
-    entry = "if(campaign_id IS NULL, NULL, struct(campaign_id, counter, sizes))"
-    return F.expr(f"sort_array(collect_list({entry})) AS counters")
-
-
-def with_counts_for_size(slots: DataFrame) -> DataFrame:
-    """Add ``freq_counts``: those of the ``counters`` whose campaign could fill the slot."""
-    asked = "filter(counters, entry -> array_contains(entry.sizes, slot_size))"
-    return slots.withColumn("slot_size", slot_size()).withColumn(
-        "freq_counts", F.expr(f"transform({asked}, entry -> struct(entry.campaign_id, entry.counter))")
-    )
-
-
 def look_up(slots: DataFrame, state: UserState, campaigns: DataFrame, creatives: DataFrame) -> DataFrame:
-    """What each slot's lookup returns: the counters of its possible campaigns and the recent categories."""
-    counters = with_sizes_on_offer(state.counters, campaigns, creatives)
+    """What each slot's lookup returns: the counters of its possible campaigns and the recent categories.
+
+    The answer for every size is prepared once per user, however often the user asks.
+    """
+    entries = "sort_array(collect_list(struct(campaign_id, counter, sizes)) FILTER (WHERE counter > 0)) AS entries"
+    asked = "filter(entries, entry -> array_contains(entry.sizes, wanted))"
+    answer = f"struct(wanted, transform({asked}, entry -> struct(entry.campaign_id, entry.counter)))"
+    by_size = f"map_from_entries(transform(array_distinct(flatten(entries.sizes)), wanted -> {answer})) AS by_size"
     per_user = (
-        counters.unionByName(state.history.select("user_id", "category"), allowMissingColumns=True)
+        with_sizes_on_offer(state.counters, campaigns, creatives)
+        .unionByName(state.history.select("user_id", "category"), allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(collect_counters(), F.sort_array(F.collect_set("category")).alias("recent_categories"))
+        .agg(F.expr(entries), F.sort_array(F.collect_set("category")).alias("recent_categories"))
+        .selectExpr("user_id", by_size, "recent_categories")
     )
     lists = ("freq_counts", "recent_categories")
-    answered = with_counts_for_size(lookup_join(slots, per_user, ["user_id"]))
+    answered = lookup_join(slots, per_user, ["user_id"]).withColumn("freq_counts", F.col("by_size")[slot_size()])
     return failing_open(answered, lists).select("record_id", "user_id", "fail_open", *lists)

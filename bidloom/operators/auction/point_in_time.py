@@ -6,15 +6,17 @@ State comes as timelines with validity intervals. It is looked up once per user
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.operators.auction import enrichment
+from bidloom.operators.requests.slots import slot_size
 from bidloom.operators.state.counters import PAIR, counter_writes, in_windows, rolling_timeline, sliding_timeline
 from bidloom.operators.state.history import category_timeline, sliding_category_timeline
-from bidloom.plans.intervals import join_valid_at
+from bidloom.plans.intervals import aggregate_valid_at
 from bidloom.plans.skew import lookup_join
 from bidloom.policy import DEFAULT_POLICY, Policy
 
@@ -42,30 +44,35 @@ class Timelines(NamedTuple):
         return cls(counters, sliding_category_timeline(wins, policy), policy)
 
 
-def _look_back(slots: DataFrame, timelines: Timelines, counters: DataFrame, collected: Column) -> DataFrame:
+def _look_back(
+    slots: DataFrame, asked: Sequence[str], timelines: Timelines, collected: Column, where: str = "true"
+) -> DataFrame:
+    """Join to each slot what its ``asked`` columns and its moment find in the timelines."""
     timed = slots.withColumn("moment", timelines.policy.moment(F.col("ts_millis")))
+    questions = timed.select(*asked, "moment").distinct()
     history = timelines.history.select(*_INTERVAL, "recent_categories")
-    intervals = counters.unionByName(history, allowMissingColumns=True)
-    categories = F.expr("sort_array(array_distinct(flatten(collect_list(recent_categories)))) AS recent_categories")
-    states = (
-        join_valid_at(timed.select("user_id", "moment").distinct(), intervals, ["user_id"], "moment")
-        .groupBy("user_id", "moment")
-        .agg(collected, categories)
-    )
-    return lookup_join(timed, states, ["user_id", "moment"]).drop("moment")
+    intervals = timelines.counters.unionByName(history, allowMissingColumns=True)
+    categories = F.expr("sort_array(flatten(collect_list(recent_categories))) AS recent_categories")
+    answers = aggregate_valid_at(questions, intervals, ["user_id"], "moment", collected, categories, where=where)
+    return lookup_join(timed, answers, questions.columns).drop("moment")
 
 
 def with_state_as_of(slots: DataFrame, timelines: Timelines, campaigns: DataFrame) -> DataFrame:
     """Add ``capped_campaigns`` and ``recent_categories`` as they were at each slot's ``ts_millis``."""
     capped = enrichment.at_cap(timelines.counters, campaigns).select(*_INTERVAL, "campaign_id")
-    found = _look_back(slots, timelines, capped, F.collect_list("campaign_id").alias("capped_campaigns"))
+    collected = F.collect_list("campaign_id").alias("capped_campaigns")
+    found = _look_back(slots, ["user_id"], timelines._replace(counters=capped), collected)
     return enrichment.failing_open(found, enrichment.RESTRICTIONS)
 
 
 def look_up_as_of(slots: DataFrame, timelines: Timelines, campaigns: DataFrame, creatives: DataFrame) -> DataFrame:
     """What a lookup that never fails would have returned for each slot."""
-    counters = timelines.counters.select(*_INTERVAL, "campaign_id", "counter")
-    on_offer = enrichment.with_sizes_on_offer(counters, campaigns, creatives)
-    found = enrichment.with_counts_for_size(_look_back(slots, timelines, on_offer, enrichment.collect_counters()))
+    found = _look_back(
+        slots.withColumn("slot_size", slot_size()),
+        ["user_id", "slot_size"],
+        timelines._replace(counters=enrichment.with_sizes_on_offer(timelines.counters, campaigns, creatives)),
+        F.expr("sort_array(collect_list(struct(campaign_id, counter)) FILTER (WHERE counter > 0)) AS freq_counts"),
+        where="sizes IS NULL OR array_contains(sizes, slot_size)",
+    )
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("freq_counts", "recent_categories")]
     return found.select("record_id", "user_id", *lists)

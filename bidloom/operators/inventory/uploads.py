@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.numbers import parse_int, parse_price
 from bidloom.operators.inventory.snapshot import Inventory
+from bidloom.plans.sizing import use_all_cores
 from bidloom.plans.skew import lookup_join
 from bidloom.sources.scratch import materialize
 
@@ -79,9 +80,9 @@ def _headers(lines: DataFrame) -> DataFrame:
 def _parse(lines: DataFrame) -> DataFrame:
     """One typed row per data line. A column per fault holds the line to blame for it, if any."""
     content = lines.where(F.col("line_text").rlike(_NOT_BLANK))
+    headed = lookup_join(content, _headers(content), _FILE, "inner", spread_by="line_no")
     cells = (
-        lookup_join(content, _headers(content), _FILE, "inner", spread_by="line_no")
-        .where("line_no > header_line")
+        use_all_cores(headed.where("line_no > header_line"), *_FILE, "line_no")
         .withColumn("cells", F.split("line_text", ","))
         .selectExpr("*", *(f"get(cells, positions['{column}']) AS {column}" for column in ("id", *VALUE_COLUMNS)))
     )

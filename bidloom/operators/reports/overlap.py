@@ -17,8 +17,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.plans.skew import lookup_join
-
 # Tasks receive this module's code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -60,9 +58,8 @@ def audience_overlap(impressions: DataFrame, tile_width: int = 512) -> DataFrame
         .agg(F.sum("users").alias("shared_users"))
     )
     audiences = reached.groupBy("campaign_id").count()
-    for side, other in (("a", "b"), ("b", "a")):
-        sizes = audiences.toDF(f"campaign_{side}", f"users_{side}")
-        pairs = lookup_join(pairs, sizes, [f"campaign_{side}"], "inner", spread_by=f"campaign_{other}")
+    for side in "ab":
+        pairs = pairs.join(audiences.toDF(f"campaign_{side}", f"users_{side}"), f"campaign_{side}")
     return pairs.selectExpr(
         "campaign_a",
         "campaign_b",

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.evaluation import evaluated_once
-from bidloom.functions.strict_json import Field, conforms, parse_document, to_struct, with_defaults
+from bidloom.functions.strict_json import Field, with_document
 from bidloom.operators.requests.slots import resolved_user, slot_size
 from bidloom.plans.sizing import use_all_cores
 
@@ -41,13 +40,11 @@ REQUEST = {
 
 def decode_bodies(bodies: DataFrame) -> DataFrame:
     """Add a ``status`` (ok, no_imp or malformed) and, for ok bodies, the columns of a bid request."""
-    parsed = use_all_cores(bodies, "record_id").withColumn("document", parse_document(F.col("body")))
-    request = evaluated_once(F.when(conforms("document", REQUEST), to_struct("document", REQUEST)))
     status = "CASE WHEN request IS NULL THEN 'malformed' WHEN size(request.imp) = 0 THEN 'no_imp' ELSE 'ok' END"
     return (
-        parsed.withColumn("request", request)
+        with_document(use_all_cores(bodies, "record_id"), "request", "body", REQUEST)
         .withColumn("status", F.expr(status))
-        .withColumn("request", F.when(F.col("status") == "ok", with_defaults("request", REQUEST)))
+        .withColumn("request", F.expr("if(status = 'ok', request, NULL)"))
         .select(*bodies.columns, "status", "request.*", F.lit(True).alias("enrich_ok"))
         .withColumnRenamed("user", "usr")
     )

@@ -16,33 +16,44 @@ FEED_EXPONENT = 1.07
 FEED_SIZES = ((300, 250), (728, 90), (160, 600), (300, 600))
 FEED_SLOTS = 50
 
+CUBE_DIMENSIONS = ("country", "devicetype", "slot_size")
+
+
+def _cube_by(cells: DataFrame, counted: str) -> DataFrame:
+    """The cube's requests and floors, with the number of ``different`` values of ``counted``.
+
+    A value's rows are brought together first and copied to the eight subtotals afterwards. Spark's own
+    cube copies first, and so would shuffle every distinct value eight times.
+    """
+    bits = {name: 1 << place for place, name in enumerate(reversed(CUBE_DIMENSIONS))}
+    totals = [F.sum(name).alias(name) for name in ("requests", "floors")]
+    return (
+        cells.groupBy(counted, *CUBE_DIMENSIONS)
+        .agg(*totals)
+        .repartition(counted)
+        .withColumn("rolled_up", F.expr(f"explode(sequence(0, {sum(bits.values())}))"))
+        .withColumns({name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()})
+        .groupBy(counted, "rolled_up", *CUBE_DIMENSIONS)
+        .agg(*totals)
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(*totals, F.count("*").alias("different"))
+    )
+
 
 def traffic_cube(slots: DataFrame) -> DataFrame:
     """Requests, distinct ids, distinct users and mean floor for every subset of the three dimensions.
 
-    Each distinct count is cubed on its own, from rows already made distinct at the finest grain.
-    One cube with both would expand every request 24 times.
+    ``rolled_up`` has a bit set for each dimension that a row sums over: 4, 2 and 1 in their order.
     """
-    dimensions = ["country", "devicetype", "slot_size"]
-    cells = slots.select(
-        "device.geo.country", "device.devicetype", slot_size().alias("slot_size"), "request_id", "user_id", "bidfloor"
-    )
-    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
-    by_user = (
-        cells.groupBy(*dimensions, "user_id")
-        .agg(F.count("*").alias("requests"), F.expr("sum(greatest(bidfloor, 0D)) AS floors"))
-        .cube(*dimensions)
-        .agg(
-            rolled_up,
-            F.sum("requests").alias("requests"),
-            F.count_distinct("user_id").alias("users"),
-            F.expr("sum(floors) / sum(requests) AS avg_floor"),
-        )
+    cells = slots.withColumn("slot_size", slot_size()).selectExpr(
+        "*", "device.geo.country", "device.devicetype", "1 AS requests", "greatest(bidfloor, 0D) AS floors"
     )
-    by_id = cells.cube(*dimensions).agg(rolled_up, F.count_distinct("request_id").alias("request_ids"))
+    key = ["rolled_up", *CUBE_DIMENSIONS]
+    users = _cube_by(cells, "user_id").selectExpr("*", "different AS users", "floors / requests AS avg_floor")
+    ids = _cube_by(cells, "request_id").selectExpr(*key, "different AS request_ids")
     return (
-        by_user.unionByName(by_id, allowMissingColumns=True)
-        .groupBy("rolled_up", *dimensions)
+        users.unionByName(ids, allowMissingColumns=True)
+        .groupBy(*key)
         .agg(*(F.max(name).alias(name) for name in ("requests", "request_ids", "users", "avg_floor")))
     )
 
@@ -68,13 +79,13 @@ def skewed_feed(
     bid_requests: DataFrame, seed: int = 42, users: int = FEED_USERS, exponent: float = FEED_EXPONENT
 ) -> DataFrame:
     """Give each request a Zipf-distributed user and a uniform size and slot."""
-    row = (F.lit(seed), F.col("record_id"))
-    size = F.lit([list(size) for size in FEED_SIZES])[uniform_index(len(FEED_SIZES), F.lit("size"), *row)]
+    user, size_choice, slot = (f"{seed:d}, '{name}', record_id" for name in ("user", "size", "slot"))
+    size = F.lit([list(size) for size in FEED_SIZES])[uniform_index(len(FEED_SIZES), size_choice)]
     return bid_requests.select(
         "record_id",
         "ts_millis",
-        F.format_string("user-%06d", zipf_rank(users, exponent, F.lit("user"), *row) - 1).alias("user_id"),
+        F.format_string("user-%06d", zipf_rank(users, exponent, user) - 1).alias("user_id"),
         size[0].alias("banner_w"),
         size[1].alias("banner_h"),
-        F.format_string("slot-%03d", uniform_index(FEED_SLOTS, F.lit("slot"), *row) + 1).alias("slot_id"),
+        F.format_string("slot-%03d", uniform_index(FEED_SLOTS, slot) + 1).alias("slot_id"),
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from bidloom.functions.clock import floor_to
 from bidloom.functions.store_keys import history_member
 from bidloom.operators.state.counters import sliding_timeline
-from bidloom.plans.intervals import coverage, is_covered
 from bidloom.policy import DEFAULT_POLICY, Policy
 
 MEMBER = ("user_id", "campaign_id", "category")
@@ -29,29 +28,46 @@ def trimmed_history(wins: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     )
 
 
+def _presence(wins: DataFrame, length: int) -> DataFrame:
+    """When each member is in the history, as one row per member and block of the history's length.
+
+    Wins inside a block keep the member present from ``since`` to the block's end, and those of the
+    block before keep it present ``until`` their time is up.
+    """
+    pieces = f"""inline(array(
+        named_struct('block', block, 'since', window_end_ms, 'until', NULL),
+        named_struct('block', block + {length}, 'since', NULL, 'until', window_end_ms + {length})))"""
+    return (
+        wins.selectExpr(*MEMBER, pieces)
+        .groupBy(*MEMBER, "block")
+        .agg(F.expr("struct(category, min(since) AS since, max(until) AS until) AS member"))
+        .select("user_id", "block", "member")
+    )
+
+
 def category_timeline(wins: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A user's recent categories after each write, valid until the next one.
 
-    A write is compared with one row per member and hour, not with every win of the past hour.
+    A write is compared with one entry per member of its block, not with every win of the past hour.
+    A block holds at most one write per window and one entry per campaign and category.
     """
-    end = F.col("window_end_ms")
-    writes = (
-        wins.select("user_id", end)
-        .distinct()
-        .withColumn("next_end", F.lead(end).over(Window.partitionBy("user_id").orderBy(end)))
-        .withColumn("block", floor_to(end, policy.history_ms))
-    )
+    wins = wins.withColumn("block", floor_to(F.col("window_end_ms"), policy.history_ms))
     return (
-        writes.join(coverage(wins, MEMBER, end, policy.history_ms), ["user_id", "block"])
-        .where(is_covered(end))
-        .groupBy("user_id", "block", end, "next_end")
-        .agg(F.collect_set("category").alias("categories"), F.count("*").cast("int").alias("history_size"))
+        wins.select("user_id", "block", "window_end_ms")
+        .distinct()
+        .unionByName(_presence(wins, policy.history_ms), allowMissingColumns=True)
+        .groupBy("user_id", "block")
+        .agg(F.sort_array(F.collect_list("window_end_ms")).alias("ends"), F.collect_list("member").alias("members"))
+        .where("size(ends) > 0")
+        .selectExpr("*", "lead(ends[0]) OVER (PARTITION BY user_id ORDER BY block) AS after_block")
+        .selectExpr("*", "posexplode(ends) AS (at, written)")
+        .selectExpr("*", "filter(members, member -> member.since <= written OR written < member.until) AS present")
         .select(
             "user_id",
-            policy.visible_from(end).alias("valid_from_ms"),
-            policy.visible_from(F.col("next_end")).alias("valid_to_ms"),
-            F.sort_array("categories").alias("recent_categories"),
-            "history_size",
+            policy.visible_from(F.col("written")).alias("valid_from_ms"),
+            policy.visible_from(F.expr("coalesce(get(ends, at + 1), after_block)")).alias("valid_to_ms"),
+            F.expr("sort_array(array_distinct(present.category)) AS recent_categories"),
+            F.size("present").alias("history_size"),
         )
     )
 

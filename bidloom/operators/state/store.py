@@ -34,6 +34,18 @@ def stored_members(entries: DataFrame) -> DataFrame:
     )
 
 
+def members_by_score(entries: DataFrame, lowest: float = 0.0, highest: float = float("inf")) -> DataFrame:
+    """Each user's history members with a score in this range, numbered by ``position`` from the oldest."""
+    key = F.col("store_key")
+    in_range = F.filter("members", lambda won: won["score"].between(lowest, highest))
+    ordered = F.sort_array(F.transform(in_range, lambda won: F.struct(won["score"], won.alias("won"))))["won"]
+    return (
+        entries.where(key.startswith(HISTORY_PREFIX))
+        .select(store_keys.after_prefix(key, HISTORY_PREFIX).alias("user_id"), F.posexplode(ordered).alias("at", "won"))
+        .selectExpr("user_id", "at + 1 AS position", "won.*")
+    )
+
+
 def state_in(entries: DataFrame) -> UserState:
     """The state as lookups see it.
 

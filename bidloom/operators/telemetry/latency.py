@@ -11,6 +11,7 @@ from bidloom.functions.clock import HOUR_MS, floor_to, micros_to_millis, utc_dat
 from bidloom.plans.records import spans_once
 from bidloom.plans.running import with_preceding
 from bidloom.plans.skew import lookup_join
+from bidloom.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -18,6 +19,7 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 REQUEST_TARGETS_US = {50: 5_000, 95: 15_000, 99: 30_000}
 
 HISTOGRAM_BOUNDS_MS = (1, 5, 10, 25, 50, 100, 250, 500)
+LOOKUP_BUDGETS_MS = (1, 2, 4, 8, 16, 32)
 
 _VALUES_PER_BLOCK = 1 << 16
 
@@ -31,6 +33,7 @@ def exact_quantiles(
     ``aggregates`` see one row per distinct value, with its number of ``occurrences``.
     """
     counts = rows.groupBy(F.struct(*keys).alias("group"), value).agg(F.count("*").alias("occurrences"))
+    counts = materialize(counts, "value-counts")
     totals = counts.groupBy("group").agg(F.sum("occurrences").alias("total"))
     block = floor_to(F.col(value), _VALUES_PER_BLOCK)
     ranked = with_preceding(counts, ["group"], [value], block, below=(F.sum, F.col("occurrences"))).fillna({"below": 0})
@@ -88,6 +91,22 @@ def hourly_histograms(spans: DataFrame, bounds_ms: Sequence[int] = HISTOGRAM_BOU
     return wide.unpivot(["hour_ms", "span_name", "outcome"], list(counts), "le", "cumulative_count")
 
 
+def timeouts_by_budget(spans: DataFrame, budgets_ms: Sequence[int] = LOOKUP_BUDGETS_MS) -> DataFrame:
+    """Per date and time budget, the lookups whose server alone took longer, and which so would fail open."""
+    date = utc_date(micros_to_millis(F.col("start_us"))).alias("event_date")
+    return (
+        spans_once(spans.where("span_name = 'lookup.server'"), date, "duration_us")
+        .withColumn("budget_ms", F.explode(F.lit(list(budgets_ms))))
+        .groupBy("event_date", "budget_ms")
+        .agg(
+            F.count("*").alias("lookups"),
+            F.expr("count_if(duration_us > 1000 * budget_ms) AS over_budget"),
+            F.expr("avg(int(duration_us > 1000 * budget_ms)) AS over_budget_share"),
+            F.expr("avg(least(duration_us, 1000 * budget_ms)) AS avg_wait_us"),
+        )
+    )
+
+
 def cost_per_candidate(spans: DataFrame) -> DataFrame:
     """Per step, the least-squares line of its duration on the number of candidates that it was given."""
     timed = spans.where("candidates_in IS NOT NULL AND outcome IS DISTINCT FROM 'error'")

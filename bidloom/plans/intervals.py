@@ -1,4 +1,4 @@
-"""Matching points in time with intervals through equi-joins on blocks of time."""
+"""Matching points in time with intervals, through an equi-join on blocks of time."""
 
 from __future__ import annotations
 
@@ -7,52 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.clock import floor_to
+from bidloom.sources.scratch import materialize
 
-# Block widths as powers of two in milliseconds: 9 minutes, 2 hours, 37 hours and all of time.
-_LEVELS = (19, 23, 27, 63)
-_END_OF_TIME = (1 << 62) - 1
+POINTS_PER_BLOCK = 32
 
 
-def join_valid_at(points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Pair each point with the intervals [valid_from_ms, valid_to_ms) of its key that hold ``time``.
+def aggregate_valid_at(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, *aggregates: Column, where: str = "true"
+) -> DataFrame:
+    """Per distinct point, aggregate the intervals [valid_from_ms, valid_to_ms) of its key that hold ``time``.
 
-    A null ``valid_to_ms`` never ends. An interval is filed under the narrowest blocks that are at
-    least as long as itself, and so under two at most. A point looks into one block per level and
-    meets only intervals close to it: a busy key costs about as much as its matches.
+    A null ``valid_to_ms`` never ends, ``where`` narrows the matches, and points without any give no row.
+    The time of a key with many points is cut into as many blocks as it takes to keep them small, and an
+    interval is copied to the blocks that it touches. A busy key is so spread over many tasks, and a
+    point is compared only with intervals close to it.
     """
-    end = f"coalesce(valid_to_ms, {_END_OF_TIME})"
-    fits = " ".join(f"WHEN {end} - valid_from_ms <= {1 << level} THEN {level}" for level in _LEVELS[:-1])
-    filed = intervals.selectExpr("*", f"CASE {fits} ELSE {_LEVELS[-1]} END AS _level").selectExpr(
-        "*", f"explode(sequence(shiftright(valid_from_ms, _level), shiftright({end} - 1, _level))) AS _block"
+    grids = materialize(
+        points.groupBy(*keys)
+        .agg(F.min(time).alias("_origin"), F.max(time).alias("_horizon"), F.count("*").alias("_points"))
+        .where(f"_points > {POINTS_PER_BLOCK}")
+        .selectExpr(*keys, "_origin", "_horizon", f"(_horizon - _origin) div (_points div {POINTS_PER_BLOCK}) + 1 AS _width")
     )
-    probes = points.withColumn("_level", F.explode(F.lit(list(_LEVELS)))).withColumn(
-        "_block", F.expr(f"shiftright({time}, _level)")
-    )
-    return (
-        probes.join(filed, [*keys, "_level", "_block"])
-        .where(f"valid_from_ms <= {time} AND {time} < {end}")
-        .drop("_level", "_block")
-    )
-
 
-def coverage(rows: DataFrame, keys: Sequence[str], start: Column, length: int) -> DataFrame:
-    """Condense the intervals [start, start + length) to one row per key and ``block`` of that length.
+    def block(moment: str) -> str:
+        return f"coalesce((greatest(least({moment}, _horizon), _origin) - _origin) div _width, 0)"
 
-    Intervals that start in a block cover it from ``covered_from`` to its end, and those of the block
-    before cover it up to ``covered_until``. Join on ``floor_to(time, length)`` and test ``is_covered``.
-    """
-    block, nothing = floor_to(start, length), F.lit(None).cast("bigint")
-    pieces = F.array(
-        F.struct(block.alias("block"), start.alias("since"), nothing.alias("until")),
-        F.struct((block + length).alias("block"), nothing.alias("since"), (start + length).alias("until")),
+    placed = points.join(grids, list(keys), "left").selectExpr(*points.columns, f"{block(time)} AS _block")
+    copied = intervals.join(grids, list(keys), "left").selectExpr(
+        *intervals.columns, f"explode(sequence({block('valid_from_ms')}, {block('valid_to_ms - 1')})) AS _block"
     )
     return (
-        rows.select(*keys, F.inline(pieces))
-        .groupBy(*keys, "block")
-        .agg(F.min("since").alias("covered_from"), F.max("until").alias("covered_until"))
+        placed.join(copied, [*keys, "_block"])
+        .where(f"valid_from_ms <= {time} AND (valid_to_ms IS NULL OR {time} < valid_to_ms) AND ({where})")
+        .groupBy(*points.columns, "_block")
+        .agg(*aggregates)
+        .drop("_block")
     )
-
-
-def is_covered(time: Column) -> Column:
-    return (F.col("covered_from") <= time) | (time < F.col("covered_until"))

@@ -21,9 +21,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Before costly per-row work, spread an input too small to give every core a file split."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or input_bytes(rows) > cores * (16 << 20):
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores, *key)

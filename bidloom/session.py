@@ -11,6 +11,13 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Several stages do much work on few bytes, so small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # The lists collected per key are short, so many keys fit in memory before sorting takes over.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Micro-batches and iterations repeat the same plans; these keep their compiled code in use.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

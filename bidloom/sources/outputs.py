@@ -2,7 +2,8 @@
 
 A table is a folder with one subfolder ``commit=NUMBER-ID`` per write. A commit counts once Spark
 has put its ``_SUCCESS`` marker there, so a write that stops midway is never read. Nothing is
-overwritten or deleted. Each table has one writer at a time.
+overwritten or deleted: expiring superseded commits is left to the storage's retention rules. Each
+table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -41,14 +42,14 @@ class Table:
         self.file_format = file_format
         self.options = dict(options or {})
         self.columns = StructType.fromDDL(schema).names
+        self._folder = Folder(spark, path)
+        self._finished: set[str] = set()
 
     def commits(self, before: int | None = None) -> dict[int, str]:
         """The folder name of each finished commit, by ascending number."""
-        folder = Folder(self.spark, self.path)
-        found = {}
-        for name in folder.names():
-            if name.startswith(_PREFIX) and folder.holds(f"{name}/_SUCCESS"):
-                found[int(name.removeprefix(_PREFIX).split("-")[0])] = name
+        names = [name for name in self._folder.names() if name.startswith(_PREFIX)]
+        self._finished = {name for name in names if name in self._finished or self._folder.holds(f"{name}/_SUCCESS")}
+        found = {int(name.removeprefix(_PREFIX).split("-")[0]): name for name in sorted(self._finished)}
         return {number: name for number, name in found.items() if before is None or number < before}
 
     def last_number(self) -> int:

@@ -15,6 +15,7 @@ from bidloom.operators.state.counters import PAIR, after_update, net_effect, run
 from bidloom.operators.state.history import MEMBER, trimmed_history
 from bidloom.operators.state.lateness import mark_late
 from bidloom.operators.state.store import itemize
+from bidloom.plans.concurrency import side_by_side
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.outputs import SnapshotTable, UpsertTable
 from bidloom.streaming.base import StreamJob
@@ -64,9 +65,11 @@ class ImpressionAggregator(StreamJob):
         self.counted.write(accepted.distinct(), number)
 
         counted = self.counted.read_commits([number])
-        self.counters.write(self._updated_counters(counted, number), number)
-        remembered = self.history.read(before=number, matching=counted).withColumnRenamed("score_ms", "window_end_ms")
-        self.history.write(trimmed_history(remembered.unionByName(counted.select(*MEMBER, end)), self.policy), number)
+        side_by_side(
+            self.spark,
+            lambda: self.counters.write(self._updated_counters(counted, number), number),
+            lambda: self.history.write(self._updated_history(counted, number), number),
+        )
 
     def user_state(self, now_ms: int) -> UserState:
         """The state that an auction reads at this time."""
@@ -103,3 +106,7 @@ class ImpressionAggregator(StreamJob):
             )
             .select(*PAIR, "current.*", "settled")
         )
+
+    def _updated_history(self, counted: DataFrame, number: int) -> DataFrame:
+        stored = self.history.read(before=number, matching=counted).withColumnRenamed("score_ms", "window_end_ms")
+        return trimmed_history(stored.unionByName(counted.select(*stored.columns)), self.policy)

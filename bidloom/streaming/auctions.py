@@ -13,6 +13,7 @@ from bidloom.operators.auction.enrichment import UserState, restrictions, with_r
 from bidloom.operators.auction.events import STORED_RESULTS, impressions_of
 from bidloom.operators.inventory.snapshot import Inventory, offers_in
 from bidloom.operators.requests.slots import first_slots, without_slot
+from bidloom.plans.concurrency import side_by_side
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources import schemas
 from bidloom.sources.outputs import AppendTable, SnapshotTable
@@ -37,11 +38,16 @@ class AuctionStream(StreamJob):
         """The decisions on one micro-batch."""
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        decisions = self.decide(first_slots(batch), number)
+        side_by_side(
+            self.spark,
+            lambda: self._write_events(self.decide(first_slots(batch), number), number),
+            lambda: self.rejects.write(without_slot(batch), number),
+        )
+
+    def _write_events(self, decisions: DataFrame, number: int) -> None:
         self.results.write(decisions.sortWithinPartitions("user_id", "ts_millis"), number)
         # Taken from the written results, impressions agree with them even if a retry would decide otherwise.
         self.impressions.write(impressions_of(self.results.read_commits([number])), number)
-        self.rejects.write(without_slot(batch), number)
 
 
 class FixedStateAuctions(AuctionStream):
@@ -68,9 +74,14 @@ class ClosedLoopAuctions(AuctionStream):
 
     def decide(self, slots: DataFrame, number: int) -> DataFrame:
         wins = self._loop.settle(slots, self.carried_wins.read(before=number))
+        decisions, _ = side_by_side(
+            self.spark, lambda: self._loop.decide(slots, wins), lambda: self._carry_over(slots, wins, number)
+        )
+        return decisions
+
+    def _carry_over(self, slots: DataFrame, wins: DataFrame, number: int) -> None:
         now_ms = slots.agg(F.max("ts_millis")).first()[0]
         self.carried_wins.write(wins if now_ms is None else self._loop.carry_over(wins, now_ms), number)
-        return self._loop.decide(slots, wins)
 
 
 class ReloadingAuctions(AuctionStream):

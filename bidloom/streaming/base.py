@@ -58,19 +58,11 @@ class StreamJob(ABC):
         """Write one micro-batch of ``plan``'s output."""
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark), self._computed_once(batch) as rows:
-            self.commit(rows, batch_id + 1)
-
-    @contextmanager
-    def _computed_once(self, batch: DataFrame) -> Iterator[DataFrame]:
-        if self.uses_state_store:
-            # State store operators must run for every delivery, also one that leaves nothing to write.
-            yield materialize(batch, "batch", reader=self.spark)
-            return
-        try:
-            yield batch.persist()
-        finally:
-            batch.unpersist()
+        with scratch_scope(self.spark):
+            if self.uses_state_store:
+                # State store operators must run once per delivery, however many tables are left to write.
+                batch = materialize(batch, "batch", reader=self.spark)
+            self.commit(batch, batch_id + 1)
 
     def start(self, stream: DataFrame, interval: str | None = "10 seconds") -> StreamingQuery:
         """Look for new input every ``interval``; with None, stop after the input that is there now."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bidloom.functions.clock import utc_date
 from bidloom.operators.frames import IMPRESSION_FIELDS, decode_impressions
 from bidloom.operators.reports.fill import result_status
+from bidloom.plans.concurrency import side_by_side
 from bidloom.sources import schemas
 from bidloom.sources.outputs import AppendTable
 from bidloom.streaming.base import StreamJob
@@ -39,9 +40,12 @@ class FrameIngest(StreamJob):
         corrupt = batch.where("status = 'corrupt'")
         if self.strict and (frame := corrupt.first()):
             raise ValueError(f"frame {frame.record_id} is corrupt")
-        self.impressions.write(batch.where("status = 'ok'"), number)
-        self.quarantine.write(corrupt, number)
-        self.skipped.write(batch.where("status IN ('empty', 'other')"), number)
+        side_by_side(
+            self.spark,
+            lambda: self.impressions.write(batch.where("status = 'ok'"), number),
+            lambda: self.quarantine.write(corrupt, number),
+            lambda: self.skipped.write(batch.where("status IN ('empty', 'other')"), number),
+        )
 
     def summary(self) -> DataFrame:
         """Every frame seen, with its status and what it decoded to."""
@@ -70,8 +74,11 @@ class ResultArchive(StreamJob):
         )
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        self.archive.write(batch.where("status = 'ok'").hint("rebalance", "event_date"), number)
-        self.quarantine.write(batch.where("status <> 'ok'"), number)
+        side_by_side(
+            self.spark,
+            lambda: self.archive.write(batch.where("status = 'ok'").hint("rebalance", "event_date"), number),
+            lambda: self.quarantine.write(batch.where("status <> 'ok'"), number),
+        )
 
     def summary(self) -> DataFrame:
         """What was written, per date and status."""

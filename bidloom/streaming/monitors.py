@@ -10,7 +10,7 @@ from bidloom.operators.inventory.snapshot import with_campaign
 from bidloom.operators.reports.fill import is_filled
 from bidloom.operators.state.counters import PAIR, in_windows, running_counters
 from bidloom.operators.telemetry.series import HAS_READING, SERIES, increases
-from bidloom.plans.intervals import coverage, is_covered
+from bidloom.plans.concurrency import side_by_side
 from bidloom.plans.skew import lookup_join
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources import schemas
@@ -52,9 +52,13 @@ class FailOpenRate(StreamJob):
             .groupBy("minute_ms")
             .agg(*(F.sum(name).alias(name) for name in self.COUNTS))
         )
-        self.minutes.write(totals.withColumn("fail_open_rate", F.expr("try_divide(timeouts + errors, lookups)")), number)
+        rated = totals.withColumn("fail_open_rate", F.expr("try_divide(timeouts + errors, lookups)"))
         latest = (F.max("ts_millis").alias("ts_millis"), F.max_by("reading", "ts_millis").alias("reading"))
-        self.last_readings.write(samples.groupBy(*SERIES).agg(*latest), number)
+        side_by_side(
+            self.spark,
+            lambda: self.minutes.write(rated, number),
+            lambda: self.last_readings.write(samples.groupBy(*SERIES).agg(*latest), number),
+        )
 
     def summary(self) -> DataFrame:
         return self.minutes.read().where("lookups > 0")
@@ -74,38 +78,40 @@ class LostEvents(StreamJob):
 
     An impression matches a result of the same user and campaign at most ``max_delay_ms`` before it.
     A stream-stream join would have to give up at a watermark and would pair every two events of a
-    burst. Instead, ``vouched`` records the times at which each topic's events have a counterpart.
+    burst. Here each event looks only at its nearest possible counterpart among those ``seen``.
     """
 
-    KEYS = ("topic", *PAIR, "block")
     EVENTS = "topic string, record_id bigint, user_id string, campaign_id string, ts_millis bigint"
-    VOUCHED = "topic string, user_id string, campaign_id string, block bigint, covered_from bigint, covered_until bigint"
 
     def __init__(self, spark: SparkSession, output_dir: str, max_delay_ms: int = SECOND_MS) -> None:
         super().__init__(spark, output_dir)
         self.max_delay_ms = max_delay_ms
         self.unmatched = SnapshotTable(spark, f"{output_dir}/unmatched_events", self.EVENTS)
-        self.vouched = AppendTable(spark, f"{output_dir}/vouched_times", self.VOUCHED)
+        self.seen = AppendTable(spark, f"{output_dir}/seen_events", self.EVENTS)
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        ts, length = F.col("ts_millis"), self.max_delay_ms + 1
-        for_other_topic = batch.selectExpr(
-            "if(topic = 'impressions', 'auction_results', 'impressions') AS topic",
-            *PAIR,
-            f"ts_millis - if(topic = 'impressions', {self.max_delay_ms}, 0) AS start",
-        )
-        self.vouched.write(coverage(for_other_topic, self.KEYS[:-1], F.col("start"), length), number)
-
-        first_ms, last_ms = (time or 0 for time in batch.agg(F.min(ts), F.max(ts)).first())
-        nearby = (
-            self.vouched.read()
-            .where(F.col("block").between(first_ms - 2 * length, last_ms + length))
-            .groupBy(*self.KEYS)
-            .agg(F.min("covered_from").alias("covered_from"), F.max("covered_until").alias("covered_until"))
-        )
-        events = self.unmatched.read(before=number).unionByName(batch).withColumn("block", floor_to(ts, length))
-        waiting = lookup_join(events, nearby, self.KEYS).where(~F.coalesce(is_covered(ts), F.lit(False)))
-        self.unmatched.write(waiting.select(*self.unmatched.columns).distinct(), number)
+        self.seen.write(batch.distinct(), number)
+        new, ts = self.seen.read_commits([number]), F.col("ts_millis")
+        first_ms, last_ms = (time or 0 for time in new.agg(F.min(ts), F.max(ts)).first())
+        nearby = self.seen.read(before=number).where(ts.between(first_ms - self.max_delay_ms, last_ms + self.max_delay_ms))
+        waiting = self.unmatched.read(before=number).unionByName(new).withColumn("waiting", F.lit(True))
+        events = self._with_distance(waiting.unionByName(nearby, allowMissingColumns=True))
+        lost = events.where(f"waiting AND (distance IS NULL OR distance > {self.max_delay_ms})")
+        self.unmatched.write(lost.select(*self.unmatched.columns).distinct(), number)
+
+    def _with_distance(self, events: DataFrame) -> DataFrame:
+        """Events are sorted per block of time, and those near its edge are shown to the next block too."""
+        ts, width = F.col("ts_millis"), MINUTE_MS + 2 * self.max_delay_ms
+        blocks = F.array_distinct(F.array(*(floor_to(ts + side * self.max_delay_ms, width) for side in (-1, 1))))
+        # At equal times the result sorts before the impression.
+        nearest = "IGNORE NULLS OVER (PARTITION BY block, user_id, campaign_id ORDER BY ts_millis, topic)"
+        distance = f"""
+            if(topic = 'impressions',
+               ts_millis - lag(if(topic = 'impressions', NULL, ts_millis)) {nearest},
+               lead(if(topic = 'impressions', ts_millis, NULL)) {nearest} - ts_millis) AS distance
+        """
+        placed = events.withColumn("block", F.explode(blocks)).selectExpr("*", distance)
+        return placed.where(F.col("block") == floor_to(ts, width))
 
 
 class CapReached(StreamJob):
@@ -136,12 +142,17 @@ class CapReached(StreamJob):
         new = lookup_join(batch.distinct(), runs.select(*PAIR, "last"), PAIR)
         new = new.where("last IS NULL OR struct(ts_millis, record_id) > last").drop("last")
         counters = materialize(self._continue(runs, new), "runs")
-        self.events.write(self._reaching_cap(counters, new), number)
+        side_by_side(
+            self.spark,
+            lambda: self.events.write(self._reaching_cap(counters, new), number),
+            lambda: self.runs.write(self._still_open(counters), number),
+        )
 
+    def _still_open(self, counters: DataFrame) -> DataFrame:
         end = F.col("window_end_ms")
         latest = counters.groupBy(*PAIR).agg(F.max(F.struct(*self.runs.columns[len(PAIR) :])).alias("latest"))
         can_continue = end >= counters.agg(F.max(end)).scalar() - self.policy.cap_window_ms
-        self.runs.write(latest.select(*PAIR, "latest.*").where(can_continue), number)
+        return latest.select(*PAIR, "latest.*").where(can_continue)
 
     def _continue(self, runs: DataFrame, new: DataFrame) -> DataFrame:
         """The counter after each window. A run so far enters as a write to its last window."""

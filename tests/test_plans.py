@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bidloom.plans.intervals import join_valid_at
+from bidloom.plans.intervals import aggregate_valid_at
 from bidloom.plans.running import with_preceding, with_preceding_overall, with_trailing_sum
 from bidloom.plans.skew import lookup_join
 from tests.comparison import rows
@@ -45,12 +45,13 @@ def test_a_trailing_sum_equals_a_range_frame(skewed):
     assert rows(found) == rows(complete.select("*", F.sum("value").over(frame)))
 
 
-def test_points_meet_intervals_of_every_length_exactly_once(spark):
-    points = spark.range(-40, 40).selectExpr("id % 2 AS key", "sign(id)::bigint * shiftleft(1L, int(abs(id))) AS time")
+def test_points_meet_intervals_of_every_length_exactly_once(spark, skewed):
+    points = skewed.select("key", "time")
     intervals = spark.range(400).selectExpr(
-        "id % 2 AS key",
-        "(id % 3 - 1) * shiftleft(1L, int(id % 31)) AS valid_from_ms",
-        "valid_from_ms + shiftleft(1L, int(nullif(id % 37, 0))) AS valid_to_ms",
+        "id % 4 AS key",
+        "id * 91 - 16000 AS valid_from_ms",
+        "valid_from_ms + 7 * shiftleft(1L, int(nullif(id % 15, 0))) AS valid_to_ms",
     )
     plain = points.join(intervals, "key").where("valid_from_ms <= time AND (valid_to_ms IS NULL OR time < valid_to_ms)")
-    assert rows(join_valid_at(points, intervals, ["key"], "time")) == rows(plain)
+    met = F.sort_array(F.collect_list("valid_from_ms"))
+    assert rows(aggregate_valid_at(points, intervals, ["key"], "time", met)) == rows(plain.groupBy("key", "time").agg(met))

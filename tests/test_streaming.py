@@ -162,7 +162,7 @@ def test_a_running_auction_picks_up_a_new_snapshot_and_late_requests_keep_the_ol
         table(spark, "bid_requests", [request(2, 100), request(3, 99)]).coalesce(1).write.mode("append").parquet(
             f"{tmp_path}/bid_requests.parquet"
         )
-        while job.rejects.last_number() < 2:
+        while job.impressions.last_number() < 2:
             running.processAllAvailable()
     finally:
         running.stop()
