@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.store_keys import counter_key
 from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_draw
-from bidloom.operators.auction.enrichment import UserState, with_state
+from bidloom.operators.auction.enrichment import with_state
 from bidloom.operators.auction.events import STORED_RESULTS, impressions_of, responses_of
 from bidloom.operators.inventory.snapshot import Inventory
 from bidloom.operators.requests.decoding import decode_bodies
@@ -15,6 +15,7 @@ from bidloom.operators.requests.slots import first_slots, without_slot
 from bidloom.operators.state.counters import in_windows, merge_counters
 from bidloom.operators.state.history import merge_history
 from bidloom.operators.state.store import stored_counters, stored_members
+from bidloom.operators.state.user_state import UserState
 from bidloom.plans.concurrency import side_by_side
 from bidloom.plans.records import once
 from bidloom.policy import DEFAULT_POLICY, Policy

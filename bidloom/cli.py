@@ -13,13 +13,13 @@ from bidloom.session import build_session
 from bidloom.sources.outputs import publish
 
 
-def _options(job: Callable) -> dict[str, int | bool]:
+def _options(job: Callable) -> dict[str, int | bool | None]:
     """The job's own settings with their defaults. A policy is set field by field."""
     options = {}
     for name, parameter in inspect.signature(job).parameters.items():
         if isinstance(parameter.default, Policy):
             options.update(dataclasses.asdict(parameter.default))
-        elif isinstance(parameter.default, int):
+        elif name not in ("spark", "data_dir", "output_dir"):
             options[name] = parameter.default
     return options
 
@@ -33,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output-dir", help="where to write; without it, the first rows of the result are shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         for option, default in _options(job).items():
-            kind = {"action": "store_true"} if isinstance(default, bool) else {"type": int, "metavar": "N"}
+            kind = {bool: {"action": "store_true"}, int: {"type": int, "metavar": "N"}}.get(type(default), {})
             command.add_argument(f"--{option.replace('_', '-')}", default=default, help=f"default: {default}", **kind)
     return parser
 

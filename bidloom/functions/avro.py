@@ -67,9 +67,10 @@ def _read_long(rows: DataFrame, name: str, most_bytes: int = 10) -> DataFrame:
         digit = f"bigint(conv(substr(_token, {2 * at + 1}, 2), 16, 10)) & 127"
         bits = f"if(octet_length(_token) > {2 * at}, ({digit}) | shiftleft({bits}, 7), {'0L' if at else 'NULL'})"
     kept = [column for column in rows.columns if column not in ("_rest", name)]
+    rest = "if(_token = '', NULL, substr(_rest, octet_length(_token) + 1)) AS _rest"
     return (
         rows.selectExpr("*", token)
-        .selectExpr(*kept, f"{bits} AS _bits", "if(_token = '', NULL, substr(_rest, octet_length(_token) + 1)) AS _rest")
+        .selectExpr(*kept, f"{bits} AS _bits", rest)
         .selectExpr(*kept, f"shiftrightunsigned(_bits, 1) ^ -(_bits & 1) AS {name}", "_rest")
     )
 
@@ -78,16 +79,15 @@ def _read_string(rows: DataFrame, name: str) -> DataFrame:
     sized = _read_long(rows, "_size").withColumn(
         "_size", F.expr("if(_size >= 0 AND _size <= octet_length(_rest) div 2, int(2 * _size), NULL)")
     )
-    return sized.withColumns(
-        {name: F.expr("string(unhex(substr(_rest, 1, _size)))"), "_rest": F.expr("substr(_rest, _size + 1)")}
-    )
+    text = F.expr("make_valid_utf8(string(unhex(substr(_rest, 1, _size))))")
+    return sized.withColumns({name: text, "_rest": F.expr("substr(_rest, _size + 1)")})
 
 
 def _read_double(rows: DataFrame, name: str) -> DataFrame:
     bits = _reverse_bytes("bigint(conv(substr(_rest, 1, 16), 16, -10))")
     number = f"double(java_method('java.lang.Double', 'longBitsToDouble', {bits}))"
-    complete = F.octet_length("_rest") >= 16
-    return rows.withColumns({name: F.when(complete, F.expr(number)), "_rest": F.when(complete, F.expr("substr(_rest, 17)"))})
+    read = {name: number, "_rest": "substr(_rest, 17)"}
+    return rows.withColumns({column: F.expr(f"if(octet_length(_rest) >= 16, {read[column]}, NULL)") for column in read})
 
 
 _READERS = {"string": _read_string, "long": _read_long, "double": _read_double}

@@ -53,7 +53,7 @@ def _faults(typed: str, raw: str, field: Field) -> list[str]:
         faults.append(f"is_variant_null({raw})")
 
     if isinstance(shape, dict):
-        inner = [fault for name, each in shape.items() for fault in _faults(f"{typed}.`{name}`", f"{raw}.`{name}`", each)]
+        inner = [fault for key in shape for fault in _faults(f"{typed}.`{key}`", f"{raw}.`{key}`", shape[key])]
         faults.append(f"{typed} IS NOT NULL AND ({' OR '.join(inner or ['false'])})")
     elif _holds_objects(shape):
         inner = _faults("typed_item", "raw_item", Field(shape[0], required=True))
@@ -62,9 +62,9 @@ def _faults(typed: str, raw: str, field: Field) -> list[str]:
         faults.append(f"exists({typed}, item -> item IS NULL)")
 
     if shape == "string":
-        faults.append(f"schema_of_variant({raw}) NOT IN ('STRING', 'VOID')")
+        faults.append(f"{typed} IS NOT NULL AND schema_of_variant({raw}) IS DISTINCT FROM 'STRING'")
     elif shape == ["string"]:
-        faults.append(f"schema_of_variant({raw}) NOT IN ('ARRAY<STRING>', 'ARRAY<VOID>')")
+        faults.append(f"size({typed}) > 0 AND schema_of_variant({raw}) IS DISTINCT FROM 'ARRAY<STRING>'")
     return faults
 
 
@@ -86,15 +86,16 @@ def with_document(rows: DataFrame, name: str, text: str, shape: dict) -> DataFra
     Keys are case-sensitive, and unknown ones are ignored.
     """
     # The marker is the text's own hash, so the text cannot bring a matching one along.
-    marker = F.xxhash64(text)
+    marker = F.xxhash64(text).cast("string")
     marked = F.concat(F.lit('{"items":['), text, F.lit(',{"_marker":'), marker, F.lit("}]}"))
-    envelope = {"items": Field([{**shape, "_marker": Field("bigint")}]), "_corrupt": Field("string")}
+    envelope = {"items": Field([{**shape, "_marker": Field("string")}]), "_corrupt": Field("string")}
     read = rows.select(
         "*",
         F.from_json(marked, _sql_type(envelope), _OPTIONS).alias("_typed"),
         F.from_json(text, _sql_type(shape, raw=True), _OPTIONS).alias("_raw"),
     )
-    is_whole = F.expr("_typed._corrupt IS NULL AND size(_typed.items) = 2") & (F.get("_typed.items", 1)["_marker"] == marker)
-    whole = read.withColumn("_whole", evaluated_once(F.when(is_whole, F.get("_typed.items", 0))))
+    document, follower = (F.get("_typed.items", at) for at in range(2))
+    is_whole = F.expr("_typed._corrupt IS NULL AND size(_typed.items) = 2") & (follower["_marker"] == marker)
+    whole = read.withColumn("_whole", evaluated_once(F.when(is_whole, document)))
     faults = " OR ".join(_faults("_whole", "_raw", Field(shape)))
     return whole.select(*rows.columns, F.expr(f"if({faults}, NULL, {_with_defaults('_whole', shape)})").alias(name))

@@ -30,8 +30,9 @@ def auction_batch(
 
     Writes ``auction_results``, ``impressions`` and ``rejected_requests``.
     """
-    inputs = (read_table(spark, data_dir, "bid_requests"), read_inventory(spark, data_dir), read_state(spark, data_dir))
-    return results_of(batch.run_auctions(*inputs, output_folder(spark, output_dir), seed))
+    requests = read_table(spark, data_dir, "bid_requests")
+    inventory, state = read_inventory(spark, data_dir), read_state(spark, data_dir)
+    return results_of(batch.run_auctions(requests, inventory, state, output_folder(spark, output_dir), seed))
 
 
 def auction_serve(
@@ -41,8 +42,9 @@ def auction_serve(
 
     Writes ``responses``, ``auction_results``, ``impressions`` and ``rejected_bodies``.
     """
-    inputs = (read_table(spark, data_dir, "request_bodies"), read_inventory(spark, data_dir), read_state(spark, data_dir))
-    return batch.serve_bodies(*inputs, output_folder(spark, output_dir), seed)
+    bodies = read_table(spark, data_dir, "request_bodies")
+    inventory, state = read_inventory(spark, data_dir), read_state(spark, data_dir)
+    return batch.serve_bodies(bodies, inventory, state, output_folder(spark, output_dir), seed)
 
 
 def auction_stateless(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidloom.operators.auction.enrichment import UserState, with_state, without_state
+from bidloom.operators.auction.enrichment import with_state, without_state
 from bidloom.operators.inventory.snapshot import Inventory
 from bidloom.operators.requests.slots import first_slots
 from bidloom.operators.state.store import state_in
-from bidloom.sources.inputs import read_table
+from bidloom.operators.state.user_state import UserState
+from bidloom.sources.inputs import read_table, read_tables
 from bidloom.sources.scratch import scratch_path
 
 
@@ -17,7 +18,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def read_inventory(spark: SparkSession, data_dir: str) -> Inventory:
-    return Inventory(*(read_table(spark, data_dir, name) for name in Inventory._fields))
+    return Inventory(*read_tables(spark, data_dir, *Inventory._fields))
 
 
 def read_state(spark: SparkSession, data_dir: str) -> UserState:

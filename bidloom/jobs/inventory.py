@@ -9,7 +9,7 @@ from bidloom.jobs.common import output_folder, read_inventory
 from bidloom.operators.inventory import coverage
 from bidloom.operators.inventory.snapshot import Inventory
 from bidloom.operators.inventory.uploads import ENTITIES, VALUE_COLUMNS, Uploads, as_records, require_unique_domains
-from bidloom.sources.inputs import read_table
+from bidloom.sources.inputs import read_table, read_tables
 from bidloom.sources.outputs import AppendTable, publish
 from bidloom.sources.schemas import BY_TABLE
 from bidloom.sources.scratch import materialize
@@ -23,7 +23,10 @@ def inventory_csv_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     Returns all resulting records; ``upload_id`` is null for those that were stored before.
     """
     folder = output_folder(spark, output_dir)
-    tables = [AppendTable(spark, f"{folder}/{name}", f"{BY_TABLE[name]}, upload_id bigint") for name in Inventory._fields]
+    tables = [
+        AppendTable(spark, f"{folder}/{entity.table}", f"{BY_TABLE[entity.table]}, upload_id bigint")
+        for entity in ENTITIES
+    ]
 
     def written() -> DataFrame:
         return as_records(Inventory(*(table.read() for table in tables)))
@@ -52,11 +55,11 @@ def inventory_snapshot(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def size_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare demand and supply per banner size, to find requests without creatives and the reverse."""
-    tables = (read_table(spark, data_dir, name) for name in ("bid_requests", "campaigns", "creatives"))
+    tables = read_tables(spark, data_dir, "bid_requests", "campaigns", "creatives")
     return coverage.demand_and_supply(*tables)
 
 
 def impression_inventory_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per campaign where logged impressions no longer agree with today's inventory."""
-    tables = (read_table(spark, data_dir, name) for name in ("impressions", "campaigns", "creatives"))
+    tables = read_tables(spark, data_dir, "impressions", "campaigns", "creatives")
     return coverage.inventory_drift(*tables)

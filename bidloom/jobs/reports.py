@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.jobs.common import output_folder
 from bidloom.operators.reports import delivery, fill, overlap, users
-from bidloom.sources.inputs import read_table
+from bidloom.sources.inputs import read_table, read_tables
 from bidloom.sources.outputs import publish
 
 
@@ -27,12 +27,12 @@ def fill_under_burst(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_impression_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile filled auctions with impressions by day and campaign."""
-    return fill.reconcile(read_table(spark, data_dir, "auction_results"), read_table(spark, data_dir, "impressions"))
+    return fill.reconcile(*read_tables(spark, data_dir, "auction_results", "impressions"))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report impressions and revenue by advertiser, campaign and category, with a grand total."""
-    return delivery.revenue_by_grain(read_table(spark, data_dir, "impressions"), read_table(spark, data_dir, "campaigns"))
+    return delivery.revenue_by_grain(*read_tables(spark, data_dir, "impressions", "campaigns"))
 
 
 def campaign_reach_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from bidloom.jobs.common import output_folder
 from bidloom.operators.state import audits, counters, history, lateness, store
 from bidloom.plans.concurrency import side_by_side
 from bidloom.policy import DEFAULT_POLICY, Policy
-from bidloom.sources.inputs import read_table
+from bidloom.sources.inputs import read_table, read_tables
 from bidloom.sources.outputs import publish
 from bidloom.sources.scratch import materialize
 
@@ -62,8 +62,8 @@ def state_dump_import(spark: SparkSession, data_dir: str, output_dir: str | None
 def frequency_counter_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Merge the impression log into the stored ``counters``: add to live ones, restart expired ones, insert new ones."""
-    tables = (read_table(spark, data_dir, name) for name in ("state_entries", "impressions"))
+    """Merge the impression log into the stored ``counters``, adding to live ones and restarting expired ones."""
+    tables = read_tables(spark, data_dir, "state_entries", "impressions")
     return batch.update_counters(*tables, output_folder(spark, output_dir), policy)
 
 
@@ -71,7 +71,7 @@ def win_history_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Merge the impression log into the stored ``win_history``, trimming each written user to their last hour."""
-    tables = (read_table(spark, data_dir, name) for name in ("state_entries", "impressions"))
+    tables = read_tables(spark, data_dir, "state_entries", "impressions")
     return batch.update_history(*tables, output_folder(spark, output_dir), policy)
 
 
@@ -109,18 +109,18 @@ def live_counters_hourly(spark: SparkSession, data_dir: str, policy: Policy = DE
 
 def cap_utilization(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Count per campaign the users with a live counter, and those who have reached or passed the cap."""
-    return audits.cap_usage(*(read_table(spark, data_dir, name) for name in ("impressions", "campaigns")), policy)
+    return audits.cap_usage(*read_tables(spark, data_dir, "impressions", "campaigns"), policy)
 
 
 def cap_overshoot(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """List impressions beyond the cap, telling counter lag from caps that were not enforced."""
-    tables = (read_table(spark, data_dir, name) for name in ("impressions", "campaigns"))
+    tables = read_tables(spark, data_dir, "impressions", "campaigns")
     return audits.over_cap_impressions(*tables, policy)
 
 
 def separation_violations(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Count how often users got the same category again within an hour, and how often from a rival."""
-    return audits.category_repeats(*(read_table(spark, data_dir, name) for name in ("impressions", "campaigns")), policy)
+    return audits.category_repeats(*read_tables(spark, data_dir, "impressions", "campaigns"), policy)
 
 
 def impression_lateness_audit(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -55,11 +55,21 @@ def live_feedback_loop(
 
 
 def impression_aggregator(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY, batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    batches: int = 2,
+    checkpoint_dir: str | None = None,
+    from_frames: bool = False,
 ) -> DataFrame:
-    """Count a stream of impressions in ten-second windows, and upsert rolling ``counters`` and ``win_history``."""
-    job = ImpressionAggregator(spark, output_folder(spark, output_dir), policy)
-    replay(job, read_table(spark, data_dir, "impressions"), "arrived_ms", batches)
+    """Count a stream of impressions in ten-second windows, and upsert rolling ``counters`` and ``win_history``.
+
+    With ``from_frames``, the impressions are decoded from the raw topic.
+    """
+    job = ImpressionAggregator(spark, output_folder(spark, output_dir), policy, checkpoint_dir)
+    log = read_table(spark, data_dir, "impression_frames" if from_frames else "impressions")
+    replay(job, log, "arrived_ms", batches)
     return job.summary()
 
 
@@ -93,7 +103,7 @@ def stream_fail_open_rate(
 def stream_lost_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match the result and impression streams, and report the events whose counterpart never came."""
     job = LostEvents(spark, output_folder(spark, output_dir))
-    job.drain(both_topics(stream_table(spark, data_dir, "auction_results"), stream_table(spark, data_dir, "impressions")))
+    job.drain(both_topics(*(stream_table(spark, data_dir, name) for name in ("auction_results", "impressions"))))
     return job.unmatched.read()
 
 

@@ -15,10 +15,11 @@ from bidloom import outcomes
 from bidloom.functions.clock import HOUR_MS, floor_to
 from bidloom.functions.money import revenue
 from bidloom.operators.auction.core import DEFAULT_SEED, SIZE, Auction, each_offer, one_offer_per_campaign, seeded_draw
-from bidloom.operators.auction.enrichment import UserState, with_state
+from bidloom.operators.auction.enrichment import with_state
 from bidloom.operators.auction.rules import BLOCKING, CAPS_AND_SEPARATION, FLOOR, ZERO_CAP, Stage
 from bidloom.operators.inventory.snapshot import Inventory
 from bidloom.operators.requests.slots import slot_size
+from bidloom.operators.state.user_state import UserState
 from bidloom.plans.skew import lookup_join
 
 FLOOR_PERCENTS = (0, 50, 75, 100, 125, 150, 200)

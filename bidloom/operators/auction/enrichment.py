@@ -3,25 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.operators.inventory.snapshot import with_campaign
 from bidloom.operators.requests.slots import slot_size
+from bidloom.operators.state.user_state import UserState
 from bidloom.plans.skew import lookup_join
 
 RESTRICTIONS = ("capped_campaigns", "recent_categories")
 
 
-class UserState(NamedTuple):
-    """``counters`` has user_id, campaign_id and counter; ``history`` has user_id and category."""
-
-    counters: DataFrame
-    history: DataFrame
-
-
 def without_state(slots: DataFrame) -> DataFrame:
     return slots.withColumns({name: F.array().cast("array<string>") for name in RESTRICTIONS})
 

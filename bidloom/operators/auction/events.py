@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.outcomes import FILLED, FUNNEL_COLUMNS
+from bidloom.outcomes import FUNNEL_COLUMNS, is_filled
 from bidloom.plans.skew import lookup_join
 
 # The columns of an auction result, with their types.
@@ -46,7 +46,7 @@ def results_of(decisions: DataFrame) -> DataFrame:
 
 def impressions_of(decisions: DataFrame) -> DataFrame:
     """One impression per fill, in the layout of the impression log and with its request's ``record_id``."""
-    return decisions.where(F.col("outcome") == FILLED).selectExpr(
+    return decisions.where(is_filled()).selectExpr(
         "record_id",
         "ts_millis AS arrived_ms",
         "user_id",

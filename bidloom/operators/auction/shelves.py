@@ -36,7 +36,7 @@ def for_offer(template: str, position: str = "at") -> str:
 
 def _index(attribute: str) -> str:
     entry = f"struct(value, filter(initial, at -> string(offer_{attribute}[at]) = value))"
-    in_bucket = f"filter(values_of_{attribute}, value -> {_BUCKET} = bucket)"
+    in_bucket = f"filter(CAST(values_of_{attribute} AS array<string>), value -> {_BUCKET} = bucket)"
     bucket = f"map_from_entries(transform({in_bucket}, value -> {entry}))"
     return f"transform(sequence(0, {_BUCKETS - 1}), bucket -> {bucket})"
 
@@ -79,7 +79,7 @@ class Shelves:
                 "page",
                 "sequence(0, size(offers) - 1) AS initial",
                 *(f"offers.{name} AS offer_{name}" for name in columns),
-                *(f"array_distinct(array_compact(offers.{name}::array<string>)) AS values_of_{name}" for name in indexed),
+                *(f"array_distinct(array_compact(offers.{name})) AS values_of_{name}" for name in indexed),
             )
             .selectExpr("*", *(f"{_index(name)} AS index_of_{name}" for name in indexed))
         )

@@ -23,7 +23,8 @@ from bidloom.operators.auction.core import (
     one_offer_per_campaign,
     seeded_draw,
 )
-from bidloom.operators.auction.enrichment import UserState, with_state
+from bidloom.operators.auction.enrichment import with_state
+from bidloom.operators.state.user_state import UserState
 from bidloom.sources.scratch import materialize
 
 _CATEGORIES_PER_DEPTH = 16

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.operators.reports.fill import is_filled
+from bidloom.outcomes import is_filled
 from bidloom.plans.records import once
 from bidloom.plans.skew import lookup_join
 from bidloom.sources.outputs import SnapshotTable

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.clock import DAY_MS, HOUR_MS, floor_to
-from bidloom.operators.reports.fill import is_filled
+from bidloom.outcomes import is_filled
 from bidloom.plans.records import once
 
 # Each hour lends weight to its neighbours, which evens out the short bursts of single days.
@@ -30,6 +30,7 @@ def forecast_day(results: DataFrame, day_start_ms: int) -> DataFrame:
     kernel = F.create_map(*(F.lit(number) for entry in SMOOTHING.items() for number in entry))
     target = F.pmod(hour + F.col("shift") * HOUR_MS, F.lit(DAY_MS)) + day_start_ms
     is_actual = (F.col("shift") == 0) & (hour == target)
+    weight = F.when(is_past, F.col("weight")).otherwise(0)
     counts = ("auctions", "fills")
     return (
         hourly.unionByName(every_hour)
@@ -37,7 +38,7 @@ def forecast_day(results: DataFrame, day_start_ms: int) -> DataFrame:
         .groupBy(target.alias("target"))
         .agg(
             *(F.sum(F.when(is_actual, F.col(name))).alias(name) for name in counts),
-            *(F.sum(F.col(name) * F.when(is_past, F.col("weight")).otherwise(0)).alias(f"past_{name}") for name in counts),
+            *(F.sum(F.col(name) * weight).alias(f"past_{name}") for name in counts),
         )
         .select(
             F.col("target").alias("hour_ms"),

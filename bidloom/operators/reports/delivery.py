@@ -43,6 +43,7 @@ def revenue_by_grain(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def daily_reach(impressions: DataFrame) -> DataFrame:
     """Per campaign and date: impressions, users, users reached for the first time, and users so far."""
+    by_date = Window.partitionBy("campaign_id").orderBy("event_date")
     return (
         once(impressions, "campaign_id", "user_id", utc_date(F.col("ts_millis")).alias("event_date"))
         .groupBy("campaign_id", "user_id", "event_date")
@@ -54,7 +55,7 @@ def daily_reach(impressions: DataFrame) -> DataFrame:
             F.count("*").alias("users"),
             F.expr("count_if(event_date = first_date) AS new_users"),
         )
-        .withColumn("cumulative_users", F.sum("new_users").over(Window.partitionBy("campaign_id").orderBy("event_date")))
+        .withColumn("cumulative_users", F.sum("new_users").over(by_date))
     )
 
 

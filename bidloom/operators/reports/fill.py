@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom import outcomes
 from bidloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to, utc_date
 from bidloom.functions.money import revenue
-from bidloom.outcomes import FUNNEL_COLUMNS
+from bidloom.outcomes import FUNNEL_COLUMNS, is_filled
 from bidloom.plans.records import once
 
 FUNNEL_STAGES = ("initial", "blocking", "freq+compsep", "floor", "selection")
@@ -17,24 +17,6 @@ FUNNEL_STAGES = ("initial", "blocking", "freq+compsep", "floor", "selection")
 BURST_FACTOR = 3
 
 
-def is_filled() -> Column:
-    return F.col("outcome") == outcomes.FILLED
-
-
-def result_status() -> Column:
-    """'ok', or the first way in which a logged result contradicts itself."""
-    counts = [F.col(name) for name in FUNNEL_COLUMNS]
-    grows = F.greatest(*(later > earlier for earlier, later in zip(counts, counts[1:])))
-    has_winner = [F.col(name).isNotNull() for name in ("winner_campaign_id", "winner_price")]
-    winner_fits = F.when(is_filled(), F.least(*has_winner) & (counts[-1] > 0)).otherwise(~F.greatest(*has_winner))
-    return (
-        F.when(~F.col("outcome").isin(*outcomes.OUTCOMES), "bad_outcome")
-        .when((F.least(*counts) < 0) | grows, "bad_funnel")
-        .when(~winner_fits, "bad_winner")
-        .otherwise("ok")
-    )
-
-
 def outcomes_by_hour(results: DataFrame) -> DataFrame:
     """Per hour, the auctions by outcome. Unknown outcomes count as no_fill_other."""
     named = [outcome for outcome in outcomes.OUTCOMES if outcome != outcomes.NO_FILL_OTHER]
@@ -101,7 +83,7 @@ def burst_fill(results: DataFrame) -> DataFrame:
 def reconcile(results: DataFrame, impressions: DataFrame) -> DataFrame:
     """Per date and campaign, fills against impressions, with what is missing on each side user by user."""
     date = utc_date(F.col("ts_millis")).alias("event_date")
-    fills = results.where(is_filled()).withColumnsRenamed({"winner_campaign_id": "campaign_id", "winner_price": "price"})
+    fills = results.where(is_filled()).selectExpr("*", "winner_campaign_id AS campaign_id", "winner_price AS price")
     sides = [
         once(log, date, "campaign_id", "user_id", "price").withColumn("is_fill", F.lit(is_fill))
         for log, is_fill in ((fills, True), (impressions, False))

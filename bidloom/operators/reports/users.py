@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.clock import utc_date
 from bidloom.functions.money import revenue
-from bidloom.operators.reports.fill import is_filled
+from bidloom.outcomes import is_filled
 from bidloom.plans.records import once
 
 

@@ -90,7 +90,9 @@ def rolling_timeline(writes: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     )
 
 
-def sliding_timeline(writes: DataFrame, keys: Sequence[str], span_ms: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def sliding_timeline(
+    writes: DataFrame, keys: Sequence[str], span_ms: int, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The positive values of the sum of visible writes whose window ended less than ``span_ms`` ago."""
     end, added = F.col("window_end_ms"), F.col("added")
     enters = policy.visible_from(end)

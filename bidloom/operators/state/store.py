@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from bidloom.functions import store_keys
 from bidloom.functions.numbers import parse_counter
 from bidloom.functions.store_keys import COUNTER_PREFIX, HISTORY_PREFIX
-from bidloom.operators.auction.enrichment import UserState
 from bidloom.operators.state.counters import in_windows, live_counters
 from bidloom.operators.state.history import MEMBER, trimmed_history
+from bidloom.operators.state.user_state import UserState
 from bidloom.policy import DEFAULT_POLICY, Policy
 
 # Lookups read a counter beyond 32 bits as missing, which would lift the cap.

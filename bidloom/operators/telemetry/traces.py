@@ -68,8 +68,15 @@ def paths_from_roots(spans: DataFrame) -> DataFrame:
     Chains double in length with every pass. Once a pass brings no further span to a root, none of the
     remaining ones has a root.
     """
-    chains = spans_once(spans, "start_us", F.col("parent_span_id").alias("above"), F.col("span_name").alias("span_path"))
-    passes = [materialize(chains.selectExpr("*", "0 AS depth", "start_us AS top_start_us"), "chains")]
+    chains = spans_once(spans, "start_us", "parent_span_id", "span_name").selectExpr(
+        *_SPAN,
+        "start_us",
+        "parent_span_id AS above",
+        "0 AS depth",
+        "span_name AS span_path",
+        "start_us AS top_start_us",
+    )
+    passes = [materialize(chains, "chains")]
     while True:
         climbing = passes[-1].where("above IS NOT NULL")
         ended = reduce(DataFrame.unionByName, passes).where("above IS NULL")

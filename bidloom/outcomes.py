@@ -1,5 +1,10 @@
 """How an auction can end."""
 
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 FILLED = "FILLED"
 NO_FILL_BLOCKING = "NO_FILL_BLOCKING"
 NO_FILL_FREQ_COMPSEP = "NO_FILL_FREQ_COMPSEP"
@@ -23,3 +28,21 @@ FUNNEL_COLUMNS = (
     "candidates_after_freq_compsep",
     "candidates_after_floor",
 )
+
+
+def is_filled() -> Column:
+    return F.col("outcome") == FILLED
+
+
+def result_status() -> Column:
+    """'ok', or the first way in which a logged result contradicts itself."""
+    counts = [F.col(name) for name in FUNNEL_COLUMNS]
+    grows = F.greatest(*(later > earlier for earlier, later in zip(counts, counts[1:])))
+    has_winner = [F.col(name).isNotNull() for name in ("winner_campaign_id", "winner_price")]
+    winner_fits = F.when(is_filled(), F.least(*has_winner) & (counts[-1] > 0)).otherwise(~F.greatest(*has_winner))
+    return (
+        F.when(~F.col("outcome").isin(*OUTCOMES), "bad_outcome")
+        .when((F.least(*counts) < 0) | grows, "bad_funnel")
+        .when(~winner_fits, "bad_winner")
+        .otherwise("ok")
+    )

@@ -26,7 +26,7 @@ def aggregate_valid_at(
         points.groupBy(*keys)
         .agg(F.min(time).alias("_origin"), F.max(time).alias("_horizon"), F.count("*").alias("_points"))
         .where(f"_points > {POINTS_PER_BLOCK}")
-        .selectExpr(*keys, "_origin", "_horizon", f"(_horizon - _origin) div (_points div {POINTS_PER_BLOCK}) + 1 AS _width")
+        .selectExpr("*", f"(_horizon - _origin) div (_points div {POINTS_PER_BLOCK}) + 1 AS _width")
     )
 
     def block(moment: str) -> str:

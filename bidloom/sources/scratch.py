@@ -23,7 +23,7 @@ def _shared_path(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="bidloom-"))
     return context.getCheckpointDir()

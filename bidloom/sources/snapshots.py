@@ -41,10 +41,10 @@ class SnapshotCatalog:
         return self._campaigns.read_commits(versions)
 
     def schedule(self, first_ms: int, last_ms: int) -> list[tuple[int, int]]:
-        """The (effective_ms, version) in use during this time, in order. The earliest also serves all time before it."""
-        starts = self.versions.read().groupBy("effective_ms").agg(F.max("inventory_version").alias("version"))
-        opening = starts.agg(F.expr(f"coalesce(max(if(effective_ms <= {first_ms}, effective_ms, NULL)), min(effective_ms))"))
+        """The (effective_ms, version) in use during this time, in order. The earliest also serves before its time."""
         start = F.col("effective_ms")
+        starts = self.versions.read().groupBy(start).agg(F.max("inventory_version").alias("version"))
+        opening = starts.agg(F.coalesce(F.max(F.when(start <= first_ms, start)), F.min(start)))
         found = starts.where((start == opening.scalar()) | start.between(first_ms, last_ms)).collect()
         if not found:
             raise LookupError(f"no snapshot is listed in {self.versions.path}")
@@ -53,6 +53,5 @@ class SnapshotCatalog:
     def gauges(self, now_ms: int) -> DataFrame:
         """The size and age of the snapshot that was published last."""
         latest = self.versions.read().orderBy(F.desc("inventory_version")).limit(1)
-        return latest.selectExpr(
-            "inventory_version", "campaigns AS snapshot_size", f"greatest({now_ms} - loaded_at_ms, 0) div 1000 AS age_seconds"
-        )
+        age = f"greatest({now_ms} - loaded_at_ms, 0) div 1000 AS age_seconds"
+        return latest.selectExpr("inventory_version", "campaigns AS snapshot_size", age)

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidloom.operators.auction.enrichment import UserState
 from bidloom.operators.frames import decode_impressions
 from bidloom.operators.state.counters import PAIR, after_update, net_effect, running_counters
 from bidloom.operators.state.history import MEMBER, trimmed_history
 from bidloom.operators.state.lateness import mark_late
 from bidloom.operators.state.store import itemize
+from bidloom.operators.state.user_state import UserState
 from bidloom.plans.concurrency import side_by_side
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.outputs import SnapshotTable, UpsertTable
@@ -26,7 +26,9 @@ COUNTERS = """
     settled struct<counter: bigint, expires_ms: bigint>
 """
 HISTORY = "user_id string, campaign_id string, category string, score_ms bigint"
-COUNTED = "record_id bigint, user_id string, campaign_id string, category string, ts_millis bigint, window_end_ms bigint"
+COUNTED = """
+    record_id bigint, user_id string, campaign_id string, category string, ts_millis bigint, window_end_ms bigint
+"""
 
 
 class ImpressionAggregator(StreamJob):
@@ -47,11 +49,15 @@ class ImpressionAggregator(StreamJob):
 
     def start_from(self, state_entries: DataFrame) -> None:
         """Take a dump of the store as the starting state, unless the job has one already."""
-        items = itemize(state_entries).where("reason IS NULL").withColumn("counter", F.col("counter").cast("bigint"))
-        if not self.counters.commits():
-            self.counters.write(items.where("kind = 'counter'").withColumn("settled", F.struct("counter", "expires_ms")))
-        if not self.history.commits():
-            self.history.write(items.where("kind = 'history'").withColumn("score_ms", F.floor("score")))
+        items = (
+            itemize(state_entries)
+            .where("reason IS NULL")
+            .withColumn("counter", F.col("counter").cast("bigint"))
+            .withColumns({"settled": F.struct("counter", "expires_ms"), "score_ms": F.floor("score")})
+        )
+        for table, kind in ((self.counters, "counter"), (self.history, "history")):
+            if not table.commits():
+                table.write(items.where(F.col("kind") == kind))
 
     def plan(self, stream: DataFrame) -> DataFrame:
         impressions = decode_impressions(stream).where("status = 'ok'") if "payload" in stream.columns else stream
@@ -73,7 +79,8 @@ class ImpressionAggregator(StreamJob):
 
     def user_state(self, now_ms: int) -> UserState:
         """The state that an auction reads at this time."""
-        return UserState(self.counters.read().where(f"expires_ms IS NULL OR expires_ms >= {now_ms}"), self.history.read())
+        alive = self.counters.read().where(f"expires_ms IS NULL OR expires_ms >= {now_ms}")
+        return UserState(alive, self.history.read())
 
     def summary(self) -> DataFrame:
         """Every counter, expired ones included, and whether its campaign is still in the user's history."""

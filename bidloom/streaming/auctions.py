@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from bidloom.operators.auction.closed_loop import WINS, ClosedLoop
 from bidloom.operators.auction.core import DEFAULT_SEED, SIZE, Auction, seeded_draw
-from bidloom.operators.auction.enrichment import UserState, restrictions, with_restrictions, without_state
+from bidloom.operators.auction.enrichment import restrictions, with_restrictions, without_state
 from bidloom.operators.auction.events import STORED_RESULTS, impressions_of
 from bidloom.operators.inventory.snapshot import Inventory, offers_in
 from bidloom.operators.requests.slots import first_slots, without_slot
+from bidloom.operators.state.user_state import UserState
 from bidloom.plans.concurrency import side_by_side
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources import schemas

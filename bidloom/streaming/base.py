@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidloom.sources.scratch import materialize, scratch_scope
@@ -42,7 +43,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    uses_state_store = False
 
     def __init__(self, spark: SparkSession, output_dir: str, checkpoint_dir: str | None = None) -> None:
         self.spark = spark
@@ -59,10 +59,7 @@ class StreamJob(ABC):
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
-            if self.uses_state_store:
-                # State store operators must run once per delivery, however many tables are left to write.
-                batch = materialize(batch, "batch", reader=self.spark)
-            self.commit(batch, batch_id + 1)
+            self.commit(self._receive(batch), batch_id + 1)
 
     def start(self, stream: DataFrame, interval: str | None = "10 seconds") -> StreamingQuery:
         """Look for new input every ``interval``; with None, stop after the input that is there now."""
@@ -78,3 +75,29 @@ class StreamJob(ABC):
     def drain(self, stream: DataFrame) -> None:
         """Process the input that is there now, then stop."""
         self.start(stream, interval=None).awaitTermination()
+
+    def _receive(self, batch: DataFrame) -> DataFrame:
+        return batch
+
+
+class StatefulJob(StreamJob):
+    """A job whose plan keeps state in Spark's state store.
+
+    To recognize a record that is delivered again after any delay, its id is kept for good. With
+    ``redelivery_ms``, ids are forgotten once that much newer records have come, and older rows are dropped.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, redelivery_ms: int | None = None) -> None:
+        super().__init__(spark, output_dir)
+        self.redelivery_ms = redelivery_ms
+
+    def _without_copies(self, stream: DataFrame, identity: Sequence[str] = ("record_id",)) -> DataFrame:
+        if self.redelivery_ms is None:
+            return stream.dropDuplicates(list(identity))
+        timed = stream.withColumn("arrival", F.timestamp_millis("arrived_ms"))
+        recent = timed.withWatermark("arrival", f"{self.redelivery_ms} milliseconds")
+        return recent.dropDuplicates([*identity, "arrival"]).drop("arrival")
+
+    def _receive(self, batch: DataFrame) -> DataFrame:
+        # The operators must run once per delivery, however many tables are left to write.
+        return materialize(batch, "batch", reader=self.spark)

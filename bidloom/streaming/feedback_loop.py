@@ -15,7 +15,7 @@ from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.scratch import materialize
 from bidloom.streaming.aggregator import ImpressionAggregator
 from bidloom.streaming.auctions import AuctionStream
-from bidloom.streaming.subscription import Subscription
+from bidloom.streaming.subscription import Subscription, wait_for_notices
 
 
 class FeedbackLoop(AuctionStream):
@@ -54,6 +54,6 @@ class FeedbackLoop(AuctionStream):
         try:
             for requests in deliveries:
                 self.drain(requests)
-                self._subscription.catch_up(aggregating)
+                wait_for_notices(aggregating)
         finally:
             aggregating.stop()

@@ -1,7 +1,4 @@
-"""From raw topics to validated tables.
-
-A record may be delivered again after any delay, so its id is remembered in the state store for good.
-"""
+"""From raw topics to validated tables without copies."""
 
 from __future__ import annotations
 
@@ -10,31 +7,31 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.clock import utc_date
 from bidloom.operators.frames import IMPRESSION_FIELDS, decode_impressions
-from bidloom.operators.reports.fill import result_status
+from bidloom.outcomes import result_status
 from bidloom.plans.concurrency import side_by_side
 from bidloom.sources import schemas
 from bidloom.sources.outputs import AppendTable
-from bidloom.streaming.base import StreamJob
+from bidloom.streaming.base import StatefulJob
 
 
-class FrameIngest(StreamJob):
+class FrameIngest(StatefulJob):
     """Decodes frames into ``impressions``.
 
     Corrupt frames go to ``quarantine`` with their bytes, or fail the job if it is ``strict``. Empty and
     foreign ones are noted in ``skipped``.
     """
 
-    uses_state_store = True
-
-    def __init__(self, spark: SparkSession, output_dir: str, strict: bool = False) -> None:
-        super().__init__(spark, output_dir)
+    def __init__(
+        self, spark: SparkSession, output_dir: str, strict: bool = False, redelivery_ms: int | None = None
+    ) -> None:
+        super().__init__(spark, output_dir, redelivery_ms)
         self.strict = strict
         self.impressions = AppendTable(spark, f"{output_dir}/impressions", schemas.IMPRESSIONS)
         self.quarantine = AppendTable(spark, f"{output_dir}/corrupt_frames", schemas.IMPRESSION_FRAMES)
         self.skipped = AppendTable(spark, f"{output_dir}/skipped_frames", "record_id bigint, status string")
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return decode_impressions(stream.dropDuplicates(["record_id"]))
+        return decode_impressions(self._without_copies(stream))
 
     def commit(self, batch: DataFrame, number: int) -> None:
         corrupt = batch.where("status = 'corrupt'")
@@ -49,27 +46,26 @@ class FrameIngest(StreamJob):
 
     def summary(self) -> DataFrame:
         """Every frame seen, with its status and what it decoded to."""
+        corrupt = self.quarantine.read().selectExpr("record_id", "'corrupt' AS status")
         return (
             self.impressions.read()
             .selectExpr("record_id", "'ok' AS status", *IMPRESSION_FIELDS)
-            .unionByName(self.quarantine.read().selectExpr("record_id", "'corrupt' AS status"), allowMissingColumns=True)
+            .unionByName(corrupt, allowMissingColumns=True)
             .unionByName(self.skipped.read(), allowMissingColumns=True)
         )
 
 
-class ResultArchive(StreamJob):
+class ResultArchive(StatefulJob):
     """Files consistent auction results in ``archive`` by date, and the others in ``quarantine``."""
 
-    uses_state_store = True
-
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, redelivery_ms: int | None = None) -> None:
+        super().__init__(spark, output_dir, redelivery_ms)
         dated = f"{schemas.AUCTION_RESULTS}, event_date date"
         self.archive = AppendTable(spark, f"{output_dir}/auction_results", dated, partition_by=["event_date"])
         self.quarantine = AppendTable(spark, f"{output_dir}/invalid_results", f"{dated}, status string")
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["record_id"]).withColumns(
+        return self._without_copies(stream).withColumns(
             {"event_date": utc_date(F.col("ts_millis")), "status": result_status()}
         )
 

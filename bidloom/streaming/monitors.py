@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.clock import MINUTE_MS, SECOND_MS, floor_to
 from bidloom.operators.inventory.snapshot import with_campaign
-from bidloom.operators.reports.fill import is_filled
 from bidloom.operators.state.counters import PAIR, in_windows, running_counters
 from bidloom.operators.telemetry.series import HAS_READING, SERIES, increases
+from bidloom.outcomes import is_filled
 from bidloom.plans.concurrency import side_by_side
 from bidloom.plans.skew import lookup_join
 from bidloom.policy import DEFAULT_POLICY, Policy
@@ -93,7 +93,8 @@ class LostEvents(StreamJob):
         self.seen.write(batch.distinct(), number)
         new, ts = self.seen.read_commits([number]), F.col("ts_millis")
         first_ms, last_ms = (time or 0 for time in new.agg(F.min(ts), F.max(ts)).first())
-        nearby = self.seen.read(before=number).where(ts.between(first_ms - self.max_delay_ms, last_ms + self.max_delay_ms))
+        in_reach = ts.between(first_ms - self.max_delay_ms, last_ms + self.max_delay_ms)
+        nearby = self.seen.read(before=number).where(in_reach)
         waiting = self.unmatched.read(before=number).unionByName(new).withColumn("waiting", F.lit(True))
         events = self._with_distance(waiting.unionByName(nearby, allowMissingColumns=True))
         lost = events.where(f"waiting AND (distance IS NULL OR distance > {self.max_delay_ms})")
@@ -121,7 +122,9 @@ class CapReached(StreamJob):
     be continued, with the last impression that each has counted.
     """
 
-    EVENTS = "record_id bigint, user_id string, campaign_id string, frequency_cap int, run_start_ms bigint, ts_millis bigint"
+    EVENTS = """
+        record_id bigint, user_id string, campaign_id string, frequency_cap int, run_start_ms bigint, ts_millis bigint
+    """
     RUNS = """
         user_id string, campaign_id string, window_end_ms bigint, counter bigint, run_start_ms bigint,
         last struct<ts_millis: bigint, record_id: bigint>

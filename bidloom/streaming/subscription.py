@@ -32,12 +32,13 @@ class Subscription(StreamJob):
         reader = self.spark.readStream.schema(_NOTICE).option("maxFilesPerTrigger", _NOTICES_PER_BATCH)
         return self.start(reader.parquet(f"{self._notices.path}/*"), interval)
 
-    def catch_up(self, query: StreamingQuery) -> None:
-        """Wait until the query has consumed all notices posted so far."""
-        # The first wait may end with a look for new files that began before the last notice.
-        query.processAllAvailable()
-        query.processAllAvailable()
-
     def commit(self, batch: DataFrame, number: int) -> None:
         announced = sorted({notice.number for notice in batch.collect()})
         self._consumer.commit(self._consumer.plan(self._table.read_commits(announced)), number)
+
+
+def wait_for_notices(query: StreamingQuery) -> None:
+    """Wait until a subscription's query has consumed all notices posted so far."""
+    # The first wait may end with a look for new files that began before the last notice.
+    query.processAllAvailable()
+    query.processAllAvailable()

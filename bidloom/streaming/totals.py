@@ -1,7 +1,7 @@
 """Running totals kept in a table.
 
-These jobs set no watermark: a row counts for its own time however late it comes, and a copy is
-recognized however long after. Each micro-batch upserts only the groups that it changed.
+Event time sets no watermark here: a row counts for its own time however late it comes. Each
+micro-batch upserts only the groups that it changed.
 """
 
 from __future__ import annotations
@@ -12,21 +12,25 @@ from pyspark.sql import functions as F
 from bidloom.functions.clock import MINUTE_MS, floor_to, micros_to_millis, steps_between, utc_date
 from bidloom.functions.money import revenue
 from bidloom.operators.inventory.snapshot import with_campaign
-from bidloom.operators.reports.fill import is_filled
 from bidloom.operators.telemetry.panels import STEP_MS, TRAILING_MS
+from bidloom.outcomes import is_filled
 from bidloom.sources.outputs import UpsertTable
-from bidloom.streaming.base import StreamJob
+from bidloom.streaming.base import StatefulJob
 
 
-class RunningTotals(StreamJob):
-    """Upserts a streaming aggregation into ``table``."""
+class RunningTotals(StatefulJob):
+    """Upserts a streaming aggregation by ``keys`` into ``table``."""
 
     output_mode = "update"
-    uses_state_store = True
+    table_name: str
+    schema: str
+    keys: tuple[str, ...]
+    partition_by: tuple[str, ...] = ()
 
-    def __init__(self, output_dir: str, table: UpsertTable) -> None:
-        super().__init__(table.spark, output_dir)
-        self.table = table
+    def __init__(self, spark: SparkSession, output_dir: str, redelivery_ms: int | None = None) -> None:
+        super().__init__(spark, output_dir, redelivery_ms)
+        path = f"{output_dir}/{self.table_name}"
+        self.table = UpsertTable(spark, path, self.schema, self.keys, partition_by=self.partition_by)
 
     def commit(self, batch: DataFrame, number: int) -> None:
         self.table.write(batch, number)
@@ -35,24 +39,23 @@ class RunningTotals(StreamJob):
 class DailyDelivery(RunningTotals):
     """Impressions and spend per date and creative."""
 
-    KEYS = ("event_date", "campaign_id", "creative_id")
-    SCHEMA = """
+    table_name = "daily_delivery"
+    schema = """
         event_date date, campaign_id string, creative_id string, advertiser_id string,
         impressions bigint, spend double, last_ts_millis bigint
     """
+    keys = ("event_date", "campaign_id", "creative_id")
+    partition_by = ("event_date",)
 
-    def __init__(self, campaigns: DataFrame, output_dir: str) -> None:
-        path = f"{output_dir}/daily_delivery"
-        table = UpsertTable(campaigns.sparkSession, path, self.SCHEMA, self.KEYS, partition_by=["event_date"])
-        super().__init__(output_dir, table)
+    def __init__(self, campaigns: DataFrame, output_dir: str, redelivery_ms: int | None = None) -> None:
+        super().__init__(campaigns.sparkSession, output_dir, redelivery_ms)
         self._campaigns = campaigns
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.select("record_id", "campaign_id", "creative_id", "price", "ts_millis")
-            .dropDuplicates(["record_id"])
+            self._without_copies(stream.drop("user_id", "category"))
             .withColumn("event_date", utc_date(F.col("ts_millis")))
-            .groupBy(*self.KEYS)
+            .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("impressions"),
                 revenue("price").alias("spend"),
@@ -68,18 +71,17 @@ class DailyDelivery(RunningTotals):
 class TrailingFillRate(RunningTotals):
     """Auctions, fills and mean price over the minute before every fifth second."""
 
-    SCHEMA = "window_end_ms bigint, auctions bigint, fills bigint, fill_rate double, avg_price double"
-
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(output_dir, UpsertTable(spark, f"{output_dir}/fill_rate", self.SCHEMA, ["window_end_ms"]))
+    table_name = "fill_rate"
+    schema = "window_end_ms bigint, auctions bigint, fills bigint, fill_rate double, avg_price double"
+    keys = ("window_end_ms",)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         ts = F.col("ts_millis")
+        results = stream.select("record_id", "arrived_ms", ts, is_filled().alias("filled"), "winner_price")
         return (
-            stream.select("record_id", ts, is_filled().alias("filled"), "winner_price")
-            .dropDuplicates(["record_id"])
+            self._without_copies(results)
             .withColumn("window_end_ms", F.explode(steps_between(ts + 1, ts + TRAILING_MS, STEP_MS)))
-            .groupBy("window_end_ms")
+            .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("auctions"),
                 F.count_if("filled").alias("fills"),
@@ -90,21 +92,21 @@ class TrailingFillRate(RunningTotals):
 
 
 class RequestsByOutcome(RunningTotals):
-    """Requests and their durations per minute and outcome, from trace spans."""
-
-    KEYS = ("minute_ms", "outcome")
-    SCHEMA = "minute_ms bigint, outcome string, requests bigint, total_us bigint, max_us bigint"
+    """Requests and their durations per minute and outcome. Spans have no arrival time, so their start stands in."""
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(output_dir, UpsertTable(spark, f"{output_dir}/requests_by_outcome", self.SCHEMA, self.KEYS))
+    table_name = "requests_by_outcome"
+    schema = "minute_ms bigint, outcome string, requests bigint, total_us bigint, max_us bigint"
+    keys = ("minute_ms", "outcome")
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        minute = floor_to(micros_to_millis(F.col("start_us")), MINUTE_MS).alias("minute_ms")
+        start = micros_to_millis(F.col("start_us"))
+        requests = stream.where("span_name = 'request'").select(
+            "trace_id", "span_id", "start_us", "duration_us", "outcome", start.alias("arrived_ms")
+        )
         return (
-            stream.where("span_name = 'request'")
-            .select("trace_id", "span_id", minute, "outcome", "duration_us")
-            .dropDuplicates(["trace_id", "span_id"])
-            .groupBy(*self.KEYS)
+            self._without_copies(requests, ["trace_id", "span_id"])
+            .withColumn("minute_ms", floor_to(start, MINUTE_MS))
+            .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("requests"),
                 F.sum("duration_us").alias("total_us"),

@@ -9,19 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from bidloom.operators.state.counters import PAIR, first_category
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.outputs import AppendTable
-from bidloom.streaming.base import StreamJob
+from bidloom.streaming.base import StatefulJob
 
 WINDOWS = "user_id string, campaign_id string, window_end_ms bigint, category string, impressions bigint"
 
 
-class ClosedWindowCounts(StreamJob):
+class ClosedWindowCounts(StatefulJob):
     """Appends each window to ``windows`` once the watermark passes its end, which also frees its state.
 
     ``late_rows`` lists how many rows each micro-batch dropped because their window had closed.
     """
 
-    uses_state_store = True
-
     def __init__(self, spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(spark, output_dir)
         self.policy = policy

@@ -37,10 +37,11 @@ class _Maker(random.Random):
 
     def inventory(self) -> dict:
         bids = ("0", "-1", "1.1", "2.5", "2.5", "2.5", "3.3333")
+        caps = (1, 1, *(1, 2, 3, 4, -1, 0) * 3)
         return {
             "advertisers": [(f"a{at}", 'Name, "quoted"', domain) for at, domain in enumerate(DOMAINS)],
             "campaigns": [
-                (name, f"a{at % 4}", self.choice(CATEGORIES), Decimal(self.choice(bids)), at % 6 - 1 if at > 1 else 1, at % 7 != 6)
+                (name, f"a{at % 4}", self.choice(CATEGORIES), Decimal(self.choice(bids)), caps[at], at % 7 != 6)
                 for at, name in enumerate(CAMPAIGNS)
             ],
             "creatives": [
@@ -60,13 +61,14 @@ class _Maker(random.Random):
 
     def inventory_lines(self) -> list[tuple]:
         advertisers, campaigns = [f"a{at}" for at in range(7)], [f"c{at}" for at in range(30)]
+        prices = ("1.00005", "-2.00005", ".5", "7.", "25e-1", "0.00004")
         files = {
             "advertisers.csv": {"id": advertisers, "name": ("", " n "), "domain": ("",)},
             "campaigns.csv": {
                 "id": campaigns,
                 "advertiser_id": [*advertisers * 3, "missing"],
                 "category": CATEGORIES,
-                "bid_price": ("1.00005", "-2.00005", ".5", "7.", "25e-1", "0.00004") * 6 + ("999999.99995", " 1", "NaN"),
+                "bid_price": (*prices * 6, "999999.99995", " 1", "NaN"),
                 "frequency_cap": ("+2", "0", "-1", "007") * 8 + ("2147483648", "2.0", ""),
                 "active": ("true", "TRUE", "tRue", "yes", " true"),
             },
@@ -114,7 +116,8 @@ class _Maker(random.Random):
         keys |= {f"winhistory:{user}" for user in USERS} | {"freq:", "freq:u", "FREQ:u:c", "Winhistory:u"}
         entries = [("freq:u:c:c", "9", None, None)]
         for key in sorted(keys):
-            wins = [{"member": member, "score": self.choice(scores)} for member in self.sample(members, self.one(0, 3, 4))]
+            chosen = self.sample(members, self.one(0, 3, 4))
+            wins = [{"member": member, "score": self.choice(scores)} for member in chosen]
             entries.append((key, self.choice(texts), self.choice(expiries), self.one(None, wins, wins, wins)))
         return entries
 
@@ -128,7 +131,8 @@ class _Maker(random.Random):
             counts = self.one([9, 5, 5, 2], [9, 5, 5, 2], [4, 4, 0, 0], [0, 0, 0, 0], [3, 4, 1, 1], [2, -1, -1, -1])
             auctioned = (f"r{record_id % 99}", user, "1", time - self.one(0, 1, -1, 1_000, 1_001))
             winner = (self.one(campaign, campaign, None), self.one(2.5, 1.1, None))
-            results.append((record_id, arrived, *auctioned, self.one(*OUTCOMES, *["FILLED"] * 6, "filled"), *winner, *counts))
+            outcome = self.one(*OUTCOMES, *["FILLED"] * 6, "filled")
+            results.append((record_id, arrived, *auctioned, outcome, *winner, *counts))
         return {"impressions": self.with_copies(impressions), "auction_results": self.with_copies(results)}
 
     def span(self, trace: str, span_id: int, parent: int | None) -> tuple:
@@ -136,23 +140,28 @@ class _Maker(random.Random):
         start = self.one(-DAY_MS * 1_000, 0, 0, 0) + self.randrange(-8, 8) * 20_000
         duration = self.one(-5, 0, 1_000, 1_001, 5_000, 5_000, 15_000, 30_001, 70_000, 600_000)
         outcome = self.one(None, "ok", "Error", *["timeout", "error"] * 5)
-        return (trace, span_id, parent, self.one("bidder", "frequency"), name, start, duration, outcome, None, None, self.one(None, 3, 8))
+        service, candidates = self.one("bidder", "frequency"), self.one(None, 3, 8)
+        return (trace, span_id, parent, service, name, start, duration, outcome, None, None, candidates)
 
     def trace_spans(self) -> list[tuple]:
         tangled = [self.span(f"t{trace}", at, self.one(None, *range(-1, 6))) for trace in range(20) for at in range(6)]
         deep = [self.span("deep", at, at - 1 if at else None) for at in range(40)]
         wide = [self.span("wide", at, 0 if at else None) for at in range(80)]
         ring = [self.span("ring", at, (at + 1) % 9) for at in range(9)]
-        flat = [("flat", at, None, "bidder", name, 0, 7, None, None, None, at) for at, name in enumerate(["even", "even", "lone"])]
+        names = ["even", "even", "lookup.server"]
+        flat = [("flat", at, None, "bidder", name, 0, 2_000, None, None, None, at) for at, name in enumerate(names)]
         return self.with_copies(tangled + deep + wide + ring + flat)
 
     def metric_samples(self) -> list[tuple]:
         histogram = "lookup_duration_seconds_bucket"
-        series = [(histogram, tag, None, le) for tag in (None, "timeout") for le in ("1.0E-4", "0.0001", "0.5", "+Inf", "x", None)]
+        bounds = ("1.0E-4", "0.0001", "0.5", "+Inf", "x", None)
+        series = [(histogram, tag, None, le) for tag in (None, "timeout") for le in bounds]
         series += [(histogram, "error", None, "+Inf"), ("memory_used_bytes", "old", "nonheap", None)]
-        for metric in ("candidates_surviving_sum", "candidates_surviving_count", "snapshot_size", "snapshot_age_seconds", "memory_used_bytes"):
+        gauges = ("snapshot_size", "snapshot_age_seconds", "memory_used_bytes")
+        for metric in ("candidates_surviving_sum", "candidates_surviving_count", *gauges):
             series += [(metric, tag, "heap", None) for tag in (None, "floor")]
-        times = [hour * HOUR_MS + step + jitter for hour in (0, 3) for step in (-60_000, -5_000, 0, 55_000) for jitter in (0, 1)]
+        steps = (-60_000, -5_000, 0, 55_000)
+        times = [hour * HOUR_MS + step + jitter for hour in (0, 3) for step in steps for jitter in (0, 1)]
         readings = (None, float("nan"), 0.0, 4.0, 4.0, 10.5, 64.0, 100.0)
         return self.with_copies(
             [

@@ -33,7 +33,8 @@ def decide(slot: dict, offers: list[dict], counter: Callable[[str], int], recent
         return offer["bid"], hashlib.md5(f"42|{slot['request_id']}|{offer['creative_id']}".encode()).hexdigest()
 
     outcome, nbr = ENDINGS[funnel.index(0)] if not final else ("FILLED", None)
-    return {"outcome": outcome, "nbr": nbr, "funnel": funnel, "final": final, "winner": max(final, key=rank, default={})}
+    winner = max(final, key=rank, default={})
+    return {"outcome": outcome, "nbr": nbr, "funnel": funnel, "final": final, "winner": winner}
 
 
 def closed_loop(slots: list[dict], offers: list[dict], policy: Policy = DEFAULT_POLICY) -> list[tuple]:

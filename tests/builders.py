@@ -18,7 +18,8 @@ from bidloom.sources.schemas import BY_TABLE
 def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows are tuples in column order or dicts; whatever they leave out is null."""
     schema = to_arrow_schema(StructType.fromDDL(BY_TABLE[name]))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
@@ -41,7 +42,9 @@ def inventory(*campaigns: tuple[str, str, str, int]) -> dict[str, list[tuple]]:
     """Tables for active campaigns (id, category, bid, cap), each with its own advertiser and one 300x250 creative."""
     return {
         "advertisers": [(f"{name}-owner", name, f"{name}.example") for name, *_ in campaigns],
-        "campaigns": [(name, f"{name}-owner", category, Decimal(bid), cap, True) for name, category, bid, cap in campaigns],
+        "campaigns": [
+            (name, f"{name}-owner", category, Decimal(bid), cap, True) for name, category, bid, cap in campaigns
+        ],
         "creatives": [(f"{name}-banner", name, 300, 250, "<b>") for name, *_ in campaigns],
     }
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+from functools import partial
 
 import pytest
 
@@ -55,7 +56,7 @@ def test_a_rerun_writes_the_same_events_once(spark, tmp_path, out):
     data = write_tables(tmp_path, **THREE, bid_requests=[request(1, 77), request(2, floor=9.0), request(3, imp=[])])
 
     assert rows(auctions.auction_batch(spark, data, out)) == rows(auctions.auction_batch(spark, data, out))
-    assert rows(latest(spark, f"{out}/auction_results"), "record_id", "outcome") == [(1, "FILLED"), (2, "NO_FILL_FLOOR")]
+    assert rows(latest(spark, f"{out}/auction_results"), "record_id", "nbr") == [(1, None), (2, 203)]
     assert rows(latest(spark, f"{out}/impressions")) == [(1, 77, "u", "high", "high-banner", "CAT7-2", 5.0, 77)]
     assert rows(latest(spark, f"{out}/rejected_requests"), "record_id") == [(3,)]
 
@@ -65,11 +66,13 @@ def test_ties_are_drawn_evenly_and_depend_on_the_seed(spark, tmp_path):
     tied["creatives"].append(("a-second", "a", 300, 250, ""))
     data = write_tables(tmp_path, **tied, bid_requests=[request(at, id="retried") for at in range(3_000)])
 
-    by_seed = [dict(rows(auction_reports.tie_break_shares(spark, data, seed), "creative_id", "wins")) for seed in (1, 2)]
+    shares = [auction_reports.tie_break_shares(spark, data, seed) for seed in (1, 2)]
+    by_seed = [dict(rows(share, "creative_id", "wins")) for share in shares]
 
     assert by_seed[0] != by_seed[1]
     for wins in by_seed:
-        assert wins == pytest.approx(dict.fromkeys(["a-banner", "a-second", "b-banner"], 1_000), abs=3 * math.sqrt(1_000))
+        assert sorted(wins) == ["a-banner", "a-second", "b-banner"]
+        assert list(wins.values()) == pytest.approx([1_000] * 3, abs=3 * math.sqrt(1_000))
 
 
 def test_a_callers_stages_join_the_funnel_in_their_order(spark, tmp_path):
@@ -101,11 +104,13 @@ def test_the_auction_is_map_only_and_so_runs_directly_on_a_stream(spark, sample_
     slots = without_state(first_slots(stream_table(spark, sample_dir, "bid_requests")))
     decided = Auction(read_inventory(spark, sample_dir).offers()).run(slots).select("record_id", "winner_creative_id")
 
-    running = decided.writeStream.trigger(availableNow=True).start(f"{out}/rows", checkpointLocation=f"{out}/checkpoint")
+    writer = decided.writeStream.trigger(availableNow=True)
+    running = writer.start(f"{out}/rows", checkpointLocation=f"{out}/checkpoint")
     running.awaitTermination()
 
     assert running.lastProgress.stateOperators == []
-    assert rows(spark.read.parquet(f"{out}/rows")) == rows(auctions.auction_stateless(spark, sample_dir), *decided.columns)
+    in_batch = auctions.auction_stateless(spark, sample_dir)
+    assert rows(spark.read.parquet(f"{out}/rows")) == rows(in_batch, *decided.columns)
 
 
 def test_responses_results_and_impressions_agree(spark, tmp_path, out):
@@ -146,10 +151,13 @@ def test_winners_in_the_uploaded_inventory_match_brute_force(spark, awkward_dir)
     categories = query(awkward_dir, "FROM ${stored_categories}")
     slots = query(awkward_dir, "FROM ${slots} ORDER BY record_id")
 
+    def counter(user, campaign):
+        return counters.get(f"freq:{user}:{campaign}", 0)
+
     for slot, found in zip(slots, rows(auctions.auction_large_inventory(spark, awkward_dir)), strict=True):
         user = slot["user_id"]
         recent = {row["category"] for row in categories if row["user_id"] == user}
-        expected = brute_force.decide(slot, offers, lambda name, user=user: counters.get(f"freq:{user}:{name}", 0), recent)
+        expected = brute_force.decide(slot, offers, partial(counter, user), recent)
         survivors = [(offer["campaign_id"], offer["creative_id"], offer["bid"]) for offer in expected["final"]]
         assert (found[0], found[1], found[4]) == (slot["record_id"], expected["nbr"], expected["winner"].get("bid"))
         assert found[2:] in (survivors or [(None, None, None)])

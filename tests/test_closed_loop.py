@@ -4,8 +4,12 @@ import pytest
 
 from bidloom.functions.clock import DAY_MS, HOUR_MS
 from bidloom.jobs import replays, streams
+from bidloom.jobs.common import read_inventory
 from bidloom.policy import Policy
 from bidloom.settings import HOT_KEY_ROWS
+from bidloom.sources.inputs import read_table, stream_table
+from bidloom.streaming.feedback_loop import FeedbackLoop
+from bidloom.streaming.subscription import wait_for_notices
 from tests import brute_force
 from tests.builders import inventory, request, write_tables
 from tests.comparison import latest, query, rows
@@ -69,3 +73,16 @@ def test_the_aggregator_feeds_later_auctions_starting_from_the_stored_state(spar
     found = rows(streams.live_feedback_loop(spark, data), "record_id", "winner_campaign_id")
 
     assert found == [(1, "first"), (2, "second"), (3, "second"), (4, None)]
+
+
+def test_both_queries_run_side_by_side_until_stopped(spark, tmp_path, out):
+    data = write_tables(tmp_path, **TWO, bid_requests=[request(1, 0)])
+    loop = FeedbackLoop(read_inventory(spark, data), read_table(spark, data, "state_entries"), out)
+    auctioning, aggregating = loop.start_both(stream_table(spark, data, "bid_requests"), "100 milliseconds")
+    try:
+        auctioning.processAllAvailable()
+        wait_for_notices(aggregating)
+    finally:
+        auctioning.stop()
+        aggregating.stop()
+    assert rows(loop.aggregator.history.read()) == [("u", "first", "A", 10_000)]

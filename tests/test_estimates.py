@@ -18,6 +18,10 @@ from tests.builders import impression, stored_rows, write_tables
 from tests.comparison import assert_matches_sql, latest, query, rows
 
 
+def frame(data_dir, statement):
+    return pd.DataFrame(query(data_dir, statement))
+
+
 @pytest.mark.parametrize("folder", ["week_dir", "awkward_dir"])
 def test_reach_estimates_are_close_to_exact_counts(spark, request, folder):
     data = request.getfixturevalue(folder)
@@ -114,9 +118,8 @@ def with_last_days_unfilled(week_dir, folder, days):
 
 
 def test_the_fill_model_beats_the_base_rate_without_seeing_held_out_outcomes(spark, week_dir, tmp_path, out):
-    truth = pd.DataFrame(
-        query(week_dir, "SELECT record_id, is_fill, event_date >= max(event_date) OVER () - 1 AS held FROM ${results} ORDER BY 1")
-    )
+    is_held = "event_date >= max(event_date) OVER () - 1 AS held"
+    truth = frame(week_dir, f"SELECT record_id, is_fill, {is_held} FROM ${{results}} ORDER BY record_id")
     held = truth[truth.held]
 
     scored = models.fill_probability_model(spark, week_dir, out).orderBy("record_id").toPandas()
@@ -132,9 +135,8 @@ def test_the_fill_model_beats_the_base_rate_without_seeing_held_out_outcomes(spa
 
 
 def test_the_forecast_beats_a_flat_one_without_seeing_its_day(spark, week_dir, tmp_path):
-    hours = pd.DataFrame(
-        query(week_dir, "SELECT event_date, hour_ms, count(*) AS auctions, count(*) FILTER (is_fill) AS fills FROM ${results} GROUP BY ALL")
-    )
+    counts = "count(*) AS auctions, count(*) FILTER (is_fill) AS fills"
+    hours = frame(week_dir, f"SELECT event_date, hour_ms, {counts} FROM ${{results}} GROUP BY ALL")
     past = hours[hours.event_date < hours.event_date.max()]
 
     day = models.hourly_traffic_forecast(spark, week_dir).orderBy("hour_ms").toPandas()
@@ -149,7 +151,7 @@ def test_the_forecast_beats_a_flat_one_without_seeing_its_day(spark, week_dir, t
 
 
 def test_segments_are_tight_and_distances_exact(spark, week_dir, out):
-    served = pd.DataFrame(query(week_dir, "SELECT user_id, category FROM ${served} WHERE user_id NOT IN ('', 'anonymous')"))
+    served = frame(week_dir, "SELECT user_id, category FROM ${served} WHERE user_id NOT IN ('', 'anonymous')")
     counts = pd.crosstab(served.user_id, served.category)
     profiles = counts.div(counts.sum(axis=1), axis=0)
 

@@ -79,7 +79,8 @@ def test_frames_are_sorted_into_tables_by_status(spark, tmp_path, out):
     found = rows(topics.impression_frame_ingest(spark, data, out))
 
     decoded = ("u", "c", "v", "A", 1.5, 1_700_000_000_000)
-    assert found == [(at, status, *(decoded if status == "ok" else [None] * 6)) for at, status in enumerate(statuses.values())]
+    expected = [(status, *(decoded if status == "ok" else [None] * 6)) for status in statuses.values()]
+    assert found == [(at, *row) for at, row in enumerate(expected)]
     kept = rows(spark.read.parquet(f"{out}/corrupt_frames"), "payload")
     assert kept == sorted((payload,) for payload, status in statuses.items() if status == "corrupt")
     with pytest.raises(StreamingQueryException, match="is corrupt"):
@@ -95,7 +96,8 @@ def test_stored_frames_encode_back_to_their_bytes(spark, week_dir):
 
 
 def test_published_topics_hold_each_record_once_in_its_users_order(spark, awkward_dir, out):
-    expected = {("auction_results", row["record_id"], result_frame(row)) for row in stored_rows(awkward_dir, "auction_results")}
+    results = stored_rows(awkward_dir, "auction_results")
+    expected = {("auction_results", row["record_id"], result_frame(row)) for row in results}
     for row in stored_rows(awkward_dir, "impressions"):
         expected.add(("impressions", row["record_id"], impression_frame(*map(row.get, frames.IMPRESSION_FIELDS))))
 
@@ -105,18 +107,21 @@ def test_published_topics_hold_each_record_once_in_its_users_order(spark, awkwar
     assert rows(latest(spark, f"{out}/unencodable_records")) == sorted(row[:2] for row in expected if row[2] is None)
     files = sorted(Path(out).glob("frames/*/topic=impressions/shard=[0-5]/*.parquet"))
     written = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
-    users = [[(row["arrived_ms"], row["record_id"]) for row in own] for _, own in groupby(written, lambda row: row["msg_key"])]
+    runs = groupby(written, lambda row: row["msg_key"])
+    users = [[(row["arrived_ms"], row["record_id"]) for row in own] for _, own in runs]
     assert len(written) == sum(row[0] == "impressions" for row in expected)
     assert len(users) == len({row["msg_key"] for row in written})
     assert all(arrivals == sorted(arrivals) for arrivals in users)
 
 
 def test_frames_pass_through_the_kafka_record_layout(spark):
-    sent = connectors.to_kafka_records(frames.impression_frames(table(spark, "impressions", [impression(1, 9)]))).first()
+    encoded = frames.impression_frames(table(spark, "impressions", [impression(1, 9)]))
+    sent = connectors.to_kafka_records(encoded).first()
     arrival = datetime.datetime.fromtimestamp(5, datetime.UTC)
     records = spark.createDataFrame(
         [(sent.key.encode(), sent.value, partition, 7, arrival) for partition in (0, 1)],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
     )
     received = frames.decode_impressions(connectors.from_kafka_records(records))
-    assert rows(received, "record_id", "arrived_ms", "msg_key", "ts_millis") == [(7, 5_000, "u", 9), (2**48 + 7, 5_000, "u", 9)]
+    found = rows(received, "record_id", "arrived_ms", "msg_key", "ts_millis")
+    assert found == [(7, 5_000, "u", 9), (2**48 + 7, 5_000, "u", 9)]

@@ -1,9 +1,15 @@
 """The skew-proof plan shapes give what their plain counterparts give, and do spread a hot key."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bidloom import settings
+from bidloom.jobs.catalog import JOBS
+from bidloom.jobs.common import read_inventory
+from bidloom.operators.auction.core import Auction
 from bidloom.plans.intervals import aggregate_valid_at
 from bidloom.plans.running import with_preceding, with_preceding_overall, with_trailing_sum
 from bidloom.plans.skew import lookup_join
@@ -54,4 +60,29 @@ def test_points_meet_intervals_of_every_length_exactly_once(spark, skewed):
     )
     plain = points.join(intervals, "key").where("valid_from_ms <= time AND (valid_to_ms IS NULL OR time < valid_to_ms)")
     met = F.sort_array(F.collect_list("valid_from_ms"))
-    assert rows(aggregate_valid_at(points, intervals, ["key"], "time", met)) == rows(plain.groupBy("key", "time").agg(met))
+    found = aggregate_valid_at(points, intervals, ["key"], "time", met)
+    assert rows(found) == rows(plain.groupBy("key", "time").agg(met))
+
+
+def plan_of(result, capsys):
+    result.explain("formatted")
+    return capsys.readouterr().out
+
+
+def test_scans_read_only_the_fields_and_rows_that_a_job_needs(spark, sample_dir, capsys):
+    requests = re.search(r"ReadSchema: .*imp:.*", plan_of(JOBS["auction_stateless"](spark, sample_dir), capsys))[0]
+    assert "bidfloor" in requests and not re.search("device|site|tagid|gender|bapp", requests)
+    samples = plan_of(JOBS["dashboard_heap_panel"](spark, sample_dir), capsys)
+    assert re.search(r"PushedFilters: .*EqualTo\(metric,memory_used_bytes\)", samples)
+
+
+def test_an_inventory_is_paged_and_kept_from_broadcast_beyond_the_limits(spark, sample_dir, configure):
+    def layout():
+        shelves = Auction(read_inventory(spark, sample_dir).offers()).shelves
+        return shelves.paged, shelves.broadcast
+
+    configure(settings.TINY_INVENTORY_BYTES.key, 0)
+    assert layout() == (False, True)
+    configure(settings.SHELF_PAGE_OFFERS.key, 10)
+    configure(settings.BROADCAST_INVENTORY_BYTES.key, 1_000)
+    assert layout() == (True, False)

@@ -23,6 +23,7 @@ BODIES = {
     body(): "ok",
     f" \n{body()}\t": "ok",
     body(',"unknown":{"id":5},"ID":7,"site":null,"tmax":null,"user":{"id":null},"device":{}'): "ok",
+    body(',"_marker":{},"_corrupt":1,"items":2'): "ok",
     body(slot=',"bidfloor":2'): "ok",
     body(slot=',"bidfloor":-2.5e-1,"tagid":null'): "ok",
     body(banner='"w":-2147483648,"h":2147483647'): "ok",
@@ -43,6 +44,14 @@ BODIES = {
     body() + "}": "malformed",
     body() + body(): "malformed",
     body() + ',"more":1': "malformed",
+    body() + "," + body(): "malformed",
+    body() + ",{}]}": "malformed",
+    body(',"user":""'): "malformed",
+    body(',"tmax":""'): "malformed",
+    body(',"bcat":{}'): "malformed",
+    body(',"bcat":[["A"]]'): "malformed",
+    body(',"user":{"id":{"a":1,"a":2}}'): "malformed",
+    body(slot=',"tagid":5'): "malformed",
     body(',"cur":null'): "malformed",
     body(',"bcat":["A",null]'): "malformed",
     body(',"bcat":["A",1]'): "malformed",
@@ -70,11 +79,11 @@ def test_bodies_are_validated_strictly(spark):
 
 def test_defaults_are_filled_and_text_is_unescaped(spark):
     found = decoded(spark, body(r',"site":{"id":"ü\"😀"},"bcat":["B","A","B"]')).first().asDict(True)
-    assert found["imp"] == [
-        {"id": "1", "banner": {"w": 300, "h": 250, "pos": None}, "bidfloor": 0.0, "bidfloorcur": "USD", "tagid": None, "secure": 0}
-    ]
+    defaults = {"bidfloor": 0.0, "bidfloorcur": "USD", "tagid": None, "secure": 0}
+    assert found["imp"] == [{"id": "1", "banner": {"w": 300, "h": 250, "pos": None}, **defaults}]
     assert found["site"] == {"id": 'ü"😀', "domain": None, "cat": [], "page": None}
-    assert [found[name] for name in ("cur", "bcat", "badv", "usr", "device")] == [["USD"], ["B", "A", "B"], [], None, None]
+    assert (found["cur"], found["bcat"], found["badv"]) == (["USD"], ["B", "A", "B"], [])
+    assert found["usr"] is None and found["device"] is None
 
 
 def fits(value, shape):
@@ -115,7 +124,8 @@ def digest(text):
 
 
 def test_ingest_matches_a_plain_json_reader_and_a_rerun_adds_nothing(spark, week_dir, out):
-    expected = sorted((row["record_id"], row["ts_millis"], *digest(row["body"])) for row in stored_rows(week_dir, "request_bodies"))
+    bodies = stored_rows(week_dir, "request_bodies")
+    expected = sorted((row["record_id"], row["ts_millis"], *digest(row["body"])) for row in bodies)
 
     for _ in range(2):
         assert rows(requests.bid_request_ingest(spark, week_dir, out)) == expected

@@ -41,7 +41,7 @@ def test_a_policy_refuses_impossible_times():
 
 
 def test_a_rebuild_replaces_the_store_entries(spark, tmp_path, out):
-    log = [impression(1, 0, category="old"), impression(2, HOUR_MS, category="new"), impression(3, -DAY_MS, user="idle")]
+    log = [impression(1, 0, category="old"), impression(2, HOUR_MS, category="new"), impression(3, -DAY_MS, "idle")]
     data = write_tables(tmp_path, impressions=log)
     for _ in range(2):
         state.state_rebuild(spark, data, out)
@@ -57,7 +57,8 @@ def test_each_impression_is_merged_into_the_counters_once_whatever_happens(spark
     first = [impression(1, 0), impression(2, 0, user="expired")]
 
     def merge(*log):
-        return rows(batch.update_counters(entries, table(spark, "impressions", log), out), "store_key", "counter", "action")
+        merged = batch.update_counters(entries, table(spark, "impressions", log), out)
+        return rows(merged, "store_key", "counter", "action")
 
     def stop(*arguments):
         raise InterruptedError
@@ -71,7 +72,8 @@ def test_each_impression_is_merged_into_the_counters_once_whatever_happens(spark
 
 
 def test_merging_the_same_wins_again_changes_nothing(spark, tmp_path, out):
-    entries = [(f"winhistory:{user}", None, None, wins(("old:A", 10_000), ("kept:B", 10_001))) for user in ("u", "idle")]
+    stored = wins(("old:A", 10_000), ("kept:B", 10_001))
+    entries = [(f"winhistory:{user}", None, None, stored) for user in ("u", "idle")]
     data = write_tables(tmp_path, state_entries=entries, impressions=[impression(1, HOUR_MS)])
     expected = [("idle", "kept:B"), ("idle", "old:A"), ("u", "c:X"), ("u", "kept:B")]
     for _ in range(2):

@@ -18,6 +18,7 @@ from bidloom.sources.snapshots import SnapshotCatalog
 from bidloom.streaming.aggregator import ImpressionAggregator
 from bidloom.streaming.auctions import ReloadingAuctions
 from bidloom.streaming.monitors import CapReached
+from bidloom.streaming.totals import DailyDelivery
 from bidloom.streaming.windows import ClosedWindowCounts
 from tests.builders import arrow_table, impression, inventory, request, stored_rows, table, write_tables
 from tests.comparison import assert_matches_sql, query, rows
@@ -56,7 +57,7 @@ def fail_once_in_second_batch(monkeypatch):
         ("stream_lost_events", ["auction_results", "impressions"]),
     ],
 )
-def test_input_in_any_order_with_a_failure(spark, awkward_dir, tmp_path, out, fail_once_in_second_batch, name, streamed):
+def test_any_order_and_a_failure(spark, awkward_dir, tmp_path, out, fail_once_in_second_batch, name, streamed):
     for file in Path(awkward_dir).iterdir():
         if file.stem not in streamed:
             (tmp_path / file.name).write_bytes(file.read_bytes())
@@ -95,7 +96,8 @@ def test_a_late_impression_can_rejoin_a_broken_run_and_the_history_is_trimmed(sp
     job = ImpressionAggregator(spark, out)
     deliver(spark, job, 0, impression(1, 0, category="old"), impression(2, DAY_MS + 10_000))
     assert rows(job.counters.read(), "counter") == [(1,)]
-    deliver(spark, job, 1, impression(3, DAY_MS + 9_999, category="late"), impression(4, DAY_MS + HOUR_MS, campaign="d"))
+    late = impression(3, DAY_MS + 9_999, category="late")
+    deliver(spark, job, 1, late, impression(4, DAY_MS + HOUR_MS, campaign="d"))
     assert rows(job.counters.read(), "campaign_id", "counter") == [("c", 3), ("d", 1)]
     assert rows(job.history.read()) == [("u", "c", "X", DAY_MS + 20_000), ("u", "d", "X", DAY_MS + HOUR_MS + 10_000)]
 
@@ -113,7 +115,8 @@ def test_closed_windows_are_appended_once_and_late_rows_reported(spark, tmp_path
         arrive(tmp_path, "impressions", log)
         job = ClosedWindowCounts(spark, out)
         job.drain(stream_table(spark, str(tmp_path), "impressions"))
-        return rows(job.windows.read(), "window_end_ms", "category", "impressions"), rows(job.late_rows.read(), "dropped")
+        windows = rows(job.windows.read(), "window_end_ms", "category", "impressions")
+        return windows, rows(job.late_rows.read(), "dropped")
 
     assert run(impression(1, 5_000, category="first"), impression(2, 11_999)) == ([], [])
     closed = [(10_000, "first", 2)]
@@ -121,6 +124,20 @@ def test_closed_windows_are_appended_once_and_late_rows_reported(spark, tmp_path
     assert run(impression(5, 9_000)) == (closed, [(1,)])
 
 
+def test_a_redelivery_horizon_bounds_the_remembered_ids_but_not_event_lateness(spark, tmp_path, out):
+    def arrived(record_id, arrived_ms):
+        return (record_id, arrived_ms, *impression(record_id, 0)[2:])
+
+    job = DailyDelivery(table(spark, "campaigns", []), out, redelivery_ms=HOUR_MS)
+    for log in ([arrived(1, 1), arrived(2, DAY_MS)], [arrived(1, 1), arrived(2, DAY_MS), arrived(3, DAY_MS)]):
+        arrive(tmp_path, "impressions", log)
+        running = job.start(stream_table(spark, str(tmp_path), "impressions"), interval=None)
+        running.awaitTermination()
+
+    assert rows(job.table.read(), "impressions") == [(3,)]
+    assert {state.operatorName: state.numRowsTotal for state in running.lastProgress.stateOperators}["dedupe"] == 2
+
+
 def test_replayed_window_counts_lie_between_the_punctual_and_the_total(spark, sample_dir):
     bounds = query(
         sample_dir,
@@ -150,7 +167,8 @@ def test_a_running_auction_picks_up_a_new_snapshot_and_late_requests_keep_the_ol
     catalog = SnapshotCatalog(spark, f"{out}/snapshots")
 
     def publish(name, effective_ms):
-        catalog.publish(read_inventory(spark, write_tables(tmp_path / name, **inventory((name, "X", "1", 1)))).snapshot(), effective_ms)
+        data = write_tables(tmp_path / name, **inventory((name, "X", "1", 1)))
+        catalog.publish(read_inventory(spark, data).snapshot(), effective_ms)
 
     publish("old", 0)
     arrive(tmp_path, "bid_requests", [request(1, 50)])
