@@ -15,8 +15,10 @@ from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.inputs import read_table, stream_table
 from bidloom.streaming.aggregator import ImpressionAggregator
 from bidloom.streaming.auctions import ClosedLoopAuctions, FixedStateAuctions
+from bidloom.streaming.cap_reached import CapReached
+from bidloom.streaming.fail_open import FailOpenRate
 from bidloom.streaming.feedback_loop import FeedbackLoop
-from bidloom.streaming.monitors import CapReached, FailOpenRate, LostEvents, both_topics
+from bidloom.streaming.lost_events import LostEvents, both_topics
 from bidloom.streaming.replay import deliveries, replay
 from bidloom.streaming.totals import DailyDelivery, RequestsByOutcome, TrailingFillRate
 from bidloom.streaming.windows import ClosedWindowCounts

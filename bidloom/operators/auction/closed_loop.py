@@ -1,7 +1,9 @@
 """Auctions whose own wins raise the counters and history that later auctions see.
 
 Only the wins have to be found in order. Once they are known, every request is auctioned in parallel
-against the state that they imply, exactly as in a replay against an impression log.
+against the state that they imply, exactly as in a replay against an impression log. To find them,
+Spark turns each request into a ballot, its possible winners in order, and ``feedback`` walks through
+each user's ballots.
 
 No task walks through more than a set number of one user's requests. A heavier user is settled in
 passes: each skips ahead to the next moment at which a win is possible at all, then takes a bounded
@@ -30,6 +32,9 @@ from bidloom.sources.scratch import materialize
 
 WINS = "user_id string, campaign_id string, category string, window_end_ms bigint, added bigint"
 
+# A pass has a fixed cost, so stretches double with each, up to this multiple of the hot-key limit.
+_LONGEST_STRETCH = 16
+
 
 def _per_window(wins: DataFrame) -> DataFrame:
     return wins.groupBy(*MEMBER, "window_end_ms").agg(F.sum("added").alias("added"))
@@ -115,8 +120,9 @@ class ClosedLoop:
     def _settle_in_passes(self, slots: DataFrame, wins: DataFrame) -> DataFrame:
         """These heavy users' known ``wins`` plus those of their slots."""
         ahead = moments = materialize(self._moments(slots), "moments")
+        task_rows = self._task_rows
         while True:
-            stretches = materialize(self._next_stretches(ahead, wins), "stretches")
+            stretches = materialize(self._next_stretches(ahead, wins, task_rows), "stretches")
             first, last = stretches.agg(F.min("first"), F.max("last")).first()
             if first is None:
                 return wins
@@ -129,6 +135,7 @@ class ClosedLoop:
             )
             wins = materialize(_per_window(wins.unionByName(won.drop("moment"))), "wins")
             ahead = moments.join(stretches, "user_id").where("moment > last").select(*moments.columns)
+            task_rows = min(2 * task_rows, _LONGEST_STRETCH * self._task_rows)
 
     def _moments(self, slots: DataFrame) -> DataFrame:
         """Per user and moment, one ballot with all choices. It wins exactly if any of the real ``ballots`` does."""
@@ -141,7 +148,7 @@ class ClosedLoop:
             .agg(F.collect_set("choice").alias("choices"), F.expr("count_if(place = 0) AS ballots"))
         )
 
-    def _next_stretches(self, moments: DataFrame, known: DataFrame) -> DataFrame:
+    def _next_stretches(self, moments: DataFrame, known: DataFrame, task_rows: int) -> DataFrame:
         """Per user who can still win: the first and last moment to settle next, and in how many shards."""
         one_shard = {"shard": F.lit(0)}
         trial = self._play(moments.withColumns(one_shard), known.withColumns(one_shard))
@@ -149,7 +156,7 @@ class ClosedLoop:
             moments.join(trial.groupBy("user_id").agg(F.min("moment").alias("first")), "user_id")
             .where("moment >= first")
             .withColumn("load", F.sum("ballots").over(Window.partitionBy("user_id").orderBy("moment")))
-            .where(f"moment = first OR load <= {self._task_rows}")
+            .where(f"moment = first OR load <= {task_rows}")
             .groupBy("user_id", "first")
-            .agg(F.max("moment").alias("last"), F.ceil(F.max("load") / self._task_rows).alias("shards"))
+            .agg(F.max("moment").alias("last"), F.ceil(F.max("load") / task_rows).alias("shards"))
         )

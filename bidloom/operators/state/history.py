@@ -2,6 +2,9 @@
 
 A history is trimmed when it is written, not when it is read: an idle user keeps their last hour of
 wins for ever. All functions take wins with a ``window_end_ms``; repeats change nothing.
+
+Wins are reduced to one row per member before anything is done per user, so the busiest user has no
+more rows there than the inventory has pairs of campaign and category.
 """
 
 from __future__ import annotations

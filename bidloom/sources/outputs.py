@@ -2,13 +2,14 @@
 
 A table is a folder with one subfolder ``commit=NUMBER-ID`` per write. A commit counts once Spark
 has put its ``_SUCCESS`` marker there, so a write that stops midway is never read. Nothing is
-overwritten or deleted: expiring superseded commits is left to the storage's retention rules. Each
-table has one writer at a time.
+overwritten or deleted; ``superseded`` tells a clean-up job what is no longer needed. Each table has
+one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,8 +23,8 @@ _PREFIX = "commit="
 _COMPACTED = "-compacted"
 
 
-class Table:
-    """Numbered commits; the subclasses say how they add up to the table's rows."""
+class Table(ABC):
+    """Numbered commits; the subclasses say which of them make up the table."""
 
     def __init__(
         self,
@@ -66,11 +67,24 @@ class Table:
             self._save(rows, number)
         return number
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows, or those that it had before a commit."""
+        return self._load(self._needed(before)).select(*self.columns)
+
     def read_commits(self, numbers: Sequence[int]) -> DataFrame:
         """The rows that these commits wrote."""
         commits = self.commits()
         return self._load([commits[number] for number in numbers]).select(*self.columns)
 
+    def superseded(self) -> list[str]:
+        """The paths of commits that neither a reader nor a repeat of the latest write will look at."""
+        needed = {*self._needed(None), *self._needed(self.last_number())}
+        return [f"{self.path}/{name}" for name in self.commits().values() if name not in needed]
+
+    @abstractmethod
+    def _needed(self, before: int | None) -> list[str]:
+        """The names of the commits that make up the table."""
+
     def _save(self, rows: DataFrame, number: int, suffix: str = "") -> None:
         (
             rows.select(*self.columns)
@@ -92,16 +106,13 @@ class Table:
 class SnapshotTable(Table):
     """Each commit replaces the table as a whole."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._load(list(self.commits(before).values())[-1:]).select(*self.columns)
+    def _needed(self, before: int | None) -> list[str]:
+        return list(self.commits(before).values())[-1:]
 
 
 class AppendTable(Table):
     """Each commit adds rows."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._load(list(self.commits(before).values())).select(*self.columns)
-
     def stream_commit(self, number: int) -> DataFrame:
         """One commit's files as a stream. A query that resumes on it takes those that it hasn't seen."""
         reader = self.spark.readStream.format(self.file_format).schema(self.schema).options(**self.options)
@@ -111,6 +122,9 @@ class AppendTable(Table):
         """Append the rows whose key the table doesn't have yet."""
         return self.write(rows.join(self.read().select(key), key, "left_anti"))
 
+    def _needed(self, before: int | None) -> list[str]:
+        return list(self.commits(before).values())
+
 
 class UpsertTable(Table):
     """Each commit replaces all rows of the keys that it holds and leaves other keys alone.

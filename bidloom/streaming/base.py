@@ -24,9 +24,13 @@ _STATE_STORE_DEFAULTS = {
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts; afterwards the session is as it was."""
-    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_STORE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition opens its own store, and Spark's default of 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

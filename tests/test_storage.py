@@ -47,6 +47,7 @@ def test_an_upsert_replaces_whole_keys_also_across_compaction(spark, out):
     assert rows(table.read()) == [(None, 4), ("a", 3), ("b", 5), ("kept", 1)]
     assert rows(table.read(before=2, matching=pairs(spark, "(NULL, 0)", "('a', 0)"))) == [(None, 1), ("a", 3)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert [Path(path).name for path in table.superseded()] == list(table.commits(before=2).values())
 
 
 def test_scratch_lies_in_the_sessions_checkpoint_folder_and_a_scope_gives_back_only_its_own(spark):

@@ -17,7 +17,7 @@ from bidloom.sources.outputs import Table
 from bidloom.sources.snapshots import SnapshotCatalog
 from bidloom.streaming.aggregator import ImpressionAggregator
 from bidloom.streaming.auctions import ReloadingAuctions
-from bidloom.streaming.monitors import CapReached
+from bidloom.streaming.cap_reached import CapReached
 from bidloom.streaming.totals import DailyDelivery
 from bidloom.streaming.windows import ClosedWindowCounts
 from tests.builders import arrow_table, impression, inventory, request, stored_rows, table, write_tables
