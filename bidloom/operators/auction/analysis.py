@@ -16,7 +16,7 @@ from bidloom.functions.clock import HOUR_MS, floor_to
 from bidloom.functions.money import revenue
 from bidloom.operators.auction.core import DEFAULT_SEED, SIZE, Auction, each_offer, one_offer_per_campaign, seeded_draw
 from bidloom.operators.auction.enrichment import with_state
-from bidloom.operators.auction.rules import BLOCKING, CAPS_AND_SEPARATION, FLOOR, ZERO_CAP, Stage
+from bidloom.operators.auction.rules import BLOCKING, CAPS_AND_SEPARATION, FLOOR, STATE_FREE_STAGES
 from bidloom.operators.inventory.snapshot import Inventory
 from bidloom.operators.requests.slots import slot_size
 from bidloom.operators.state.user_state import UserState
@@ -146,7 +146,7 @@ def outage_effect(slots: DataFrame, inventory: Inventory, state: UserState) -> D
     The order of stages doesn't change who survives them all. With the state applied last, one pass
     yields the best bid both before and after it.
     """
-    auction = Auction(inventory.offers(), (BLOCKING, Stage("zero_cap", (ZERO_CAP,)), FLOOR, CAPS_AND_SEPARATION))
+    auction = Auction(inventory.offers(), (*STATE_FREE_STAGES, CAPS_AND_SEPARATION))
     enforced = with_state(slots.withColumn("fail_open", F.col("user_id") == ""), state, inventory.campaigns)
     screened = auction.screen(enforced).withColumn("open_bid", F.expr(auction.shelves.top_bid(FLOOR.survivors)))
     return (

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bidloom.operators.auction import feedback
 from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_draw
 from bidloom.operators.auction.point_in_time import Timelines, with_state_as_of
-from bidloom.operators.auction.rules import BLOCKING, FLOOR
+from bidloom.operators.auction.rules import FLOOR, STATE_FREE_STAGES
 from bidloom.operators.auction.shelves import for_offer
 from bidloom.operators.state.counters import in_windows, rolling_timeline, running_counters
 from bidloom.operators.state.history import MEMBER, category_timeline
@@ -47,7 +47,7 @@ class ClosedLoop:
         self.policy = policy
         draw = seeded_draw(seed, per="request_id")
         choice = F.to_json(F.struct("campaign_id", "category", "frequency_cap"))
-        self._ranking = Auction(offers.withColumn("choice", choice), (BLOCKING, FLOOR), draw, carry=["choice"])
+        self._ranking = Auction(offers.withColumn("choice", choice), STATE_FREE_STAGES, draw, carry=["choice"])
         self._auction = Auction(offers, draw=draw)
         self._caps = offers.selectExpr("campaign_id AS id", "frequency_cap").distinct()
         self._task_rows = HOT_KEY_ROWS.of(offers.sparkSession)
@@ -91,7 +91,7 @@ class ClosedLoop:
         return condensed.where("matters").drop("matters").unionByName(wins.where(~visible))
 
     def _ballots(self, slots: DataFrame) -> DataFrame:
-        """Per slot, the ``choices`` that pass blocking and floor, in the order in which they would win."""
+        """Per slot, the ``choices`` that only user state could stop, in the order in which they would win."""
         shelves = self._ranking.shelves
         ranked = for_offer(f"struct({{bid_price}}, {self._ranking.draw}, {{choice}} AS choice)")
         choices = shelves.descending(f"transform({FLOOR.survivors}, at -> {ranked})")

@@ -79,6 +79,9 @@ CAPS_AND_SEPARATION = Stage(
 FLOOR = Stage("floor", (BELOW_FLOOR,), outcomes.NO_FILL_FLOOR, outcomes.NBR_BELOW_FLOOR)
 STANDARD_STAGES = (BLOCKING, CAPS_AND_SEPARATION, FLOOR)
 
+# The standard rules that need no user state, and so also hold when the lookup fails.
+STATE_FREE_STAGES = (BLOCKING, Stage("zero_cap", (ZERO_CAP,)), FLOOR)
+
 # An optional stage: browsers refuse plain-HTTP content in a secure slot.
 SECURE_MARKUP = Stage(
     "secure_markup",

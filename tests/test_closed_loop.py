@@ -60,6 +60,13 @@ def test_wins_count_only_once_visible_and_counters_expire(spark, tmp_path, out):
     assert latest(spark, f"{out}/impressions").count() == 6
 
 
+def test_a_campaign_capped_at_zero_leaves_no_trace_even_when_the_lookup_fails(spark, tmp_path):
+    tables = inventory(("never", "A", "9", 0), ("first", "B", "5", 1), ("second", "A", "3", 1))
+    data = write_tables(tmp_path, **tables, bid_requests=[request(1, 0, enrich_ok=False), request(2, 60_000)])
+    found = rows(replays.closed_loop_replay(spark, data), "record_id", "winner_campaign_id")
+    assert found == [(1, "first"), (2, "second")]
+
+
 def test_the_stream_gives_the_replays_fills_wherever_it_is_cut(spark, awkward_dir):
     fills = [(row[0], row[2], *row[7:10], row[4]) for row in expected_results(awkward_dir) if row[5] == "FILLED"]
     streamed = streams.stream_closed_loop(spark, awkward_dir, batches=5)
