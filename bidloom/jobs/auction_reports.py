@@ -12,37 +12,55 @@ from bidloom.sources.inputs import read_table
 
 
 def campaign_loss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each campaign why it doesn't deliver: its auctions by the rule or rival that stopped it."""
+    """Split each active campaign's auctions by how they ended for it.
+
+    This tells whether a campaign that underdelivers needs a higher bid, a higher cap or other publishers.
+    """
     return analysis.loss_reasons(slots_with_state(spark, data_dir), read_inventory(spark, data_dir))
 
 
 def campaign_bid_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the auctions that each campaign would win at a lower or higher bid, all else unchanged."""
+    """Try each active campaign at half to twice its bid, and count the auctions that it would take.
+
+    Rival bids and user state stay as they are, so each campaign's curve can be read on its own.
+    """
     return analysis.bid_landscape(slots_with_state(spark, data_dir), read_inventory(spark, data_dir))
 
 
 def floor_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show fill rate and revenue per size if all price floors were scaled up or down."""
+    """Try all price floors at zero to twice their value, and report fills and revenue per banner size."""
     return analysis.floor_scenarios(slots_with_state(spark, data_dir), read_inventory(spark, data_dir).offers())
 
 
 def site_slot_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report fills, no-bid reasons, revenue and competition per site and slot."""
+    """Summarize the auctions of each site and slot for its publisher.
+
+    Besides fills, reasons for no bid and revenue, the winner's mean lead shows how contested the slot is.
+    """
     return analysis.slot_yield(slots_with_state(spark, data_dir), read_inventory(spark, data_dir).offers())
 
 
 def block_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each block list entry by the candidates and best bids that it removes."""
+    """Count for every blocked category and domain how many candidates and top bids it takes out.
+
+    An entry that is listed often but hits nothing is likely misspelt.
+    """
     return analysis.block_list_hits(read_slots(spark, data_dir), read_inventory(spark, data_dir).offers())
 
 
 def fail_open_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare, per hour, what requests earned during lookup outages with what their state would have allowed."""
+    """Price the lookup outages: per hour, what their requests earned with and without the stored state.
+
+    The difference is revenue from ads that caps or separation should have held back.
+    """
     slots = first_slots(read_table(spark, data_dir, "bid_requests").where("NOT enrich_ok"))
     return analysis.outage_effect(slots, read_inventory(spark, data_dir), read_state(spark, data_dir))
 
 
 def tie_break_shares(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Check that ties at the top bid are spread evenly: each creative's actual against its expected wins."""
+    """Compare how often each creative wins a tie at the top bid with its fair share.
+
+    A creative far from ``expected_wins`` would mean that the draw is biased.
+    """
     offers = read_inventory(spark, data_dir).offers()
     return analysis.tie_shares(slots_without_state(spark, data_dir), offers, seed)

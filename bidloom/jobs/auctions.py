@@ -26,9 +26,10 @@ from bidloom.sources.scratch import materialize
 def auction_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Auction the request log: size match, block lists, caps, separation, floor and highest bid.
+    """Auction every logged request against the inventory and the stored user state.
 
-    Writes ``auction_results``, ``impressions`` and ``rejected_requests``.
+    Returns each request's outcome, winner and candidates left after each stage. Writes ``auction_results``,
+    ``impressions`` and the ``rejected_requests`` that have no imp.
     """
     requests = read_table(spark, data_dir, "bid_requests")
     inventory, state = read_inventory(spark, data_dir), read_state(spark, data_dir)
@@ -38,9 +39,10 @@ def auction_batch(
 def auction_serve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Take posted JSON bodies through the auction to a status and a bid response each.
+    """Answer each posted body with an HTTP status and, if it is valid, a JSON bid response.
 
-    Writes ``responses``, ``auction_results``, ``impressions`` and ``rejected_bodies``.
+    This is decoding and the auction in one run. Writes ``responses``, ``auction_results``, ``impressions``
+    and ``rejected_bodies``.
     """
     bodies = read_table(spark, data_dir, "request_bodies")
     inventory, state = read_inventory(spark, data_dir), read_state(spark, data_dir)
@@ -48,13 +50,19 @@ def auction_serve(
 
 
 def auction_stateless(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Auction the request log without user state, as in a total lookup outage: the upper bound on fill and price."""
+    """Auction every logged request as if no user had ever seen an ad.
+
+    Caps and separation can only take candidates away, so no run with state fills more or at higher prices.
+    """
     auction = Auction(read_inventory(spark, data_dir).offers(), draw=seeded_draw(seed))
     return results_of(auction.run(slots_without_state(spark, data_dir)))
 
 
 def auction_custom_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Auction the request log with an added stage that keeps plain-HTTP creatives out of secure slots."""
+    """Auction the log with a fourth stage that keeps plain-HTTP creatives out of secure slots.
+
+    It doubles as the example of how a stage is added to an ``Auction`` and shows up in the funnel.
+    """
     auction = Auction(read_inventory(spark, data_dir).offers(), (*STANDARD_STAGES, SECURE_MARKUP))
     return auction.run(slots_with_state(spark, data_dir)).selectExpr(
         "record_id",
@@ -68,7 +76,10 @@ def auction_custom_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auction_large_inventory(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Find each request's winner in the stored inventory together with all accepted uploads."""
+    """Find each request's winner among the stored and all acceptably uploaded creatives.
+
+    With thousands of candidates per request the funnel is not counted, which allows a much cheaper search.
+    """
     uploads = Uploads(read_table(spark, data_dir, "inventory_lines"), as_records(read_inventory(spark, data_dir)))
     records = materialize(uploads.merged(), "inventory")
     require_unique_domains(records)
@@ -76,12 +87,18 @@ def auction_large_inventory(spark: SparkSession, data_dir: str, seed: int = DEFA
 
 
 def auction_candidate_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every candidate of every auction with the reason why it lost, or that it had the top bid."""
+    """Give one row per request and candidate creative, with the rule or higher bid that beat it.
+
+    Results hold only counts; this is where to look when somebody asks why one ad did not show.
+    """
     fates = Auction(read_inventory(spark, data_dir).offers()).trace(slots_with_state(spark, data_dir))
     return fates.select("record_id", "creative_id", "campaign_id", "bid_price", "fate")
 
 
 def frequency_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request's lookup from the stored state: campaign counters and recent categories."""
+    """Show the stored counters and recent categories that each request's auction is given.
+
+    Both lists are empty where the lookup was unavailable or the user id is empty.
+    """
     _, campaigns, creatives = read_inventory(spark, data_dir)
     return look_up(read_slots(spark, data_dir), read_state(spark, data_dir), campaigns, creatives)

@@ -17,10 +17,11 @@ from bidloom.sources.snapshots import SnapshotCatalog
 
 
 def inventory_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the absent ids of all acceptable uploaded files to the stored inventory.
+    """Merge uploaded CSV files into the inventory; an id that exists already keeps its row.
 
-    Appends to ``advertisers``, ``campaigns`` and ``creatives``, parents first, and lists ``refused_files``.
-    Returns all resulting records; ``upload_id`` is null for those that were stored before.
+    One faulty line refuses its whole file, so a half-valid upload never goes live. Appends to
+    ``advertisers``, ``campaigns`` and ``creatives``, parents first, and lists ``refused_files``. Returns
+    all resulting records; ``upload_id`` is null for those that were stored before.
     """
     folder = output_folder(spark, output_dir)
     tables = [
@@ -43,23 +44,38 @@ def inventory_csv_load(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def inventory_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry-run the load: each file's verdict, its first bad line and the rows that it would insert or skip."""
+    """Say what a load would do with each uploaded file, without changing the inventory.
+
+    An uploader learns why a file would be refused and at which line, or how many of its rows are new.
+    """
     return Uploads(read_table(spark, data_dir, "inventory_lines"), as_records(read_inventory(spark, data_dir))).audit()
 
 
 def inventory_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the active campaigns, with advertiser domain and creatives, as the next serving snapshot."""
+    """Publish what can be sold right now as the next version in ``snapshots``.
+
+    Returns one row per active campaign, with its advertiser's domain and its creatives. An active campaign
+    without advertiser fails the job, because domain blocking could not be applied to it.
+    """
     catalog = SnapshotCatalog(spark, f"{output_folder(spark, output_dir)}/snapshots")
     return catalog.read([catalog.publish(read_inventory(spark, data_dir).snapshot())]).drop("inventory_version")
 
 
 def size_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare demand and supply per banner size, to find requests without creatives and the reverse."""
+    """Set the slots requested in each banner size beside the inventory that fits them.
+
+    Sizes with traffic but no creative are lost revenue; sizes with creatives but no traffic are wasted
+    work.
+    """
     tables = read_tables(spark, data_dir, "bid_requests", "campaigns", "creatives")
     return coverage.demand_and_supply(*tables)
 
 
 def impression_inventory_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per campaign where logged impressions no longer agree with today's inventory."""
+    """Count per campaign the past impressions that today's inventory contradicts.
+
+    Prices, categories and creatives get edited, so this shows how far a join with the current tables can be
+    trusted.
+    """
     tables = read_tables(spark, data_dir, "impressions", "campaigns", "creatives")
     return coverage.inventory_drift(*tables)

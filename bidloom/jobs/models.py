@@ -16,14 +16,17 @@ from bidloom.sources.outputs import publish
 
 
 def user_zipf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the Zipf exponent of each day's traffic per user, to check the skew that load tests assume."""
+    """Measure how skewed each day's traffic is, as the exponent of a Zipf law over its users.
+
+    Compare it with the exponent of ``skewed_request_feed`` to see whether load tests are realistic.
+    """
     return daily_exponents(read_table(spark, data_dir, "auction_results"))
 
 
 def fill_probability_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn how likely an auction is to fill, and score the log's last two days, which are held out.
+    """Fit the chance that an auction fills, and score the log's last two days, which the fit leaves out.
 
-    Writes ``fill_model``, ``held_out_scores`` and ``held_out_errors``.
+    Writes ``fill_model`` for scoring later auctions, ``held_out_scores`` and ``held_out_errors``.
     """
     folder = output_folder(spark, output_dir)
     results = read_table(spark, data_dir, "auction_results")
@@ -37,13 +40,20 @@ def fill_probability_model(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the hourly auctions and fills of the log's last day from the days before it."""
+    """Predict the auctions and fills in each hour of the log's last day from the days before it.
+
+    The true counts stand beside the forecast, so that its error can be judged before plans rely on it.
+    """
     results = read_table(spark, data_dir, "auction_results")
     return forecast_day(results, holdout_start(results, days=1))
 
 
 def audience_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42) -> DataFrame:
-    """Group users by the mix of categories that they were served, and write the ``segment_profiles``."""
+    """Cluster identified users into six segments by the categories that they were served.
+
+    Categories that share a segment crowd each other out. Writes each segment's mean to
+    ``segment_profiles``.
+    """
     profiles = segments.category_profiles(read_table(spark, data_dir, "impressions"))
     assigned = segments.assign_segments(profiles, seed=seed)
     means = publish(segments.mean_profiles(assigned), f"{output_folder(spark, output_dir)}/segment_profiles")

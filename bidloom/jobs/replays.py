@@ -26,19 +26,29 @@ def _replay(spark: SparkSession, data_dir: str, timelines: Timelines) -> DataFra
 
 
 def enrichment_asof(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Reconstruct from the impression log the counters and recent categories at each request's time."""
+    """Work out from the impression log what each request's user had been served by then.
+
+    Only impressions that were visible at the request's time count, so nothing leaks back from the future.
+    """
     _, campaigns, creatives = read_inventory(spark, data_dir)
     timelines = Timelines.rolling(read_table(spark, data_dir, "impressions"), policy)
     return look_up_as_of(read_slots(spark, data_dir), timelines, campaigns, creatives)
 
 
 def auction_asof_replay(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Auction each request against the state that the impression log implies at its time."""
+    """Auction each logged request with the state that its user had when it came in.
+
+    State follows the impression log alone; the replay's winners don't change it.
+    """
     return _replay(spark, data_dir, Timelines.rolling(read_table(spark, data_dir, "impressions"), policy))
 
 
 def auction_sliding_replay(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Auction each request as if caps and separation looked back over sliding windows."""
+    """Auction each logged request as if caps and separation looked back over sliding windows.
+
+    Beside ``auction_asof_replay`` it shows what it costs that counters roll on and idle users' histories
+    never age.
+    """
     return _replay(spark, data_dir, Timelines.sliding(read_table(spark, data_dir, "impressions"), policy))
 
 
@@ -49,9 +59,10 @@ def closed_loop_replay(
     policy: Policy = DEFAULT_POLICY,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Replay the request log from empty state, each win feeding the same user's later auctions.
+    """Auction the log from empty state, letting every win count against the user's later requests.
 
-    Writes ``auction_results``, ``impressions`` and the final ``counters`` and ``win_history``.
+    This predicts delivery under another inventory or policy. Writes ``auction_results``, ``impressions``
+    and the final ``counters`` and ``win_history``.
     """
     folder = output_folder(spark, output_dir)
     loop = ClosedLoop(materialize(read_inventory(spark, data_dir).offers(), "offers"), policy, seed)

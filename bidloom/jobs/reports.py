@@ -11,61 +11,81 @@ from bidloom.sources.outputs import publish
 
 
 def fill_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the fill rate and the mix of no-fill reasons per hour."""
+    """Count each hour's auctions by outcome, with the share that filled."""
     return fill.outcomes_by_hour(read_table(spark, data_dir, "auction_results"))
 
 
 def funnel_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report mean survivors and drop-off per minute and auction stage."""
+    """Show per minute how many auctions reach each stage and what share of their candidates it removes."""
     return fill.stage_funnel(read_table(spark, data_dir, "auction_results"))
 
 
 def fill_under_burst(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per day that the fill rate holds up in traffic bursts."""
+    """Compare each day's fill rate in its busiest minutes with that in the others.
+
+    A gap between the two means that the system degrades under load.
+    """
     return fill.burst_fill(read_table(spark, data_dir, "auction_results"))
 
 
 def result_impression_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile filled auctions with impressions by day and campaign."""
+    """Balance fills against impressions per day and campaign, in number and in revenue.
+
+    Billing relies on impressions, so one that is missing is money not charged.
+    """
     return fill.reconcile(*read_tables(spark, data_dir, "auction_results", "impressions"))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report impressions and revenue by advertiser, campaign and category, with a grand total."""
+    """Total impressions, revenue and mean price per advertiser, per campaign, per category and overall."""
     return delivery.revenue_by_grain(*read_tables(spark, data_dir, "impressions", "campaigns"))
 
 
 def campaign_reach_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each campaign's daily, new and cumulative users exactly."""
+    """Count exactly the users that each campaign reached on a day, for the first time, and so far."""
     return delivery.daily_reach(read_table(spark, data_dir, "impressions"))
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write daily ``reach_sketches`` and estimate daily and trailing-week reach from them alone."""
+    """Estimate each campaign's users per day and per trailing week from ``reach_sketches``.
+
+    The sketches are written, so that any other range of dates can be answered without reading the log
+    again.
+    """
     sketches = delivery.reach_sketches(read_table(spark, data_dir, "impressions"))
     return delivery.trailing_reach(publish(sketches, f"{output_folder(spark, output_dir)}/reach_sketches"))
 
 
 def frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the users who saw each campaign once, twice and so on, and what a lifetime cap would keep."""
+    """Count each campaign's users by how often they saw it.
+
+    ``impressions_kept`` is what would remain if nobody saw it more often than that, which helps to set a
+    cap.
+    """
     return delivery.exposure_counts(read_table(spark, data_dir, "impressions"))
 
 
 def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the campaigns that reach the same users and so compete for them."""
+    """Count the common users of every two campaigns that have any.
+
+    Campaigns with much the same audience bid against each other and add little reach together.
+    """
     return overlap.audience_overlap(read_table(spark, data_dir, "impressions"))
 
 
 def user_impression_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each user's impressions and spend across campaigns."""
+    """Sum up what each user was served: impressions, campaigns, spend, and from when until when."""
     return users.impression_totals(read_table(spark, data_dir, "impressions"))
 
 
 def heavy_user_report(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """Rank the users with most auctions, with their share of the traffic."""
+    """Rank the users with most auctions, and show how much of the traffic they make up.
+
+    These are shared ids, kiosks or bots, and they decide how evenly anything keyed by user is loaded.
+    """
     return users.heaviest_users(read_table(spark, data_dir, "auction_results"), top)
 
 
 def approx_hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot each day's hot user keys without keeping a count for every user."""
+    """Name the users with half a percent or more of a day's records, in one pass and fixed memory."""
     return users.hot_users(read_table(spark, data_dir, "auction_results"))

@@ -17,10 +17,10 @@ from bidloom.sources.scratch import materialize
 
 
 def bid_request_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode and validate posted bodies, and return a digest of each.
+    """Turn posted JSON bodies into typed requests, and return each body's status and main fields.
 
-    Good requests are added, raw and decoded, to ``request_mirror`` by date, and the others to
-    ``rejected_bodies``. Records that are there already are not added again.
+    Good requests are added, raw and decoded, to ``request_mirror`` by date, where replays can read them.
+    The others go to ``rejected_bodies``. Records that are there already are not added again.
     """
     folder = output_folder(spark, output_dir)
     decoded = materialize(decode_bodies(read_table(spark, data_dir, "request_bodies")), "decoded")
@@ -37,16 +37,25 @@ def bid_request_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def request_traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile requests by country, device type and slot size, with all subtotals."""
+    """Break traffic down by any combination of country, device type and banner size.
+
+    Distinct ids and users don't add up across cells, so every subtotal is counted on its own.
+    """
     return traffic.traffic_cube(read_slots(spark, data_dir))
 
 
 def user_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link user ids and buyer ids that appear together, to show who holds several sets of caps."""
+    """Find the clusters of user ids and buyer ids that requests tie to each other.
+
+    Caps are kept per id, so somebody with several ids can be shown a campaign several times too often.
+    """
     return traffic.identity_groups(read_table(spark, data_dir, "bid_requests"))
 
 
 def skewed_request_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42) -> DataFrame:
-    """Re-key the request log with Zipf-distributed users, and write it as the CSV table ``feed`` for load tests."""
+    """Give the logged requests users from a Zipf law, and write them as the CSV table ``feed``.
+
+    The feed keeps the log's real timing while putting a known, heavy skew on whatever is keyed by user.
+    """
     feed = traffic.skewed_feed(read_table(spark, data_dir, "bid_requests"), seed)
     return publish(feed, f"{output_folder(spark, output_dir)}/feed", file_format="csv", options={"header": "true"})

@@ -20,32 +20,41 @@ DEFAULT_SWEEP_MS = 1_740_961_800_000
 
 
 def window_counts(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Backfill the impression counts per user, campaign and ten-second window from the whole log."""
+    """Count the logged impressions per user, campaign and ten-second window.
+
+    Unlike the stream, this counts every impression however late it arrived.
+    """
     return counters.count_windows(read_table(spark, data_dir, "impressions"), policy)
 
 
 def counter_timeline(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """List every value of every rolling counter with the interval in which it was valid."""
+    """List every value that a rolling counter had, with the time from and until which it held."""
     windowed = counters.in_windows(read_table(spark, data_dir, "impressions"), policy)
     return counters.rolling_timeline(counters.counter_writes(windowed), policy)
 
 
 def recent_category_timeline(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """List every user's successive separation sets with the intervals in which they were valid."""
+    """List the categories closed to each user after every write, with the time for which that held."""
     return history.category_timeline(counters.in_windows(read_table(spark, data_dir, "impressions"), policy), policy)
 
 
 def state_rebuild(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Rebuild all counters and histories from the impression log, and replace ``state_entries`` with them."""
+    """Derive the store's whole content from the impression log, as after losing or corrupting it.
+
+    Replaces ``state_entries`` and returns the same counters and wins as typed rows.
+    """
     state = materialize(store.rebuild(read_table(spark, data_dir, "impressions"), policy), "state")
     publish(store.as_entries(state), f"{output_folder(spark, output_dir)}/state_entries")
     return state
 
 
 def state_dump_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn a store dump into the typed tables ``counters`` and ``win_history``, and list ``skipped_entries``."""
+    """Unpack a dump of the store into the typed tables ``counters`` and ``win_history``.
+
+    Whatever a lookup could not use is listed in ``skipped_entries`` with the reason.
+    """
     folder = output_folder(spark, output_dir)
     items = store.itemize(read_table(spark, data_dir, "state_entries"))
     usable = items.where("reason IS NULL").drop("counter_text", "reason")
@@ -62,7 +71,11 @@ def state_dump_import(spark: SparkSession, data_dir: str, output_dir: str | None
 def frequency_counter_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Merge the impression log into the stored ``counters``, adding to live ones and restarting expired ones."""
+    """Bring the stored counters up to date with the impression log, in the table ``counters``.
+
+    A counter that had expired before a write starts again. Impressions that were merged before are
+    recognized and skipped, so overlapping logs are safe.
+    """
     tables = read_tables(spark, data_dir, "state_entries", "impressions")
     return batch.update_counters(*tables, output_folder(spark, output_dir), policy)
 
@@ -70,13 +83,19 @@ def frequency_counter_merge(
 def win_history_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Merge the impression log into the stored ``win_history``, trimming each written user to their last hour."""
+    """Bring the stored win histories up to date with the impression log, in the table ``win_history``.
+
+    Only users with new impressions are trimmed to their last hour, as the store itself does it.
+    """
     tables = read_tables(spark, data_dir, "state_entries", "impressions")
     return batch.update_history(*tables, output_folder(spark, output_dir), policy)
 
 
 def win_history_range(spark: SparkSession, data_dir: str, since_ms: int = 0) -> DataFrame:
-    """Read each user's stored wins from a time on, oldest first, to see what keeps a category away from them."""
+    """Read each user's stored wins from a time on, oldest first.
+
+    These are the wins that keep their categories away from the user.
+    """
     return store.members_by_score(read_table(spark, data_dir, "state_entries"), since_ms)
 
 
@@ -87,7 +106,11 @@ def state_expiry_sweep(
     now_ms: int = DEFAULT_SWEEP_MS,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Write ``state_entries`` without expired entries and old wins, and count the deletions in ``sweep_report``."""
+    """Write ``state_entries`` without what has run out by ``now_ms``.
+
+    Histories are otherwise trimmed only by a new win, so this is what frees idle users. ``sweep_report``
+    counts the deletions.
+    """
     folder = output_folder(spark, output_dir)
     entries = read_table(spark, data_dir, "state_entries")
     marked = store.mark_expired(entries, now_ms, policy)
@@ -103,31 +126,43 @@ def state_expiry_sweep(
 
 
 def live_counters_hourly(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Size the state store: the counters and users that are alive at each full hour."""
+    """Count at every full hour the counters, users and histories that the store has to hold."""
     return audits.state_size_by_hour(read_table(spark, data_dir, "impressions"), policy)
 
 
 def cap_utilization(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Count per campaign the users with a live counter, and those who have reached or passed the cap."""
+    """Show for each campaign what share of the users that it counts can no longer be served.
+
+    A high share means that the cap, and not the bid, limits delivery.
+    """
     return audits.cap_usage(*read_tables(spark, data_dir, "impressions", "campaigns"), policy)
 
 
 def cap_overshoot(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """List impressions beyond the cap, telling counter lag from caps that were not enforced."""
+    """List the impressions that took a user past a campaign's cap, and why each got through.
+
+    'lag' is the price of counting in windows; 'not_enforced' points to an outage or a fault.
+    """
     tables = read_tables(spark, data_dir, "impressions", "campaigns")
     return audits.over_cap_impressions(*tables, policy)
 
 
 def separation_violations(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Count how often users got the same category again within an hour, and how often from a rival."""
+    """Count per day and category the impressions that followed one of the same category within the hour.
+
+    Those that came before the first was visible, and those from a competing advertiser, are counted apart.
+    """
     return audits.category_repeats(*read_tables(spark, data_dir, "impressions", "campaigns"), policy)
 
 
 def impression_lateness_audit(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Find the windows that late impressions corrected or missed."""
+    """List the windows that got impressions after they were due, with how many were still accepted."""
     return lateness.late_windows(read_table(spark, data_dir, "impressions"), policy)
 
 
 def lateness_allowance_sweep(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Help to choose the stream's waiting time: what each allowance for late arrivals would lose."""
+    """Count the impressions and users that the aggregator would lose at six different waiting times.
+
+    A longer wait loses less but keeps windows open longer; this is the data for that choice.
+    """
     return lateness.losses_by_allowance(read_table(spark, data_dir, "impressions"), policy=policy)

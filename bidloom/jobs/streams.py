@@ -27,7 +27,11 @@ from bidloom.streaming.windows import ClosedWindowCounts
 def stream_auction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Auction a stream of requests against the stored inventory and state, appending results and impressions."""
+    """Auction requests as they stream in, against the inventory and state that were stored at the start.
+
+    Appends to ``auction_results`` and ``impressions``, whose files are sorted by user, and to
+    ``rejected_requests``.
+    """
     folder = output_folder(spark, output_dir)
     job = FixedStateAuctions(read_inventory(spark, data_dir), read_state(spark, data_dir), folder, seed)
     job.drain(stream_table(spark, data_dir, "bid_requests"))
@@ -37,7 +41,10 @@ def stream_auction(
 def stream_closed_loop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY, batches: int = 2
 ) -> DataFrame:
-    """Turn a stream of requests into impressions, keeping each user's caps and separation across batches."""
+    """Auction requests as they stream in, with state that comes from the stream's own wins.
+
+    Returns the impressions, which are those of ``closed_loop_replay`` wherever the batches are cut.
+    """
     job = ClosedLoopAuctions(read_inventory(spark, data_dir), output_folder(spark, output_dir), policy)
     replay(job, read_table(spark, data_dir, "bid_requests"), "ts_millis", batches)
     return job.impressions.read().drop("arrived_ms")
@@ -46,9 +53,10 @@ def stream_closed_loop(
 def live_feedback_loop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY, batches: int = 2
 ) -> DataFrame:
-    """Run the auction and the aggregator side by side from the stored state, and return the auction results.
+    """Run the auction and the aggregator as two streams that share tables, and return the auction results.
 
-    Each batch of requests sees the wins of the batches before it, so more batches enforce caps more tightly.
+    State starts from the stored entries. Each batch of requests sees the wins of the batches before it, so
+    more batches enforce caps more tightly.
     """
     entries = read_table(spark, data_dir, "state_entries")
     loop = FeedbackLoop(read_inventory(spark, data_dir), entries, output_folder(spark, output_dir), policy)
@@ -65,9 +73,10 @@ def impression_aggregator(
     checkpoint_dir: str | None = None,
     from_frames: bool = False,
 ) -> DataFrame:
-    """Count a stream of impressions in ten-second windows, and upsert rolling ``counters`` and ``win_history``.
+    """Keep ``counters`` and ``win_history`` current from the impression stream, and return the counters.
 
-    With ``from_frames``, the impressions are decoded from the raw topic.
+    These tables are what auctions read to enforce caps and separation. An impression that arrives after its
+    window has closed is dropped. With ``from_frames``, the impressions are decoded from the raw topic.
     """
     job = ImpressionAggregator(spark, output_folder(spark, output_dir), policy, checkpoint_dir)
     log = read_table(spark, data_dir, "impression_frames" if from_frames else "impressions")
@@ -78,7 +87,10 @@ def impression_aggregator(
 def stream_window_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY, batches: int = 2
 ) -> DataFrame:
-    """Emit each closed ten-second impression count once, for consumers that only append."""
+    """Append each ten-second count to ``window_counts`` as soon as its window closes.
+
+    A row is never revised, which suits consumers that add up whatever they are sent.
+    """
     job = ClosedWindowCounts(spark, output_folder(spark, output_dir), policy)
     replay(job, read_table(spark, data_dir, "impressions"), "arrived_ms", batches)
     return job.windows.read()
@@ -87,7 +99,7 @@ def stream_window_counts(
 def stream_cap_reached(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY, batches: int = 2
 ) -> DataFrame:
-    """Emit an event whenever a user's rolling counter reaches a campaign's cap."""
+    """Append to ``cap_reached`` the impression with which a user uses up a campaign's cap."""
     job = CapReached(read_table(spark, data_dir, "campaigns"), output_folder(spark, output_dir), policy)
     replay(job, read_table(spark, data_dir, "impressions"), "ts_millis", batches)
     return job.events.read()
@@ -96,35 +108,44 @@ def stream_cap_reached(
 def stream_fail_open_rate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Watch the scrapes for the share of lookups that time out or fail, and so let ads through uncapped."""
+    """Track per minute, from the scraped counters, the share of lookups that did not succeed.
+
+    Every such lookup is an auction that ran without caps or separation.
+    """
     job = FailOpenRate(spark, output_folder(spark, output_dir))
     replay(job, job.plan(read_table(spark, data_dir, "metric_samples")), "ts_millis", batches)
     return job.summary()
 
 
 def stream_lost_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match the result and impression streams, and report the events whose counterpart never came."""
+    """Keep a list of the fills without an impression and the impressions without a fill.
+
+    The two events are sent separately and unacknowledged, so either can go missing.
+    """
     job = LostEvents(spark, output_folder(spark, output_dir))
     job.drain(both_topics(*(stream_table(spark, data_dir, name) for name in ("auction_results", "impressions"))))
     return job.unmatched.read()
 
 
 def stream_daily_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep daily delivery and spend per creative up to date, correcting earlier days when late rows come."""
+    """Maintain ``daily_delivery``, the impressions and spend of each creative per day.
+
+    A late impression is booked on the day that it was served.
+    """
     job = DailyDelivery(read_table(spark, data_dir, "campaigns"), output_folder(spark, output_dir))
     job.drain(stream_table(spark, data_dir, "impressions"))
     return job.table.read()
 
 
 def stream_fill_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep throughput and fill rate over the trailing minute, for every fifth second of event time."""
+    """Maintain ``fill_rate``, with a row for the minute before every fifth second."""
     job = TrailingFillRate(spark, output_folder(spark, output_dir))
     job.drain(stream_table(spark, data_dir, "auction_results"))
     return job.table.read()
 
 
 def stream_requests_by_outcome(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count filled, unfilled and failed requests per minute from the stream of request timings."""
+    """Maintain ``requests_by_outcome``, the number and duration of traced requests per minute."""
     job = RequestsByOutcome(spark, output_folder(spark, output_dir))
     job.drain(stream_table(spark, data_dir, "trace_spans"))
     return job.table.read()

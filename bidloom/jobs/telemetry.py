@@ -9,65 +9,89 @@ from bidloom.sources.inputs import read_table
 
 
 def dashboard_latency_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute p50, p95 and p99 over the trailing minute from the scraped cumulative histograms."""
+    """Estimate p50, p95 and p99 of every timer, every five seconds, from its histogram buckets.
+
+    Each point covers the minute before it and all servers together.
+    """
     return panels.latency_curves(read_table(spark, data_dir, "metric_samples"))
 
 
 def dashboard_funnel_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the mean candidates surviving each stage over the trailing minute, per server."""
+    """Chart how many candidates each stage leaves on average, per server and every five seconds."""
     return panels.funnel_curves(read_table(spark, data_dir, "metric_samples"))
 
 
 def dashboard_heap_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the latest heap gauges of unaligned scrapes per service."""
+    """Chart each service's heap use on a common five-second grid, though servers are scraped at different times."""
     return panels.heap_curves(read_table(spark, data_dir, "metric_samples"))
 
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn cumulative counters into rates per second, across restarts and missed scrapes."""
+    """Give every counter sample its increase and its rate per second over the minute before it.
+
+    A reading that falls is taken as a restart, so rates don't turn negative when a server comes back.
+    """
     return series.rates(read_table(spark, data_dir, "metric_samples"))
 
 
 def snapshot_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how large and how old each server's inventory snapshot is, and how often it was reloaded."""
+    """Report the inventory that each server is serving from: its size, its age and the number of reloads.
+
+    A server with an old snapshot still sells campaigns that may have been switched off.
+    """
     return series.snapshot_health(read_table(spark, data_dir, "metric_samples"))
 
 
 def request_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute exact daily latency quantiles per outcome and check them against the targets."""
+    """Compute each day's exact p50, p95 and p99 request latency per outcome, and whether the targets held."""
     return latency.daily_request_latency(read_table(spark, data_dir, "trace_spans"))
 
 
 def approx_span_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate hourly latency quantiles of every timed step in bounded memory."""
+    """Sketch each hour's p50, p95 and p99 for every kind of span, cheaply enough to cover all of them."""
     return latency.hourly_quantiles(read_table(spark, data_dir, "trace_spans"))
 
 
 def latency_histogram_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense raw timings into hourly cumulative histograms per step and outcome."""
+    """Bucket span durations into cumulative histograms per hour, step and outcome.
+
+    Unlike quantiles, these can be added up later over any range of hours.
+    """
     return latency.hourly_histograms(read_table(spark, data_dir, "trace_spans"))
 
 
 def stage_cost_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what each further candidate costs every step, to predict latency under a larger inventory."""
+    """Fit each step's duration as a straight line in its number of candidates.
+
+    The slope says how much slower a step gets as the inventory grows.
+    """
     return latency.cost_per_candidate(read_table(spark, data_dir, "trace_spans"))
 
 
 def span_self_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where request time goes: each step's own time, without that of its children."""
+    """Total each step's time, and the part of it that is not spent waiting for a child span.
+
+    The steps with most time of their own are the ones worth speeding up.
+    """
     return traces.self_times(read_table(spark, data_dir, "trace_spans"))
 
 
 def trace_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassemble traces: each span's depth, path and offset from its root, and the spans that were cut off."""
+    """Place every span in its trace: how deep it is, by which path, and how long after the root it starts.
+
+    Spans that lost an ancestor are marked, so that they don't distort a breakdown by path.
+    """
     return traces.paths_from_roots(read_table(spark, data_dir, "trace_spans"))
 
 
 def lookup_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find outages of the frequency lookup: unbroken stretches of failed calls across the fleet."""
+    """List the stretches in which five or more lookups in a row failed, and when each ended."""
     return traces.outage_episodes(read_table(spark, data_dir, "trace_spans"))
 
 
 def lookup_budget_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Help to choose the lookup's time budget: how many lookups each would cut off, and the mean wait."""
+    """Count per day the lookups that time budgets of 1 to 32 ms would cut off, and the mean wait.
+
+    A tighter budget answers bids sooner but lets more auctions run without caps.
+    """
     return latency.timeouts_by_budget(read_table(spark, data_dir, "trace_spans"))

@@ -14,9 +14,9 @@ from bidloom.streaming.ingest import FrameIngest, ResultArchive
 
 
 def event_frame_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Encode both event logs as keyed binary records, to backfill their topics.
+    """Turn both event logs back into binary topic records, keyed and sharded by user.
 
-    Writes ``frames`` by topic and shard, and lists the ``unencodable_records``.
+    Writes ``frames`` by topic and shard, ready to refill a topic, and lists the ``unencodable_records``.
     """
     folder = output_folder(spark, output_dir)
     impressions = frames.impression_frames(read_table(spark, data_dir, "impressions").distinct())
@@ -35,14 +35,21 @@ def event_frame_publish(spark: SparkSession, data_dir: str, output_dir: str | No
 def impression_frame_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Decode the stream of raw frames into ``impressions``, setting corrupt ones aside or, if strict, failing."""
+    """Stream raw frames into the table ``impressions``, and return what became of each frame.
+
+    A corrupt frame is kept in ``corrupt_frames`` for inspection or, if ``strict``, fails the job.
+    """
     job = FrameIngest(spark, output_folder(spark, output_dir), strict)
     job.drain(stream_table(spark, data_dir, "impression_frames"))
     return job.summary()
 
 
 def auction_result_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Consume the result stream into a validated table by day, without copies, and count what was written."""
+    """Stream auction results into a table by day, each once, and count what was written.
+
+    Results that contradict themselves go to ``invalid_results``, so that readers of the archive need no
+    checks.
+    """
     job = ResultArchive(spark, output_folder(spark, output_dir))
     job.drain(stream_table(spark, data_dir, "auction_results"))
     return job.summary()
