@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, ceil_to, floor_to, steps_between, utc_date
+from bidloom.functions.clock import DAY_MS, HOUR_MS, ceil_to, floor_to, steps_between, utc_date
 from bidloom.operators.inventory.snapshot import with_campaign
 from bidloom.operators.state.counters import PAIR, in_windows, live_counters, running_counters
 from bidloom.plans.records import once
@@ -69,7 +69,7 @@ def category_repeats(impressions: DataFrame, campaigns: DataFrame, policy: Polic
         served,
         ["user_id", "category"],
         [ts, "record_id"],
-        floor_to(ts, MINUTE_MS),
+        policy.window_end(ts),
         previous=(F.max, F.struct(ts, "record_id", "advertiser_id")),
     )
     repeat = ts - previous_ts < policy.history_ms
