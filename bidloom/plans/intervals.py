@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.sources.scratch import materialize
-
 POINTS_PER_BLOCK = 32
 
 
@@ -22,7 +20,7 @@ def aggregate_valid_at(
     interval is copied to the blocks that it touches. A busy key is so spread over many tasks, and a
     point is compared only with intervals close to it.
     """
-    grids = materialize(
+    grids = (
         points.groupBy(*keys)
         .agg(F.min(time).alias("_origin"), F.max(time).alias("_horizon"), F.count("*").alias("_points"))
         .where(f"_points > {POINTS_PER_BLOCK}")

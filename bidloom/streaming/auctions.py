@@ -74,6 +74,8 @@ class ClosedLoopAuctions(AuctionStream):
         self._loop = ClosedLoop(materialize(inventory.offers(), "offers"), policy, seed)
 
     def decide(self, slots: DataFrame, number: int) -> DataFrame:
+        # The loop makes several passes, and each would decode all of the batch's columns again.
+        slots = materialize(slots.drop("site", "device", "usr"), "slots")
         wins = self._loop.settle(slots, self.carried_wins.read(before=number))
         decisions, _ = side_by_side(
             self.spark, lambda: self._loop.decide(slots, wins), lambda: self._carry_over(slots, wins, number)
