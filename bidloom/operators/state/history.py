@@ -55,20 +55,22 @@ def category_timeline(wins: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     A block holds at most one write per window and one entry per campaign and category.
     """
     wins = wins.withColumn("block", floor_to(F.col("window_end_ms"), policy.history_ms))
-    return (
+    next_write = "lead(window_end_ms) OVER (PARTITION BY user_id ORDER BY window_end_ms)"
+    writes = (
         wins.select("user_id", "block", "window_end_ms")
         .distinct()
-        .unionByName(_presence(wins, policy.history_ms), allowMissingColumns=True)
+        .selectExpr("user_id", "block", f"struct(window_end_ms AS written, {next_write} AS rewritten) AS write")
+    )
+    return (
+        writes.unionByName(_presence(wins, policy.history_ms), allowMissingColumns=True)
         .groupBy("user_id", "block")
-        .agg(F.sort_array(F.collect_list("window_end_ms")).alias("ends"), F.collect_list("member").alias("members"))
-        .where("size(ends) > 0")
-        .selectExpr("*", "lead(ends[0]) OVER (PARTITION BY user_id ORDER BY block) AS after_block")
-        .selectExpr("*", "posexplode(ends) AS (at, written)")
+        .agg(F.collect_list("write").alias("writes"), F.collect_list("member").alias("members"))
+        .selectExpr("user_id", "members", "inline(writes)")
         .selectExpr("*", "filter(members, member -> member.since <= written OR written < member.until) AS present")
         .select(
             "user_id",
             policy.visible_from(F.col("written")).alias("valid_from_ms"),
-            policy.visible_from(F.expr("coalesce(get(ends, at + 1), after_block)")).alias("valid_to_ms"),
+            policy.visible_from(F.col("rewritten")).alias("valid_to_ms"),
             F.expr("sort_array(array_distinct(present.category)) AS recent_categories"),
             F.size("present").alias("history_size"),
         )

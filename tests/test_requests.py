@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidloom.jobs import requests
-from bidloom.operators.requests.decoding import REQUEST, decode_bodies
+from bidloom.operators.requests.decoding import REQUEST, decode_bodies, request_digest
 from bidloom.operators.requests.traffic import skewed_feed
 from tests.builders import request, stored_rows, table, write_tables
 from tests.comparison import latest, rows
@@ -123,6 +123,31 @@ def digest(text):
     )
 
 
+def altered(value):
+    """Every way to replace one part of a document with a value of another kind, or to leave out a key."""
+    yield from (None, True, 7, -1.5, 2**40, "", "word", [], [None], ["word"], [7], [[]], [{}], {}, {"id": "x"})
+    if isinstance(value, dict):
+        for key in value:
+            yield {name: item for name, item in value.items() if name != key}
+            yield from (value | {key: other} for other in altered(value[key]))
+    elif isinstance(value, list):
+        for at, item in enumerate(value):
+            yield from ([*value[:at], other, *value[at + 1 :]] for other in altered(item))
+
+
+def complete(shape):
+    if isinstance(shape, dict):
+        return {name: complete(field.shape) for name, field in shape.items()}
+    return [complete(shape[0])] * 2 if isinstance(shape, list) else {"string": "é\n", "int": 1, "double": 0.1}[shape]
+
+
+def test_every_single_alteration_and_truncation_is_judged_like_a_plain_reader_would(spark):
+    whole = json.dumps(complete(REQUEST))
+    texts = [*map(json.dumps, altered(complete(REQUEST))), *(whole[:length] for length in range(len(whole) + 1))]
+    found = rows(request_digest(decoded(spark, *texts)))
+    assert dict(zip(texts, (row[2:] for row in found))) == {text: digest(text) for text in texts}
+
+
 def test_ingest_matches_a_plain_json_reader_and_a_rerun_adds_nothing(spark, week_dir, out):
     bodies = stored_rows(week_dir, "request_bodies")
     expected = sorted((row["record_id"], row["ts_millis"], *digest(row["body"])) for row in bodies)
