@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 
@@ -17,3 +21,20 @@ def once(log: DataFrame, *columns: Column | str) -> DataFrame:
 def spans_once(spans: DataFrame, *columns: Column | str) -> DataFrame:
     """The same for trace spans, which ``trace_id`` and ``span_id`` identify."""
     return spans.select("trace_id", "span_id", *columns).distinct()
+
+
+def thin_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Merge the copies that lie close together in a stream, without a shuffle.
+
+    Unlike ``distinct`` in a batch, a stream's ``dropDuplicates`` merges nothing before its shuffle, and
+    would send every copy of a record that is repeated without end to the same task.
+    """
+    keys = list(identity)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(first_of_each, stream.schema)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bidloom.plans.records import thin_copies
 from bidloom.sources.scratch import materialize, scratch_scope
 
 # Operator state goes to disk, so that it isn't limited by executor memory.
@@ -96,6 +97,7 @@ class StatefulJob(StreamJob):
         self.redelivery_ms = redelivery_ms
 
     def _without_copies(self, stream: DataFrame, identity: Sequence[str] = ("record_id",)) -> DataFrame:
+        stream = thin_copies(stream, identity)
         if self.redelivery_ms is None:
             return stream.dropDuplicates(list(identity))
         timed = stream.withColumn("arrival", F.timestamp_millis("arrived_ms"))

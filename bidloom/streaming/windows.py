@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidloom.operators.state.counters import PAIR, first_category
+from bidloom.plans.records import thin_copies
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.outputs import AppendTable
 from bidloom.streaming.base import StatefulJob
@@ -30,7 +31,8 @@ class ClosedWindowCounts(StatefulJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         window = F.window("event_time", f"{self.policy.window_ms} milliseconds")
         return (
-            stream.withColumn("event_time", F.timestamp_millis("ts_millis"))
+            thin_copies(stream.drop("creative_id", "price"), ["record_id"])
+            .withColumn("event_time", F.timestamp_millis("ts_millis"))
             .withWatermark("event_time", f"{self.policy.disorder_ms} milliseconds")
             # Only the window carries the watermark on, or rows of open windows would count as late.
             .select("record_id", "arrived_ms", *PAIR, "category", window)

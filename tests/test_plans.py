@@ -11,6 +11,7 @@ from bidloom.jobs.catalog import JOBS
 from bidloom.jobs.common import read_inventory
 from bidloom.operators.auction.core import Auction
 from bidloom.plans.intervals import aggregate_valid_at
+from bidloom.plans.records import thin_copies
 from bidloom.plans.running import with_preceding, with_preceding_overall, with_trailing_sum
 from bidloom.plans.skew import lookup_join
 from tests.comparison import rows
@@ -36,6 +37,13 @@ def test_a_lookup_join_spreads_the_hot_key_over_tasks(spark, skewed, as_if_huge,
     assert max(rows(per_task, "rows"))[0] < 3_000 / 4
 
 
+def test_thinning_keeps_every_record_and_at_most_one_copy_per_task(spark):
+    log = spark.range(0, 3_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS record_id", "string(record_id) AS text")
+    thinned = thin_copies(log, ["record_id"])
+    assert rows(thinned.distinct()) == rows(log.distinct())
+    assert thinned.where("record_id = 0").count() == 4
+
+
 def test_blockwise_running_aggregates_equal_whole_windows(skewed):
     value, earlier = F.col("value"), Window.orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
     per_key = with_preceding(skewed, ["key"], ["time"], F.floor(F.col("time") / 500), total=(F.sum, value))
