@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidloom.llm.exact_dedup import find_copies, without_white_space
 from bidloom.llm.extraction import extract_main_text
+from bidloom.llm.jaccard import jaccard_components
+from bidloom.llm.labels import is_held_out
 from bidloom.llm.mixing import mix_sources
+from bidloom.llm.packing import cut_pieces, pack_pieces
+from bidloom.llm.quality import fit_quality, score_quality
 from bidloom.llm.sharding import assign_shards, placement, regular_topology
-from bidloom.llm.tables import read_corpus
+from bidloom.llm.tables import read_corpus, read_labels
+from bidloom.llm.toxicity import fit_toxicity, score_toxicity
 from bidloom.llm.url_filter import UrlRule, judge_urls, rule_table
 
 URL_RULES = (
@@ -18,6 +26,54 @@ URL_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where documents link if 85% of their four-word shingles agree."""
+    return jaccard_components(read_corpus(spark, data_dir, "documents"), width=4, threshold=0.85).drop("text_hash")
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those that differ only in white space: the longest, then the one with the least id."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return find_copies(docs, without_white_space("text"), -F.length("text")).drop("text_hash")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, with its offending sentences. Labels of ``held_out`` rows are not learned from."""
+    docs = read_corpus(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~is_held_out()))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted, "offending")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document; ``predicted`` is 1 for good. Labels of ``held_out`` rows are not learned from."""
+    docs = read_corpus(spark, data_dir, "documents")
+    model = fit_quality(docs, read_labels(spark, data_dir, "quality").where(~is_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_quality(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted, "content_score", "metadata_score"
+    )
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` goes, with a checksum in place of its ids, so that no token is shuffled.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = cut_pieces(docs, tokenizer, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequence of 1,024 tokens that each document, or each piece of a longer one, is packed into."""
+    return packing_plan(read_corpus(spark, data_dir, "documents"), tokenizer_dir)
+
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """The shard and slot of each document, and the shard that it would have with one shard more.

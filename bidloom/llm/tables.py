@@ -13,3 +13,8 @@ SCHEMAS = {
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """(doc_id, label) from the column ``kind`` of the labels table."""
+    return read_corpus(spark, data_dir, "labels").selectExpr("doc_id", f"{kind} AS label")
