@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +15,17 @@ from bidloom.llm.batches import map_texts, slices
 from bidloom.llm.labels import label_sample
 from bidloom.llm.logistic import sigmoid
 from bidloom.llm.rows import carried
-from bidloom.llm.toxicity.noisy_or import NEUTRAL_BIAS, Bags, fit_weights, hazard
+from bidloom.llm.shingles import shingle_set, word_hashes
+from bidloom.llm.toxicity.noisy_or import BIAS, Bags, fit_weights, hazard
 from bidloom.llm.toxicity.sentences import Sentences, distinct_pairs
 from bidloom.sources.scratch import materialize
 
 _JUDGEMENT = "struct<score double, offending array<struct<start bigint, length bigint, score double, sentence string>>>"
 
+# Weights start from this share of a feature's own log odds, since a word shows up as several features. Starting from
+# zero, a toxic word would stay there if in training it always came with others that already explain the label.
+_PRIOR_SHARE = 0.3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -31,9 +37,9 @@ class ToxicityModel:
         sentences = Sentences(documents)
         where, features, _ = sentences.features(pa.array(list(self.weights), pa.string()))
         evidence = np.bincount(where, np.array(list(self.weights.values()))[features], len(sentences.texts))
-        hazards = np.bincount(sentences.documents, hazard(NEUTRAL_BIAS + evidence) * (evidence > 0), len(documents))
+        hazards = np.bincount(sentences.documents, hazard(BIAS + evidence) * (evidence > 0), len(documents))
 
-        chances = sigmoid(NEUTRAL_BIAS + evidence)
+        chances = sigmoid(BIAS + evidence)
         at = np.flatnonzero(chances >= sentence_threshold)
         starts = np.concatenate([[0], np.cumsum(pc.utf8_length(sentences.texts).to_numpy())])
         texts = pc.ascii_rtrim_whitespace(sentences.texts.take(at))
@@ -45,6 +51,26 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([1 - np.exp(-hazards), offending], ["score", "offending"])
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One labelled text per id and per family of near copies, which would make all of its words look toxic."""
+
+    def family(batch: pa.RecordBatch) -> dict:
+        return {"family": [shingle_set(words, 3)[:2].tobytes() for words in word_hashes(batch["text"])]}
+
+    labelled = (
+        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+        .where("text <> ''")
+        .join(labels, "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
+    )
+    return (
+        map_texts(labelled, family, "doc_id bigint, label double, text string, family binary")
+        .groupBy("family", "label")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
+    )
+
+
 def _count_features(batch: pa.RecordBatch) -> dict:
     sentences = Sentences(batch["text"])
     where, features, vocabulary = sentences.features()
@@ -57,8 +83,8 @@ def _count_features(batch: pa.RecordBatch) -> dict:
     }
 
 
-def _suspects(examples: DataFrame, toxic_share: float, limit: int) -> pa.Table:
-    """The features most overrepresented in toxic documents, with the log-likelihood ratio that says so."""
+def _suspects(examples: DataFrame, toxic_share: float, least_ratio: float, limit: int) -> pa.Table:
+    """The features most overrepresented in toxic documents, with their ``log_odds`` and log-likelihood ``ratio``."""
     counts = (
         map_texts(examples, _count_features, "feature string, toxic bigint, documents bigint")
         .groupBy("feature")
@@ -66,9 +92,11 @@ def _suspects(examples: DataFrame, toxic_share: float, limit: int) -> pa.Table:
     )
     share, clean = F.col("toxic") / F.col("documents"), F.col("documents") - F.col("toxic")
     ratio = F.col("toxic") * F.ln(share / toxic_share) + F.zeroifnull(clean * F.ln((1 - share) / (1 - toxic_share)))
+    log_odds = F.ln((F.col("toxic") / toxic_share + 1) / (clean / (1 - toxic_share) + 1))
     return (
         counts.where((F.col("toxic") > 1) & (share >= min(2 * toxic_share, (1 + toxic_share) / 2)))
-        .select("feature", ratio.alias("ratio"))
+        .select("feature", log_odds.alias("log_odds"), ratio.alias("ratio"))
+        .where(F.col("ratio") >= least_ratio)
         .orderBy(F.desc("ratio"), "feature")
         .limit(limit)
         .toArrow()
@@ -81,45 +109,37 @@ def _bags(examples: DataFrame, vocabulary: pa.Array) -> Bags:
         where, features, _ = sentences.features(vocabulary)
         bounds = np.searchsorted(where, sentences.offsets)
         return {
-            "count": np.diff(sentences.offsets),
             "sentences": pa.ListArray.from_arrays(bounds, where),
             "features": pa.ListArray.from_arrays(bounds, features),
         }
 
-    schema = "doc_id bigint, label double, count bigint, sentences array<bigint>, features array<bigint>"
+    schema = "doc_id bigint, label double, sentences array<bigint>, features array<bigint>"
     table = map_texts(examples, describe, schema).toArrow().sort_by("doc_id")
     keys = pc.list_parent_indices(table["sentences"]).to_numpy() << 32 | pc.list_flatten(table["sentences"]).to_numpy()
     listed, sentences = np.unique(keys, return_inverse=True)
-    plain = table["count"].to_numpy() - np.bincount(listed >> 32, minlength=len(table))
-    return Bags(table["label"].to_numpy(), plain, listed >> 32, sentences, pc.list_flatten(table["features"]).to_numpy())
+    return Bags(table["label"].to_numpy(), listed >> 32, sentences, pc.list_flatten(table["features"]).to_numpy())
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_labelled: int = 20_000, max_features: int = 4096, sparsity: float = 6.0
+    docs: DataFrame, labels: DataFrame, *, max_labelled: int = 20_000, max_features: int = 4096, ridge: float = 2.0
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_labelled`` documents that ``labels`` (doc_id, label) mark 0 or 1.
 
-    No word list is built in. Spark finds the ``max_features`` most suspect features, and each one's weight costs
-    ``sparsity`` over its log-likelihood ratio, so a chance companion of toxic words loses to those words. Null and
-    empty texts teach nothing, and of texts that share an id the greatest counts. Without both labels among the
-    rest, the model is empty and finds nothing toxic.
+    No word list is built in. Spark finds up to ``max_features`` features that are more frequent in toxic documents than
+    chance explains, and the clearer that is, the less ``ridge`` ties down their weight. Null and empty texts teach
+    nothing, and copies count once. Without both labels among the rest, the model is empty and finds nothing toxic.
     """
-    examples = materialize(
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        .where("text <> ''")
-        .join(label_sample(labels, max_labelled), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.max("text").alias("text")),
-        "examples",
-    )
+    examples = materialize(_examples(docs, label_sample(labels, max_labelled)), "examples")
     # A feature's chance to occur in a document grows with the document's length.
     length = F.sqrt(F.octet_length("text"))
-    toxic_share = examples.select(F.sum(F.col("label") * length) / F.sum(length)).first()[0]
+    count, toxic_share = examples.select(F.count("*"), F.sum(F.col("label") * length) / F.sum(length)).first()
     if toxic_share in (None, 0, 1):
         return ToxicityModel({})
-    suspects = _suspects(examples, toxic_share, max_features)
+    # The more documents, the more features there are, and the higher the ratio that the luckiest one reaches.
+    suspects = _suspects(examples, toxic_share, math.log(4 * count), max_features)
     vocabulary = suspects["feature"].combine_chunks().cast(pa.string())
-    weights = fit_weights(_bags(examples, vocabulary), sparsity / suspects["ratio"].to_numpy())
+    prior = _PRIOR_SHARE * suspects["log_odds"].to_numpy()
+    weights = fit_weights(_bags(examples, vocabulary), prior, ridge / suspects["ratio"].to_numpy())
     return ToxicityModel({name: weight for name, weight in zip(vocabulary.to_pylist(), weights.tolist()) if weight})
 
 

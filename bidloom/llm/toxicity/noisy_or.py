@@ -1,7 +1,7 @@
 """Fitting sentence weights to document labels.
 
-A sentence is toxic with probability ``sigmoid(bias + weights of its features)``, and a document is clean only if
-all its sentences are. So ``-ln P(clean)``, the document's hazard, is the sum of its sentences' hazards.
+A sentence with any of the model's features is toxic with probability ``sigmoid(bias + their weights)``, and a document
+is clean only if all its sentences are. So ``-ln P(clean)``, a document's hazard, is the sum of its sentences' hazards.
 """
 
 from __future__ import annotations
@@ -12,43 +12,45 @@ import numpy as np
 
 from bidloom.llm.logistic import sigmoid
 
-# A sentence without evidence is almost never toxic; otherwise length alone would condemn a long document.
-NEUTRAL_BIAS = -12.0
+BIAS = -5.0
 
-_STEPS = 600
+# The hazard of being labelled toxic for no visible reason, without which one wrong label would have infinite loss.
+_LEAK = 1e-4
+
+_STEPS = 300
 _RATE = 0.3
+_DRIFT_MEMORY, _SPREAD_MEMORY = 0.8, 0.95
 
 
 class Bags(NamedTuple):
-    """Labelled documents. Only sentences with features are listed; ``plain`` counts a document's others."""
+    """Labelled documents, by those of their sentences that have features: ``sentences[i]`` has ``features[i]``."""
 
     labels: np.ndarray
-    plain: np.ndarray
     document_of_sentence: np.ndarray
     sentences: np.ndarray
     features: np.ndarray
 
 
-def hazard(margins: np.ndarray | float) -> np.ndarray:
+def hazard(margins: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, margins)
 
 
 def _gradient(bags: Bags, weights: np.ndarray) -> np.ndarray:
     """Of the documents' log loss. A toxic document's blame goes to the sentences that already look worst."""
-    margins = NEUTRAL_BIAS + np.bincount(bags.sentences, weights[bags.features], len(bags.document_of_sentence))
-    hazards = np.bincount(bags.document_of_sentence, hazard(margins), len(bags.labels)) + bags.plain * hazard(NEUTRAL_BIAS)
+    margins = BIAS + np.bincount(bags.sentences, weights[bags.features], len(bags.document_of_sentence))
+    hazards = np.bincount(bags.document_of_sentence, hazard(margins), len(bags.labels)) + _LEAK
     by_document = 1 + bags.labels / np.expm1(-hazards)
     by_sentence = by_document[bags.document_of_sentence] * sigmoid(margins)
     return np.bincount(bags.features, by_sentence[bags.sentences], len(weights))
 
 
-def fit_weights(bags: Bags, penalties: np.ndarray) -> np.ndarray:
-    """Weights of 0 or more that minimize the log loss plus ``penalties @ weights``, by projected Adam."""
-    weights, drift, spread = np.zeros((3, len(penalties)))
+def fit_weights(bags: Bags, prior: np.ndarray, ridges: np.ndarray) -> np.ndarray:
+    """Weights of 0 or more with the least log loss plus ``ridges @ (weights - prior) ** 2 / 2``, by projected Adam."""
+    weights, (drift, spread) = prior, np.zeros((2, len(prior)))
     for step in range(1, _STEPS + 1):
-        gradient = _gradient(bags, weights) + penalties
-        drift = 0.8 * drift + 0.2 * gradient
-        spread = 0.95 * spread + 0.05 * gradient**2
-        direction = drift / (1 - 0.8**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-8)
+        gradient = _gradient(bags, weights) + ridges * (weights - prior)
+        drift += (1 - _DRIFT_MEMORY) * (gradient - drift)
+        spread += (1 - _SPREAD_MEMORY) * (gradient**2 - spread)
+        direction = drift / (1 - _DRIFT_MEMORY**step) / (np.sqrt(spread / (1 - _SPREAD_MEMORY**step)) + 1e-8)
         weights = np.maximum(weights - _RATE * (1 - step / _STEPS) * direction, 0)
     return weights

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from bidloom.llm.batches import cut_texts, owners, sorted_distinct
 
-_BEGINNINGS = range(3, 9)
+_BEGINNINGS = range(4, 9)
 
 
 def _sentence_starts(data: np.ndarray) -> np.ndarray:
