@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidloom.operators.requests.slots import is_person
 from bidloom.plans.records import once
+from bidloom.plans.running import with_preceding_overall
 from bidloom.plans.skew import lookup_join
 from bidloom.sources.scratch import materialize
 
-# The fit gives the commonest categories a dimension each and the rest one together.
-# Mean profiles and distances always tell all categories apart.
-FITTED_CATEGORIES = 2_000
-
 
 def category_profiles(impressions: DataFrame) -> DataFrame:
     """Per identified user, their impressions and ``profile``, a map from category to its share of them."""
@@ -33,18 +31,36 @@ def category_profiles(impressions: DataFrame) -> DataFrame:
     )
 
 
+def _with_coordinates(profiles: DataFrame) -> DataFrame:
+    """Add each profile as a sparse ``point``, in which every category has a dimension of its own."""
+    shares = profiles.select("user_id", F.explode("profile").alias("category", "share"))
+    numbered = with_preceding_overall(shares.select("category").distinct(), ["category"], before=(F.sum, F.lit(1)))
+    dimensions = materialize(numbered.selectExpr("category", "int(coalesce(before, 0)) AS dimension"), "dimensions")
+    point = f"struct(0Y AS type, {dimensions.count()} AS size, sorted.dimension AS indices, sorted.share AS values)"
+    return (
+        lookup_join(shares, dimensions, ["category"], "inner", spread_by="user_id")
+        .groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(struct(dimension, share))) AS sorted"))
+        .selectExpr("user_id", f"{point} AS point")
+        .join(profiles, "user_id")
+    )
+
+
 def assign_segments(profiles: DataFrame, segments: int = 6, seed: int = 42) -> DataFrame:
-    """Add each user's ``segment``, from a fit to all users."""
-    profiles = materialize(profiles, "profiles")
-    popular = profiles.select(F.explode(F.map_keys("profile")).alias("category")).groupBy("category").count()
-    fitted = [row.category for row in popular.orderBy(F.desc("count"), "category").take(FITTED_CATEGORIES)]
-    if not fitted:
-        return profiles.withColumn("segment", F.lit(0))
-    shares = F.transform(F.lit(fitted), lambda category: F.coalesce(F.col("profile")[category], F.lit(0.0)))
-    with_rest = F.expr("array_append(shares, aggregate(shares, 1D, (rest, share) -> rest - share))")
-    points = profiles.withColumn("shares", shares).withColumn("features", array_to_vector(with_rest))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=2e-3, predictionCol="segment").fit(points)
-    return materialize(model.transform(points).select(*profiles.columns, "segment"), "segments")
+    """Add each user's ``segment``, from a fit to all users and all categories."""
+    users = materialize(_with_coordinates(materialize(profiles, "profiles")), "points")
+    distinct = materialize(users.groupBy("point").agg(F.count("*").alias("users")), "distinct-points")
+    if distinct.count() <= segments:
+        found = distinct.agg(F.sort_array(F.collect_list("point")).alias("points"))
+        assigned = found.select(F.posexplode("points").alias("segment", "point"))
+    else:
+        # Parsing JSON is the one way in which built-in functions can make a sparse vector.
+        vector = F.from_json(F.to_json(F.struct("point")), StructType().add("point", VectorUDT()))["point"]
+        points = distinct.withColumn("features", vector)
+        k_means = KMeans(k=segments, seed=seed, maxIter=30, tol=2e-3, weightCol="users", predictionCol="segment")
+        assigned = materialize(k_means.fit(points).transform(points).select("point", "segment"), "assigned")
+    placed = lookup_join(users, assigned, ["point"], "inner", spread_by="user_id")
+    return materialize(placed.select(*profiles.columns, "segment"), "segments")
 
 
 def mean_profiles(assigned: DataFrame) -> DataFrame:

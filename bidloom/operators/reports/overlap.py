@@ -1,62 +1,42 @@
 """The exact overlap between campaign audiences.
 
-The overlap counts are the Gram matrix of the user-by-campaign incidence matrix. Tasks multiply
-batches of users and pass on one partial count per campaign pair, so no user's pairs ever become rows.
+The work follows the pairs of campaigns that users really have. Pairs are counted in the task that makes them, so
+what is shuffled is one count per task and pair.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from itertools import combinations_with_replacement
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Tasks receive this module's code, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+from bidloom.plans.sizing import shuffle_partitions
 
-def _gram_tiles(seen: pa.ListArray, tile_width: int) -> Iterator[pa.RecordBatch]:
-    """The nonzero counts above the diagonal for one batch of users, one pair of column tiles at a time."""
-    coded = seen.flatten().dictionary_encode()
-    users = pc.list_parent_indices(seen).to_numpy()
-    tiles, columns = np.divmod(coded.indices.to_numpy(), tile_width)
 
-    def incidence(tile: int) -> np.ndarray:
-        inside = tiles == tile
-        matrix = np.zeros((len(seen), columns[inside].max() + 1))
-        matrix[users[inside], columns[inside]] = 1
-        return matrix
-
-    for left, right in combinations_with_replacement(np.unique(tiles), 2):
-        shared = incidence(left).T @ incidence(right)
-        one, other = np.nonzero(np.triu(shared, 1) if left == right else shared)
-        names = [coded.dictionary.take(tile * tile_width + at) for tile, at in ((left, one), (right, other))]
-        yield pa.record_batch([*names, shared[one, other].astype(np.int64)], ["one", "other", "users"])
+def _shared_users(reached: DataFrame, tile_width: int) -> DataFrame:
+    """A user's campaigns are cut into tiles, and pairs of tiles are dealt out to tasks, which spreads wide users."""
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("campaign_id"))
+    tiles = (
+        reached.withColumn("tile", F.ceil(place / tile_width))
+        .groupBy("user_id", "tile")
+        .agg(F.collect_list("campaign_id"))
+    )
+    return (
+        tiles.toDF("user_id", "tile_a", "campaigns_a")
+        .join(tiles.toDF("user_id", "tile_b", "campaigns_b"), "user_id")
+        .where("tile_a < tile_b OR (tile_a = tile_b AND size(campaigns_a) > 1)")
+        .repartition(shuffle_partitions(reached), "user_id", "tile_a", "tile_b")
+        .select(F.explode("campaigns_a").alias("campaign_a"), "campaigns_b")
+        .select("campaign_a", F.explode("campaigns_b").alias("campaign_b"))
+        .where("campaign_a < campaign_b")
+        .groupBy("campaign_a", "campaign_b")
+        .agg(F.count("*").alias("shared_users"))
+    )
 
 
 def audience_overlap(impressions: DataFrame, tile_width: int = 512) -> DataFrame:
     """Each pair of campaigns with a common user: both audience sizes, the intersection and its Jaccard index."""
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _gram_tiles(batch["seen"], tile_width)
-
     reached = impressions.select("user_id", "campaign_id").distinct()
-    pairs = (
-        reached.groupBy("user_id")
-        .agg(F.collect_list("campaign_id").alias("seen"))
-        .where("size(seen) > 1")
-        .select("seen")
-        .mapInArrow(multiply, "one string, other string, users bigint")
-        .groupBy(F.least("one", "other").alias("campaign_a"), F.greatest("one", "other").alias("campaign_b"))
-        .agg(F.sum("users").alias("shared_users"))
-    )
+    pairs = _shared_users(reached, tile_width)
     audiences = reached.groupBy("campaign_id").count()
     for side in "ab":
         pairs = pairs.join(audiences.toDF(f"campaign_{side}", f"users_{side}"), f"campaign_{side}")

@@ -174,6 +174,28 @@ def test_equal_profiles_share_a_segment_even_with_fewer_users_than_segments(spar
     assert a[2] == b[2] != c[2] and a[3] == b[3] == c[3] == 0
 
 
+def segments_of(spark, folder, categories_by_user):
+    served = [(f"user {user}", f"C{name}") for user, names in enumerate(categories_by_user) for name in names]
+    log = [impression(at, 0, user, category=category) for at, (user, category) in enumerate(served)]
+    return models.audience_segments(spark, write_tables(folder, impressions=log)).toPandas()
+
+
+def test_two_profiles_over_many_categories_make_two_segments(spark, tmp_path):
+    found = segments_of(spark, tmp_path, [range(15), range(15, 30)] * 10)
+    assert list(found.segment.value_counts()) == [10, 10] and np.allclose(found.distance, 0)
+
+
+def test_rare_categories_still_tell_users_apart(spark, tmp_path):
+    found = segments_of(spark, tmp_path, [range(2_100)] * 40 + [[f"rare {at % 5}", f"own {at}"] for at in range(150)])
+    in_one_segment = 150 * 0.5 - (5 * 15**2 + 150 * 0.5**2) / 190
+    assert (len(found), found.segment.nunique()) == (190, 6) and found.distance.sum() <= 0.9 * in_one_segment
+
+
+def test_audience_overlap_follows_the_pairs_that_occur_among_many_campaigns(spark):
+    log = spark.range(40_000).selectExpr("string(id div 4) AS user_id", "string(id % 5000) AS campaign_id")
+    assert rows(audience_overlap(log).groupBy("shared_users", "jaccard").count()) == [(8, 1.0, 5_000 // 4 * 6)]
+
+
 def test_audience_overlap_is_exact_across_column_tiles(spark, awkward_dir):
     tiled = audience_overlap(read_table(spark, awkward_dir, "impressions"), tile_width=5)
     assert_matches_sql(tiled, sql.load("campaign_audience_overlap"), awkward_dir)
