@@ -1,14 +1,46 @@
-"""Matching points in time with intervals, through an equi-join on blocks of time."""
+"""Matching points in time with intervals, in blocks of a few neighbouring points."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 POINTS_PER_BLOCK = 32
 
+_END_OF_TIME = (1 << 63) - 1
+
+
+def in_blocks(points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Per key and block, the arrays of its ``points`` and of the ``intervals`` that hold any of them.
+
+    Blocks are cut by the rank of a point among its key's, not by its time, so neither bursts nor stray times enlarge
+    one. Ranking sorts a key's rows in one task; callers pass one point per moment, which the clock bounds.
+    """
+    at_points = points.select(*keys, F.struct("*").alias("point"), F.col(time).alias("start"), F.col(time).alias("end"))
+    spans = intervals.select(
+        *keys,
+        F.struct(*intervals.drop(*keys).columns).alias("span"),
+        F.col("valid_from_ms").alias("start"),
+        F.coalesce("valid_to_ms", F.lit(_END_OF_TIME)).alias("end"),
+    )
+
+    def points_before(moment: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(moment).rangeBetween(Window.unboundedPreceding, -1)
+        return F.count("point").over(earlier)
+
+    return (
+        at_points.unionByName(spans, allowMissingColumns=True)
+        .dropna(subset=list(keys))
+        .withColumns({"first": points_before("start"), "last": points_before("end") - F.isnull("point").cast("int")})
+        .where("first <= last")
+        .withColumn("block", F.expr(f"explode(sequence(first div {POINTS_PER_BLOCK}, last div {POINTS_PER_BLOCK}))"))
+        .repartition(*keys, "block")
+        .groupBy(*keys, "block")
+        .agg(F.collect_list("point").alias("points"), F.collect_list("span").alias("intervals"))
+    )
+
 
 def aggregate_valid_at(
     points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, *aggregates: Column, where: str = "true"
@@ -16,28 +48,17 @@ def aggregate_valid_at(
     """Per distinct point, aggregate the intervals [valid_from_ms, valid_to_ms) of its key that hold ``time``.
 
     A null ``valid_to_ms`` never ends, ``where`` narrows the matches, and points without any give no row.
-    The time of a key with many points is cut into as many blocks as it takes to keep them small, and an
-    interval is copied to the blocks that it touches. A busy key is so spread over many tasks, and a
-    point is compared only with intervals close to it.
+    An interval is copied to the blocks that it touches. The comparisons of a busy key are so spread over
+    many tasks, and a point meets only intervals close to it.
     """
-    grids = (
-        points.groupBy(*keys)
-        .agg(F.min(time).alias("_origin"), F.max(time).alias("_horizon"), F.count("*").alias("_points"))
-        .where(f"_points > {POINTS_PER_BLOCK}")
-        .selectExpr("*", f"(_horizon - _origin) div (_points div {POINTS_PER_BLOCK}) + 1 AS _width")
-    )
-
-    def block(moment: str) -> str:
-        return f"coalesce((greatest(least({moment}, _horizon), _origin) - _origin) div _width, 0)"
-
-    placed = points.join(grids, list(keys), "left").selectExpr(*points.columns, f"{block(time)} AS _block")
-    copied = intervals.join(grids, list(keys), "left").selectExpr(
-        *intervals.columns, f"explode(sequence({block('valid_from_ms')}, {block('valid_to_ms - 1')})) AS _block"
-    )
+    own = [name for name in points.columns if name not in keys]
     return (
-        placed.join(copied, [*keys, "_block"])
+        in_blocks(points, intervals, keys, time)
+        .select(*keys, "block", "points", F.inline("intervals"))
+        .withColumn("point", F.explode("points"))
+        .withColumns({name: F.col("point")[name] for name in own})
         .where(f"valid_from_ms <= {time} AND (valid_to_ms IS NULL OR {time} < valid_to_ms) AND ({where})")
-        .groupBy(*points.columns, "_block")
+        .groupBy(*points.columns, "block")
         .agg(*aggregates)
-        .drop("_block")
+        .drop("block")
     )
