@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,10 +25,9 @@ def _shared_path(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bidloom-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
@@ -44,12 +45,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give back, on leaving, the scratch space taken inside. This keeps an endless stream from piling it up."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Give back, on leaving, the scratch space taken inside. This keeps an endless stream from piling it up.
+
+    The value of the ``with`` statement is a ``materialize`` whose results outlast the scope.
+    """
+    outlasting = partial(copy_context().run, materialize)
     folder = OwnFolder(spark, _application_folder(spark).path, "scope")
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield outlasting
     finally:
         _scope_folder.reset(token)
         folder.remove()
