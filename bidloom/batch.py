@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.functions.store_keys import counter_key
 from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_draw
 from bidloom.operators.auction.enrichment import with_state
 from bidloom.operators.auction.events import STORED_RESULTS, impressions_of, responses_of
+from bidloom.operators.auction.rules import STANDARD_STAGES, Stage
 from bidloom.operators.inventory.snapshot import Inventory
 from bidloom.operators.requests.decoding import decode_bodies
 from bidloom.operators.requests.slots import first_slots, without_slot
 from bidloom.operators.state.counters import in_windows, merge_counters
 from bidloom.operators.state.history import merge_history
-from bidloom.operators.state.store import stored_counters, stored_members
+from bidloom.operators.state.store import alive_at, entries_of, stored_counters, stored_members
 from bidloom.operators.state.user_state import UserState
 from bidloom.plans.concurrency import side_by_side
 from bidloom.plans.records import once
 from bidloom.policy import DEFAULT_POLICY, Policy
+from bidloom.sources import schemas
 from bidloom.sources.outputs import AppendTable, SnapshotTable, publish
 from bidloom.sources.scratch import materialize
 
@@ -36,21 +40,31 @@ def write_events(decisions: DataFrame, output_dir: str) -> DataFrame:
 
 
 def run_auctions(
-    bid_requests: DataFrame, inventory: Inventory, state: UserState, output_dir: str, seed: int = DEFAULT_SEED
+    bid_requests: DataFrame,
+    inventory: Inventory,
+    state: UserState,
+    output_dir: str,
+    seed: int = DEFAULT_SEED,
+    stages: Sequence[Stage] = STANDARD_STAGES,
 ) -> DataFrame:
     """Auction decoded requests. Writes the events and ``rejected_requests``, and returns the stored results."""
-    auction = Auction(inventory.offers(), draw=seeded_draw(seed))
+    auction = Auction(inventory.offers(), stages, seeded_draw(seed))
     slots = with_state(first_slots(bid_requests), state, inventory.campaigns)
     results, _ = side_by_side(
         bid_requests.sparkSession,
-        lambda: write_events(auction.run(slots), output_dir),
+        lambda: write_events(auction.run_for_events(slots), output_dir),
         lambda: publish(without_slot(bid_requests), f"{output_dir}/rejected_requests"),
     )
     return results
 
 
 def serve_bodies(
-    bodies: DataFrame, inventory: Inventory, state: UserState, output_dir: str, seed: int = DEFAULT_SEED
+    bodies: DataFrame,
+    inventory: Inventory,
+    state: UserState,
+    output_dir: str,
+    seed: int = DEFAULT_SEED,
+    stages: Sequence[Stage] = STANDARD_STAGES,
 ) -> DataFrame:
     """Answer posted bodies. Writes the events, ``rejected_bodies`` and ``responses`` as JSON lines."""
     spark = bodies.sparkSession
@@ -61,7 +75,7 @@ def serve_bodies(
     refused = decoded.where("status <> 'ok'").select(*bodies.columns, "status")
     results, rejected = side_by_side(
         spark,
-        lambda: write_events(Auction(offers, draw=seeded_draw(seed)).run(slots), output_dir),
+        lambda: write_events(Auction(offers, stages, seeded_draw(seed)).run_for_events(slots), output_dir),
         lambda: publish(refused, f"{output_dir}/rejected_bodies").selectExpr("record_id", "400 AS http_status"),
     )
     answered = responses_of(results, offers).selectExpr(
@@ -101,3 +115,15 @@ def update_history(
     stored = history.read() if history.commits() else stored_members(state_entries)
     history.write(merge_history(stored, in_windows(impressions, policy), policy))
     return history.read()
+
+
+def merged_entries(spark: SparkSession, merge_dir: str, now_ms: int) -> DataFrame:
+    """What ``update_counters`` and ``update_history`` keep in a folder, as the store entries alive at ``now_ms``."""
+    counters = SnapshotTable(spark, f"{merge_dir}/counters", COUNTERS).read()
+    history = SnapshotTable(spark, f"{merge_dir}/win_history", WIN_HISTORY).read()
+    return alive_at(entries_of(counters, history), now_ms)
+
+
+def store_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The table through which writers of state hand it to auctions: counters and histories in a single commit."""
+    return SnapshotTable(spark, f"{folder}/state_entries", schemas.STATE_ENTRIES)

@@ -14,12 +14,12 @@ from bidloom.sources.outputs import publish
 
 
 def _options(job: Callable) -> dict[str, int | bool | None]:
-    """The job's own settings with their defaults. A policy is set field by field."""
+    """The job's own settings with their defaults. A policy is set field by field, and stages only in Python."""
     options = {}
     for name, parameter in inspect.signature(job).parameters.items():
         if isinstance(parameter.default, Policy):
             options.update(dataclasses.asdict(parameter.default))
-        elif name not in ("spark", "data_dir", "output_dir"):
+        elif name not in ("spark", "data_dir", "output_dir", "stages"):
             options[name] = parameter.default
     return options
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom import batch
@@ -16,7 +18,7 @@ from bidloom.jobs.common import (
 from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_draw
 from bidloom.operators.auction.enrichment import look_up
 from bidloom.operators.auction.events import results_of
-from bidloom.operators.auction.rules import SECURE_MARKUP, STANDARD_STAGES
+from bidloom.operators.auction.rules import SECURE_MARKUP, STANDARD_STAGES, Stage
 from bidloom.operators.auction.shortlist import find_winners
 from bidloom.operators.inventory.uploads import Uploads, as_inventory, as_records, require_unique_domains
 from bidloom.sources.inputs import read_table
@@ -24,20 +26,31 @@ from bidloom.sources.scratch import materialize
 
 
 def auction_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    state_dir: str | None = None,
+    stages: Sequence[Stage] = STANDARD_STAGES,
 ) -> DataFrame:
     """Auction every logged request against the inventory and the stored user state.
 
     Returns each request's outcome, winner and candidates left after each stage. Writes ``auction_results``,
-    ``impressions`` and the ``rejected_requests`` that have no imp.
+    ``impressions`` and the ``rejected_requests`` that have no imp. With ``state_dir``, the state is the one
+    that ``state_store_export`` published there.
     """
     requests = read_table(spark, data_dir, "bid_requests")
-    inventory, state = read_inventory(spark, data_dir), read_state(spark, data_dir)
-    return results_of(batch.run_auctions(requests, inventory, state, output_folder(spark, output_dir), seed))
+    inventory, state = read_inventory(spark, data_dir), read_state(spark, data_dir, state_dir)
+    return results_of(batch.run_auctions(requests, inventory, state, output_folder(spark, output_dir), seed, stages))
 
 
 def auction_serve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    state_dir: str | None = None,
+    stages: Sequence[Stage] = STANDARD_STAGES,
 ) -> DataFrame:
     """Answer each posted body with an HTTP status and, if it is valid, a JSON bid response.
 
@@ -45,8 +58,8 @@ def auction_serve(
     and ``rejected_bodies``.
     """
     bodies = read_table(spark, data_dir, "request_bodies")
-    inventory, state = read_inventory(spark, data_dir), read_state(spark, data_dir)
-    return batch.serve_bodies(bodies, inventory, state, output_folder(spark, output_dir), seed)
+    inventory, state = read_inventory(spark, data_dir), read_state(spark, data_dir, state_dir)
+    return batch.serve_bodies(bodies, inventory, state, output_folder(spark, output_dir), seed, stages)
 
 
 def auction_stateless(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -95,10 +108,10 @@ def auction_candidate_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return fates.select("record_id", "creative_id", "campaign_id", "bid_price", "fate")
 
 
-def frequency_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_lookup(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Show the stored counters and recent categories that each request's auction is given.
 
     Both lists are empty where the lookup was unavailable or the user id is empty.
     """
     _, campaigns, creatives = read_inventory(spark, data_dir)
-    return look_up(read_slots(spark, data_dir), read_state(spark, data_dir), campaigns, creatives)
+    return look_up(read_slots(spark, data_dir), read_state(spark, data_dir, state_dir), campaigns, creatives)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidloom.batch import store_table
 from bidloom.operators.auction.enrichment import with_state, without_state
 from bidloom.operators.inventory.snapshot import Inventory
 from bidloom.operators.requests.slots import first_slots
@@ -21,8 +22,14 @@ def read_inventory(spark: SparkSession, data_dir: str) -> Inventory:
     return Inventory(*read_tables(spark, data_dir, *Inventory._fields))
 
 
-def read_state(spark: SparkSession, data_dir: str) -> UserState:
-    return state_in(read_table(spark, data_dir, "state_entries"))
+def read_state(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> UserState:
+    """The data folder's state, or else the latest that an export, rebuild or sweep has written to ``state_dir``."""
+    if state_dir is None:
+        return state_in(read_table(spark, data_dir, "state_entries"))
+    published = store_table(spark, state_dir)
+    if not published.commits():
+        raise LookupError(f"no state is published in {state_dir}")
+    return state_in(published.read())
 
 
 def read_slots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.batch import write_events
 from bidloom.jobs.common import output_folder, read_inventory, read_slots
-from bidloom.operators.auction.closed_loop import ClosedLoop
+from bidloom.operators.auction.closed_loop import ClosedLoop, wins_in
 from bidloom.operators.auction.core import DEFAULT_SEED, Auction
-from bidloom.operators.auction.events import results_of
+from bidloom.operators.auction.events import impressions_of, results_of
 from bidloom.operators.auction.point_in_time import Timelines, look_up_as_of, with_state_as_of
 from bidloom.operators.state.counters import latest_counters
 from bidloom.operators.state.history import trimmed_history
@@ -66,11 +66,10 @@ def closed_loop_replay(
     """
     folder = output_folder(spark, output_dir)
     loop = ClosedLoop(materialize(read_inventory(spark, data_dir).offers(), "offers"), policy, seed)
-    slots = read_slots(spark, data_dir)
-    wins = loop.settle(slots)
-    results, *_ = side_by_side(
+    results = write_events(loop.run(read_slots(spark, data_dir)), folder)
+    wins = wins_in(impressions_of(results), policy)
+    side_by_side(
         spark,
-        lambda: write_events(loop.decide(slots, wins), folder),
         lambda: publish(latest_counters(wins, policy), f"{folder}/counters"),
         lambda: publish(trimmed_history(wins, policy), f"{folder}/win_history"),
     )

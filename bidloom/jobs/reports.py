@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.jobs.common import output_folder
-from bidloom.operators.reports import delivery, fill, overlap, users
+from bidloom.operators.reports import delivery, fill, overlap, retries, users
 from bidloom.sources.inputs import read_table, read_tables
 from bidloom.sources.outputs import publish
 
@@ -89,3 +89,8 @@ def heavy_user_report(spark: SparkSession, data_dir: str, top: int = 100) -> Dat
 def approx_hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the users with half a percent or more of a day's records, in one pass and fixed memory."""
     return users.hot_users(read_table(spark, data_dir, "auction_results"))
+
+
+def retry_double_serves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requests that were auctioned more than once, and the spend that their repeated fills added."""
+    return retries.repeated_auctions(read_table(spark, data_dir, "auction_results"))

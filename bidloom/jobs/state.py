@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidloom import batch
 from bidloom.jobs.common import output_folder
@@ -14,6 +15,7 @@ from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.inputs import read_table, read_tables
 from bidloom.sources.outputs import publish
 from bidloom.sources.scratch import materialize
+from bidloom.streaming.aggregator import ImpressionAggregator
 
 # 2025-03-03 00:30 UTC.
 DEFAULT_SWEEP_MS = 1_740_961_800_000
@@ -91,6 +93,32 @@ def win_history_merge(
     return batch.update_history(*tables, output_folder(spark, output_dir), policy)
 
 
+def state_store_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    aggregator_dir: str | None = None,
+    merge_dir: str | None = None,
+) -> DataFrame:
+    """Publish the state after the logged impressions as ``state_entries``, for auctions to take as their ``state_dir``.
+
+    The impressions are applied to the stored entries. If ``impression_aggregator``, or the two merge jobs, have done
+    that work already, name their output folder instead. Counters that have expired by the last impression are left out.
+    """
+    entries, impressions = read_tables(spark, data_dir, "state_entries", "impressions")
+    if aggregator_dir or merge_dir:
+        now_ms = impressions.agg(F.max("ts_millis")).first()[0] or 0
+        if aggregator_dir:
+            exported = ImpressionAggregator(spark, aggregator_dir, policy).state_entries(now_ms)
+        else:
+            exported = batch.merged_entries(spark, merge_dir, now_ms)
+    else:
+        exported = store.apply_impressions(entries, impressions, policy)
+    table = batch.store_table(spark, output_folder(spark, output_dir))
+    return table.read_commits([table.write(exported)])
+
+
 def win_history_range(spark: SparkSession, data_dir: str, since_ms: int = 0) -> DataFrame:
     """Read each user's stored wins from a time on, oldest first.
 
@@ -166,3 +194,11 @@ def lateness_allowance_sweep(spark: SparkSession, data_dir: str, policy: Policy
     A longer wait loses less but keeps windows open longer; this is the data for that choice.
     """
     return lateness.losses_by_allowance(read_table(spark, data_dir, "impressions"), policy=policy)
+
+
+def counter_freshness(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Show per hour how many impressions reached their counter within twelve seconds, and how long the others took.
+
+    Only later traffic closes a window, so counters lag most when traffic is thin.
+    """
+    return lateness.freshness_by_hour(read_table(spark, data_dir, "impressions"), policy)

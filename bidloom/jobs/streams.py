@@ -6,15 +6,21 @@ table replayed in consecutive deliveries. To run a job without end, see ``bidloo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.jobs.common import output_folder, read_inventory, read_state
 from bidloom.operators.auction.core import DEFAULT_SEED
 from bidloom.operators.auction.events import results_of
+from bidloom.operators.auction.rules import SECURE_MARKUP, STANDARD_STAGES, Stage
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.inputs import read_table, stream_table
+from bidloom.sources.snapshots import SnapshotCatalog
 from bidloom.streaming.aggregator import ImpressionAggregator
 from bidloom.streaming.auctions import ClosedLoopAuctions, FixedStateAuctions
+from bidloom.streaming.bid_path import BidPath
 from bidloom.streaming.cap_reached import CapReached
 from bidloom.streaming.fail_open import FailOpenRate
 from bidloom.streaming.feedback_loop import FeedbackLoop
@@ -25,19 +31,48 @@ from bidloom.streaming.windows import ClosedWindowCounts
 
 
 def stream_auction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    state_dir: str | None = None,
+    stages: Sequence[Stage] = STANDARD_STAGES,
 ) -> DataFrame:
-    """Auction requests as they stream in, against the inventory and state that were stored at the start.
+    """Auction requests as they stream in, against the inventory and state that were stored at the first start.
 
-    Appends to ``auction_results`` and ``impressions``, whose files are sorted by user, and to
+    Appends to ``auction_results`` and ``impressions``, which are sharded and sorted by user, and to
     ``rejected_requests``.
     """
-    folder = output_folder(spark, output_dir)
-    job = FixedStateAuctions(read_inventory(spark, data_dir), read_state(spark, data_dir), folder, seed)
+    inventory, state = read_inventory(spark, data_dir), read_state(spark, data_dir, state_dir)
+    job = FixedStateAuctions(inventory, state, output_folder(spark, output_dir), seed, stages)
     job.drain(stream_table(spark, data_dir, "bid_requests"))
     return results_of(job.results.read())
 
 
+def stream_bid_path(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    state_dir: str | None = None,
+    snapshot_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    stages: Sequence[Stage] = (*STANDARD_STAGES, SECURE_MARKUP),
+) -> DataFrame:
+    """Answer posted bodies as they stream in, and emit each auction's events as keyed binary frames.
+
+    Serves from the snapshots published in ``snapshot_dir``; if there is none yet, the stored inventory becomes the
+    first. Appends to ``responses``, ``frames``, ``auction_results`` and ``rejected_bodies``.
+    """
+    folder = output_folder(spark, output_dir)
+    catalog = SnapshotCatalog(spark, snapshot_dir or f"{folder}/snapshots")
+    if not catalog.versions.commits():
+        catalog.publish(read_inventory(spark, data_dir).snapshot())
+    job = BidPath(catalog, partial(read_state, spark, data_dir, state_dir), folder, stages, seed, checkpoint_dir)
+    job.drain(stream_table(spark, data_dir, "request_bodies"))
+    return job.summary()
+
+
 def stream_closed_loop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY, batches: int = 2
 ) -> DataFrame:
@@ -47,7 +82,7 @@ def stream_closed_loop(
     """
     job = ClosedLoopAuctions(read_inventory(spark, data_dir), output_folder(spark, output_dir), policy)
     replay(job, read_table(spark, data_dir, "bid_requests"), "ts_millis", batches)
-    return job.impressions.read().drop("arrived_ms")
+    return job.impressions.read().drop("arrived_ms", "shard")
 
 
 def live_feedback_loop(
@@ -55,8 +90,8 @@ def live_feedback_loop(
 ) -> DataFrame:
     """Run the auction and the aggregator as two streams that share tables, and return the auction results.
 
-    State starts from the stored entries. Each batch of requests sees the wins of the batches before it, so
-    more batches enforce caps more tightly.
+    State starts from the stored entries. A win counts against the user's requests from the moment that it
+    becomes visible, so the number of batches doesn't change the result.
     """
     entries = read_table(spark, data_dir, "state_entries")
     loop = FeedbackLoop(read_inventory(spark, data_dir), entries, output_folder(spark, output_dir), policy)
@@ -141,11 +176,11 @@ def stream_fill_rate(spark: SparkSession, data_dir: str, output_dir: str | None
     """Maintain ``fill_rate``, with a row for the minute before every fifth second."""
     job = TrailingFillRate(spark, output_folder(spark, output_dir))
     job.drain(stream_table(spark, data_dir, "auction_results"))
-    return job.table.read()
+    return job.table.read().drop("event_date")
 
 
 def stream_requests_by_outcome(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain ``requests_by_outcome``, the number and duration of traced requests per minute."""
     job = RequestsByOutcome(spark, output_folder(spark, output_dir))
     job.drain(stream_table(spark, data_dir, "trace_spans"))
-    return job.table.read()
+    return job.table.read().drop("event_date")

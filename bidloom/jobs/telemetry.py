@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.operators.telemetry import latency, panels, series, traces
-from bidloom.sources.inputs import read_table
+from bidloom.sources.inputs import read_table, read_tables
 
 
 def dashboard_latency_panels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +92,15 @@ def lookup_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_budget_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the lookups that time budgets of 1 to 32 ms would cut off, and the mean wait.
 
-    A tighter budget answers bids sooner but lets more auctions run without caps.
+    A tighter budget answers bids sooner but lets more auctions run without caps. Calls that timed out
+    under the deployed 8 ms count as unknown at longer budgets, unless their server span tells.
     """
     return latency.timeouts_by_budget(read_table(spark, data_dir, "trace_spans"))
+
+
+def load_capacity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how errors, fills and slow requests change as the auctions per minute double, and when lookups fail.
+
+    The band in which the tail leaves its targets is the load that the servers can take.
+    """
+    return latency.latency_by_load(*read_tables(spark, data_dir, "auction_results", "trace_spans"))

@@ -17,6 +17,7 @@ from bidloom.functions.money import revenue
 from bidloom.operators.auction.core import DEFAULT_SEED, SIZE, Auction, each_offer, one_offer_per_campaign, seeded_draw
 from bidloom.operators.auction.enrichment import with_state
 from bidloom.operators.auction.rules import BLOCKING, CAPS_AND_SEPARATION, FLOOR, STATE_FREE_STAGES
+from bidloom.operators.auction.shelves import descending, top_bid
 from bidloom.operators.inventory.snapshot import Inventory
 from bidloom.operators.requests.slots import slot_size
 from bidloom.operators.state.user_state import UserState
@@ -25,15 +26,14 @@ from bidloom.plans.skew import lookup_join
 FLOOR_PERCENTS = (0, 50, 75, 100, 125, 150, 200)
 BID_PERCENTS = (50, 100, 125, 150, 200)
 
+# Begins with the best two bids that pass the standard stages.
+_BEST_BIDS = descending(f"transform(slice({FLOOR.survivors}, 1, 2), at -> offer_bid_price[at])")
+
 
 def _clears(bid: str, floor: str) -> str:
     return f"({floor} <= 0 OR {bid} >= {floor})"
 
 
-def _with_second_bid(auction: Auction, slots: DataFrame) -> DataFrame:
-    return auction.screen(slots).selectExpr("*", f"{auction.shelves.second_bid(FLOOR.survivors)} AS second_bid")
-
-
 def loss_reasons(slots: DataFrame, inventory: Inventory) -> DataFrame:
     """Per active campaign, the auctions that it entered, by what became of it."""
     fates = ["capped", "separated", "below_floor", "outbid", "top_bid"]
@@ -63,10 +63,10 @@ def bid_landscape(slots: DataFrame, inventory: Inventory, percents: Sequence[int
             count_if({eligible} AND rival_bid < {bid}) AS sole_wins,
             count_if({eligible} AND rival_bid = {bid}) AS tied)"""
 
-    screened = _with_second_bid(Auction(one_offer_per_campaign(inventory.offers())), slots)
+    screened = Auction(one_offer_per_campaign(inventory.offers())).screen_with(slots, best=_BEST_BIDS)
     trials = (
         each_offer(screened, CAPS_AND_SEPARATION.survivors)
-        .withColumn("rival_bid", F.expr("coalesce(if(bid_price = top_bid, second_bid, top_bid), double('-inf'))"))
+        .withColumn("rival_bid", F.expr("coalesce(get(best, int(bid_price = get(best, 0))), double('-inf'))"))
         .groupBy("campaign_id")
         .agg(F.expr(f"array({', '.join(map(trial, percents))}) AS trials"))
     )
@@ -88,7 +88,7 @@ def floor_scenarios(slots: DataFrame, offers: DataFrame, percents: Sequence[int]
     auction = Auction(offers, (BLOCKING, CAPS_AND_SEPARATION))
     price = F.expr(f"if({_clears('top_bid', 'bidfloor * (floor_percent / 100)')}, top_bid, NULL)")
     return (
-        auction.shelves.one_per_slot(auction.screen(slots))
+        auction.summarize(slots, top_bid=auction.top_bid)
         .select(slot_size().alias("slot_size"), "bidfloor", "top_bid")
         .withColumn("floor_percent", F.explode(F.lit(list(percents))))
         .withColumn("price", price)
@@ -110,16 +110,16 @@ def slot_yield(slots: DataFrame, offers: DataFrame) -> DataFrame:
         "capped_or_separated": outcomes.NBR_CAPPED_OR_SEPARATED,
         "below_floor": outcomes.NBR_BELOW_FLOOR,
     }
-    auction = Auction(one_offer_per_campaign(offers))
     return (
-        auction.shelves.one_per_slot(auction.decide(_with_second_bid(auction, slots)))
+        Auction(one_offer_per_campaign(offers))
+        .run(slots, best=_BEST_BIDS)
         .groupBy(F.col("site.id").alias("site_id"), "tagid")
         .agg(
             F.count("*").alias("requests"),
-            F.count("top_bid").alias("fills"),
+            F.count("winner_price").alias("fills"),
             *(F.count_if(F.col("nbr") == nbr).alias(name) for name, nbr in reasons.items()),
-            revenue("top_bid").alias("revenue"),
-            F.expr("avg(top_bid - second_bid) AS avg_margin"),
+            revenue("winner_price").alias("revenue"),
+            F.expr("avg(winner_price - get(best, 1)) AS avg_margin"),
         )
     )
 
@@ -127,15 +127,17 @@ def slot_yield(slots: DataFrame, offers: DataFrame) -> DataFrame:
 def tie_shares(slots: DataFrame, offers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per creative that ever had the top bid, its wins against those that an even draw would give."""
     auction = Auction(offers, draw=seeded_draw(seed))
-    decided = auction.decide(auction.screen(slots)).withColumn("tied", F.expr(auction.shelves.count("leaders")))
+    leading = descending("array(struct(page_bid, array_size(leaders) AS offers))")
+    tied = "aggregate(filter(leading, page -> page.page_bid = winner.page_bid), 0, (sum, page) -> sum + page.offers)"
+    decided = auction.screen_with(slots, winner=auction.winner(), leading=leading).withColumn("tied", F.expr(tied))
     return (
-        each_offer(decided, "leaders")
+        each_offer(decided, "if(page_bid = winner.page_bid, leaders, NULL)")
         .groupBy("creative_id", "campaign_id")
         .agg(
             F.count("*").alias("top_requests"),
             F.expr("count_if(tied = 1) AS sole_wins"),
             F.expr("sum(1 / tied) AS expected_wins"),
-            F.expr("count_if(creative_id = winner_creative_id) AS wins"),
+            F.expr("count_if(creative_id = winner.creative_id) AS wins"),
         )
     )
 
@@ -148,9 +150,8 @@ def outage_effect(slots: DataFrame, inventory: Inventory, state: UserState) -> D
     """
     auction = Auction(inventory.offers(), (*STATE_FREE_STAGES, CAPS_AND_SEPARATION))
     enforced = with_state(slots.withColumn("fail_open", F.col("user_id") == ""), state, inventory.campaigns)
-    screened = auction.screen(enforced).withColumn("open_bid", F.expr(auction.shelves.top_bid(FLOOR.survivors)))
     return (
-        auction.shelves.one_per_slot(screened)
+        auction.summarize(enforced, open_bid=top_bid(FLOOR.survivors), top_bid=auction.top_bid)
         .groupBy(floor_to(F.col("ts_millis"), HOUR_MS).alias("hour_ms"))
         .agg(
             F.count("*").alias("requests"),

@@ -1,30 +1,30 @@
 """Auctions whose own wins raise the counters and history that later auctions see.
 
-Only the wins have to be found in order. Once they are known, every request is auctioned in parallel
-against the state that they imply, exactly as in a replay against an impression log. To find them,
-Spark turns each request into a ballot, its possible winners in order, and ``feedback`` walks through
-each user's ballots.
+Only the wins have to be found in order. Spark turns each request into a ballot, its possible winners in
+order, and ``feedback`` walks through each user's ballots and reports what is restricted at each moment.
+Every request is then auctioned in parallel against those restrictions.
 
 No task walks through more than a set number of one user's requests. A heavier user is settled in
-passes: each skips ahead to the next moment at which a win is possible at all, then takes a bounded
-stretch from there. Requests of one moment see the same state, so a crowded moment is shared among
-tasks. Heavy users soon have every category in their history, and so most of their traffic is skipped.
+passes: each looks a bounded way ahead for the next moment at which a win is possible at all, then takes
+a bounded stretch from there. Requests of one moment see the same state, so a crowded moment is shared
+among tasks. Heavy users soon have every category in their history, and so most of their traffic is skipped.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.operators.auction import feedback
 from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_draw
-from bidloom.operators.auction.point_in_time import Timelines, with_state_as_of
-from bidloom.operators.auction.rules import FLOOR, STATE_FREE_STAGES
-from bidloom.operators.auction.shelves import for_offer
-from bidloom.operators.state.counters import in_windows, rolling_timeline, running_counters
-from bidloom.operators.state.history import MEMBER, category_timeline
+from bidloom.operators.auction.enrichment import RESTRICTIONS, failing_open
+from bidloom.operators.auction.rules import BLOCKING, CAPS_AND_SEPARATION, FLOOR, STATE_FREE_STAGES, ZERO_CAP, ListRule
+from bidloom.operators.auction.shelves import descending, for_offer
+from bidloom.operators.state.counters import in_windows, running_counters
+from bidloom.operators.state.history import MEMBER
+from bidloom.operators.state.user_state import UserState
 from bidloom.plans.skew import lookup_join
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.settings import HOT_KEY_ROWS
@@ -35,9 +35,60 @@ WINS = "user_id string, campaign_id string, category string, window_end_ms bigin
 # A pass has a fixed cost, so stretches double with each, up to this multiple of the hot-key limit.
 _LONGEST_STRETCH = 16
 
+_BEFORE_ALL, _NO_CAP = f"{-1 << 62}L", f"{1 << 62}L"
+
+# Campaigns and categories travel as 64-bit hashes of their names.
+_CAMPAIGN_CODE, _CATEGORY_CODE = "xxhash64(campaign_id)", "xxhash64(category)"
+_CODED_RESTRICTIONS = replace(
+    CAPS_AND_SEPARATION,
+    rules=(
+        ZERO_CAP,
+        ListRule("capped", "campaign_code", "capped_campaigns", derived_as=_CAMPAIGN_CODE),
+        ListRule("separated", "category_code", "recent_categories", derived_as=_CATEGORY_CODE),
+    ),
+)
+_CHOICE = f"""
+    struct({_CAMPAIGN_CODE} AS campaign, {_CATEGORY_CODE} AS category, coalesce(frequency_cap, {_NO_CAP}) AS cap)
+"""
+
+
+def wins_in(impressions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Impressions counted per user, campaign, category and window (schema ``WINS``)."""
+    return in_windows(impressions, policy).groupBy(*MEMBER, "window_end_ms").agg(F.count("*").alias("added"))
+
+
+def carry_over(wins: DataFrame, now_ms: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The fewest rows that give requests from ``now_ms`` on the same state as ``wins`` would."""
+    end = F.col("window_end_ms")
+    wins = wins.groupBy(*MEMBER, end).agg(F.sum("added").alias("added"))
+    visible = policy.visible_from(end) <= now_ms
+    in_history = end > F.max(end).over(Window.partitionBy("user_id")) - policy.history_ms
+    condensed = (
+        running_counters(wins.where(visible), policy)
+        .groupBy(*MEMBER)
+        .agg(F.max(end).alias("window_end_ms"), F.max_by("counter", end).alias("added"))
+        .withColumn("matters", in_history | (policy.expiry(end) >= now_ms))
+    )
+    return condensed.where("matters").drop("matters").unionByName(wins.where(~visible))
+
 
-def _per_window(wins: DataFrame) -> DataFrame:
-    return wins.groupBy(*MEMBER, "window_end_ms").agg(F.sum("added").alias("added"))
+def _steps(rows: DataFrame, kind: int, moment: str, at_ms: str, choices: str, added: str = "1L") -> DataFrame:
+    """Rows as steps of a walk; the arguments are SQL expressions."""
+    named = {"moment": moment, "kind": kind, "at_ms": at_ms, "added": added, "choices": choices}
+    return rows.selectExpr("user_id", *(f"{value} AS {name}" for name, value in named.items()))
+
+
+def _ballots(rows: DataFrame, choices: str = "choices") -> DataFrame:
+    return _steps(rows, feedback.BALLOT, "moment", "window_end_ms", choices)
+
+
+def _in_walking_order(steps: DataFrame, shard: str = "0L") -> DataFrame:
+    return (
+        steps.withColumn("shard", F.expr(shard))
+        .select(*feedback.STEP, *(F.col("choices")[name].alias(name) for name in feedback.CHOICE))
+        .repartition("user_id", "shard")
+        .sortWithinPartitions("user_id", "shard", "moment", "kind")
+    )
 
 
 class ClosedLoop:
@@ -46,96 +97,97 @@ class ClosedLoop:
     def __init__(self, offers: DataFrame, policy: Policy = DEFAULT_POLICY, seed: int = DEFAULT_SEED) -> None:
         self.policy = policy
         draw = seeded_draw(seed, per="request_id")
-        choice = F.to_json(F.struct("campaign_id", "category", "frequency_cap"))
-        self._ranking = Auction(offers.withColumn("choice", choice), STATE_FREE_STAGES, draw, carry=["choice"])
-        self._auction = Auction(offers, draw=draw)
-        self._caps = offers.selectExpr("campaign_id AS id", "frequency_cap").distinct()
+        self._ranking = Auction(offers.withColumn("choice", F.expr(_CHOICE)), STATE_FREE_STAGES, draw, carry=["choice"])
+        self._auction = Auction(offers, (BLOCKING, _CODED_RESTRICTIONS, FLOOR), draw)
+        self._caps = offers.select("campaign_id", "frequency_cap").distinct()
         self._task_rows = HOT_KEY_ROWS.of(offers.sparkSession)
-
-    def settle(self, slots: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """The wins per user, campaign and window (schema ``WINS``), including any ``earlier`` ones."""
-        slots = in_windows(slots, self.policy).withColumn("moment", self.policy.moment(F.col("ts_millis")))
-        known = self._unconditional_wins(slots.where("fail_open"))
-        if earlier is not None:
-            known = known.unionByName(earlier)
-
-        enforced = slots.where("NOT fail_open")
-        heavy = enforced.groupBy("user_id").count().where(F.col("count") > self._task_rows).select("user_id")
+        self._walk = feedback.Walk(policy.disorder_ms, policy.cap_window_ms, policy.history_ms)
+
+    def run(self, slots: DataFrame, earlier: DataFrame | None = None, stored: UserState | None = None) -> DataFrame:
+        """The decision on every slot.
+
+        State starts from ``stored``, whose counters have an ``expires_ms`` and whose history has a ``score_ms``.
+        On top of it come the ``earlier`` wins (schema ``WINS``) and those of the slots, each once it is visible.
+        """
+        timed = self._with_moments(in_windows(slots, self.policy), stored)
+        wins = self._unconditional_wins(timed.where("fail_open"))
+        given = self._given(wins if earlier is None else wins.unionByName(earlier), stored)
+
+        enforced = timed.where("NOT fail_open")
+        users = enforced.groupBy("user_id").count()
+        given = given.join(users, "user_id", "left_semi")
+        heavy = users.where(F.col("count") > self._task_rows).select("user_id")
         if not heavy.isEmpty():
-            heavy, known = materialize(heavy, "heavy-users"), materialize(known, "wins")
+            heavy, given = materialize(heavy, "heavy-users"), materialize(given, "given")
             theirs = lookup_join(enforced, heavy, ["user_id"], "left_semi")
-            settled = self._settle_in_passes(theirs, known.join(heavy, "user_id", "left_semi"))
-            known = settled.unionByName(known.join(heavy, "user_id", "left_anti"))
+            given = given.unionByName(self._settle_in_passes(theirs, given.join(heavy, "user_id", "left_semi")))
             enforced = lookup_join(enforced, heavy, ["user_id"], "left_anti")
 
-        one_shard = {"shard": F.lit(0)}
-        won = self._play(self._ballots(enforced).withColumns(one_shard), known.withColumns(one_shard))
-        return materialize(_per_window(known.unionByName(won.drop("moment"))), "wins")
-
-    def decide(self, slots: DataFrame, wins: DataFrame) -> DataFrame:
-        """The decision on every slot, given the settled wins."""
-        timelines = Timelines(rolling_timeline(wins, self.policy), category_timeline(wins, self.policy), self.policy)
-        return self._auction.run(with_state_as_of(slots, timelines, self._caps))
-
-    def carry_over(self, wins: DataFrame, now_ms: int) -> DataFrame:
-        """The fewest rows that give requests from ``now_ms`` on the same state as ``wins`` would."""
-        end = F.col("window_end_ms")
-        visible = self.policy.visible_from(end) <= now_ms
-        in_history = end > F.max(end).over(Window.partitionBy("user_id")) - self.policy.history_ms
-        condensed = (
-            running_counters(wins.where(visible), self.policy)
-            .groupBy(*MEMBER)
-            .agg(F.max(end).alias("window_end_ms"), F.max_by("counter", end).alias("added"))
-            .withColumn("matters", in_history | (self.policy.expiry(end) >= now_ms))
-        )
-        return condensed.where("matters").drop("matters").unionByName(wins.where(~visible))
-
-    def _ballots(self, slots: DataFrame) -> DataFrame:
-        """Per slot, the ``choices`` that only user state could stop, in the order in which they would win."""
-        shelves = self._ranking.shelves
+        steps = _in_walking_order(given.unionByName(_ballots(self._with_choices(enforced))))
+        found = steps.mapInArrow(self._walk.restrictions, feedback.RESTRICTIONS)
+        restricted = lookup_join(timed, materialize(found, "restrictions"), ["user_id", "moment"])
+        return self._auction.run(failing_open(restricted, RESTRICTIONS))
+
+    def _with_moments(self, slots: DataFrame, stored: UserState | None) -> DataFrame:
+        """A stored counter may expire at any time, and so begins a moment of its own for its user."""
+        moment = self.policy.moment(F.col("ts_millis"))
+        if stored is None:
+            return slots.withColumn("moment", moment)
+        lapse = F.col("expires_ms") + 1
+        off_beat = stored.counters.where(self.policy.moment(lapse) != lapse)
+        lapses = off_beat.groupBy("user_id").agg(F.collect_set(lapse).alias("lapses"))
+        moment = F.greatest(moment, F.expr("array_max(filter(lapses, lapse -> lapse <= ts_millis))"))
+        return materialize(lookup_join(slots, lapses, ["user_id"]).withColumn("moment", moment).drop("lapses"))
+
+    def _given(self, wins: DataFrame, stored: UserState | None) -> DataFrame:
+        """The steps that don't depend on the walk."""
+
+        def with_caps(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, self._caps, ["campaign_id"], spread_by="user_id")
+
+        choice = f"array({_CHOICE})"
+        steps = self._known_wins(with_caps(wins), "window_end_ms", choice)
+        if stored is None:
+            return steps
+        counters = with_caps(stored.counters).withColumn("category", F.lit(""))
+        history = stored.history.withColumn("frequency_cap", F.lit(0))
+        counters = _steps(counters, feedback.STORED_COUNTER, _BEFORE_ALL, "expires_ms", choice, "counter")
+        history = _steps(history, feedback.STORED_WIN, _BEFORE_ALL, "score_ms", choice)
+        return steps.unionByName(counters).unionByName(history)
+
+    def _known_wins(self, wins: DataFrame, window_end: str, choice: str) -> DataFrame:
+        return _steps(wins, feedback.KNOWN_WIN, f"{window_end} - {self.policy.window_ms}", window_end, choice, "added")
+
+    def _with_choices(self, slots: DataFrame) -> DataFrame:
+        """Add the campaigns that only user state could stop, in the order in which they would win."""
         ranked = for_offer(f"struct({{bid_price}}, {self._ranking.draw}, {{choice}} AS choice)")
-        choices = shelves.descending(f"transform({FLOOR.survivors}, at -> {ranked})")
-        screened = self._ranking.screen(slots).selectExpr("*", f"coalesce({choices}.choice, array()) AS choices")
-        return shelves.one_per_slot(screened).select(*slots.columns, "choices")
+        return self._ranking.summarize(
+            slots, ranked=descending(f"transform({FLOOR.survivors}, at -> {ranked})")
+        ).selectExpr(*slots.columns, "coalesce(array_distinct(ranked.choice), array()) AS choices")
 
     def _unconditional_wins(self, slots: DataFrame) -> DataFrame:
         winner = [F.col(f"winner_{name}").alias(name) for name in ("campaign_id", "category")]
         decided = self._ranking.run(slots).groupBy("user_id", *winner, "window_end_ms")
         return decided.agg(F.count("winner_price").alias("added")).where("added > 0")
 
-    def _play(self, ballots: DataFrame, known: DataFrame) -> DataFrame:
-        policy = self.policy
-        given = known.withColumn("moment", F.col("window_end_ms") - policy.window_ms)
-        play = partial(feedback.play, timing=(policy.disorder_ms, policy.cap_window_ms, policy.history_ms))
-        return (
-            ballots.withColumn("added", F.lit(0))
-            .unionByName(given, allowMissingColumns=True)
-            .select(*feedback.INPUT_COLUMNS)
-            .repartition("user_id", "shard")
-            .sortWithinPartitions("user_id", "shard", "moment")
-            .mapInPandas(play, feedback.OUTPUT_SCHEMA)
-            .withColumn("added", F.lit(1))
-        )
-
-    def _settle_in_passes(self, slots: DataFrame, wins: DataFrame) -> DataFrame:
-        """These heavy users' known ``wins`` plus those of their slots."""
-        ahead = moments = materialize(self._moments(slots), "moments")
-        task_rows = self._task_rows
+    def _settle_in_passes(self, slots: DataFrame, given: DataFrame) -> DataFrame:
+        """Steps that stand in for these heavy users' slots: their wins, and one empty ballot per moment."""
+        moments = materialize(self._moments(slots), "moments")
+        won, task_rows = given.limit(0), self._task_rows
+        ahead = moments.where(f"place <= {task_rows}")
         while True:
-            stretches = materialize(self._next_stretches(ahead, wins, task_rows), "stretches")
-            first, last = stretches.agg(F.min("first"), F.max("last")).first()
-            if first is None:
-                return wins
-            # The time filter reaches the scan, so a pass reads only the part of the log that it settles.
-            timely = slots.where(F.col("ts_millis").between(first, last + self.policy.window_ms))
-            due = lookup_join(timely, stretches, ["user_id"], "inner").where("moment BETWEEN first AND last")
-            won = self._play(
-                self._ballots(due).withColumn("shard", F.pmod(F.xxhash64("record_id"), "shards")),
-                wins.join(stretches, "user_id").withColumn("shard", F.expr("explode(sequence(0L, shards - 1))")),
-            )
-            wins = materialize(_per_window(wins.unionByName(won.drop("moment"))), "wins")
-            ahead = moments.join(stretches, "user_id").where("moment > last").select(*moments.columns)
+            known = given.unionByName(won)
+            stretches = materialize(self._next_stretches(ahead, known, task_rows), "stretches")
+            users, first, last = stretches.agg(F.count("*"), F.min("first"), F.max("last")).first()
+            if not users:
+                return won.unionByName(_ballots(moments, "slice(choices, 1, 0)"))
+            if first is not None:
+                # The time filter reaches the scan, so a pass reads only the part of the log that it settles.
+                timely = slots.where(F.col("ts_millis").between(first, last + self.policy.window_ms))
+                won = materialize(won.unionByName(self._wins_in_stretches(timely, stretches.dropna(), known)), "wins")
             task_rows = min(2 * task_rows, _LONGEST_STRETCH * self._task_rows)
+            ahead = moments.join(stretches.select("user_id", "done"), "user_id")
+            ahead = ahead.where(f"place - done BETWEEN 1 AND {task_rows}").drop("done")
 
     def _moments(self, slots: DataFrame) -> DataFrame:
         """Per user and moment, one ballot with all choices. It wins exactly if any of the real ``ballots`` does."""
@@ -143,20 +195,37 @@ class ClosedLoop:
         offered = f"transform({FLOOR.survivors}, at -> offer_choice[at])"
         return (
             self._ranking.screen(slots)
-            .selectExpr(*moment, f"posexplode_outer({offered}) AS (place, choice)")
+            .selectExpr(*moment, f"posexplode_outer({offered}) AS (rank, choice)")
             .groupBy(*moment)
-            .agg(F.collect_set("choice").alias("choices"), F.expr("count_if(place = 0) AS ballots"))
+            .agg(F.collect_set("choice").alias("choices"), F.expr("count_if(rank = 0) AS ballots"))
+            .withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy("moment")))
         )
 
-    def _next_stretches(self, moments: DataFrame, known: DataFrame, task_rows: int) -> DataFrame:
-        """Per user who can still win: the first and last moment to settle next, and in how many shards."""
-        one_shard = {"shard": F.lit(0)}
-        trial = self._play(moments.withColumns(one_shard), known.withColumns(one_shard))
+    def _next_stretches(self, ahead: DataFrame, known: DataFrame, task_rows: int) -> DataFrame:
+        """Per user: the ``first`` moment ahead that can win, or null, and how far and in how many shards to settle."""
+        trial = _in_walking_order(known.unionByName(_ballots(ahead))).mapInArrow(self._walk.wins, feedback.WINS)
         return (
-            moments.join(trial.groupBy("user_id").agg(F.min("moment").alias("first")), "user_id")
-            .where("moment >= first")
+            ahead.join(trial.groupBy("user_id").agg(F.min("moment").alias("first")), "user_id", "left")
+            .where("first IS NULL OR moment >= first")
             .withColumn("load", F.sum("ballots").over(Window.partitionBy("user_id").orderBy("moment")))
-            .where(f"moment = first OR load <= {task_rows}")
+            .where(f"first IS NULL OR moment = first OR load <= {task_rows}")
             .groupBy("user_id", "first")
-            .agg(F.max("moment").alias("last"), F.ceil(F.max("load") / task_rows).alias("shards"))
+            .agg(
+                F.max("moment").alias("last"),
+                F.max("place").alias("done"),
+                F.ceil(F.max("load") / task_rows).alias("shards"),
+            )
+        )
+
+    def _wins_in_stretches(self, slots: DataFrame, stretches: DataFrame, known: DataFrame) -> DataFrame:
+        """Equal ballots of a moment are merged into one with a count. Every shard gets the user's known steps."""
+        due = lookup_join(slots, stretches, ["user_id"], "inner").where("moment BETWEEN first AND last")
+        ballots = _ballots(self._with_choices(due))
+        merged = ballots.groupBy(*ballots.drop("added").columns).agg(F.count_if(F.size("choices") > 0).alias("added"))
+        steps = lookup_join(
+            known.unionByName(merged.where("added > 0")), stretches, ["user_id"], "inner", spread_by="choices"
         )
+        shards = f"if(kind = {feedback.BALLOT}, array(pmod(xxhash64(choices), shards)), sequence(0L, shards - 1))"
+        wins = _in_walking_order(steps, f"explode({shards})").mapInArrow(self._walk.wins, feedback.WINS)
+        per_window = wins.groupBy("user_id", "at_ms", *feedback.CHOICE).agg(F.sum("added").alias("added"))
+        return self._known_wins(per_window, "at_ms", f"array(struct({', '.join(feedback.CHOICE)}))")

@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 
 from bidloom import outcomes
 from bidloom.operators.auction.rules import STANDARD_STAGES, ListRule, Rule, Stage
-from bidloom.operators.auction.shelves import Shelves, for_offer, offer_columns_in, positions_with
+from bidloom.operators.auction.shelves import (
+    Shelves,
+    Summary,
+    count,
+    for_offer,
+    offer_columns_in,
+    positions_with,
+    top_bid,
+)
 from bidloom.plans.sizing import use_all_cores
 
 DEFAULT_SEED = 42
 SIZE = ("width", "height")
 OFFER_COLUMNS = ("creative_id", "campaign_id", "advertiser_domain", "category", "bid_price", "frequency_cap")
 
+_WINNER = ("campaign_id", "creative_id", "category")
+
 
 def seeded_draw(seed: int = DEFAULT_SEED, per: str = "record_id") -> str:
     """An even and repeatable choice among equal bids: the MD5 of ``seed|per|creative_id``."""
@@ -54,56 +64,66 @@ class Auction:
         derived = {rule.attribute: F.expr(rule.derived_as) for rule in self._listed if rule.derived_as}
         self.shelves = Shelves(offers.withColumns(derived), keys, columns, [rule.attribute for rule in self._listed])
 
+    @property
+    def top_bid(self) -> Summary:
+        """The highest bid that passes all stages."""
+        return top_bid(self.steps[-1])
+
     def screen(self, slots: DataFrame) -> DataFrame:
-        """Per slot and shelf page: the offers, the positions left after each step, and the slot's ``top_bid``."""
+        """Per slot and shelf page: the offers, the positions left after each step, and the page's ``leaders``."""
         listed = [f"{positions_with(rule.attribute, rule.listed)} AS {name}" for rule, name in self._listed.items()]
         rows = self.shelves.attach(use_all_cores(slots, "record_id")).selectExpr("*", *listed)
         for stage, entering in zip(self.stages, self.steps):
             rows = rows.selectExpr("*", f"{self._survivors(stage, entering)} AS {stage.survivors}")
-        return rows.selectExpr("*", f"{self.shelves.top_bid(self.steps[-1])} AS top_bid")
-
-    def decide(self, screened: DataFrame) -> DataFrame:
-        """Add the funnel, the outcome, the positions of the ``leaders`` at the top bid, and the winner."""
-        winner = ("creative_id", "campaign_id", "category")
-        ticket = for_offer(f"struct({self.draw}, " + ", ".join(f"{{{name}}} AS {name}" for name in winner) + ")")
+        leaders = f"filter({self.steps[-1]}, at -> offer_bid_price[at] = page_bid) AS leaders"
+        return rows.selectExpr("*", f"{self.top_bid.on_page} AS page_bid").selectExpr("*", leaders)
+
+    def summarize(self, slots: DataFrame, **summaries: Summary) -> DataFrame:
+        """One row per slot: its own columns and these summaries of its screened pages."""
+        return self.shelves.per_slot(self.screen(slots), slots.columns, **summaries)
+
+    def screen_with(self, slots: DataFrame, **summaries: Summary) -> DataFrame:
+        """``screen`` with the slot's summaries on every page. Screening twice costs less than shuffling pages."""
+        if self.shelves.paged:
+            return self.screen(self.summarize(slots, **summaries))
+        return self.screen(slots).selectExpr("*", *(f"{value} AS {name}" for name, (value, _) in summaries.items()))
+
+    def winner(self) -> Summary:
+        """A struct with the winner's creative_id, campaign_id and category."""
+        named = ", ".join(f"{{{name}}} AS {name}" for name in _WINNER)
+        return Summary(for_offer(f"array_max(transform(leaders, at -> struct(page_bid, {self.draw}, {named})))"))
+
+    def run(self, slots: DataFrame, **summaries: Summary) -> DataFrame:
+        """One decision per slot: its own columns, the outcome, the winner, the funnel and any further summaries."""
+        funnel = {f"candidates_{step}": count(step) for step in self.steps}
         endings = [Stage("size", (), outcomes.NO_FILL_BLOCKING, outcomes.NBR_NO_CREATIVE), *self.stages]
-        emptied = {f"WHEN candidates_{step} = 0 THEN": stage for step, stage in zip(self.steps, endings)}
+        emptied = {f"WHEN {candidates} = 0 THEN": stage for candidates, stage in zip(funnel, endings)}
         outcome = " ".join(f"{when} '{stage.outcome}'" for when, stage in emptied.items())
         nbr = " ".join(f"{when} {stage.nbr}" for when, stage in emptied.items())
-        return (
-            screened.selectExpr("*", f"filter({self.steps[-1]}, at -> offer_bid_price[at] = top_bid) AS leaders")
-            .selectExpr(
-                "*",
-                f"{self.shelves.over_pages('max', f'array_max(transform(leaders, at -> {ticket}))')} AS ticket",
-                *(f"{self.shelves.count(step)} AS candidates_{step}" for step in self.steps),
-            )
-            .selectExpr(
-                "*",
-                f"CASE {outcome} ELSE '{outcomes.FILLED}' END AS outcome",
-                f"CASE {nbr} END AS nbr",
-                *(f"ticket.{name} AS winner_{name}" for name in winner),
-                "top_bid AS winner_price",
-            )
-        )
-
-    def run(self, slots: DataFrame) -> DataFrame:
-        """One decision per slot: its own columns, the outcome, the winner and the funnel."""
-        return self.shelves.one_per_slot(self.decide(self.screen(slots))).selectExpr(
+        return self.summarize(slots, winner=self.winner(), winner_price=self.top_bid, **funnel, **summaries).selectExpr(
             *slots.columns,
-            "outcome",
-            "nbr",
-            "winner_campaign_id",
-            "winner_creative_id",
-            "winner_category",
+            f"CASE {outcome} ELSE '{outcomes.FILLED}' END AS outcome",
+            f"CASE {nbr} END AS nbr",
+            *(f"winner.{name} AS winner_{name}" for name in _WINNER),
             "winner_price",
-            *(f"candidates_{step}" for step in self.steps),
+            *funnel,
+            *summaries,
         )
 
+    def run_for_events(self, slots: DataFrame) -> DataFrame:
+        """``run`` with the four counts that a result records. A standard stage that is left out drops nothing."""
+        decisions, logged = self.run(slots), outcomes.FUNNEL_COLUMNS
+        for before, name in zip(logged, logged[1:]):
+            if name not in decisions.columns:
+                decisions = decisions.withColumn(name, F.col(before))
+        return decisions
+
     def trace(self, slots: DataFrame) -> DataFrame:
         """One row per slot and candidate. ``fate`` names the first rule that dropped it, else outbid or top_bid."""
         fates = [F.when(F.expr(self._drops(rule)), rule.fate) for stage in self.stages for rule in stage.rules]
         fate = F.coalesce(*fates, F.expr("if(bid_price < top_bid, 'outbid', 'top_bid')")).alias("fate")
-        return each_offer(self.screen(slots), "initial").select("record_id", *OFFER_COLUMNS, "top_bid", fate)
+        candidates = each_offer(self.screen_with(slots, top_bid=self.top_bid), "initial")
+        return candidates.select("record_id", *OFFER_COLUMNS, "top_bid", fate)
 
     def _drops(self, rule: Rule | ListRule) -> str:
         if isinstance(rule, ListRule):

@@ -2,23 +2,29 @@
 
 Spark has already matched, filtered and ranked each request's candidates. What remains is to take the
 first that the user's earlier wins allow. Rows stream through; only one user's counters are held.
+Campaigns and categories are integer codes.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import sys
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
-INPUT_COLUMNS = ("user_id", "shard", "moment", "window_end_ms", "choices", "campaign_id", "category", "added")
-OUTPUT_COLUMNS = ("user_id", "campaign_id", "category", "window_end_ms", "moment")
-OUTPUT_SCHEMA = "user_id string, campaign_id string, category string, window_end_ms bigint, moment bigint"
+# A step's kind. Within a moment, steps are taken in this order.
+STORED_COUNTER, STORED_WIN, KNOWN_WIN, BALLOT = range(4)
+
+# A ballot lists its choices in the three arrays; the other kinds have one element in each. ``at_ms`` is the
+# end of the window in which a win falls, or a stored counter's expiry. ``added`` counts requests or wins.
+CHOICE = ("campaign", "category", "cap")
+STEP = ("user_id", "shard", "moment", "kind", "at_ms", "added")
+
+WINS = "user_id string, moment bigint, at_ms bigint, added bigint, campaign bigint, category bigint, cap bigint"
+RESTRICTIONS = "user_id string, moment bigint, capped_campaigns array<bigint>, recent_categories array<bigint>"
 
 # Tasks receive this module's code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,44 +37,79 @@ class _Exposure:
         self.disorder_ms, self.cap_window_ms, self.history_ms = disorder_ms, cap_window_ms, history_ms
         self.hidden = deque()
         self.counters = {}
-        self.last_written = {}
-        self.trimmed_through = -math.inf
+        self.capped_until = {}
+        self.recent = {}
 
-    def add(self, window_end: int, campaign: str, category: str, wins: int) -> None:
-        self.hidden.append((window_end + self.disorder_ms, campaign, category, wins))
+    def set_counter(self, campaign: int, cap: int, count: int, expiry: float) -> None:
+        self.counters[campaign] = count, expiry
+        if count >= cap:
+            self.capped_until[campaign] = expiry
 
-    def counter(self, campaign: str, now: int) -> int:
-        count, expiry = self.counters.get(campaign, (0, now))
-        return count if now <= expiry else 0
+    def remember(self, category: int, window_end: int) -> None:
+        self.recent[category] = max(window_end, self.recent.get(category, window_end))
 
     def advance(self, now: int) -> None:
-        while self.hidden and self.hidden[0][0] <= now:
-            written, campaign, category, wins = self.hidden.popleft()
-            self.counters[campaign] = (self.counter(campaign, written) + wins, written + self.cap_window_ms)
-            self.last_written[category] = written
-            self.trimmed_through = written - self.history_ms
-
-    def allows(self, campaign: str, category: str, cap: int, now: int) -> bool:
-        return self.last_written.get(category, -math.inf) <= self.trimmed_through and self.counter(campaign, now) < cap
-
-
-def play(batches: Iterator[pd.DataFrame], timing: tuple[int, int, int]) -> Iterator[pd.DataFrame]:
-    """One row per ballot that wins. Input is sorted by user, shard and moment; rows without choices are known wins."""
-    parse = lru_cache(maxsize=1 << 16)(lambda choice: tuple(json.loads(choice).values()))
-    current = exposure = None
-    for batch in batches:
-        wins = []
-        for user, shard, now, window_end, choices, *known in zip(*(batch[name].tolist() for name in INPUT_COLUMNS)):
-            if (user, shard) != current:
-                current, exposure = (user, shard), _Exposure(*timing)
-            exposure.advance(now)
-            if choices is None:
-                exposure.add(window_end, *known)
+        while self.hidden and (written := self.hidden[0][0] + self.disorder_ms) <= now:
+            window_end, wins, campaign, category, cap = self.hidden.popleft()
+            count, expiry = self.counters.get(campaign, (0, written))
+            self.set_counter(campaign, cap, wins + (count if written <= expiry else 0), written + self.cap_window_ms)
+            self.remember(category, window_end)
+            self.recent = {code: end for code, end in self.recent.items() if end > window_end - self.history_ms}
+        self.capped_until = {code: expiry for code, expiry in self.capped_until.items() if now <= expiry}
+
+
+class Walk:
+    """Takes steps sorted by user, shard, moment and kind."""
+
+    def __init__(self, disorder_ms: int, cap_window_ms: int, history_ms: int) -> None:
+        self._timing = disorder_ms, cap_window_ms, history_ms
+        self._walker = self._now = self._reported = self._exposure = None
+
+    def wins(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per ballot that wins."""
+        for batch in batches:
+            rows = [(*ballot, *won) for *ballot, won in self._ballots(batch) if won]
+            yield from _as_batch(rows, [pa.string(), *[pa.int64()] * 6])
+
+    def restrictions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per user and moment with a ballot, unless nothing is restricted then."""
+        for batch in batches:
+            rows = []
+            for user, now, *_ in self._ballots(batch):
+                capped, recent = self._exposure.capped_until, self._exposure.recent
+                if (capped or recent) and self._reported != (user, now):
+                    self._reported = user, now
+                    rows.append((user, now, list(capped), list(recent)))
+            yield from _as_batch(rows, [pa.string(), pa.int64(), *[pa.list_(pa.int64())] * 2])
+
+    def _ballots(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Each ballot's user, moment, window end, count and winning choice, if any."""
+        offsets = batch[CHOICE[0]].offsets.to_pylist()
+        values = [memoryview(batch[name].values.to_numpy()) for name in CHOICE]
+        steps = zip(*(batch[name].to_pylist() for name in STEP), offsets, offsets[1:])
+        for user, shard, now, kind, at_ms, added, first, last in steps:
+            if (user, shard) != self._walker:
+                self._walker, self._now, self._exposure = (user, shard), now, _Exposure(*self._timing)
+            exposure, choices = self._exposure, zip(*(column[first:last] for column in values))
+            if now != self._now:
+                self._now = now
+                exposure.advance(now)
+            if kind == BALLOT:
+                capped, recent = exposure.capped_until, exposure.recent
+                won = next((choice for choice in choices if choice[0] not in capped and choice[1] not in recent), None)
+                if won:
+                    exposure.hidden.append((at_ms, added, *won))
+                yield user, now, at_ms, added, won
                 continue
-            for campaign, category, cap in map(parse, choices):
-                if exposure.allows(campaign, category, cap, now):
-                    exposure.add(window_end, campaign, category, 1)
-                    wins.append((user, campaign, category, window_end, now))
-                    break
-        if wins:
-            yield pd.DataFrame(wins, columns=OUTPUT_COLUMNS)
+            campaign, category, cap = next(choices)
+            if kind == KNOWN_WIN:
+                exposure.hidden.append((at_ms, added, campaign, category, cap))
+            elif kind == STORED_WIN:
+                exposure.remember(category, at_ms)
+            else:
+                exposure.set_counter(campaign, cap, added, math.inf if at_ms is None else at_ms)
+
+
+def _as_batch(rows: list[tuple], types: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
+    if rows:
+        yield pa.record_batch(list(map(pa.array, zip(*rows), types)), [str(at) for at in range(len(types))])

@@ -3,7 +3,7 @@
 A shelf holds the offers of one banner size, best bid first, as one array ``offer_NAME`` per column,
 with an index from attribute values to positions. Sets of candidates are then small arrays of
 positions, and an auction needs neither a row per candidate nor a shuffle. A size with too many offers
-is cut into pages, whose partial results are combined per slot.
+is cut into pages. Each is reduced to a few values where it meets the slot, and only those are shuffled.
 
 Functions and methods that return text return SQL expressions.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from string import Formatter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,26 @@ def positions_with(attribute: str, values: str) -> str:
     return f"coalesce(flatten(transform(CAST({values} AS array<string>), value -> {found})), array())"
 
 
+class Summary(NamedTuple):
+    """A value per slot: an expression over one page, and the aggregate that merges the pages' ``{}``."""
+
+    on_page: str
+    merge: str = "max({})"
+
+
+def count(positions: str) -> Summary:
+    return Summary(f"coalesce(array_size({positions}), 0)", "int(sum({}))")
+
+
+def top_bid(positions: str) -> Summary:
+    return Summary(f"get(offer_bid_price, get({positions}, 0))")
+
+
+def descending(values: str) -> Summary:
+    """The elements of an array over all pages, greatest first."""
+    return Summary(f"sort_array({values}, false)", "sort_array(flatten(collect_list({})), false)")
+
+
 class Shelves:
     """The ``columns`` of ``offers``, grouped by ``keys`` and indexed by the ``indexed`` ones."""
 
@@ -90,28 +111,11 @@ class Shelves:
             return slots.join(F.broadcast(self._pages), self._keys, "left")
         return lookup_join(slots, self._pages, self._keys)
 
-    def over_pages(self, aggregate: str, value: str) -> str:
-        """The sum, min or max of a value over all pages of the slot's shelf."""
-        return f"{aggregate}({value}) OVER (PARTITION BY record_id)" if self.paged else value
-
-    def count(self, positions: str) -> str:
-        return f"int({self.over_pages('sum', f'coalesce(array_size({positions}), 0)')})"
-
-    def top_bid(self, positions: str) -> str:
-        return self.over_pages("max", f"get(offer_bid_price, get({positions}, 0))")
-
-    def second_bid(self, positions: str) -> str:
-        if not self.paged:
-            return f"get(offer_bid_price, get({positions}, 1))"
-        return f"get({self.descending(f'transform(slice({positions}, 1, 2), at -> offer_bid_price[at])')}, 1)"
-
-    def descending(self, values: str) -> str:
-        """The elements of an array over all pages of the slot's shelf, greatest first."""
-        gathered = f"flatten({self.over_pages('collect_list', values)})" if self.paged else values
-        return f"sort_array({gathered}, false)"
-
-    def one_per_slot(self, rows: DataFrame) -> DataFrame:
-        """Keep one page's row per slot, once everything needed from the others has been combined."""
+    def per_slot(self, pages: DataFrame, slot_columns: Sequence[str], **summaries: Summary) -> DataFrame:
+        """Reduce the rows of ``attach`` to one per slot, with its own columns and these summaries."""
+        partial = pages.selectExpr(*slot_columns, *(f"{value} AS {name}" for name, (value, _) in summaries.items()))
         if not self.paged:
-            return rows
-        return rows.selectExpr("*", f"page <=> {self.over_pages('min', 'page')} AS is_first").where("is_first")
+            return partial
+        kept = [F.first(name).alias(name) for name in slot_columns if name != "record_id"]
+        merged = [F.expr(merge.format(name)).alias(name) for name, (_, merge) in summaries.items()]
+        return partial.groupBy("record_id").agg(*kept, *merged).select(*partial.columns)

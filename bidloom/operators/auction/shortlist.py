@@ -5,6 +5,8 @@ advertisers of each category, and the best categories. Whatever is cut from a gr
 by a stand-in that bids as much as the best of it and has only the attributes that the group shares.
 A stand-in therefore gets at least as far as any offer behind it. A slot whose result rests on a
 real offer is settled; the few others are auctioned again on a longer shortlist.
+
+That gives the price. The winner is then drawn among all offers of the slot's size at that price.
 """
 
 from __future__ import annotations
@@ -23,13 +25,14 @@ from bidloom.operators.auction.core import (
     one_offer_per_campaign,
     seeded_draw,
 )
-from bidloom.operators.auction.enrichment import with_state
+from bidloom.operators.auction.enrichment import RESTRICTIONS, with_state
+from bidloom.operators.auction.shelves import Summary
 from bidloom.operators.state.user_state import UserState
 from bidloom.sources.scratch import materialize
 
 _CATEGORIES_PER_DEPTH = 16
 _DEPTH_GROWTH = 8
-_SLOT_COLUMNS = ("user_id", *SIZE, "bidfloor", "bcat", "badv", "fail_open")
+_SLOT_COLUMNS = ("record_id", *SIZE, "bidfloor", "bcat", "badv", *RESTRICTIONS)
 _WINNER_COLUMNS = ("record_id", "nbr", "winner_campaign_id", "winner_creative_id", "winner_price")
 
 
@@ -66,32 +69,39 @@ def shortlist(offers: DataFrame, depth: int) -> DataFrame:
     return _best_of(categories, [], depth * _CATEGORIES_PER_DEPTH).select(*SIZE, F.inline("offers"))
 
 
-def _attempt(slots: DataFrame, shown: DataFrame, state: UserState, seed: int) -> DataFrame:
-    """Each slot's winner on this shortlist; ``unsettled`` holds the slot again if a stand-in decided."""
-    auction = Auction(shown, draw=f"struct({{creative_id}} IS NOT NULL, {seeded_draw(seed)})")
-    caps = shown.selectExpr("campaign_id AS id", "frequency_cap").dropna().distinct()
-    decided = auction.decide(auction.screen(with_state(slots, state, caps)))
+def _attempt(slots: DataFrame, shown: DataFrame) -> DataFrame:
+    """Each slot's no-bid reason or price on this shortlist. It is ``settled`` if a real offer got as far as any."""
+    auction = Auction(shown)
 
-    last_standing = " ".join(f"WHEN candidates_{step} > 0 THEN {step}" for step in reversed(auction.steps[:-1]))
-    witnesses = f"CASE WHEN nbr IS NULL THEN leaders {last_standing} END"
-    has_real = f"coalesce(exists({witnesses}, at -> offer_creative_id[at] IS NOT NULL), true)"
-    judged = decided.withColumn("settled", F.expr(auction.shelves.over_pages("max", has_real)))
-    unsettled = F.when(~F.col("settled"), F.struct(*_SLOT_COLUMNS))
-    return auction.shelves.one_per_slot(judged).select(*_WINNER_COLUMNS, unsettled.alias("unsettled"))
+    def reach(depth: int, positions: str) -> str:
+        real = f"exists({positions}, at -> offer_creative_id[at] IS NOT NULL)"
+        return f"WHEN size({positions}) > 0 THEN named_struct('depth', {depth}, 'bid', page_bid, 'real', {real})"
 
+    steps = [*auction.steps[:-1], "leaders"]
+    farthest = Summary(f"CASE {' '.join(reversed([reach(*step) for step in enumerate(steps)]))} END")
+    return auction.run(slots, farthest=farthest).selectExpr(
+        *_SLOT_COLUMNS, "nbr", "winner_price AS price", "coalesce(farthest.real, true) AS settled"
+    )
 
-def find_winners(
-    slots: DataFrame, offers: DataFrame, state: UserState, seed: int = DEFAULT_SEED, depth: int = 3
-) -> DataFrame:
-    """Each slot's no-bid reason or winner under the standard stages.
 
-    Reasons and prices are those of the full auction. Ties are drawn among the shortlisted offers.
-    """
+def _prices(slots: DataFrame, offers: DataFrame, depth: int) -> DataFrame:
     settled = []
     while True:
-        attempt = materialize(_attempt(slots, materialize(shortlist(offers, depth), "shortlist"), state, seed))
-        settled.append(attempt.where("unsettled IS NULL").select(*_WINNER_COLUMNS))
-        slots = attempt.where("unsettled IS NOT NULL").select("record_id", "unsettled.*")
+        attempt = materialize(_attempt(slots, materialize(shortlist(offers, depth), "shortlist")), "attempt")
+        settled.append(attempt.where("settled"))
+        slots = attempt.where("NOT settled").select(*_SLOT_COLUMNS)
         if slots.isEmpty():
             return reduce(DataFrame.unionByName, settled)
         depth *= _DEPTH_GROWTH
+
+
+def find_winners(
+    slots: DataFrame, offers: DataFrame, state: UserState, seed: int = DEFAULT_SEED, depth: int = 3
+) -> DataFrame:
+    """Each slot's no-bid reason or winner under the standard stages, exactly as the full auction would find them."""
+    offers = materialize(offers.select(*SIZE, *OFFER_COLUMNS), "offers")
+    caps = offers.selectExpr("campaign_id AS id", "frequency_cap").distinct()
+    priced = _prices(with_state(slots, state, caps).select(*_SLOT_COLUMNS), offers, depth)
+    ties = Auction(offers.withColumn("price", F.col("bid_price")), draw=seeded_draw(seed), keys=(*SIZE, "price"))
+    winners = ties.run(priced.where("nbr IS NULL").drop("nbr")).select(*_WINNER_COLUMNS)
+    return winners.unionByName(priced.where("nbr IS NOT NULL").select("record_id", "nbr"), allowMissingColumns=True)

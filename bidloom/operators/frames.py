@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions import avro
@@ -22,6 +22,14 @@ IMPRESSION_FIELDS = {
     "ts_millis": "long",
 }
 
+SCHEMA = "topic string, record_id bigint, arrived_ms bigint, msg_key string, shard int, payload binary"
+SHARD_ORDER = ("topic", "shard", "msg_key", "arrived_ms", "record_id")
+
+
+def user_shard() -> Column:
+    """The shard of a topic that holds all events of the row's ``user_id``."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(SHARDS)).cast("int").alias("shard")
+
 
 def _header(schema_id: int) -> str:
     return f"X'00{schema_id:08X}'"
@@ -33,7 +41,7 @@ def _frames(events: DataFrame, topic: str, schema_id: int, fields: list[str]) ->
         "record_id",
         "arrived_ms",
         F.col("user_id").alias("msg_key"),
-        F.pmod(F.xxhash64("user_id"), F.lit(SHARDS)).cast("int").alias("shard"),
+        user_shard(),
         F.expr(f"concat({_header(schema_id)}, {', '.join(fields)}) AS payload"),
     )
 
@@ -62,7 +70,7 @@ def in_shard_order(frames: DataFrame) -> DataFrame:
 
     The ranges are cut by row count, so neither a shard nor a heavy user is left to a single task.
     """
-    return frames.orderBy("topic", "shard", "msg_key", "arrived_ms", "record_id")
+    return frames.orderBy(*SHARD_ORDER)
 
 
 def decode_impressions(frames: DataFrame) -> DataFrame:

@@ -20,14 +20,20 @@ from bidloom.policy import DEFAULT_POLICY, Policy
 MEMBER = ("user_id", "campaign_id", "category")
 
 
-def trimmed_history(wins: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The latest window end (``score_ms``) of each member that the user's last write left in place."""
+def trimmed_history(wins: DataFrame, policy: Policy = DEFAULT_POLICY, stored: DataFrame | None = None) -> DataFrame:
+    """The latest window end (``score_ms``) of each member that the user's last write left in place.
+
+    The wins are written over ``stored`` rows of the same form. A user without wins keeps all of those.
+    """
+    members = wins.selectExpr(*MEMBER, "window_end_ms AS score_ms", "window_end_ms AS written")
+    if stored is not None:
+        members = members.unionByName(stored, allowMissingColumns=True)
     return (
-        wins.groupBy(*MEMBER)
-        .agg(F.max("window_end_ms").alias("score_ms"))
-        .withColumn("_latest", F.max("score_ms").over(Window.partitionBy("user_id")))
-        .where(F.col("score_ms") > F.col("_latest") - policy.history_ms)
-        .drop("_latest")
+        members.groupBy(*MEMBER)
+        .agg(F.max("score_ms").alias("score_ms"), F.max("written").alias("written"))
+        .withColumn("written", F.max("written").over(Window.partitionBy("user_id")))
+        .where(f"written IS NULL OR score_ms > written - {policy.history_ms}")
+        .drop("written")
     )
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.clock import DAY_MS, floor_to
+from bidloom.functions.clock import DAY_MS, HOUR_MS, floor_to
 from bidloom.operators.state.counters import PAIR, in_windows
 from bidloom.plans.records import once
 from bidloom.plans.running import with_preceding
@@ -44,14 +44,40 @@ def _closing_arrivals(impressions: DataFrame, policy: Policy, allowances: dict[s
     return closings.select("window_end_ms", *allowances)
 
 
+def _with_closings(impressions: DataFrame, policy: Policy, allowances: dict[str, int]) -> DataFrame:
+    closings = materialize(_closing_arrivals(impressions, policy, allowances), "window-closings")
+    return lookup_join(in_windows(impressions, policy), closings, ["window_end_ms"])
+
+
 def mark_late(impressions: DataFrame, policy: Policy = DEFAULT_POLICY, **allowances: int) -> DataFrame:
     """Add ``window_end_ms`` and, per ``name=allowance_ms``, whether the row came after its window closed."""
-    closings = materialize(_closing_arrivals(impressions, policy, allowances), "window-closings")
-    return lookup_join(in_windows(impressions, policy), closings, ["window_end_ms"]).withColumns(
+    return _with_closings(impressions, policy, allowances).withColumns(
         {name: F.expr(f"coalesce({_ARRIVAL} > {name}, false)") for name in allowances}
     )
 
 
+def freshness_by_hour(impressions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per hour, how long impressions took to reach their counters, against the target of one window plus the disorder.
+
+    A window is written when an arrival shows that its time is up, so in quiet hours it waits. An impression is
+    ``pending`` while nothing has fired its window, and a late one that is still accepted counts as it arrives.
+    """
+    timed = _with_closings(impressions, policy, {"fired": policy.disorder_ms, "closed": policy.allowance_ms})
+    fate = f"CASE WHEN {_ARRIVAL} > closed THEN 'dropped' WHEN fired IS NULL THEN 'pending' ELSE 'counted' END"
+    delay = F.expr("if(fate = 'counted', greatest(fired.arrived_ms, arrived_ms) - ts_millis, NULL) AS delay")
+    hour = floor_to(F.col("ts_millis"), HOUR_MS).alias("hour_ms")
+    return (
+        once(timed.withColumn("fate", F.expr(fate)), hour, "fate", delay)
+        .groupBy("hour_ms")
+        .agg(
+            *(F.count_if(F.col("fate") == name).alias(name) for name in ("counted", "dropped", "pending")),
+            F.count_if(F.col("delay") <= policy.window_ms + policy.disorder_ms).alias("within_target"),
+            F.avg("delay").alias("avg_delay_ms"),
+            F.max("delay").alias("max_delay_ms"),
+        )
+    )
+
+
 def late_windows(impressions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The windows with late or dropped impressions.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions import store_keys
 from bidloom.functions.numbers import parse_counter
 from bidloom.functions.store_keys import COUNTER_PREFIX, HISTORY_PREFIX
-from bidloom.operators.state.counters import in_windows, live_counters
-from bidloom.operators.state.history import MEMBER, trimmed_history
+from bidloom.operators.state.counters import counter_writes, in_windows, live_counters, merge_counters
+from bidloom.operators.state.history import MEMBER, merge_history, trimmed_history
 from bidloom.operators.state.user_state import UserState
 from bidloom.policy import DEFAULT_POLICY, Policy
 
@@ -34,11 +34,15 @@ def stored_members(entries: DataFrame) -> DataFrame:
     )
 
 
+def _by_score(members: Column) -> Column:
+    """A list of members by ascending score, then by name."""
+    return F.sort_array(F.transform(members, lambda won: F.struct(won["score"], won.alias("won"))))["won"]
+
+
 def members_by_score(entries: DataFrame, lowest: float = 0.0, highest: float = float("inf")) -> DataFrame:
     """Each user's history members with a score in this range, numbered by ``position`` from the oldest."""
     key = F.col("store_key")
-    in_range = F.filter("members", lambda won: won["score"].between(lowest, highest))
-    ordered = F.sort_array(F.transform(in_range, lambda won: F.struct(won["score"], won.alias("won"))))["won"]
+    ordered = _by_score(F.filter("members", lambda won: won["score"].between(lowest, highest)))
     return (
         entries.where(key.startswith(HISTORY_PREFIX))
         .select(store_keys.after_prefix(key, HISTORY_PREFIX).alias("user_id"), F.posexplode(ordered).alias("at", "won"))
@@ -114,25 +118,28 @@ def itemize(entries: DataFrame) -> DataFrame:
 
 
 def rebuild(impressions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The live counters and trimmed histories that the whole log adds up to, told apart by ``kind``."""
-    counters = live_counters(impressions, policy).withColumns(
+    """The live counters and trimmed histories that the whole log adds up to, as ``keyed_state``."""
+    return keyed_state(live_counters(impressions, policy), trimmed_history(in_windows(impressions, policy), policy))
+
+
+def keyed_state(counters: DataFrame, history: DataFrame) -> DataFrame:
+    """Typed counters and history members in one table with their store keys, told apart by ``kind``."""
+    counters = counters.withColumns(
         {"kind": F.lit("counter"), "category": F.lit(""), "store_key": store_keys.counter_key("user_id", "campaign_id")}
     )
-    history = trimmed_history(in_windows(impressions, policy), policy).withColumns(
-        {"kind": F.lit("history"), "store_key": store_keys.history_key("user_id")}
-    )
+    history = history.withColumns({"kind": F.lit("history"), "store_key": store_keys.history_key("user_id")})
     return counters.unionByName(history, allowMissingColumns=True).select(
         "kind", *MEMBER, "store_key", "counter", "expires_ms", "score_ms"
     )
 
 
 def as_entries(state: DataFrame) -> DataFrame:
-    """The rows of ``rebuild`` as store entries. Pairs whose ids spell the same key share a counter."""
+    """The rows of ``keyed_state`` as store entries. Pairs whose ids spell the same key share a counter."""
     member = F.struct(
         store_keys.history_member("campaign_id", "category").alias("member"),
         F.col("score_ms").cast("double").alias("score"),
     )
-    members = F.sort_array(F.collect_list(F.when(F.col("kind") == "history", member)))
+    members = _by_score(F.collect_list(F.when(F.col("kind") == "history", member)))
     counter = F.least(F.sum("counter"), F.lit(_GREATEST_STORED_COUNTER)).cast("string")
     is_counter = F.col("kind") == "counter"
     return (
@@ -146,11 +153,38 @@ def as_entries(state: DataFrame) -> DataFrame:
     )
 
 
+def entries_of(counters: DataFrame, members: DataFrame) -> DataFrame:
+    """The inverse of ``stored_counters`` and ``stored_members``."""
+    listed = members.groupBy(store_keys.history_key("user_id").alias("store_key")).agg(
+        _by_score(F.collect_list(F.struct("member", "score"))).alias("members")
+    )
+    texts = counters.selectExpr("store_key", "string(counter) AS counter_text", "expires_ms")
+    return texts.unionByName(listed, allowMissingColumns=True)
+
+
+def alive_at(entries: DataFrame, now_ms: Column | int) -> DataFrame:
+    """Readers take every entry as live, so those that have expired must not reach them. A null time expires none."""
+    return entries.where(F.coalesce(F.col("expires_ms") >= now_ms, F.lit(True)))
+
+
+def apply_impressions(entries: DataFrame, impressions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The whole store after these impressions, at the time of the latest. Unwritten entries keep their values."""
+    wins = in_windows(impressions, policy).withColumn("store_key", store_keys.counter_key("user_id", "campaign_id"))
+    stored = stored_counters(entries).withColumn("action", F.lit("kept"))
+    counters = merge_counters(stored, counter_writes(wins, ["store_key"]), ["store_key"], policy)
+    winners_members = stored_members(entries).join(impressions.select("user_id").distinct(), "user_id", "left_semi")
+    written = entries_of(counters.where("action <> 'kept'"), merge_history(winners_members, wins, policy))
+    new = written.select("store_key", F.struct("counter_text", "expires_ms", "members").alias("new"))
+    ordered = _by_score(F.col("members")).alias("members")
+    old = entries.select("store_key", F.struct("counter_text", "expires_ms", ordered).alias("old"))
+    merged = new.join(old, "store_key", "full").selectExpr("store_key", "coalesce(new, old) AS entry")
+    return alive_at(merged.select("store_key", "entry.*"), impressions.agg(F.max("ts_millis")).scalar())
+
+
 def mark_expired(entries: DataFrame, now_ms: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Remove old wins and order members by score; add ``deleted`` and the number of ``members_deleted``."""
     is_history = F.col("store_key").startswith(HISTORY_PREFIX)
     fresh = F.filter("members", lambda won: ~is_history | (won["score"] > now_ms - policy.history_ms))
-    by_score = "sort_array(transform(fresh, won -> struct(won.score, won)))"
     remaining = F.expr("coalesce(array_size(fresh), 0)")
     deleted = F.coalesce(F.col("expires_ms") < now_ms, F.lit(False)) | (is_history & (remaining == 0))
     removed = F.expr("coalesce(array_size(members), 0)") - F.when(deleted, 0).otherwise(remaining)
@@ -158,7 +192,7 @@ def mark_expired(entries: DataFrame, now_ms: int, policy: Policy = DEFAULT_POLIC
         "store_key",
         "counter_text",
         "expires_ms",
-        F.expr(f"{by_score}.won AS members"),
+        _by_score(F.col("fresh")).alias("members"),
         deleted.alias("deleted"),
         removed.alias("members_deleted"),
     )

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from bidloom.functions.clock import HOUR_MS, floor_to, micros_to_millis, utc_date
-from bidloom.plans.records import spans_once
+from bidloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to, micros_to_millis, utc_date
+from bidloom.plans.records import once, spans_once
 from bidloom.plans.running import with_preceding
 from bidloom.plans.skew import lookup_join
 from bidloom.sources.scratch import materialize
@@ -20,6 +20,7 @@ REQUEST_TARGETS_US = {50: 5_000, 95: 15_000, 99: 30_000}
 
 HISTOGRAM_BOUNDS_MS = (1, 5, 10, 25, 50, 100, 250, 500)
 LOOKUP_BUDGETS_MS = (1, 2, 4, 8, 16, 32)
+DEPLOYED_BUDGET_MS = 8
 
 _VALUES_PER_BLOCK = 1 << 16
 
@@ -91,22 +92,72 @@ def hourly_histograms(spans: DataFrame, bounds_ms: Sequence[int] = HISTOGRAM_BOU
     return wide.unpivot(["hour_ms", "span_name", "outcome"], list(counts), "le", "cumulative_count")
 
 
-def timeouts_by_budget(spans: DataFrame, budgets_ms: Sequence[int] = LOOKUP_BUDGETS_MS) -> DataFrame:
-    """Per date and time budget, the lookups whose server alone took longer, and which so would fail open."""
+def timeouts_by_budget(
+    spans: DataFrame, budgets_ms: Sequence[int] = LOOKUP_BUDGETS_MS, deployed_ms: int = DEPLOYED_BUDGET_MS
+) -> DataFrame:
+    """Per date and time budget, the lookups that the client would cut off, and which so would fail open.
+
+    ``errors`` are the calls that fail within the budget for another reason. A call that timed out under the
+    ``deployed_ms`` budget doesn't show how long it would have taken. Under a longer budget its server span decides, if
+    that explains the timeout; otherwise the call is ``unknown``, and the mean wait gives it the whole budget.
+    """
     date = utc_date(micros_to_millis(F.col("start_us"))).alias("event_date")
+    calls = spans_once(spans.where("span_name = 'lookup.client'"), date, "duration_us", "outcome")
+    servers = (
+        spans.where("span_name = 'lookup.server'")
+        .groupBy("trace_id", F.col("parent_span_id").alias("span_id"))
+        .agg(F.max("duration_us").alias("server_us"))
+    )
+    fate = f"""
+        CASE WHEN needed_us > 1000 * budget_ms OR (timed_out AND budget_ms <= {deployed_ms}) THEN 'over_budget'
+             WHEN timed_out AND coalesce(server_us, 0) <= {1000 * deployed_ms} THEN 'unknown'
+             WHEN outcome = 'error' THEN 'errors' END
+    """
     return (
-        spans_once(spans.where("span_name = 'lookup.server'"), date, "duration_us")
+        calls.join(servers, ["trace_id", "span_id"], "left")
+        .withColumn("timed_out", F.expr("outcome <=> 'timeout'"))
+        .withColumn("needed_us", F.expr("if(timed_out, greatest(duration_us, server_us), duration_us)"))
         .withColumn("budget_ms", F.explode(F.lit(list(budgets_ms))))
+        .withColumn("fate", F.expr(fate))
         .groupBy("event_date", "budget_ms")
         .agg(
             F.count("*").alias("lookups"),
-            F.expr("count_if(duration_us > 1000 * budget_ms) AS over_budget"),
-            F.expr("avg(int(duration_us > 1000 * budget_ms)) AS over_budget_share"),
-            F.expr("avg(least(duration_us, 1000 * budget_ms)) AS avg_wait_us"),
+            *(F.count_if(F.col("fate") == name).alias(name) for name in ("errors", "over_budget", "unknown")),
+            F.expr("count_if(fate = 'over_budget') / count(*) AS over_budget_share"),
+            F.expr("avg(if(fate IN ('over_budget', 'unknown'), 1000 * budget_ms, needed_us)) AS avg_wait_us"),
         )
     )
 
 
+def latency_by_load(results: DataFrame, spans: DataFrame) -> DataFrame:
+    """Traced requests by the auctions in their minute, rounded down to a power of two, and by how their lookup went."""
+    bands = (
+        once(results, floor_to(F.col("ts_millis"), MINUTE_MS).alias("minute_ms"))
+        .groupBy("minute_ms")
+        .agg(F.expr("shiftleft(1L, length(bin(count(*))) - 1) AS load_band"))
+    )
+    lookups = (
+        spans.where("span_name = 'lookup.client'")
+        .groupBy("trace_id")
+        .agg(F.expr("if(bool_or(outcome IN ('timeout', 'error')), 'failed', 'ok') AS lookup_state"))
+    )
+    minute = floor_to(micros_to_millis(F.col("start_us")), MINUTE_MS).alias("minute_ms")
+    requests = materialize(spans_once(spans.where("span_name = 'request'"), minute, "outcome", "duration_us"))
+    requests = lookup_join(requests, lookups, ["trace_id"], spread_by="span_id")
+    requests = lookup_join(requests, bands, ["minute_ms"], spread_by="duration_us")
+    requests = materialize(requests.fillna({"load_band": 0, "lookup_state": "none"}).drop("trace_id", "span_id"))
+
+    keys = ["load_band", "lookup_state"]
+    counts = requests.groupBy(*keys).agg(
+        F.count("*").alias("requests"),
+        F.count_distinct("minute_ms").alias("minutes"),
+        F.expr("count_if(outcome = 'filled') AS fills"),
+        F.expr("count_if(outcome = 'error') AS errors"),
+        *(F.expr(f"count_if(duration_us > {us}) AS over_{us // 1000}ms") for us in REQUEST_TARGETS_US.values()),
+    )
+    return counts.join(exact_quantiles(requests, keys, "duration_us", {"p99_us": 0.99}), keys)
+
+
 def cost_per_candidate(spans: DataFrame) -> DataFrame:
     """Per step, the least-squares line of its duration on the number of candidates that it was given."""
     timed = spans.where("candidates_in IS NOT NULL AND outcome IS DISTINCT FROM 'error'")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,24 +11,26 @@ from pyspark.sql import SparkSession
 class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._location = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def names(self) -> list[str]:
-        """What the folder holds, sorted; nothing if it does not exist."""
-        if not self._files.exists(self._location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
-
-    def holds(self, relative_path: str) -> bool:
-        return self._files.exists(self._location.suffix(f"/{relative_path}"))
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a pattern with ``*`` for part of a name, sorted."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = hadoop.FileUtil.stat2Paths(self._files.globStatus(hadoop.Path(f"{literal}/{pattern}")))
+        # One string crosses from the JVM, where asking each entry for its name would take calls by the thousand.
+        listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(found)
+        return sorted(re.findall("/(" + re.escape(pattern).replace(r"\*", "[^/]*?") + ")(?:,|}$)", listed))
 
 
 class OwnFolder(Folder):
     """A folder that this object creates under a new, random name. No other folder is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._files.mkdirs(self._location)
 
     def remove(self) -> None:

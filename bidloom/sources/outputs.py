@@ -1,26 +1,27 @@
 """Output tables that can be written again safely, on plain files.
 
 A table is a folder with one subfolder ``commit=NUMBER-ID`` per write. A commit counts once Spark
-has put its ``_SUCCESS`` marker there, so a write that stops midway is never read. Nothing is
-overwritten or deleted; ``superseded`` tells a clean-up job what is no longer needed. Each table has
-one writer at a time.
+has put its ``_SUCCESS`` marker there, so a write that stops midway is never read, and nothing is
+overwritten. Each table has one writer at a time. It keeps the list of commits in memory and removes
+those of its own that are long superseded; ``superseded`` lists what earlier runs have left.
 """
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidloom.sources.folders import Folder
+from bidloom.sources.folders import Folder, OwnFolder
 from bidloom.sources.inputs import no_rows
 
 _PREFIX = "commit="
-_COMPACTED = "-compacted"
+
+# A superseded commit stays for at least so many further writes, for readers that are still at it.
+GRACE_COMMITS = 16
 
 
 class Table(ABC):
@@ -44,15 +45,21 @@ class Table(ABC):
         self.options = dict(options or {})
         self.columns = StructType.fromDDL(schema).names
         self._folder = Folder(spark, path)
-        self._finished: set[str] = set()
+        self._remembered: dict[int, str] | None = None
+        self._own: dict[int, OwnFolder] = {}
 
     def commits(self, before: int | None = None) -> dict[int, str]:
         """The folder name of each finished commit, by ascending number."""
-        names = [name for name in self._folder.names() if name.startswith(_PREFIX)]
-        self._finished = {name for name in names if name in self._finished or self._folder.holds(f"{name}/_SUCCESS")}
-        found = {int(name.removeprefix(_PREFIX).split("-")[0]): name for name in sorted(self._finished)}
+        found = self._remembered
+        if found is None:
+            names = [marker.partition("/")[0] for marker in self._folder.find(f"{_PREFIX}*/_SUCCESS")]
+            found = {int(name.removeprefix(_PREFIX).split("-")[0]): name for name in names}
         return {number: name for number, name in found.items() if before is None or number < before}
 
+    def refresh(self) -> None:
+        """Look at the folder again, after another writer may have had its turn."""
+        self._remembered = None
+
     def last_number(self) -> int:
         """The number of the latest commit, or -1 if there is none."""
         return max(self.commits(), default=-1)
@@ -65,42 +72,58 @@ class Table(ABC):
             raise ValueError(f"{self.path} is already at commit {last}; it belongs to another checkpoint")
         if number > last:
             self._save(rows, number)
+            if number % GRACE_COMMITS == 0:
+                self.release(self._superseded_before(number - GRACE_COMMITS))
         return number
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, or those that it had before a commit."""
-        return self._load(self._needed(before)).select(*self.columns)
+        return self._load(self._needed(before))
 
     def read_commits(self, numbers: Sequence[int]) -> DataFrame:
         """The rows that these commits wrote."""
         commits = self.commits()
-        return self._load([commits[number] for number in numbers]).select(*self.columns)
+        return self._load([commits[number] for number in numbers])
 
     def superseded(self) -> list[str]:
         """The paths of commits that neither a reader nor a repeat of the latest write will look at."""
-        needed = {*self._needed(None), *self._needed(self.last_number())}
-        return [f"{self.path}/{name}" for name in self.commits().values() if name not in needed]
+        return [f"{self.path}/{name}" for name in self._superseded_before(self.last_number()).values()]
+
+    def release(self, numbers: Iterable[int]) -> None:
+        """Remove those of these commits that this very object has written."""
+        own = self._own.keys() & set(numbers)
+        self._remembered = {number: name for number, name in self.commits().items() if number not in own}
+        for number in own:
+            self._own.pop(number).remove()
 
     @abstractmethod
     def _needed(self, before: int | None) -> list[str]:
-        """The names of the commits that make up the table."""
+        """The commits, or folders within commits, that make up the table."""
+
+    def _superseded_before(self, before: int) -> dict[int, str]:
+        commits = list(self.commits(before).items())[:-1]
+        needed = {folder.partition("/")[0] for folder in self._needed(before)}
+        return {number: name for number, name in commits if name not in needed}
 
-    def _save(self, rows: DataFrame, number: int, suffix: str = "") -> None:
+    def _save(self, rows: DataFrame, number: int) -> None:
+        earlier, folder = self.commits(), OwnFolder(self.spark, self.path, f"{_PREFIX}{number:010d}")
         (
             rows.select(*self.columns)
             .write.format(self.file_format)
             .options(**self.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
-            .save(f"{self.path}/{_PREFIX}{number:010d}-{uuid.uuid4().hex}{suffix}")
+            .save(folder.path, mode="append")
         )
+        self._own[number] = folder
+        self._remembered = {**earlier, number: folder.name}
 
     def _load(self, names: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, commit string"
         if not names:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self.file_format).schema(schema).options(basePath=self.path, **self.options)
-        return reader.load([f"{self.path}/{name}" for name in names])
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.format(self.file_format).schema(f"{self.schema}, commit string")
+        rows = reader.options(basePath=self.path, **self.options).load([f"{self.path}/{name}" for name in names])
+        return rows.select(*self.columns)
 
 
 class SnapshotTable(Table):
@@ -113,11 +136,6 @@ class SnapshotTable(Table):
 class AppendTable(Table):
     """Each commit adds rows."""
 
-    def stream_commit(self, number: int) -> DataFrame:
-        """One commit's files as a stream. A query that resumes on it takes those that it hasn't seen."""
-        reader = self.spark.readStream.format(self.file_format).schema(self.schema).options(**self.options)
-        return reader.load(f"{self.path}/{self.commits()[number]}/part-*")
-
     def insert_absent(self, rows: DataFrame, key: str) -> int:
         """Append the rows whose key the table doesn't have yet."""
         return self.write(rows.join(self.read().select(key), key, "left_anti"))
@@ -126,47 +144,60 @@ class AppendTable(Table):
         return list(self.commits(before).values())
 
 
-class UpsertTable(Table):
-    """Each commit replaces all rows of the keys that it holds and leaves other keys alone.
+class SectionedTable(AppendTable):
+    """Partitioned by a number or date, its ``section``, so that some sections can be read without opening the rest."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, section: str) -> None:
+        super().__init__(spark, path, schema, partition_by=[section])
+        self.section = section
+        self._sections: dict[str, list[str]] = {}
+
+    def sections(self, name: str) -> list[str]:
+        """The ``SECTION=VALUE`` folders of a commit."""
+        if name not in self._sections:
+            # After a restart, one listing serves all commits.
+            names, pattern = ([name], name) if self._sections else (self.commits().values(), f"{_PREFIX}*")
+            found = {commit: [] for commit in names}
+            for commit, section in (path.split("/") for path in self._folder.find(f"{pattern}/{self.section}=*")):
+                found.get(commit, []).append(section)
+            self._sections.update(found)
+        return self._sections[name]
+
+    def read_sections(self, touched: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of the sections that occur in ``touched``."""
+        stored = self._needed(before)
+        values = touched.select(F.col(self.section).cast("string")).distinct().collect() if stored else []
+        wanted = {f"{self.section}={value}" for (value,) in values}
+        return self._load([folder for folder in stored if folder.partition("/")[2] in wanted])
 
-    Once ``compact_after`` commits have piled up, the next one also carries the untouched keys,
-    which bounds the number of commits that a reader merges.
-    """
+    def _needed(self, before: int | None) -> list[str]:
+        return [f"{name}/{section}" for name in self.commits(before).values() for section in self.sections(name)]
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], *, compact_after: int = 32, **layout
-    ) -> None:
-        super().__init__(spark, path, schema, **layout)
+
+class UpsertTable(SectionedTable):
+    """Each commit replaces the rows of the keys that it holds, by writing anew just the sections that they lie in."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, section: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, schema, section)
         self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with ``matching``, only those whose key occurs there."""
-        names = self._needed(before)
-        rows = self._load(names)
-        if matching is not None:
-            rows = self._join_keys(rows, matching, "left_semi")
-        if len(names) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.select(*self.columns)
 
     def _needed(self, before: int | None) -> list[str]:
-        names = list(self.commits(before).values())
-        return names[max((at for at, name in enumerate(names) if name.endswith(_COMPACTED)), default=0) :]
+        return list({folder.partition("/")[2]: folder for folder in super()._needed(before)}.values())
 
-    def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    def _save(self, rows: DataFrame, number: int) -> None:
         key = F.struct(*self.keys).alias("_key")
-        return rows.select("*", key).join(other.select(key).distinct(), "_key", how).drop("_key")
-
-    def _save(self, rows: DataFrame, number: int, suffix: str = "") -> None:
-        if len(self._needed(number)) >= self.compact_after:
-            untouched = self._join_keys(self.read(number), rows, "left_anti")
-            rows, suffix = rows.select(*self.columns).unionByName(untouched), _COMPACTED
-        super()._save(rows, number, suffix)
+        untouched = self.read_sections(rows).select("*", key).join(rows.select(key), "_key", "left_anti")
+        rows = rows.select(*self.columns).unionByName(untouched.drop("_key"))
+        super()._save(rows.hint("rebalance", self.section), number)
 
 
 def publish(rows: DataFrame, path: str, **layout) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what was written."""
     table = SnapshotTable(rows.sparkSession, path, rows.schema.toNullable().toDDL(), **layout)
     return table.read_commits([table.write(rows)])
+
+
+def pin(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` as they were when first pinned at ``path``, also for a job that has been restarted since."""
+    table = SnapshotTable(rows.sparkSession, path, rows.schema.toNullable().toDDL())
+    return table.read_commits([table.write(rows, 0)])

@@ -26,6 +26,7 @@ class SnapshotCatalog:
 
     def publish(self, snapshot: DataFrame, effective_ms: int | None = None) -> int:
         """Store a snapshot under the next version, counted from 1. It is listed only once it is complete."""
+        self._refresh()
         loaded_at_ms = time.time_ns() // 1_000_000
         version = max(self._campaigns.last_number(), 0) + 1
         self._campaigns.write(snapshot.withColumn("inventory_version", F.lit(version)), version)
@@ -42,6 +43,7 @@ class SnapshotCatalog:
 
     def schedule(self, first_ms: int, last_ms: int) -> list[tuple[int, int]]:
         """The (effective_ms, version) in use during this time, in order. The earliest also serves before its time."""
+        self._refresh()
         start = F.col("effective_ms")
         starts = self.versions.read().groupBy(start).agg(F.max("inventory_version").alias("version"))
         opening = starts.agg(F.coalesce(F.max(F.when(start <= first_ms, start)), F.min(start)))
@@ -50,8 +52,22 @@ class SnapshotCatalog:
             raise LookupError(f"no snapshot is listed in {self.versions.path}")
         return sorted(map(tuple, found))
 
+    def assign_versions(self, slots: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The slots with the ``inventory_version`` in effect at their ``ts_millis``, and the versions in question."""
+        first_ms, last_ms = slots.agg(F.min("ts_millis"), F.max("ts_millis")).first()
+        schedule = self.schedule(first_ms or 0, last_ms or 0)
+        later = [F.when(F.col("ts_millis") >= start, version) for start, version in reversed(schedule[1:])]
+        versions = [version for _, version in schedule]
+        return slots.withColumn("inventory_version", F.coalesce(*later, F.lit(versions[0]))), versions
+
     def gauges(self, now_ms: int) -> DataFrame:
         """The size and age of the snapshot that was published last."""
+        self._refresh()
         latest = self.versions.read().orderBy(F.desc("inventory_version")).limit(1)
         age = f"greatest({now_ms} - loaded_at_ms, 0) div 1000 AS age_seconds"
         return latest.selectExpr("inventory_version", "campaigns AS snapshot_size", age)
+
+    def _refresh(self) -> None:
+        """Publishers take turns, so even one that has published may be behind."""
+        self.versions.refresh()
+        self._campaigns.refresh()

@@ -6,18 +6,22 @@ are cut. Here lateness is judged row by row in arrival order, and the result is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidloom.operators.frames import decode_impressions
-from bidloom.operators.state.counters import PAIR, after_update, net_effect, running_counters
+from bidloom.operators.state.counters import PAIR, after_update, counter_writes, net_effect, running_counters
 from bidloom.operators.state.history import MEMBER, trimmed_history
 from bidloom.operators.state.lateness import mark_late
-from bidloom.operators.state.store import itemize
+from bidloom.operators.state.store import alive_at, as_entries, itemize, keyed_state
 from bidloom.operators.state.user_state import UserState
 from bidloom.plans.concurrency import side_by_side
+from bidloom.plans.sizing import input_bytes
 from bidloom.policy import DEFAULT_POLICY, Policy
-from bidloom.sources.outputs import SnapshotTable, UpsertTable
+from bidloom.settings import SMALL_INPUT_BYTES
+from bidloom.sources.outputs import GRACE_COMMITS, AppendTable, SnapshotTable, Table
 from bidloom.streaming.base import StreamJob
 
 # ``settled`` is the counter without the windows that can still be corrected.
@@ -30,22 +34,46 @@ COUNTED = """
     record_id bigint, user_id string, campaign_id string, category string, ts_millis bigint, window_end_ms bigint
 """
 
+# The tables are rewritten once they are at most this many times as large as the impressions that wait for them.
+_REWRITE_RATIO = 4
+
+_NEVER = -(1 << 62)
+
+
+class Progress(NamedTuple):
+    """The state after some micro-batch, and the time by which windows must have ended to be closed then."""
+
+    state: UserState
+    closed_through_ms: int
+
 
 class ImpressionAggregator(StreamJob):
     """Upserts ``counters`` and ``history`` from impressions, or from raw frames that hold them.
 
-    ``counted`` has the impressions that the latest batch worked on. The next batch takes over those
-    whose window is still open: only they can be corrected or delivered again and still be counted.
+    A micro-batch appends the impressions that count to ``counted``, along with the earlier ones whose window is
+    still open: only those can be corrected or delivered again. It reads nothing else. The two tables take over the
+    appended impressions when that is worth rewriting them, which small ones always are, and when the job stops. So the
+    mean cost of a batch follows its own size, not the state's or the stream's age. ``progress`` is always current.
+
+    With ``closed_only``, a window's impressions enter the state only once the window has closed.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY, checkpoint_dir: str | None = None
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        policy: Policy = DEFAULT_POLICY,
+        checkpoint_dir: str | None = None,
+        closed_only: bool = False,
     ) -> None:
         super().__init__(spark, output_dir, checkpoint_dir)
         self.policy = policy
-        self.counters = UpsertTable(spark, f"{output_dir}/counters", COUNTERS, PAIR)
-        self.history = UpsertTable(spark, f"{output_dir}/win_history", HISTORY, ["user_id"])
-        self.counted = SnapshotTable(spark, f"{output_dir}/counted_impressions", COUNTED)
+        self.closed_only = closed_only
+        self.counters = SnapshotTable(spark, f"{output_dir}/counters", COUNTERS)
+        self.history = SnapshotTable(spark, f"{output_dir}/win_history", HISTORY)
+        self.counted = AppendTable(spark, f"{output_dir}/counted_impressions", COUNTED)
+        self._newest: dict[int, int | None] = {}
+        self._bytes_until_upsert = 0
 
     def start_from(self, state_entries: DataFrame) -> None:
         """Take a dump of the store as the starting state, unless the job has one already."""
@@ -64,48 +92,93 @@ class ImpressionAggregator(StreamJob):
         return impressions.select("record_id", "arrived_ms", *MEMBER, "ts_millis")
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        end = F.col("window_end_ms")
-        earlier = self.counted.read(before=number)
-        in_time = mark_late(batch, self.policy, too_late=self.policy.allowance_ms).where("NOT too_late")
-        accepted = earlier.unionByName(in_time.select(*earlier.columns)).where(end > self._closed_through(earlier))
-        self.counted.write(accepted.distinct(), number)
-
-        counted = self.counted.read_commits([number])
+        if number != self.counted.last_number():
+            self._count(batch, number)
+        self._bytes_until_upsert -= _REWRITE_RATIO * input_bytes(self.counted.read_commits([number]))
+        if self._bytes_until_upsert <= 0:
+            self.upsert()
+
+    def drain(self, stream: DataFrame) -> None:
+        super().drain(stream)
+        self.upsert()
+
+    def upsert(self) -> None:
+        """Bring ``counters`` and ``history`` up to date with everything counted."""
+        number = self.counted.last_number()
+        included = min(self.counters.last_number(), self.history.last_number())
+        if included >= number:
+            return
         side_by_side(
             self.spark,
-            lambda: self.counters.write(self._updated_counters(counted, number), number),
-            lambda: self.history.write(self._updated_history(counted, number), number),
+            lambda: self.counters.write(self._counters_at(number), number),
+            lambda: self.history.write(self._history_at(number), number),
         )
+        self.counted.release(self.counted.commits(before=included - GRACE_COMMITS))
+        stored_bytes = input_bytes(self.counters.read()) + input_bytes(self.history.read())
+        self._bytes_until_upsert = stored_bytes - SMALL_INPUT_BYTES.of(self.spark)
+
+    def progress(self) -> Progress:
+        """The state after the latest micro-batch. Expired counters are still in it."""
+        number = max(self.counted.last_number(), 0)
+        return Progress(UserState(self._counters_at(number), self._history_at(number)), self._closed_through(number))
 
     def user_state(self, now_ms: int) -> UserState:
         """The state that an auction reads at this time."""
-        alive = self.counters.read().where(f"expires_ms IS NULL OR expires_ms >= {now_ms}")
-        return UserState(alive, self.history.read())
+        counters, history = self.progress().state
+        return UserState(alive_at(counters, now_ms), history)
+
+    def state_entries(self, now_ms: int) -> DataFrame:
+        """The same in the layout of the key-value store."""
+        return as_entries(keyed_state(*self.user_state(now_ms)))
 
     def summary(self) -> DataFrame:
         """Every counter, expired ones included, and whether its campaign is still in the user's history."""
         last_end = F.col("expires_ms") - (self.policy.disorder_ms + self.policy.cap_window_ms)
         in_history = last_end > F.max(last_end).over(Window.partitionBy("user_id")) - self.policy.history_ms
-        return self.counters.read().select(
+        return self.progress().state.counters.select(
             *PAIR, "counter", last_end.alias("last_window_end_ms"), "expires_ms", in_history.alias("in_history")
         )
 
-    def _closed_through(self, counted: DataFrame) -> int:
-        """Windows that end by this time are closed. The newest impression is always among the counted ones."""
-        newest = counted.agg(F.max("ts_millis")).first()[0]
-        return -(1 << 62) if newest is None else newest - self.policy.allowance_ms
-
-    def _updated_counters(self, counted: DataFrame, number: int) -> DataFrame:
-        writes = counted.groupBy(*PAIR, "window_end_ms").agg(F.count("*").alias("added"))
-        is_closed = F.col("window_end_ms") <= self._closed_through(counted)
+    def _count(self, batch: DataFrame, number: int) -> None:
+        in_time = mark_late(batch, self.policy, too_late=self.policy.allowance_ms).where("NOT too_late")
+        offered = self._latest_counted(number - 1).unionByName(in_time.select(*self.counted.columns))
+        accepted, seen = offered.where(F.col("window_end_ms") > self._closed_through(number - 1)), Observation()
+        self.counted.write(accepted.observe(seen, F.max("ts_millis").alias("newest")), number)
+        self._newest = {number: seen.get.get("newest")}
+
+    def _latest_counted(self, number: int) -> DataFrame:
+        return self.counted.read_commits(list(self.counted.commits(before=number + 1))[-1:])
+
+    def _closed_through(self, number: int) -> int:
+        """The newest impression's window is open, so every commit of ``counted`` holds the newest so far."""
+        known = self._newest
+        if number in known or not self.counted.commits(before=number + 1):
+            newest = known.get(number)
+        else:
+            newest = self._latest_counted(number).agg(F.max("ts_millis")).first()[0]
+        return _NEVER if newest is None else newest - self.policy.allowance_ms
+
+    def _stored_and_waiting(self, table: Table, number: int) -> tuple[DataFrame, DataFrame | None]:
+        """The table as last written up to this commit, and the impressions counted since, if there was a batch."""
+        included = max(table.commits(before=number + 1), default=0)
+        numbers = [later for later in self.counted.commits(before=number + 1) if later > included]
+        waiting = self.counted.read_commits(numbers) if numbers else None
+        if numbers and self.closed_only:
+            waiting = waiting.where(F.col("window_end_ms") <= self._closed_through(number))
+        return table.read(before=included + 1), waiting
+
+    def _counters_at(self, number: int) -> DataFrame:
+        stored, waiting = self._stored_and_waiting(self.counters, number)
+        if waiting is None:
+            return stored
+        is_closed = F.col("window_end_ms") <= self._closed_through(number)
         updates = (
-            running_counters(writes, self.policy)
+            running_counters(counter_writes(waiting), self.policy)
             .groupBy(*PAIR)
             .agg(net_effect(F.lit(True)).alias("all_writes"), net_effect(is_closed).alias("closed_writes"))
         )
-        stored = self.counters.read(before=number, matching=counted).select(*PAIR, "settled")
         return (
-            updates.join(stored, list(PAIR), "left")
+            updates.join(stored.select(*PAIR, "settled"), list(PAIR), "full")
             .select(
                 *PAIR,
                 after_update(F.col("settled"), F.col("all_writes"), self.policy).alias("current"),
@@ -114,6 +187,8 @@ class ImpressionAggregator(StreamJob):
             .select(*PAIR, "current.*", "settled")
         )
 
-    def _updated_history(self, counted: DataFrame, number: int) -> DataFrame:
-        stored = self.history.read(before=number, matching=counted).withColumnRenamed("score_ms", "window_end_ms")
-        return trimmed_history(stored.unionByName(counted.select(*stored.columns)), self.policy)
+    def _history_at(self, number: int) -> DataFrame:
+        stored, waiting = self._stored_and_waiting(self.history, number)
+        if waiting is None:
+            return stored
+        return trimmed_history(waiting, self.policy, stored)

@@ -3,35 +3,49 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.operators.auction.closed_loop import WINS, ClosedLoop
+from bidloom.operators.auction.closed_loop import WINS, ClosedLoop, carry_over, wins_in
 from bidloom.operators.auction.core import DEFAULT_SEED, SIZE, Auction, seeded_draw
 from bidloom.operators.auction.enrichment import restrictions, with_restrictions, without_state
 from bidloom.operators.auction.events import STORED_RESULTS, impressions_of
+from bidloom.operators.auction.rules import STANDARD_STAGES, Stage
+from bidloom.operators.frames import user_shard
 from bidloom.operators.inventory.snapshot import Inventory, offers_in
 from bidloom.operators.requests.slots import first_slots, without_slot
 from bidloom.operators.state.user_state import UserState
 from bidloom.plans.concurrency import side_by_side
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources import schemas
-from bidloom.sources.outputs import AppendTable, SnapshotTable
+from bidloom.sources.outputs import AppendTable, SnapshotTable, pin
 from bidloom.sources.scratch import materialize
 from bidloom.sources.snapshots import SnapshotCatalog
 from bidloom.streaming.base import StreamJob
 
 
+def _by_user(events: DataFrame) -> DataFrame:
+    return events.select("*", user_shard()).sortWithinPartitions("shard", "user_id", "ts_millis")
+
+
+def loop_slots(slots: DataFrame) -> DataFrame:
+    """Slots stored for a closed loop, each of whose passes would otherwise decode the whole micro-batch again."""
+    return materialize(slots.drop("site", "device", "usr"), "slots")
+
+
 class AuctionStream(StreamJob):
-    """Appends ``results``, ``impressions`` and the ``rejects`` that have no imp."""
+    """Appends ``results`` and ``impressions``, in a folder per shard of users, and the ``rejects`` that have no imp."""
 
     results_schema = STORED_RESULTS
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.results = AppendTable(spark, f"{output_dir}/auction_results", self.results_schema)
-        self.impressions = AppendTable(spark, f"{output_dir}/impressions", schemas.IMPRESSIONS)
+        self.results, self.impressions = (
+            AppendTable(spark, f"{output_dir}/{name}", f"{schema}, shard int", partition_by=["shard"])
+            for name, schema in (("auction_results", self.results_schema), ("impressions", schemas.IMPRESSIONS))
+        )
         self.rejects = AppendTable(spark, f"{output_dir}/rejected_requests", schemas.BID_REQUESTS)
 
     @abstractmethod
@@ -46,21 +60,32 @@ class AuctionStream(StreamJob):
         )
 
     def _write_events(self, decisions: DataFrame, number: int) -> None:
-        self.results.write(decisions.sortWithinPartitions("user_id", "ts_millis"), number)
+        self.results.write(_by_user(decisions), number)
         # Taken from the written results, impressions agree with them even if a retry would decide otherwise.
-        self.impressions.write(impressions_of(self.results.read_commits([number])), number)
+        self.impressions.write(_by_user(impressions_of(self.results.read_commits([number]))), number)
 
 
 class FixedStateAuctions(AuctionStream):
-    """Auctions against the inventory and user state as they are when the job is created."""
+    """Auctions against the inventory and user state as they were at the job's first start, also after a restart."""
 
-    def __init__(self, inventory: Inventory, state: UserState, output_dir: str, seed: int = DEFAULT_SEED) -> None:
+    def __init__(
+        self,
+        inventory: Inventory,
+        state: UserState,
+        output_dir: str,
+        seed: int = DEFAULT_SEED,
+        stages: Sequence[Stage] = STANDARD_STAGES,
+    ) -> None:
         super().__init__(inventory.campaigns.sparkSession, output_dir)
-        self._auction = Auction(materialize(inventory.offers(), "offers"), draw=seeded_draw(seed))
-        self._restrictions = materialize(restrictions(state, inventory.campaigns), "restrictions")
+        offers, self._restrictions = side_by_side(
+            self.spark,
+            lambda: pin(inventory.offers(), f"{output_dir}/starting_offers"),
+            lambda: pin(restrictions(state, inventory.campaigns), f"{output_dir}/starting_restrictions"),
+        )
+        self._auction = Auction(offers, stages, seeded_draw(seed))
 
     def decide(self, slots: DataFrame, number: int) -> DataFrame:
-        return self._auction.run(with_restrictions(slots, self._restrictions))
+        return self._auction.run_for_events(with_restrictions(slots, self._restrictions))
 
 
 class ClosedLoopAuctions(AuctionStream):
@@ -71,20 +96,18 @@ class ClosedLoopAuctions(AuctionStream):
     ) -> None:
         super().__init__(inventory.campaigns.sparkSession, output_dir)
         self.carried_wins = SnapshotTable(self.spark, f"{output_dir}/carried_wins", WINS)
-        self._loop = ClosedLoop(materialize(inventory.offers(), "offers"), policy, seed)
+        self._loop = ClosedLoop(pin(inventory.offers(), f"{output_dir}/starting_offers"), policy, seed)
 
     def decide(self, slots: DataFrame, number: int) -> DataFrame:
-        # The loop makes several passes, and each would decode all of the batch's columns again.
-        slots = materialize(slots.drop("site", "device", "usr"), "slots")
-        wins = self._loop.settle(slots, self.carried_wins.read(before=number))
-        decisions, _ = side_by_side(
-            self.spark, lambda: self._loop.decide(slots, wins), lambda: self._carry_over(slots, wins, number)
-        )
-        return decisions
+        return self._loop.run(loop_slots(slots), self.carried_wins.read(before=number))
 
-    def _carry_over(self, slots: DataFrame, wins: DataFrame, number: int) -> None:
-        now_ms = slots.agg(F.max("ts_millis")).first()[0]
-        self.carried_wins.write(wins if now_ms is None else self._loop.carry_over(wins, now_ms), number)
+    def commit(self, batch: DataFrame, number: int) -> None:
+        super().commit(batch, number)
+        policy = self._loop.policy
+        won = wins_in(self.impressions.read_commits([number]), policy)
+        wins = self.carried_wins.read(before=number).unionByName(won)
+        now_ms = self.results.read_commits([number]).agg(F.max("ts_millis")).first()[0]
+        self.carried_wins.write(wins if now_ms is None else carry_over(wins, now_ms, policy), number)
 
 
 class ReloadingAuctions(AuctionStream):
@@ -101,9 +124,6 @@ class ReloadingAuctions(AuctionStream):
         self._draw = seeded_draw(seed)
 
     def decide(self, slots: DataFrame, number: int) -> DataFrame:
-        first_ms, last_ms = slots.agg(F.min("ts_millis"), F.max("ts_millis")).first()
-        schedule = self._catalog.schedule(first_ms or 0, last_ms or 0)
-        later = [F.when(F.col("ts_millis") >= start, version) for start, version in reversed(schedule[1:])]
-        versioned = without_state(slots).withColumn("inventory_version", F.coalesce(*later, F.lit(schedule[0][1])))
-        offers = offers_in(self._catalog.read([version for _, version in schedule]))
+        versioned, versions = self._catalog.assign_versions(without_state(slots))
+        offers = offers_in(self._catalog.read(versions))
         return Auction(offers, draw=self._draw, keys=("inventory_version", *SIZE)).run(versioned)

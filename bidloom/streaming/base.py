@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidloom.plans.records import thin_copies
+from bidloom.sources.outputs import AppendTable
 from bidloom.sources.scratch import materialize, scratch_scope
 
 # Operator state goes to disk, so that it isn't limited by executor memory.
@@ -90,11 +91,34 @@ class StatefulJob(StreamJob):
 
     To recognize a record that is delivered again after any delay, its id is kept for good. With
     ``redelivery_ms``, ids are forgotten once that much newer records have come, and older rows are dropped.
+    ``late_rows`` lists how many rows each micro-batch dropped for being behind a watermark.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, redelivery_ms: int | None = None) -> None:
         super().__init__(spark, output_dir)
         self.redelivery_ms = redelivery_ms
+        self.late_rows = AppendTable(spark, f"{output_dir}/late_rows", "batch_id bigint, dropped bigint")
+        self._query: StreamingQuery | None = None
+
+    def deliver(self, batch: DataFrame, batch_id: int) -> None:
+        super().deliver(batch, batch_id)
+        self._report_late_rows()
+
+    def start(self, stream: DataFrame, interval: str | None = "10 seconds") -> StreamingQuery:
+        self._query = super().start(stream, interval)
+        return self._query
+
+    def drain(self, stream: DataFrame) -> None:
+        super().drain(stream)
+        self._report_late_rows()
+
+    def _report_late_rows(self) -> None:
+        """Spark tells the number only after a batch, so it is written during the next or at the end."""
+        for progress in self._query.recentProgress if self._query else []:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if dropped and progress.batchId > self.late_rows.last_number():
+                row = self.spark.sql("SELECT bigint(?) AS batch_id, bigint(?) AS dropped", [progress.batchId, dropped])
+                self.late_rows.write(row, progress.batchId)
 
     def _without_copies(self, stream: DataFrame, identity: Sequence[str] = ("record_id",)) -> DataFrame:
         stream = thin_copies(stream, identity)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.operators.inventory.snapshot import with_campaign
@@ -15,11 +15,16 @@ from bidloom.sources.scratch import materialize
 from bidloom.streaming.base import StreamJob
 
 
+def _is_newest_of(impressions: DataFrame) -> Column:
+    return F.col("ts_millis") == impressions.agg(F.max("ts_millis")).scalar()
+
+
 class CapReached(StreamJob):
     """Appends to ``events`` the impression that brings a run to its campaign's cap.
 
     Impressions must come in order of (ts_millis, record_id). ``runs`` holds the counters that can still
-    be continued, with the last impression that each has counted.
+    be continued, with the last impression that each has counted. ``newest`` lists the impressions of the latest
+    time, so that others of that time are told from repeats and counted, in whatever order they follow.
     """
 
     EVENTS = """
@@ -35,6 +40,7 @@ class CapReached(StreamJob):
         self.policy = policy
         self.events = AppendTable(self.spark, f"{output_dir}/cap_reached", self.EVENTS)
         self.runs = SnapshotTable(self.spark, f"{output_dir}/open_runs", self.RUNS)
+        self.newest = SnapshotTable(self.spark, f"{output_dir}/newest", "record_id bigint, ts_millis bigint")
         self._capped_campaigns = campaigns.where("frequency_cap > 0")
         self._highest_cap = campaigns.agg(F.max("frequency_cap")).first()[0] or 0
 
@@ -42,14 +48,17 @@ class CapReached(StreamJob):
         return in_windows(stream.select("record_id", *PAIR, "ts_millis"), self.policy)
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        runs = self.runs.read(before=number)
-        new = lookup_join(batch.distinct(), runs.select(*PAIR, "last"), PAIR)
-        new = new.where("last IS NULL OR struct(ts_millis, record_id) > last").drop("last")
+        runs, newest = self.runs.read(before=number), self.newest.read(before=number)
+        unseen = batch.distinct().join(newest, "record_id", "left_anti")
+        follows = F.expr("last IS NULL OR struct(ts_millis, record_id) > last") | _is_newest_of(newest)
+        new = lookup_join(unseen, runs.select(*PAIR, "last"), PAIR).where(follows).drop("last")
+        times = newest.unionByName(unseen.select(*newest.columns))
         counters = materialize(self._continue(runs, new), "runs")
         side_by_side(
             self.spark,
             lambda: self.events.write(self._reaching_cap(counters, new), number),
             lambda: self.runs.write(self._still_open(counters), number),
+            lambda: self.newest.write(times.where(_is_newest_of(times)), number),
         )
 
     def _still_open(self, counters: DataFrame) -> DataFrame:

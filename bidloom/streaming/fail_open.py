@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.functions.clock import MINUTE_MS, floor_to
+from bidloom.functions.clock import MINUTE_MS, floor_to, utc_date
 from bidloom.operators.telemetry.series import HAS_READING, SERIES, increases
 from bidloom.plans.concurrency import side_by_side
 from bidloom.plans.skew import lookup_join
@@ -18,11 +18,11 @@ class FailOpenRate(StreamJob):
     """Per minute, the share of lookups that timed out or failed. Scrapes must come in order of ``ts_millis``."""
 
     COUNTS = ("lookups", "timeouts", "errors")
-    SCHEMA = "minute_ms bigint, lookups double, timeouts double, errors double, fail_open_rate double"
+    SCHEMA = "minute_ms bigint, lookups double, timeouts double, errors double, fail_open_rate double, event_date date"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.minutes = UpsertTable(spark, f"{output_dir}/fail_open_rate", self.SCHEMA, ["minute_ms"])
+        self.minutes = UpsertTable(spark, f"{output_dir}/fail_open_rate", self.SCHEMA, "event_date", ["minute_ms"])
         self.last_readings = SnapshotTable(spark, f"{output_dir}/last_readings", schemas.METRIC_SAMPLES)
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -41,10 +41,10 @@ class FailOpenRate(StreamJob):
             F.expr("if(tag = 'timeout', increase, 0) AS timeouts"),
             F.expr("if(tag = 'error', increase, 0) AS errors"),
         )
-        touched = batch.select(floor_to(F.col("ts_millis"), MINUTE_MS).alias("minute_ms"))
+        touched = batch.select(utc_date(F.col("ts_millis")).alias("event_date"))
         totals = (
-            gained.unionByName(self.minutes.read(before=number, matching=touched).drop("fail_open_rate"))
-            .groupBy("minute_ms")
+            gained.unionByName(self.minutes.read_sections(touched, before=number).select(*gained.columns))
+            .groupBy("minute_ms", utc_date(F.col("minute_ms")).alias("event_date"))
             .agg(*(F.sum(name).alias(name) for name in self.COUNTS))
         )
         rated = totals.withColumn("fail_open_rate", F.expr("try_divide(timeouts + errors, lookups)"))
@@ -56,4 +56,4 @@ class FailOpenRate(StreamJob):
         )
 
     def summary(self) -> DataFrame:
-        return self.minutes.read().where("lookups > 0")
+        return self.minutes.read().where("lookups > 0").drop("event_date")

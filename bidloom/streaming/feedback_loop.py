@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_draw
-from bidloom.operators.auction.enrichment import with_state
+from bidloom.operators.auction.closed_loop import WINS, ClosedLoop, wins_in
+from bidloom.operators.auction.core import DEFAULT_SEED
 from bidloom.operators.inventory.snapshot import Inventory
 from bidloom.policy import DEFAULT_POLICY, Policy
-from bidloom.sources.scratch import materialize
+from bidloom.sources.outputs import SnapshotTable, pin
 from bidloom.streaming.aggregator import ImpressionAggregator
-from bidloom.streaming.auctions import AuctionStream
+from bidloom.streaming.auctions import AuctionStream, loop_slots
 from bidloom.streaming.subscription import Subscription, wait_for_notices
 
 
 class FeedbackLoop(AuctionStream):
-    """Auctions that read, for each micro-batch, whatever state the aggregator has committed by then."""
+    """Auctions against the aggregator's state. Micro-batches must come in order of ``ts_millis``.
+
+    The aggregator holds the windows that have closed. On top of those, a request sees the later wins that are visible
+    at its own time, from this batch or from ``recent_wins``, and each counter expires by that time. So results depend
+    neither on where batches are cut nor on how far the aggregator lags behind.
+    """
 
     def __init__(
         self,
@@ -30,18 +35,21 @@ class FeedbackLoop(AuctionStream):
         seed: int = DEFAULT_SEED,
     ) -> None:
         super().__init__(state_entries.sparkSession, f"{output_dir}/auction")
-        self.aggregator = ImpressionAggregator(self.spark, f"{output_dir}/state", policy)
+        self.aggregator = ImpressionAggregator(self.spark, f"{output_dir}/state", policy, closed_only=True)
         self.aggregator.start_from(state_entries)
         self._subscription = Subscription(self.impressions, self.aggregator)
-        self._campaigns = inventory.campaigns
-        self._auction = Auction(materialize(inventory.offers(), "offers"), draw=seeded_draw(seed))
+        self.recent_wins = SnapshotTable(self.spark, f"{self.output_dir}/recent_wins", WINS)
+        self._loop = ClosedLoop(pin(inventory.offers(), f"{self.output_dir}/starting_offers"), policy, seed)
 
     def decide(self, slots: DataFrame, number: int) -> DataFrame:
-        now_ms = slots.agg(F.min("ts_millis")).first()[0] or 0
-        return self._auction.run(with_state(slots, self.aggregator.user_state(now_ms), self._campaigns))
+        state, closed_through_ms = self.aggregator.progress()
+        return self._loop.run(loop_slots(slots), self._wins_after(closed_through_ms, number), state)
 
     def commit(self, batch: DataFrame, number: int) -> None:
         super().commit(batch, number)
+        still_open = self._wins_after(self.aggregator.progress().closed_through_ms, number)
+        won = wins_in(self.impressions.read_commits([number]), self._loop.policy)
+        self.recent_wins.write(still_open.unionByName(won), number)
         self._subscription.announce(number)
 
     def start_both(self, requests: DataFrame, interval: str = "10 seconds") -> tuple[StreamingQuery, StreamingQuery]:
@@ -57,3 +65,6 @@ class FeedbackLoop(AuctionStream):
                 wait_for_notices(aggregating)
         finally:
             aggregating.stop()
+
+    def _wins_after(self, window_end_ms: int, number: int) -> DataFrame:
+        return self.recent_wins.read(before=number).where(F.col("window_end_ms") > window_end_ms)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.functions.clock import SECOND_MS, floor_to
+from bidloom.functions.clock import SECOND_MS, floor_to, utc_date
 from bidloom.operators.state.counters import PAIR
 from bidloom.outcomes import is_filled
-from bidloom.sources.outputs import AppendTable, SnapshotTable
+from bidloom.sources.outputs import SectionedTable, SnapshotTable
 from bidloom.streaming.base import StreamJob
 
 
@@ -35,14 +35,16 @@ class LostEvents(StreamJob):
         super().__init__(spark, output_dir)
         self.max_delay_ms = max_delay_ms
         self.unmatched = SnapshotTable(spark, f"{output_dir}/unmatched_events", self.EVENTS)
-        self.seen = AppendTable(spark, f"{output_dir}/seen_events", self.EVENTS)
+        self.seen = SectionedTable(spark, f"{output_dir}/seen_events", f"{self.EVENTS}, event_date date", "event_date")
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        self.seen.write(batch.distinct(), number)
-        new, ts = self.seen.read_commits([number]), F.col("ts_millis")
+        ts = F.col("ts_millis")
+        self.seen.write(batch.distinct().withColumn("event_date", utc_date(ts)), number)
+        new = self.seen.read_commits([number]).drop("event_date")
         first_ms, last_ms = (time or 0 for time in new.agg(F.min(ts), F.max(ts)).first())
         in_reach = ts.between(first_ms - self.max_delay_ms, last_ms + self.max_delay_ms)
-        nearby = self.seen.read(before=number).where(in_reach)
+        dates = F.explode(F.sequence(utc_date(ts - self.max_delay_ms), utc_date(ts + self.max_delay_ms)))
+        nearby = self.seen.read_sections(new.select(dates.alias("event_date")), before=number).where(in_reach)
         waiting = self.unmatched.read(before=number).unionByName(new).withColumn("waiting", F.lit(True))
         events = self._with_distance(waiting.unionByName(nearby, allowMissingColumns=True))
         lost = events.where(f"waiting AND (distance IS NULL OR distance > {self.max_delay_ms})")

@@ -5,40 +5,57 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.plans.sizing import input_bytes
 from bidloom.settings import MICRO_BATCH_BYTES
-from bidloom.sources.outputs import AppendTable
+from bidloom.sources.outputs import SectionedTable
 from bidloom.streaming.base import StreamJob
 
 _MOST_DELIVERIES = 10_000
 
 
-def _spans(log: DataFrame, time: str, at_least: int) -> list[DataFrame]:
-    """Consecutive, about equally large parts of the log. Rows of the same time stay together."""
+def _delivery_number(log: DataFrame, time: str, at_least: int) -> Column:
+    """Numbers consecutive, about equally large parts of the log. Rows of the same time stay together."""
     needed = math.ceil(input_bytes(log) / MICRO_BATCH_BYTES.of(log.sparkSession))
     count = max(at_least, min(needed, _MOST_DELIVERIES))
-    shares = [(at + 1) / count for at in range(count)]
-    first, last, quantiles = log.agg(F.min(time), F.max(time), F.percentile_approx(time, shares)).first()
+    if count <= 1:
+        return F.lit(0)
+    ends = log.agg(F.percentile_approx(time, [at / count for at in range(1, count)])).first()[0] or [0]
+    return F.size(F.filter(F.lit(sorted(set(ends))), lambda end: end < F.col(time)))
+
+
+def _undelivered(log: DataFrame, delivered: DataFrame, time: str) -> DataFrame:
+    """What the log has gained, including rows with the very time at which the last delivery ended."""
+    last = delivered.agg(F.max(time)).first()[0]
     if last is None:
-        return []
-    ends = sorted({*quantiles[:-1], last})
-    return [log.where(F.col(time).between(start + 1, end)) for start, end in zip([first - 1, *ends], ends)]
+        return log
+    before, at_last = F.col(time) < last, F.col(time) == last
+    if log.where(before).count() > delivered.where(before).count():
+        raise ValueError(f"the log has gained rows before {time} {last}, which is past; replay it into a new folder")
+    return log.where(F.col(time) > last).unionByName(log.where(at_last).exceptAll(delivered.where(at_last)))
+
+
+def _streams(inbox: SectionedTable, number: int, log: DataFrame) -> Iterator[DataFrame]:
+    """One commit's deliveries in order. A query that resumes on one takes the files that it hasn't seen."""
+    commit = inbox.commits()[number]
+    for section in sorted(inbox.sections(commit), key=lambda name: int(name.partition("=")[2])):
+        yield log.sparkSession.readStream.schema(log.schema).parquet(f"{inbox.path}/{commit}/{section}/part-*")
 
 
 def deliveries(job: StreamJob, log: DataFrame, time: str, at_least: int = 2) -> Iterator[DataFrame]:
-    """Copy the log to the job's inbox part by part, in order of ``time``, and yield each part as a stream.
+    """Copy the log to the job's inbox in one pass, cut into parts by ``time``, and yield each part as a stream.
 
-    The inbox remembers how far the log was delivered, so a replay that was stopped goes on from there.
+    The inbox remembers what was delivered, so a replay goes on after a stop, or when the log has grown. A log that
+    has grown in its past can't be continued in order, and is refused.
     """
-    inbox = AppendTable(job.spark, f"{job.output_dir}/inbox", log.schema.toNullable().toDDL())
+    schema = f"{log.schema.toNullable().toDDL()}, delivery int"
+    inbox = SectionedTable(job.spark, f"{job.output_dir}/inbox", schema, "delivery")
     if (number := inbox.last_number()) >= 0:
-        yield inbox.stream_commit(number)
-        log = log.where(F.col(time) > inbox.read_commits([number]).agg(F.max(time)).first()[0])
-    for span in _spans(log, time, at_least):
-        yield inbox.stream_commit(inbox.write(span))
+        yield from _streams(inbox, number, log)
+        log = _undelivered(log, inbox.read().drop("delivery"), time)
+    yield from _streams(inbox, inbox.write(log.withColumn("delivery", _delivery_number(log, time, at_least))), log)
 
 
 def replay(job: StreamJob, log: DataFrame, time: str, at_least: int = 2) -> None:

@@ -1,12 +1,14 @@
 """Running totals kept in a table.
 
 Event time sets no watermark here: a row counts for its own time however late it comes. Each
-micro-batch upserts only the groups that it changed.
+micro-batch upserts the groups that it changed, and leaves the files of all other dates alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.functions.clock import MINUTE_MS, floor_to, micros_to_millis, steps_between, utc_date
@@ -19,21 +21,24 @@ from bidloom.streaming.base import StatefulJob
 
 
 class RunningTotals(StatefulJob):
-    """Upserts a streaming aggregation by ``keys`` into ``table``."""
+    """Upserts a streaming aggregation by ``keys`` into ``table``, which is laid out by ``event_date``."""
 
     output_mode = "update"
     table_name: str
     schema: str
     keys: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, output_dir: str, redelivery_ms: int | None = None) -> None:
         super().__init__(spark, output_dir, redelivery_ms)
         path = f"{output_dir}/{self.table_name}"
-        self.table = UpsertTable(spark, path, self.schema, self.keys, partition_by=self.partition_by)
+        self.table = UpsertTable(spark, path, f"event_date date, {self.schema}", "event_date", self.keys)
+
+    @abstractmethod
+    def event_date(self) -> Column:
+        """The date of a group, from its keys."""
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        self.table.write(batch, number)
+        self.table.write(batch.withColumn("event_date", self.event_date()), number)
 
 
 class DailyDelivery(RunningTotals):
@@ -41,16 +46,18 @@ class DailyDelivery(RunningTotals):
 
     table_name = "daily_delivery"
     schema = """
-        event_date date, campaign_id string, creative_id string, advertiser_id string,
+        campaign_id string, creative_id string, advertiser_id string,
         impressions bigint, spend double, last_ts_millis bigint
     """
     keys = ("event_date", "campaign_id", "creative_id")
-    partition_by = ("event_date",)
 
     def __init__(self, campaigns: DataFrame, output_dir: str, redelivery_ms: int | None = None) -> None:
         super().__init__(campaigns.sparkSession, output_dir, redelivery_ms)
         self._campaigns = campaigns
 
+    def event_date(self) -> Column:
+        return F.col("event_date")
+
     def plan(self, stream: DataFrame) -> DataFrame:
         return (
             self._without_copies(stream.drop("user_id", "category"))
@@ -64,8 +71,7 @@ class DailyDelivery(RunningTotals):
         )
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        owned = with_campaign(batch, self._campaigns, "advertiser_id", spread_by="creative_id")
-        super().commit(owned.hint("rebalance", "event_date"), number)
+        super().commit(with_campaign(batch, self._campaigns, "advertiser_id", spread_by="creative_id"), number)
 
 
 class TrailingFillRate(RunningTotals):
@@ -75,6 +81,9 @@ class TrailingFillRate(RunningTotals):
     schema = "window_end_ms bigint, auctions bigint, fills bigint, fill_rate double, avg_price double"
     keys = ("window_end_ms",)
 
+    def event_date(self) -> Column:
+        return utc_date(F.col("window_end_ms"))
+
     def plan(self, stream: DataFrame) -> DataFrame:
         ts = F.col("ts_millis")
         results = stream.select("record_id", "arrived_ms", ts, is_filled().alias("filled"), "winner_price")
@@ -98,6 +107,9 @@ class RequestsByOutcome(RunningTotals):
     schema = "minute_ms bigint, outcome string, requests bigint, total_us bigint, max_us bigint"
     keys = ("minute_ms", "outcome")
 
+    def event_date(self) -> Column:
+        return utc_date(F.col("minute_ms"))
+
     def plan(self, stream: DataFrame) -> DataFrame:
         start = micros_to_millis(F.col("start_us"))
         requests = stream.where("span_name = 'request'").select(

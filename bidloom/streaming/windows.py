@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from bidloom.operators.state.counters import PAIR, first_category
 from bidloom.plans.records import thin_copies
@@ -14,50 +13,32 @@ from bidloom.streaming.base import StatefulJob
 
 WINDOWS = "user_id string, campaign_id string, window_end_ms bigint, category string, impressions bigint"
 
+# Spark's watermark starts in 1970 and would drop what is older, so times are moved on by some 3,000 years.
+_SHIFT_MS = 10**14
 
-class ClosedWindowCounts(StatefulJob):
-    """Appends each window to ``windows`` once the watermark passes its end, which also frees its state.
 
-    ``late_rows`` lists how many rows each micro-batch dropped because their window had closed.
-    """
+class ClosedWindowCounts(StatefulJob):
+    """Appends each window to ``windows`` once the watermark passes its end, which also frees its state."""
 
     def __init__(self, spark: SparkSession, output_dir: str, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(spark, output_dir)
         self.policy = policy
         self.windows = AppendTable(spark, f"{output_dir}/window_counts", WINDOWS)
-        self.late_rows = AppendTable(spark, f"{output_dir}/late_rows", "batch_id bigint, dropped bigint")
-        self._query: StreamingQuery | None = None
 
     def plan(self, stream: DataFrame) -> DataFrame:
         window = F.window("event_time", f"{self.policy.window_ms} milliseconds")
+        shift = _SHIFT_MS - _SHIFT_MS % self.policy.window_ms
         return (
             thin_copies(stream.drop("creative_id", "price"), ["record_id"])
-            .withColumn("event_time", F.timestamp_millis("ts_millis"))
+            .withColumn("event_time", F.timestamp_millis(F.col("ts_millis") + shift))
             .withWatermark("event_time", f"{self.policy.disorder_ms} milliseconds")
             # Only the window carries the watermark on, or rows of open windows would count as late.
             .select("record_id", "arrived_ms", *PAIR, "category", window)
             .dropDuplicates(["record_id", "window"])
             .groupBy(*PAIR, "window")
             .agg(first_category(), F.count("*").alias("impressions"))
-            .withColumn("window_end_ms", F.unix_millis("window.end"))
+            .withColumn("window_end_ms", F.unix_millis("window.end") - shift)
         )
 
     def commit(self, batch: DataFrame, number: int) -> None:
         self.windows.write(batch, number)
-        self._report_late_rows()
-
-    def start(self, stream: DataFrame, interval: str | None = "10 seconds") -> StreamingQuery:
-        self._query = super().start(stream, interval)
-        return self._query
-
-    def drain(self, stream: DataFrame) -> None:
-        super().drain(stream)
-        self._report_late_rows()
-
-    def _report_late_rows(self) -> None:
-        """Spark tells the number only after a batch, so it is written during the next or at the end."""
-        for progress in self._query.recentProgress if self._query else []:
-            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            if dropped and progress.batchId > self.late_rows.last_number():
-                row = self.spark.sql("SELECT bigint(?) AS batch_id, bigint(?) AS dropped", [progress.batchId, dropped])
-                self.late_rows.write(row, progress.batchId)

@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from bidloom.jobs import auction_reports, auctions
+from bidloom.jobs import auction_reports, auctions, streams
 from bidloom.jobs.common import read_inventory, read_slots, read_state, slots_without_state
 from bidloom.operators.auction.core import Auction
 from bidloom.operators.auction.enrichment import without_state
@@ -95,6 +95,15 @@ def test_a_callers_stages_join_the_funnel_in_their_order(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("job", [auctions.auction_batch, auctions.auction_serve, streams.stream_auction])
+def test_jobs_that_write_events_take_a_callers_stages(spark, tmp_path, out, job):
+    body = json.dumps({"id": "r", "imp": [imp()]})
+    data = write_tables(tmp_path, **THREE, bid_requests=[request(1)], request_bodies=[(1, 0, body)])
+    job(spark, data, out, stages=[BLOCKING, Stage("cheap", [Rule("dear", "{bid_price} > 2")]), FLOOR])
+    funnel = ("candidates_after_freq_compsep", "candidates_after_floor")
+    assert rows(latest(spark, f"{out}/auction_results"), "winner_campaign_id", *funnel) == [("low", 3, 1)]
+
+
 def test_stage_names_must_differ(spark, sample_dir):
     with pytest.raises(ValueError, match="distinct"):
         Auction(read_inventory(spark, sample_dir).offers(), [FLOOR, FLOOR])
@@ -163,6 +172,18 @@ def test_winners_in_the_uploaded_inventory_match_brute_force(spark, awkward_dir)
         assert found[2:] in (survivors or [(None, None, None)])
 
 
+def test_a_shortlist_draws_among_all_tied_creatives_as_the_full_auction_does(spark, tmp_path):
+    tied = inventory(*((f"c{number}", "X", "2", 1) for number in range(10)))
+    tied["creatives"].append(("c0-second", "c0", 300, 250, ""))
+    data = write_tables(tmp_path, **tied, bid_requests=[request(at) for at in range(2_200)])
+
+    found = auctions.auction_large_inventory(spark, data)
+
+    assert rows(found) == rows(auctions.auction_stateless(spark, data), *found.columns)
+    wins = [count for (count,) in rows(found.groupBy("winner_creative_id").count(), "count")]
+    assert wins == pytest.approx([200] * 11, abs=4 * math.sqrt(200))
+
+
 def test_the_shortlist_stays_short_and_is_deepened_where_it_cannot_decide(spark, tmp_path):
     names = [f"c{bid}" for bid in range(1, 41)]
     domains = [f"{name}.example" for name in names]

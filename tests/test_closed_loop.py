@@ -6,12 +6,12 @@ from bidloom.functions.clock import DAY_MS, HOUR_MS
 from bidloom.jobs import replays, streams
 from bidloom.jobs.common import read_inventory
 from bidloom.policy import Policy
-from bidloom.settings import HOT_KEY_ROWS
+from bidloom.settings import HOT_KEY_ROWS, MICRO_BATCH_BYTES
 from bidloom.sources.inputs import read_table, stream_table
 from bidloom.streaming.feedback_loop import FeedbackLoop
 from bidloom.streaming.subscription import wait_for_notices
 from tests import brute_force
-from tests.builders import inventory, request, write_tables
+from tests.builders import inventory, request, stored_rows, write_tables
 from tests.comparison import latest, query, rows
 
 TWO = inventory(("first", "A", "5", 2), ("second", "B", "3", 9))
@@ -82,8 +82,43 @@ def test_the_aggregator_feeds_later_auctions_starting_from_the_stored_state(spar
     assert found == [(1, "first"), (2, "second"), (3, "second"), (4, None)]
 
 
+@pytest.mark.parametrize(("batches", "batch_bytes"), [(1, 1 << 30), (2, 4_000)])
+def test_a_cap_of_one_gives_one_fill_however_the_live_loop_is_batched(spark, tmp_path, configure, batches, batch_bytes):
+    configure(MICRO_BATCH_BYTES.key, batch_bytes)
+    requests = [request(at, at * 60_000) for at in range(12)]
+    data = write_tables(tmp_path, **inventory(("once", "A", "5", 1)), bid_requests=requests)
+    assert rows(streams.live_feedback_loop(spark, data, batches=batches).where("nbr IS NULL"), "record_id") == [(0,)]
+
+
+def test_stored_state_expires_and_is_trimmed_at_each_requests_own_time(spark, tmp_path):
+    state = [
+        ("freq:expiring:first", "2", 50_000),
+        ("freq:nearly:first", "1"),
+        ("winhistory:idle", None, None, [{"member": "gone:A", "score": 0.0}]),
+    ]
+    story = [
+        ("expiring", 50_000, "second"),
+        ("expiring", 50_001, "first"),
+        ("idle", DAY_MS, "second"),
+        ("idle", DAY_MS + 12_000, "first"),
+        ("nearly", 0, "first"),
+        ("nearly", 2 * HOUR_MS, "second"),
+        ("nearly", 3 * HOUR_MS, None),
+    ]
+    requests = [request(at, time, user) for at, (user, time, _) in enumerate(story)]
+    data = write_tables(tmp_path, **TWO, bid_requests=requests, state_entries=state)
+    found = rows(streams.live_feedback_loop(spark, data, batches=1), "record_id", "winner_campaign_id")
+    assert [winner for _, winner in found] == [winner for *_, winner in story]
+
+
+def test_from_empty_state_the_live_loop_is_the_replay(spark, awkward_dir, tmp_path):
+    names = ("advertisers", "campaigns", "creatives", "bid_requests")
+    data = write_tables(tmp_path, **{name: stored_rows(awkward_dir, name) for name in names})
+    assert rows(streams.live_feedback_loop(spark, data, batches=3)) == expected_results(awkward_dir)
+
+
 def test_both_queries_run_side_by_side_until_stopped(spark, tmp_path, out):
-    data = write_tables(tmp_path, **TWO, bid_requests=[request(1, 0)])
+    data = write_tables(tmp_path, **TWO, bid_requests=[request(1, 0), request(2, 14_000, user="closes the window")])
     loop = FeedbackLoop(read_inventory(spark, data), read_table(spark, data, "state_entries"), out)
     auctioning, aggregating = loop.start_both(stream_table(spark, data, "bid_requests"), "100 milliseconds")
     try:

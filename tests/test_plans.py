@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from bidloom import settings
 from bidloom.jobs.catalog import JOBS
-from bidloom.jobs.common import read_inventory
+from bidloom.jobs.common import read_inventory, slots_without_state
 from bidloom.operators.auction.core import Auction
-from bidloom.plans.intervals import aggregate_valid_at
+from bidloom.plans.intervals import POINTS_PER_BLOCK, aggregate_valid_at, in_blocks
 from bidloom.plans.records import thin_copies
 from bidloom.plans.running import with_preceding, with_preceding_overall, with_trailing_sum
 from bidloom.plans.skew import lookup_join
@@ -72,6 +72,13 @@ def test_points_meet_intervals_of_every_length_exactly_once(spark, skewed):
     assert rows(found) == rows(plain.groupBy("key", "time").agg(met))
 
 
+def test_a_stray_time_does_not_enlarge_the_blocks_of_a_busy_key(spark):
+    points = spark.range(5_000).selectExpr("'busy' AS key", "if(id = 0, 0, 1700000000000 + id) AS time")
+    intervals = points.selectExpr("key", "time AS valid_from_ms", "time + 2 AS valid_to_ms")
+    blocks = in_blocks(points, intervals, ["key"], "time")
+    assert rows(blocks, "max(size(points))", "max(size(intervals))") == [(POINTS_PER_BLOCK, POINTS_PER_BLOCK + 1)]
+
+
 def plan_of(result, capsys):
     result.explain("formatted")
     return capsys.readouterr().out
@@ -94,3 +101,11 @@ def test_an_inventory_is_paged_and_kept_from_broadcast_beyond_the_limits(spark,
     configure(settings.SHELF_PAGE_OFFERS.key, 10)
     configure(settings.BROADCAST_INVENTORY_BYTES.key, 1_000)
     assert layout() == (True, False)
+
+
+@pytest.mark.parametrize("method", ["run", "trace"])
+def test_no_shelf_is_shuffled_along_with_a_slot(spark, sample_dir, as_if_huge, capsys, method):
+    auction = Auction(read_inventory(spark, sample_dir).offers())
+    plan = plan_of(getattr(auction, method)(slots_without_state(spark, sample_dir)), capsys)
+    of_slots = [columns for columns in re.findall(r"\d\) Exchange\nInput.*", plan) if "record_id" in columns]
+    assert auction.shelves.paged and of_slots and not any("offer_" in columns for columns in of_slots)

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from bidloom.cli import main
-from bidloom.sources.outputs import AppendTable, SnapshotTable, UpsertTable
+from bidloom.sources.folders import Folder
+from bidloom.sources.outputs import GRACE_COMMITS, AppendTable, SnapshotTable, UpsertTable
 from bidloom.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.builders import impression, write_tables
 from tests.comparison import latest, rows
@@ -38,16 +39,42 @@ def test_a_commit_is_taken_once_and_a_foreign_checkpoint_is_refused(spark, out):
         table.write(pairs(spark, "('a', 0)"), 1)
 
 
-def test_an_upsert_replaces_whole_keys_also_across_compaction(spark, out):
-    table = UpsertTable(spark, out, SCHEMA, ["key"], compact_after=2)
-    table.write(pairs(spark, "('a', 1)", "('a', 2)", "('kept', 1)", "(NULL, 1)"))
-    table.write(pairs(spark, "('a', 3)"))
-    table.write(pairs(spark, "(NULL, 4)"))
-    table.write(pairs(spark, "('b', 5)"))
-    assert rows(table.read()) == [(None, 4), ("a", 3), ("b", 5), ("kept", 1)]
-    assert rows(table.read(before=2, matching=pairs(spark, "(NULL, 0)", "('a', 0)"))) == [(None, 1), ("a", 3)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert [Path(path).name for path in table.superseded()] == list(table.commits(before=2).values())
+def test_an_upsert_replaces_whole_keys_and_rewrites_only_their_sections(spark, out):
+    def on_day(day, *values):
+        return pairs(spark, *values).selectExpr("*", f"{day} AS day")
+
+    def reopened():
+        return UpsertTable(spark, out, f"{SCHEMA}, day int", "day", ["key"])
+
+    table = reopened()
+    table.write(on_day(1, "('a', 1)", "('a', 2)", "('kept', 1)", "(NULL, 1)").union(on_day(2, "('idle', 1)")))
+    idle_files = [file for file in table.read().inputFiles() if "day=2" in file]
+    for value in ("('a', 3)", "(NULL, 4)", "('b', 5)"):
+        table.write(on_day(1, value))
+
+    assert rows(reopened().read(), "key", "value") == [(None, 4), ("a", 3), ("b", 5), ("idle", 1), ("kept", 1)]
+    earlier = reopened().read_sections(on_day(1, "('a', 0)"), before=2)
+    assert rows(earlier, "key", "value") == [(None, 1), ("a", 3), ("kept", 1)]
+    assert [file for file in table.read().inputFiles() if "day=2" in file] == idle_files
+    assert [Path(path).name for path in table.superseded()] == [table.commits()[1]]
+
+
+def test_a_writer_stops_listing_and_removes_only_its_own_superseded_commits(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "table [1], old"
+    earlier_run = [folder / f"commit={number:010d}-0" for number in range(3)]
+    for commit in earlier_run:
+        commit.mkdir(parents=True)
+        (commit / "_SUCCESS").touch()
+    table = SnapshotTable(spark, str(folder), SCHEMA)
+    assert table.write(pairs(spark, "('a', 0)")) == 3
+
+    monkeypatch.delattr(Folder, "find")
+    while table.last_number() < 2 * GRACE_COMMITS:
+        table.write(pairs(spark, "('a', 1)"))
+
+    assert all(commit.exists() for commit in earlier_run)
+    assert sorted(path.name for path in folder.iterdir()) == list(table.commits().values())
+    assert list(table.commits()) == [0, 1, 2, *range(GRACE_COMMITS - 1, 2 * GRACE_COMMITS + 1)]
 
 
 def test_scratch_lies_in_the_sessions_checkpoint_folder_and_a_scope_gives_back_only_its_own(spark):
@@ -59,8 +86,9 @@ def test_scratch_lies_in_the_sessions_checkpoint_folder_and_a_scope_gives_back_o
     assert kept.count() == 3
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "rows")
 

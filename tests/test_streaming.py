@@ -12,7 +12,8 @@ from bidloom.jobs import sql, streams
 from bidloom.jobs.catalog import JOBS
 from bidloom.jobs.common import read_inventory
 from bidloom.operators.frames import impression_frames
-from bidloom.sources.inputs import stream_table
+from bidloom.settings import SMALL_INPUT_BYTES
+from bidloom.sources.inputs import read_table, stream_table
 from bidloom.sources.outputs import Table
 from bidloom.sources.snapshots import SnapshotCatalog
 from bidloom.streaming.aggregator import ImpressionAggregator
@@ -20,17 +21,10 @@ from bidloom.streaming.auctions import ReloadingAuctions
 from bidloom.streaming.cap_reached import CapReached
 from bidloom.streaming.totals import DailyDelivery
 from bidloom.streaming.windows import ClosedWindowCounts
-from tests.builders import arrow_table, impression, inventory, request, stored_rows, table, write_tables
+from tests.builders import arrive, arrow_table, impression, inventory, request, stored_rows, table, write_tables
 from tests.comparison import assert_matches_sql, query, rows
 
 
-def arrive(folder: Path, name: str, new_rows: list) -> None:
-    """Add a file to a table that is being streamed."""
-    files = folder / f"{name}.parquet"
-    files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, new_rows), files / f"{len(list(files.iterdir()))}.parquet")
-
-
 @pytest.fixture
 def fail_once_in_second_batch(monkeypatch):
     """Stop the job right after the first table of its second micro-batch was committed."""
@@ -79,6 +73,52 @@ def test_a_replay_that_failed_goes_on_where_it_was(spark, awkward_dir, out, fail
     assert_matches_sql(JOBS[name](spark, awkward_dir, out, batches=2), sql.load(name), awkward_dir)
 
 
+def scrape(instance, ts_millis, reading):
+    return (instance, "bidder", "lookup_duration_seconds_bucket", "timeout", None, "+Inf", ts_millis, reading)
+
+
+GROWING_IMPRESSIONS = [impression(1, 0), impression(3, 5), (2, 3, *impression(2, 5)[2:]), impression(4, 60_000)]
+GROWING_REQUESTS = [request(1, 0), request(3, 60_000), request(2, 60_000, "other"), request(4, 90_000, "other")]
+GROWING_SCRAPES = [scrape("a", 0, 1.0), scrape("b", 5, 1.0), scrape("a", 5, 3.0), scrape("b", 9, 2.0)]
+
+
+@pytest.mark.parametrize(
+    ("name", "log", "logged"),
+    [
+        ("impression_aggregator", "impressions", GROWING_IMPRESSIONS),
+        ("stream_window_counts", "impressions", GROWING_IMPRESSIONS),
+        ("stream_cap_reached", "impressions", [impression(at, min(at, 2)) for at in range(1, 5)]),
+        ("stream_fail_open_rate", "metric_samples", GROWING_SCRAPES),
+        ("stream_closed_loop", "bid_requests", GROWING_REQUESTS),
+        ("live_feedback_loop", "bid_requests", GROWING_REQUESTS),
+    ],
+)
+def test_a_log_that_gains_rows_at_its_last_time_is_resumed_without_loss(spark, tmp_path, out, name, log, logged):
+    sold = inventory(("c", "X", "1", 3))
+    JOBS[name](spark, write_tables(tmp_path / "before", **sold, **{log: logged[:2]}), out, batches=1)
+    grown = write_tables(tmp_path / "grown", **sold, **{log: logged})
+    assert rows(JOBS[name](spark, grown, out, batches=1)) == rows(JOBS[name](spark, grown, batches=1)) != []
+
+
+def test_a_log_that_gains_rows_in_its_past_is_refused(spark, tmp_path, out):
+    streams.impression_aggregator(spark, write_tables(tmp_path, impressions=[impression(5, 0)]), out)
+    grown = write_tables(tmp_path, impressions=[impression(4, 0), impression(5, 0)])
+    with pytest.raises(ValueError, match="gained rows before arrived_ms 5"):
+        streams.impression_aggregator(spark, grown, out)
+
+
+def test_a_restarted_auction_keeps_its_starting_inventory_and_state_and_shards_by_user(spark, tmp_path, out):
+    def run(campaign, state, *requests):
+        for name, stored in {**inventory((campaign, "X", "1", 1)), "state_entries": state}.items():
+            pq.write_table(arrow_table(name, stored), tmp_path / f"{name}.parquet")
+        arrive(tmp_path, "bid_requests", requests)
+        return rows(streams.stream_auction(spark, str(tmp_path), out), "record_id", "winner_campaign_id")
+
+    run("old", [("freq:capped:old", "1")], request(1))
+    assert run("new", [], request(2), request(3, user="capped")) == [(1, "old"), (2, "old"), (3, None)]
+    assert len({file.parent.name for file in Path(out).glob("impressions/*/shard=*/*.parquet")}) == 1
+
+
 def deliver(spark, job, batch_id, *log):
     job.deliver(job.plan(table(spark, "impressions", log)), batch_id)
 
@@ -102,6 +142,21 @@ def test_a_late_impression_can_rejoin_a_broken_run_and_the_history_is_trimmed(sp
     assert rows(job.history.read()) == [("u", "c", "X", DAY_MS + 20_000), ("u", "d", "X", DAY_MS + HOUR_MS + 10_000)]
 
 
+def test_small_batches_leave_a_large_state_alone_until_the_job_stops(spark, week_dir, tmp_path, out, configure):
+    configure(SMALL_INPUT_BYTES.key, 0)
+    job = ImpressionAggregator(spark, out)
+    job.start_from(read_table(spark, week_dir, "state_entries"))
+    for at in range(3):
+        deliver(spark, job, at, impression(at, at * 60_000))
+
+    assert job.counters.last_number() == job.history.last_number() == 1
+    restarted = ImpressionAggregator(spark, out)
+    assert rows(restarted.user_state(0).counters.where("user_id = 'u'"), "counter") == [(3,)]
+    restarted.upsert()
+    assert rows(restarted.counters.read().where("user_id = 'u'"), "counter") == [(3,)]
+    assert restarted.history.read().count() == job.history.read(before=1).count() + 1
+
+
 def test_the_aggregator_also_takes_raw_frames(spark, tmp_path, out):
     frames = impression_frames(table(spark, "impressions", [impression(1, 0), impression(2, 1)]))
     arrive(tmp_path, "impression_frames", [*frames.toArrow().to_pylist(), (3, 3, None, b"\1")])
@@ -124,6 +179,11 @@ def test_closed_windows_are_appended_once_and_late_rows_reported(spark, tmp_path
     assert run(impression(5, 9_000)) == (closed, [(1,)])
 
 
+def test_windows_before_1970_close_like_any_others(spark, tmp_path):
+    data = write_tables(tmp_path, impressions=[impression(1, -25_000), impression(2, -5_000)])
+    assert rows(streams.stream_window_counts(spark, data, batches=1), "window_end_ms") == [(-20_000,)]
+
+
 def test_a_redelivery_horizon_bounds_the_remembered_ids_but_not_event_lateness(spark, tmp_path, out):
     def arrived(record_id, arrived_ms):
         return (record_id, arrived_ms, *impression(record_id, 0)[2:])
@@ -134,7 +194,7 @@ def test_a_redelivery_horizon_bounds_the_remembered_ids_but_not_event_lateness(s
         running = job.start(stream_table(spark, str(tmp_path), "impressions"), interval=None)
         running.awaitTermination()
 
-    assert rows(job.table.read(), "impressions") == [(3,)]
+    assert rows(job.table.read(), "impressions") == [(3,)] and rows(job.late_rows.read(), "dropped") == [(1,)]
     assert {state.operatorName: state.numRowsTotal for state in running.lastProgress.stateOperators}["dedupe"] == 2
 
 
@@ -163,6 +223,13 @@ def test_expired_runs_are_released_and_can_reach_the_cap_again(spark, out):
     assert rows(job.runs.read(), "user_id", "counter") == [("u", 2)]
 
 
+def test_an_impression_of_the_latest_time_counts_toward_the_cap_even_with_a_lower_id(spark, out):
+    job = CapReached(table(spark, "campaigns", inventory(("c", "X", "1", 3))["campaigns"]), out)
+    deliver(spark, job, 0, impression(5, 0))
+    deliver(spark, job, 1, impression(4, 0), impression(5, 0), impression(6, 1), impression(7, 2))
+    assert rows(job.events.read(), "record_id") == [(6,)]
+
+
 def test_a_running_auction_picks_up_a_new_snapshot_and_late_requests_keep_the_old(spark, tmp_path, out):
     catalog = SnapshotCatalog(spark, f"{out}/snapshots")
 
