@@ -18,7 +18,7 @@ from bidloom.llm.rows import broadcast_if_short, keep_documents, text_hash
 from bidloom.llm.shingles import shingle_set, word_hashes
 from bidloom.plans.graphs import connected_components
 from bidloom.plans.skew import lookup_join
-from bidloom.sources.scratch import materialize
+from bidloom.sources.scratch import materialize, scratch_scope
 
 # A set counts as one more member of its region for every so many shingles, which bounds a task's memory.
 _SHINGLES_PER_LOAD = 8192
@@ -45,6 +45,19 @@ def _summaries(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return map_texts(docs, summarize, schema)
 
 
+def _distinct_sets(summaries: DataFrame) -> DataFrame:
+    return (
+        summaries.where("n_shingles > 0")
+        .groupBy(*SET_KEY)
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("doc_id").alias("first_id"),
+            F.min(F.xxhash64("doc_id", "text_hash")).alias("example"),
+            *(F.min(same).alias(same) for same in ("n_shingles", "probe_length")),
+        )
+    )
+
+
 def _nodes(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """The shingles of each of ``sets``, from the text of its example row."""
     examples = docs.withColumn("example", F.xxhash64("doc_id", "text_hash")).join(
@@ -106,27 +119,21 @@ def jaccard_components(
         raise ValueError("width must be positive and threshold must be in (0, 1]")
     exact = Fraction(threshold).limit_denominator(10**6)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash(), "text")
-    summaries = materialize(_summaries(docs, width, exact), "summaries")
-    sets = (
-        summaries.where("n_shingles > 0")
-        .groupBy(*SET_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("doc_id").alias("first_id"),
-            F.min(F.xxhash64("doc_id", "text_hash")).alias("example"),
-            *(F.min(same).alias(same) for same in ("n_shingles", "probe_length")),
-        )
-    )
-    numbered = without_loners(sets, summaries, exact).withColumn("node", F.monotonically_increasing_id())
-    candidates = materialize(numbered, "candidates")
-    nodes = materialize(_nodes(docs, candidates, width), "nodes")
-
-    leaves = leaf_regions(_root_members(nodes, exact), float(1 - exact), leaf_size, task_size)
-    # Ranges give every task about as many members; hashing would let large regions pile up.
-    by_region = leaves.repartitionByRange("region").groupBy("region")
-    links = materialize(by_region.applyInArrow(lambda region: join_region(region, exact), LINKS), "links")
-
-    groups = sets.join(_linked_sets(candidates, links), SET_KEY, "left").selectExpr(
+    # Probes and shingles are nearly all of the intermediate bytes, so each is given back as soon as it has served.
+    with scratch_scope(docs.sparkSession) as keep:
+        probes = materialize(_summaries(docs, width, exact), "probes")
+        summaries = keep(probes.drop("probe"), "summaries")
+        sociable = without_loners(_distinct_sets(summaries), probes, exact)
+        candidates = keep(sociable.withColumn("node", F.monotonically_increasing_id()), "candidates")
+    with scratch_scope(docs.sparkSession) as keep:
+        nodes = materialize(_nodes(docs, candidates, width), "nodes")
+        leaves = leaf_regions(_root_members(nodes, exact), float(1 - exact), leaf_size, task_size)
+        # Ranges give every task about as many members; hashing would let large regions pile up.
+        by_region = leaves.repartitionByRange("region").groupBy("region")
+        links = keep(by_region.applyInArrow(lambda region: join_region(region, exact), LINKS), "links")
+
+    groups = _distinct_sets(summaries).join(_linked_sets(candidates, links), SET_KEY, "left")
+    groups = groups.selectExpr(
         *SET_KEY, "coalesce(component_id, first_id) AS component_id", "copies - 1 + coalesce(links, 0) AS n_links"
     )
     groups = materialize(groups.where("n_links > 0"), "groups")

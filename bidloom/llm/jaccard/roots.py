@@ -21,7 +21,7 @@ from bidloom.sources.scratch import materialize
 SET_KEY = ["set_high", "set_low"]
 
 # Probes are longer than they must be by this share of the set, so that one stock phrase doesn't pass for a partner.
-_EXTRA = Fraction(1, 20)
+_EXTRA = Fraction(1, 10)
 
 
 def _share(fraction: Fraction, count: Column) -> Column:
@@ -41,27 +41,31 @@ def without_loners(sets: DataFrame, probes: DataFrame, threshold: Fraction) -> D
     A set with fewer probe shingles that any other probe has is linked with nothing.
     """
     private = (
-        probes.select(*SET_KEY, F.explode("probe").alias("shingle"))
+        probes.select("set_high", F.explode("probe").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("set_high").alias("set_high"), F.max("set_high").alias("last"), F.min("set_low").alias("set_low"))
+        .agg(F.min("set_high").alias("set_high"), F.max("set_high").alias("last"))
         .where("set_high = last")
-        .groupBy(*SET_KEY)
+        .groupBy("set_high")
         .agg(F.count("*").alias("private"))
     )
+    # Only half of a digest is shuffled with each shingle, so sets that agree in it can't be judged and stay.
+    is_ambiguous = F.count("*").over(Window.partitionBy("set_high")) > 1
     shared = F.col("probe_length") - F.coalesce("private", F.lit(0))
     needed = _share(_EXTRA, _share(threshold, F.col("n_shingles")))
-    return sets.join(private, SET_KEY, "left").where(shared >= needed).drop("private")
+    judged = sets.join(private, "set_high", "left").withColumn("stays", is_ambiguous | (shared >= needed))
+    return judged.where("stays").select(*sets.columns)
 
 
 def _rare_shingles(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """(node, shingle) for the shared shingles of each set's prefix, rarest first. Stock phrases so come last."""
     overlap = _share(threshold, F.size("shingles").cast("bigint")).alias("overlap")
-    occurrences = nodes.select("node", overlap, "shingles").select("node", "overlap", F.explode("shingles").alias("shingle"))
+    occurrences = nodes.select("node", F.explode("shingles").alias("shingle"))
     shared = materialize(occurrences.groupBy("shingle").count().where("count > 1"), "shared-shingles")
     from_commonest = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
     return (
         lookup_join(occurrences, shared, ["shingle"], "inner", spread_by="node")
         .withColumn("place", F.row_number().over(from_commonest))
+        .join(nodes.select("node", overlap), "node")
         .where("place >= overlap")
         .select("node", "shingle")
     )

@@ -72,8 +72,8 @@ def _split(members: DataFrame, radius: float, task_size: int) -> DataFrame:
     """The members of the next depth. A region too tight to gain from a split stays as it is, marked ``tight``."""
     placed = materialize(_with_cells(members, radius, task_size), "cells")
     loads = [F.sum(F.array_contains("cells", cell).cast("int") * F.col("load")) for cell in range(_PIVOTS + 1)]
-    pairs = sum(F.pow(load / F.col("size"), 2) for load in loads)
-    outcomes = placed.groupBy("region", "size").agg(F.array(*loads).alias("sizes"), (pairs > _WORTHWHILE).alias("tight"))
+    tight = sum(F.pow(load / F.col("size"), 2) for load in loads) > _WORTHWHILE
+    outcomes = placed.groupBy("region", "size").agg(F.array(*loads).alias("sizes"), tight.alias("tight"))
     children = "transform(cells, cell -> named_struct('region', xxhash64(region, cell), 'size', sizes[cell]))"
     return (
         _with_region_values(placed, outcomes, task_size)
