@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from bidloom.jobs.catalog import JOBS
 from bidloom.policy import Policy
@@ -24,11 +24,12 @@ def _options(job: Callable) -> dict[str, int | bool | None]:
     return options
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bidloom", description="Run one job over a folder of input tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
+    for name, job in jobs.items():
+        summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.add_argument("--data-dir", required=True, help="the folder with the NAME.parquet tables")
         command.add_argument("--output-dir", help="where to write; without it, the first rows of the result are shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -38,9 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = vars(_parser().parse_args(argv))
-    job, output_dir = JOBS[given["job"]], given["output_dir"]
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    given = vars(_parser(jobs).parse_args(argv))
+    job, output_dir = jobs[given["job"]], given["output_dir"]
     accepted = inspect.signature(job).parameters
     if "policy" in accepted:
         given["policy"] = Policy(*(given[field.name] for field in dataclasses.fields(Policy)))

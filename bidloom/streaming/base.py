@@ -105,6 +105,7 @@ class StatefulJob(StreamJob):
         self._report_late_rows()
 
     def start(self, stream: DataFrame, interval: str | None = "10 seconds") -> StreamingQuery:
+        self._report_late_rows()
         self._query = super().start(stream, interval)
         return self._query
 
@@ -113,7 +114,7 @@ class StatefulJob(StreamJob):
         self._report_late_rows()
 
     def _report_late_rows(self) -> None:
-        """Spark tells the number only after a batch, so it is written during the next or at the end."""
+        """Spark tells the number only after a batch, so it is written with the next, or at a stop or start."""
         for progress in self._query.recentProgress if self._query else []:
             dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
             if dropped and progress.batchId > self.late_rows.last_number():

@@ -194,8 +194,10 @@ def test_a_redelivery_horizon_bounds_the_remembered_ids_but_not_event_lateness(s
         running = job.start(stream_table(spark, str(tmp_path), "impressions"), interval=None)
         running.awaitTermination()
 
-    assert rows(job.table.read(), "impressions") == [(3,)] and rows(job.late_rows.read(), "dropped") == [(1,)]
+    assert rows(job.table.read(), "impressions") == [(3,)]
     assert {state.operatorName: state.numRowsTotal for state in running.lastProgress.stateOperators}["dedupe"] == 2
+    job.drain(stream_table(spark, str(tmp_path), "impressions"))
+    assert rows(job.late_rows.read(), "dropped") == [(1,)]
 
 
 def test_replayed_window_counts_lie_between_the_punctual_and_the_total(spark, sample_dir):
