@@ -27,7 +27,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, null and repeated ones included, keep the longest, then the least id."""
+    """Of texts that differ only in white space, null and repeated ones too, keep the longest, then the least id."""
     return drop_copies(docs.select(*DOCUMENT_COLUMNS), without_white_space("text"), -F.length("text"))
 
 
