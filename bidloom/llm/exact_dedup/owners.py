@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bidloom.llm.batches import SLICE_BYTES, arrow_schema
 from bidloom.llm.exact_dedup.trie import Entry, OwnerTrie
-from bidloom.llm.rows import keep_documents, text_hash
+from bidloom.llm.rows import document_id, keep_documents, text_hash
 from bidloom.plans.sizing import shuffle_partitions
 from bidloom.plans.skew import lookup_join
 from bidloom.sources.scratch import materialize
@@ -100,7 +100,7 @@ def find_copies(
     keyed = docs.select(
         F.coalesce(key, F.lit("")).cast("binary").alias("key"),
         F.coalesce(F.lit(priority), F.lit(0)).cast("bigint").alias("priority"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
+        document_id(),
         text_hash(),
     )
     groups = (

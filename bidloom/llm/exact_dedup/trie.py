@@ -20,7 +20,7 @@ class Entry(NamedTuple):
 
 
 class _Node:
-    """``label`` is the edge from the parent, ``weight`` the bytes of all keys below. A key ends where ``copies`` > 0."""
+    """``label`` is the edge from the parent, ``weight`` the bytes of all keys below. Terminals have ``copies``."""
 
     __slots__ = ("children", "closed", "copies", "label", "rank", "weight")
 

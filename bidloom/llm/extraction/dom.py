@@ -33,6 +33,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 # Such a number names no character, and Python refuses to convert thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+_UNKNOWN_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 @dataclass(eq=False, repr=False)
@@ -75,7 +76,7 @@ class Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._block = 0
         self._after_break = False
-        self.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+        self.feed(_ENDLESS_REFERENCE.sub(_UNKNOWN_CHARACTER, html.removeprefix("\N{BYTE ORDER MARK}")))
         # What is left is either text or markup that the end of the page cut off.
         if not re.match("<[!/?a-zA-Z]", self.rawdata):
             self.close()

@@ -1,4 +1,7 @@
-"""Ready-to-run corpus jobs. Each takes ``(spark, data_dir)`` and applies one operator to a whole table."""
+"""Ready-to-run corpus jobs. Each takes ``(spark, data_dir)`` and applies one operator to a whole table.
+
+A ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +12,11 @@ from pyspark.sql import functions as F
 
 from bidloom.llm.exact_dedup import find_copies, without_white_space
 from bidloom.llm.extraction import extract_main_text
+from bidloom.llm.fingerprints import sketch
 from bidloom.llm.jaccard import jaccard_components
 from bidloom.llm.labels import is_held_out
 from bidloom.llm.mixing import mix_sources
-from bidloom.llm.packing import cut_pieces, pack_pieces
+from bidloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from bidloom.llm.quality import fit_quality, score_quality
 from bidloom.llm.sharding import assign_shards, placement, regular_topology
 from bidloom.llm.tables import read_corpus, read_labels
@@ -47,7 +51,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     model = fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~is_held_out()))
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted, "offending")
+    return score_toxicity(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted, "offending"
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +66,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum in place of its ids, so that no token is shuffled.
-
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
-    """
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_pieces(docs, tokenizer, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+    return cut_pieces(docs, tokenizer, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` goes, with a checksum in place of its ids, so that no token is shuffled."""
+    checked = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(checked, capacity=SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -75,6 +82,17 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_plan(read_corpus(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves: their token ids, and where each document starts in them."""
+    pieces = _pieces(read_corpus(spark, data_dir, "documents"), tokenizer_dir)
+    return assemble_sequences(pack_pieces(pieces, capacity=SEQUENCE_TOKENS))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sketch of each document, from which its overlap with any other text or collection can be estimated later."""
+    return read_corpus(spark, data_dir, "documents").select("doc_id", sketch(F.col("text")).alias("sketch"))
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """The shard and slot of each document, and the shard that it would have with one shard more.
 
@@ -105,3 +123,21 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without the menus, adverts and comments around it."""
     return extract_main_text(read_corpus(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        url_verdicts,
+        quality_scores,
+        toxicity_scores,
+        exact_copy_groups,
+        near_copy_groups,
+        document_fingerprints,
+        source_mix,
+        packed_pieces,
+        training_sequences,
+        document_shards,
+    )
+}

@@ -83,13 +83,9 @@ def replicate(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
     on ``seed``, ``doc_id`` and ``text``, null or not, so repeats of a row draw the same count.
     """
     source = F.struct("source").alias("source_key")
-    rated = lookup_join(
-        docs.select(carried("copy", "rate", "shuffle_key"), source, F.xxhash64(F.lit(seed), "doc_id", "text").alias("seed")),
-        rates.select(source, "rate"),
-        ["source_key"],
-        "inner",
-        spread_by="seed",
-    )
+    own_seed = F.xxhash64(F.lit(seed), "doc_id", "text").alias("seed")
+    seeded = docs.select(carried("copy", "rate", "shuffle_key"), source, own_seed)
+    rated = lookup_join(seeded, rates.select(source, "rate"), ["source_key"], "inner", spread_by="seed")
     runs = rated.withColumn("copies", poisson_quantile(F.col("rate"), unit_draw(F.col("seed")))).select(
         "row", "rate", "seed", "copies", F.explode(F.sequence(F.lit(0), "copies", F.lit(_RUN))).alias("first")
     )

@@ -20,7 +20,7 @@ from bidloom.llm.batches import map_texts, slices
 from bidloom.llm.labels import label_sample
 from bidloom.llm.logistic import fit_logistic, sigmoid
 from bidloom.llm.quality.views import INPUTS, VIEWS, describe
-from bidloom.llm.rows import carried, unit_draw
+from bidloom.llm.rows import carried, document_id, unit_draw
 from bidloom.sources.scratch import materialize
 
 _SCORES = ("content_score", "metadata_score", "score")
@@ -66,7 +66,9 @@ def _as_lists(batch: pa.RecordBatch) -> dict:
 
 
 def _fit_views(lessons: dict[str, pa.Table]) -> Weights:
-    return {view: fit_logistic(_matrix(rows[view]), rows["label"].to_numpy(), _VIEW_RIDGE) for view, rows in lessons.items()}
+    return {
+        view: fit_logistic(_matrix(rows[view]), rows["label"].to_numpy(), _VIEW_RIDGE) for view, rows in lessons.items()
+    }
 
 
 def _pseudo_labels(pool: DataFrame, views: Weights, confidence: float, quotas: list[float], seed: int) -> pa.Table:
@@ -77,7 +79,8 @@ def _pseudo_labels(pool: DataFrame, views: Weights, confidence: float, quotas: l
 
     @F.arrow_udf("struct<content double, metadata double>")
     def log_odds(content: pa.Array, metadata: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([_matrix(content) @ views["content"], _matrix(metadata) @ views["metadata"]], VIEWS)
+        odds = [_matrix(content) @ views["content"], _matrix(metadata) @ views["metadata"]]
+        return pa.StructArray.from_arrays(odds, VIEWS)
 
     def lesson(student: str, teacher: str) -> Column:
         told, own, sure = F.col("odds")[teacher], F.col("odds")[student], math.log(confidence / (1 - confidence))
@@ -98,7 +101,7 @@ def _pseudo_labels(pool: DataFrame, views: Weights, confidence: float, quotas: l
 
 
 def _calibrated(views: Weights, held_back: pa.Table, good_share: float) -> tuple[Weights, np.ndarray]:
-    """Platt scaling of each view, then their blend. With few labels, both stay near treating the views as independent."""
+    """Platt scaling of each view, then their blend, which without labels would take the views as independent."""
     labels, ones = held_back["label"].to_numpy(), np.ones(len(held_back))
     calibrated, odds = {}, []
     for view, weights in views.items():
@@ -120,14 +123,14 @@ def fit_quality(
     growth: float = 0.2,
     confidence: float = 0.95,
 ) -> QualityModel:
-    """Learn from at most ``max_labelled`` documents that ``labels`` (doc_id, label) mark 1 for good or 0, and all others.
+    """Learn from at most ``max_labelled`` labelled documents, and from all the others without their labels.
 
-    In each of the ``exchanges``, a view gains ``growth`` times as many pseudo-labels as there are labels, in the same
-    ratio of good to bad, from all documents of which the other has this ``confidence``. ``lang``, ``source`` and
-    ``n_chars`` may be null or absent. Blank texts teach nothing, and rows that share a labelled id count once. Unless both
-    labels occur, nothing is learned, and every text scores 0.5.
+    ``labels`` (doc_id, label) has 1 for good and 0 for bad. In each of the ``exchanges``, a view gains ``growth`` times
+    as many pseudo-labels as there are labels, in the same ratio of good to bad, from all documents of which the other
+    has this ``confidence``. ``lang``, ``source`` and ``n_chars`` may be null or absent. Blank texts teach nothing, and
+    rows that share a labelled id count once. Unless both labels occur, nothing is learned and every text scores 0.5.
     """
-    keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), *_inputs(docs)).where(F.col("text").rlike(r"\S"))
+    keyed = docs.where(F.col("text").rlike(r"\S")).select(document_id(), *_inputs(docs))
     schema = "doc_id bigint, key bigint, content array<float>, metadata array<float>"
     described = map_texts(keyed.withColumn("key", F.xxhash64("doc_id", *INPUTS)), _as_lists, schema)
     described = materialize(described.join(label_sample(labels, max_labelled), "doc_id", "left"), "views")

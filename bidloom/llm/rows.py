@@ -28,6 +28,10 @@ def broadcast_if_short(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS.of(keys.sparkSession) else keys
 
 
+def document_id() -> Column:
+    return F.col("doc_id").cast("bigint").alias("doc_id")
+
+
 def text_hash() -> Column:
     """Together with ``doc_id``, this tells a row from all but its own repeats."""
     return F.xxhash64("text").alias("text_hash")
@@ -41,7 +45,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .where("NOT kept OR repeats > 1"),
         "exceptions",
     )
-    rows = docs.select(carried(), F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash()).alias("identity"))
+    rows = docs.select(carried(), F.struct(document_id(), text_hash()).alias("identity"))
     kept = rows.join(broadcast_if_short(exceptions), "identity", "left_anti")
     repeated = exceptions.where("kept")
     if not repeated.isEmpty():

@@ -82,8 +82,8 @@ def placement(topology: Sequence[Shard], key: Column, seed: int = 0) -> Column:
 
     region = winner(_tree(topology), "region")
     rack = winner(region["children"], "rack")
-    shard = winner(rack["children"], "shard")
-    return F.struct(region["name"].alias("region"), rack["name"].alias("rack"), shard["name"].cast("int").alias("shard"))
+    shard = winner(rack["children"], "shard")["name"].cast("int")
+    return F.struct(region["name"].alias("region"), rack["name"].alias("rack"), shard.alias("shard"))
 
 
 def assign_shards(rows: DataFrame, topology: Sequence[Shard], *, key: str = "doc_id", seed: int = 0) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from bidloom.llm.batches import map_texts, slices
 from bidloom.llm.labels import label_sample
 from bidloom.llm.logistic import sigmoid
-from bidloom.llm.rows import carried
+from bidloom.llm.rows import carried, document_id
 from bidloom.llm.shingles import shingle_set, word_hashes
 from bidloom.llm.toxicity.noisy_or import BIAS, Bags, fit_weights, hazard
 from bidloom.llm.toxicity.sentences import Sentences, distinct_pairs
 from bidloom.sources.scratch import materialize
 
-_JUDGEMENT = "struct<score double, offending array<struct<start bigint, length bigint, score double, sentence string>>>"
+_JUDGEMENT = "struct<score double, offending array<struct<start bigint, length int, score double, sentence string>>>"
 
 # Weights start from this share of a feature's own log odds, since a word shows up as several features. Starting from
 # zero, a toxic word would stay there if in training it always came with others that already explain the label.
@@ -42,11 +42,10 @@ class ToxicityModel:
         chances = sigmoid(BIAS + evidence)
         at = np.flatnonzero(chances >= sentence_threshold)
         starts = np.concatenate([[0], np.cumsum(pc.utf8_length(sentences.texts).to_numpy())])
-        texts = pc.ascii_rtrim_whitespace(sentences.texts.take(at))
+        texts = pc.ascii_rtrim_whitespace(sentences.texts.take(at)).cast(pa.string())
         within = starts[at] - starts[sentences.offsets[sentences.documents[at]]]
-        spans = pa.StructArray.from_arrays(
-            [within, pc.utf8_length(texts), chances[at], texts.cast(pa.string())], ["start", "length", "score", "sentence"]
-        )
+        fields = {"start": within, "length": pc.utf8_length(texts), "score": chances[at], "sentence": texts}
+        spans = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         offending = pa.ListArray.from_arrays(np.searchsorted(at, sentences.offsets), spans)
         return pa.StructArray.from_arrays([1 - np.exp(-hazards), offending], ["score", "offending"])
 
@@ -58,7 +57,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return {"family": [shingle_set(words, 3)[:2].tobytes() for words in word_hashes(batch["text"])]}
 
     labelled = (
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+        docs.select(document_id(), "text")
         .where("text <> ''")
         .join(labels, "doc_id")
         .groupBy("doc_id", "label")

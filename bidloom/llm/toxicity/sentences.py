@@ -27,7 +27,7 @@ def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, n
 
 
 class Sentences:
-    """``texts`` cover the documents without gaps; document ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """``texts`` cover the documents without gaps; document ``i`` has ``texts[offsets[i] : offsets[i + 1]]``."""
 
     def __init__(self, documents: pa.Array) -> None:
         self.texts, self.offsets = cut_texts(documents, _sentence_starts)

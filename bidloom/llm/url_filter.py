@@ -32,7 +32,8 @@ class UrlRule(NamedTuple):
 def rule_table(spark: SparkSession, rules: Iterable[UrlRule]) -> DataFrame:
     """A short, hand-written list as the table that ``judge_urls`` takes."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(0, 1, 1, 1).select(F.inline(listed.cast("array<struct<verdict string, host string, path string>>")))
+    typed = listed.cast("array<struct<verdict string, host string, path string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def _ascii_lower(text: Column) -> Column:
