@@ -14,14 +14,14 @@ from bidloom.llm.batches import map_texts
 from bidloom.llm.jaccard.leaves import LINKS, join_region
 from bidloom.llm.jaccard.roots import SET_KEY, probe_length, root_regions, without_loners
 from bidloom.llm.jaccard.voronoi import NODE, leaf_regions
-from bidloom.llm.rows import broadcast_if_short, keep_documents, text_hash
+from bidloom.llm.rows import broadcast_if_short, document_id, keep_documents, text_hash
 from bidloom.llm.shingles import shingle_set, word_hashes
 from bidloom.plans.graphs import connected_components
 from bidloom.plans.skew import lookup_join
 from bidloom.sources.scratch import materialize, scratch_scope
 
 # A set counts as one more member of its region for every so many shingles, which bounds a task's memory.
-_SHINGLES_PER_LOAD = 8192
+_SHINGLES_PER_LOAD = 4096
 
 _DIGEST = "set_high bigint, set_low bigint"
 
@@ -111,14 +111,14 @@ def jaccard_components(
     A null or blank text is linked with nothing. Every row is a document: repeats link with each other, and a null
     id names no component. Other columns are not read.
 
-    Regions are split until they have ``leaf_size`` members or no longer shrink, and a task joins about ``task_size``
-    at once. Neither changes the result. Exact copies cost nothing more, but counting the links among n distinct
-    texts that are all near each other takes n squared comparisons, spread over tasks.
+    Regions are split until they have ``leaf_size`` members or no longer shrink, and a task joins one to four times
+    ``task_size`` at once. Neither changes the result. Exact copies cost nothing more, but counting the links among n
+    distinct texts that are all near each other takes n squared comparisons, spread over tasks.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive and threshold must be in (0, 1]")
     exact = Fraction(threshold).limit_denominator(10**6)
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash(), "text")
+    docs = docs.select(document_id(), text_hash(), "text")
     # Probes and shingles are nearly all of the intermediate bytes, so each is given back as soon as it has served.
     with scratch_scope(docs.sparkSession) as keep:
         probes = materialize(_summaries(docs, width, exact), "probes")

@@ -29,6 +29,9 @@ _OUTSIDE = 0.5
 # A split must bring the pairs to compare down to this share. That also bounds the depth of the recursion.
 _WORTHWHILE = 0.6
 
+# A member is copied once per block of its region. Beyond this many blocks, they grow first, up to this factor.
+_MANY_BLOCKS, _BLOCK_GROWTH = 32, 4
+
 _ROUNDING = 1e-9
 
 
@@ -86,8 +89,9 @@ def _split(members: DataFrame, radius: float, task_size: int) -> DataFrame:
 
 def _tiles(members: DataFrame, task_size: int) -> DataFrame:
     """Cut each region above ``task_size`` into blocks of half that, and make a region of every two blocks."""
+    blocks = F.greatest(F.ceil(2 * F.col("size") / task_size), F.lit(2))
     return (
-        members.withColumn("blocks", F.expr(f"if(size <= {task_size}, 2, ceil(2 * size / {task_size}))"))
+        members.withColumn("blocks", F.greatest(F.least(blocks, F.lit(_MANY_BLOCKS)), F.ceil(blocks / _BLOCK_GROWTH)))
         .withColumn("block", F.expr("pmod(xxhash64('block', region, node), blocks)"))
         .selectExpr("*", "posexplode(array_remove(sequence(0L, blocks - 1), block)) AS (place, other)")
         .selectExpr(
@@ -99,7 +103,7 @@ def _tiles(members: DataFrame, task_size: int) -> DataFrame:
 
 
 def leaf_regions(members: DataFrame, radius: float, leaf_size: int, task_size: int) -> DataFrame:
-    """Regions of about ``task_size`` at most, in which any two members of a region within ``radius`` still meet."""
+    """Regions that fit in a task, in which any two members of a region within ``radius`` still meet."""
     leaves, level = [], members.withColumn("tight", F.lit(False))
     is_leaf = F.col("tight") | (F.col("size") <= leaf_size)
     while True:

@@ -86,17 +86,19 @@ def placement(topology: Sequence[Shard], key: Column, seed: int = 0) -> Column:
     return F.struct(region["name"].alias("region"), rack["name"].alias("rack"), shard.alias("shard"))
 
 
-def assign_shards(rows: DataFrame, topology: Sequence[Shard], *, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, topology: Sequence[Shard], *, row_id: str = "doc_id", key: str | None = None, seed: int = 0
+) -> DataFrame:
     """Add each row's ``region``, ``rack``, ``shard`` and ``slot``, its gapless place from 0 within the shard.
 
-    Slots follow a hash of the key, so a shard is read in shuffled order. They are counted in many
-    stretches per shard, and no task sorts a whole shard. Rows with equal or null keys share a shard
-    and take adjacent slots in no particular order. Only the key is read; no rows give no rows.
+    The shard follows from ``key``, by default the ``row_id``. Slots follow a hash of the id, so a shard is read in
+    shuffled order. They are counted in many stretches per shard, so no task sorts a whole shard or a frequent key.
+    Null is a value like any other, and rows with equal ids take adjacent slots. No rows give no rows.
     """
     placed = rows.select(
         carried("region", "rack", "shard", "slot"),
-        placement(topology, F.col(key), seed).alias("place"),
-        F.xxhash64(F.lit(seed), key).alias("draw"),
+        placement(topology, F.col(key or row_id), seed).alias("place"),
+        F.xxhash64(F.lit(seed), row_id).alias("draw"),
     ).select("row", "place.*", "draw")
     stretch = F.shiftright("draw", 64 - shuffle_partitions(rows).bit_length())
     return with_preceding(placed, ["shard"], ["draw"], stretch, slot=(F.sum, F.lit(1))).select(

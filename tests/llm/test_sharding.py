@@ -23,7 +23,7 @@ def moves(spark, before, after):
 def test_shards_fill_in_proportion_to_their_weights(spark):
     places = [("a", "x", 0, 1), ("a", "x", 1, 2), ("a", "y", 2, 3), ("b", "x", 7, 4), ("c", "x", 9, 0)]
     topology = [Shard(*place) for place in places]
-    counts = dict(rows(assign_shards(spark.range(KEYS), topology, key="id").groupBy("shard").count()))
+    counts = dict(rows(assign_shards(spark.range(KEYS), topology, row_id="id").groupBy("shard").count()))
     assert counts == pytest.approx({0: 3_000, 1: 6_000, 2: 9_000, 7: 12_000}, rel=0.05)
 
 
@@ -52,6 +52,14 @@ def test_slots_are_gapless_with_null_and_repeated_keys_and_files_follow_them(spa
         assert slots == list(range(len(slots))) != []
 
 
+def test_a_frequent_key_stays_in_one_shard_but_not_in_one_task(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pages = spark.range(2_000).selectExpr("id AS doc_id", "'one site' AS site")
+    sharded = assign_shards(pages, regular_topology(40), key="site").withColumn("task", F.spark_partition_id())
+    spread = rows(sharded, "count(DISTINCT shard)", "count(DISTINCT slot)", "max(slot)", "count(DISTINCT task) > 4")
+    assert spread == [(1, 2_000, 1_999, True)]
+
+
 def test_bad_topologies_are_refused(spark):
     for topology in ([], [Shard("a", "x", 0, -1)], [Shard("a", "x", 0), Shard("b", "x", 0)]):
         with pytest.raises(ValueError, match="must be"):
