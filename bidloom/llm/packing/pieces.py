@@ -4,34 +4,40 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from bidloom.llm.batches import arrow_schema, cut_texts, owners, slices
+from bidloom.llm.batches import arrow_schema, cut_texts, owners, slices, utf8_bytes
+from bidloom.llm.rows import document_id
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID_BYTES = 4
 
-# A task forgets the words that it has encoded once they take about this much memory.
-_CACHE_BYTES = 128 << 20
-_BYTES_PER_CACHED_WORD = 150
-_WORDS_PER_CALL = 10_000
+# A worker forgets the words that it has encoded once they and their ids take this many bytes.
+_CACHE_BYTES = 64 << 20
+
+# The tokenizer is fastest on texts of about this many words.
+_WORDS_PER_RUN = 16
 
 
 def _splits_before_spaces(definition: dict) -> bool:
-    """Whether the tokenizer always starts anew at a space that follows a visible character."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether the tokenizer spells out every byte, and starts anew at a space that follows a visible character."""
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
+        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
     )
 
 
@@ -42,38 +48,61 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return spaces[(last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)]
 
 
-class _Encoder:
-    """Gives the tokenizer's own ids, several times faster, by encoding each distinct word once."""
-
-    def __init__(self, definition: str, by_word: bool) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._find_cuts = _word_starts if by_word else lambda data: np.zeros(0, int)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def _learn(self, words: list[str]) -> None:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        self._known_bytes += _BYTES_PER_CACHED_WORD * len(new) + 3 * sum(map(len, new))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self._known.update(zip(some, [array("I", encoding.ids).tobytes() for encoding in encodings]))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets between texts."""
-        words, word_offsets = cut_texts(texts, self._find_cuts)
+def _load(definition: str) -> Tokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and the offsets between texts."""
+    encodings = tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+    return ids, np.cumsum([0, *map(len, encodings)])
+
+
+class _WordEncoder:
+    """Gives what ``_encode`` gives, several times faster, by encoding each distinct word once."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        # A byte-level token is spelled with one character per byte.
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        sizes |= {number: len(added.content.encode()) for number, added in tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, word_offsets = cut_texts(texts, _word_starts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(distinct)
-        by_word = pa.array([self._known[word] for word in distinct], pa.large_binary()).take(coded.indices)
-        _, offsets, data = by_word.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[word_offsets] // _ID_BYTES
-        return np.frombuffer(data or b"", np.uint32, bounds[-1]), bounds
+        places = self._places(coded.dictionary)
+        by_word = self._ids.take(places).take(coded.indices)
+        return by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[word_offsets]
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where these distinct words are in the cache, once the new ones have been added."""
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        return places
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        """Words are strung together where they can't merge, and their ids are told apart again by counting bytes."""
+        data, bounds = utf8_bytes(words)
+        may_join = np.isin(bounds, _word_starts(data), kind="table")
+        cuts = bounds[~may_join | (np.arange(len(bounds)) % _WORDS_PER_RUN == 0)]
+        runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        ids, _ = _encode(self._tokenizer, runs)
+        ends = np.cumsum(self._token_bytes[ids])
+        return pa.LargeListArray.from_arrays(np.searchsorted(ends, bounds, side="right"), ids)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> list:
@@ -100,14 +129,17 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int, end_id: i
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     by_word, schema = _splits_before_spaces(json.loads(definition)), arrow_schema(_PIECES)
+    # A Python worker keeps a broadcast value from task to task, and with it the encoder and the words that it knows.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        if "encode" not in shared.value:
+            tokenizer = _load(shared.value["definition"])
+            shared.value["encode"] = _WordEncoder(tokenizer) if by_word else partial(_encode, tokenizer)
         for batch in batches:
-            encoder = encoder or _Encoder(definition, by_word)
             for rows in slices(batch["text"]):
-                ids, bounds = encoder.encode(batch["text"][rows])
+                ids, bounds = shared.value["encode"](batch["text"][rows])
                 ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 yield pa.record_batch(_pieces(batch["doc_id"][rows], *ended, capacity), schema=schema)
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(cut, _PIECES)
+    return docs.select(document_id(), "text").mapInArrow(cut, _PIECES)
