@@ -1,6 +1,7 @@
 """Size limits, each of which a session can override with ``spark.conf.set``.
 
-They decide how work is divided. No limit changes a result.
+They decide how work is divided. None changes a result, except that a job with a watermark
+drops or counts late rows depending on where its micro-batches are cut.
 """
 
 from __future__ import annotations
