@@ -2,7 +2,7 @@
 
 Every element gets a density: characters per tag, lowered by links. The element whose children's densities sum
 highest is the core of the content. The lowest density on the path from the body to it is the threshold, and each
-subtree that stays above the threshold contributes its own best element.
+subtree that stays above the threshold contributes its own best element, if that continues the core.
 
 What a page says about itself feeds into this. Text that it names as furniture counts as link text, and if it
 declares an article, the content is sought there and the article is kept whole.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -33,9 +34,11 @@ _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A block of at least this many links, with this share of its text in them, is a menu whatever its name.
 _MENU_LINKS, _MENU_SHARE = 3, 0.8
 
-# A further part of the content has at least this share of the core's density sum.
+# A further part of the content that has no name to go by has at least this share of the core's density sum.
 _PART_SHARE = 0.25
 
+_RUNNING_TEXT = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
     """Characters per tag, times a factor that falls to 0 as text and tags come to be all links."""
@@ -67,31 +70,34 @@ def _mark_furniture(elements: list[Element]) -> None:
         element.in_main = parent.in_main or element.tag == "main"
 
 
+def _is_menu(element: Element) -> bool:
+    is_list = element.is_block and element.tag not in ("p", "article", "main") and not element.holds_title
+    return is_list and element.links >= _MENU_LINKS and element.link_chars >= _MENU_SHARE * element.chars
+
+
 def _count_links(elements: list[Element]) -> None:
+    """Sum up the links outside furniture, and mark the menus that they reveal."""
     for element in reversed(elements[1:]):
-        is_list = element.is_block and element.tag not in ("p", "article", "main") and not element.holds_title
-        if element.furniture:
-            continue
         if element.tag == "a" and element.links:
             element.link_chars = element.chars
-        elif is_list and element.links >= _MENU_LINKS and element.link_chars >= _MENU_SHARE * element.chars:
-            element.furniture = True
-            continue
-        element.parent.link_chars += element.link_chars
-        element.parent.links += element.links
+        element.furniture |= _is_menu(element)
+        if not element.furniture:
+            element.parent.link_chars += element.link_chars
+            element.parent.links += element.links
 
 
 def _count_furniture_as_links(elements: list[Element]) -> None:
     for element in elements[1:]:
         element.furniture |= element.parent.furniture
-    below = {element: [0, 0] for element in elements}
+    chars, tags = Counter(), Counter()
     for element in reversed(elements):
-        chars, tags = (element.chars, element.tags + 1) if element.furniture else below[element]
-        element.link_chars += chars
-        element.links += tags
-        if element.parent:
-            below[element.parent][0] += chars
-            below[element.parent][1] += tags
+        if element.furniture:
+            chars[element], tags[element] = element.chars, element.tags + 1
+            element.link_chars = element.links = 0
+        element.link_chars += chars[element]
+        element.links += tags[element]
+        chars[element.parent] += chars[element]
+        tags[element.parent] += tags[element]
 
 
 def _sum_densities(blocks: list[Element]) -> None:
@@ -113,9 +119,24 @@ def _path_to_body(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _content_roots(blocks: list[Element]) -> set[Element]:
+def _eligible(blocks: list[Element]) -> list[Element]:
+    """The blocks with text, within the narrowest part that the page declares as its content."""
     texts = [block for block in blocks if block.density_sum and not block.furniture]
-    eligible = [block for block in texts if block.article] or [block for block in texts if block.in_main] or texts
+    in_articles = [block for block in texts if block.article]
+    titled = [block for block in in_articles if block.article.holds_title]
+    return titled or in_articles or [block for block in texts if block.in_main] or texts
+
+
+def _continues(core: Element, block: Element) -> bool:
+    """Whether a dense block is running text beside the core, or another container of the core's kind."""
+    if block.tag in _RUNNING_TEXT and block.parent is core.parent and block.parent.tag != "body":
+        return True
+    alike = (block.tag, block.names) == (core.tag, core.names)
+    return alike and (bool(core.names) or block.density_sum >= _PART_SHARE * core.density_sum)
+
+
+def _content_roots(blocks: list[Element]) -> set[Element]:
+    eligible = _eligible(blocks)
     if not eligible:
         return set()
     peak = {block: block for block in eligible}
@@ -129,7 +150,7 @@ def _content_roots(blocks: list[Element]) -> set[Element]:
     for block in blocks:
         if block.parent in dense and block.density >= threshold and block in peak:
             dense.add(block)
-            if peak[block].density_sum >= _PART_SHARE * core.density_sum:
+            if _continues(core, peak[block]):
                 roots.add(peak[block].article or peak[block])
     # A title is too short to count by density. Without a declared article, the last one before the core is taken.
     titles = [block for block in eligible[: eligible.index(core)] if block.tag == "h1"]

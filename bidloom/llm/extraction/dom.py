@@ -88,7 +88,7 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
             return
-        if tag in _BLOCKS:
+        if self._breaks_text(tag):
             self._block += 1
             while self._open_blocks[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
                 self.handle_endtag(self._open_blocks[-1].tag)
@@ -101,6 +101,10 @@ class Page(HTMLParser):
         if tag not in _VOID:
             self._open_element(tag, {name: value or "" for name, value in attrs})
 
+    def _breaks_text(self, tag: str) -> bool:
+        """A block inside a button, a template or the like leaves the paragraph around it whole."""
+        return tag in _BLOCKS and not (self._open[-1].hidden and any(map(self._open_tags.get, _NOT_TEXT)))
+
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
         names = " ".join(attributes[name] for name in ("id", "class", "role") if name in attributes)
@@ -115,7 +119,7 @@ class Page(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._block += tag in _BLOCKS
+        self._block += self._breaks_text(tag)
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > remaining >= 0:
             closed = self._open.pop()

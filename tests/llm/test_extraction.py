@@ -34,6 +34,13 @@ def test_the_threshold_admits_a_second_part_of_the_content():
     assert main_text(f"{LINKS}{first}<div>Sale!</div>{second}{LINKS}").split("\n\n") == [ONE, TWO, THREE]
 
 
+def test_dense_blocks_of_another_kind_than_the_core_are_left_out():
+    story = f'<p>{THREE}</p><div class="c1">{paragraphs(ONE, TWO, ONE, TWO)}</div>'
+    remarks = "<div class='c2'>" + f"<div><b>A reader</b><p>{NOISE}</p></div>" * 3 + "</div>"
+    assert main_text(f"{LINKS}<div>{story}</div>{remarks}").split("\n\n") == [THREE, ONE, TWO, ONE, TWO]
+    assert main_text(f"<article><h1>Title</h1>Brief.</article><article>{NOISE}</article>") == "Title\n\nBrief."
+
+
 def test_furniture_goes_even_if_it_outweighs_the_article_or_lies_inside_it():
     page = f"""<head><title>Tab</title><style>p {{}}</style><script>var end = "</p>";</script></head>
         <body class="has-sidebar"><header>{NOISE}</header><div id="cookieNotice">{NOISE}</div><div>{NOISE}</div>
@@ -54,8 +61,9 @@ def test_furniture_goes_even_if_it_outweighs_the_article_or_lies_inside_it():
         ("</div></b><![odd]>1 < 2<!-- never closed", "1 < 2"),
         (f"x&#{'9' * 5_000};<a href='cut", "x\ufffd"),
         (f"<nav>{NOISE}</nav>{LINKS}", ""),
+        ("<p>one <noscript><p>Allow scripts</p></noscript>line", "one line"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_references_and_broken_markup(page, text):
     assert main_text(page) == text
