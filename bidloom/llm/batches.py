@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -22,7 +22,9 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows with about ``SLICE_BYTES`` of text. A text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    yield from map(slice, starts, [*starts[1:], len(texts)])
+    # Workers live on into later stages, and would hold what Arrow has pooled all that time.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], Mapping], ddl: str) -> DataFrame:

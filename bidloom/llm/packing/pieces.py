@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,11 +22,12 @@ from bidloom.llm.rows import document_id
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID_BYTES = 4
 
-# A worker forgets the words that it has encoded once they and their ids take this many bytes.
-_CACHE_BYTES = 64 << 20
+# Once a worker's words and their ids take this many bytes, it keeps only the half that it met first: the frequent ones.
+_CACHE_BYTES = 32 << 20
 
-# The tokenizer is fastest on texts of about this many words.
+# The tokenizer is fastest on texts of about this many words. It needs some hundred bytes per token of a call.
 _WORDS_PER_RUN = 16
+_TEXTS_PER_CALL = 128
 
 
 def _splits_before_spaces(definition: dict) -> bool:
@@ -58,9 +59,13 @@ def _load(definition: str) -> Tokenizer:
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and the offsets between texts."""
-    encodings = tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-    return ids, np.cumsum([0, *map(len, encodings)])
+    ids, bounds = array("I"), [0]
+    for first in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts.slice(first, _TEXTS_PER_CALL).fill_null("").to_pylist()
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            bounds.append(len(ids))
+    return np.asarray(ids), np.array(bounds)
 
 
 class _WordEncoder:
@@ -84,7 +89,8 @@ class _WordEncoder:
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where these distinct words are in the cache, once the new ones have been added."""
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._words, self._ids = self._words[:0], self._ids[:0]
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
