@@ -1,18 +1,25 @@
-"""Avro's binary encoding of flat records, from built-in functions alone.
+"""Avro's binary encoding of flat records.
 
-Spark's Avro module is an optional package that many clusters lack. The builders here take SQL
-expressions and return SQL expressions.
+Spark's Avro module is an optional package that many clusters lack. The encoders here take SQL expressions
+and return SQL expressions. Decoding needs a position per row, which NumPy keeps far faster than SQL can.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.evaluation import evaluated_once
 
+# Tasks receive this module's code, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _varint(unsigned: str, bytes_left: int, shift: int = 0) -> str:
     rest = f"shiftrightunsigned({unsigned}, {shift})"
@@ -59,44 +66,56 @@ def encode_optional(value: str, encode: Callable[[str], str]) -> str:
     return f"if({value} IS NULL, X'00', concat(X'02', {encode(value)}))"
 
 
-def _read_long(rows: DataFrame, name: str, most_bytes: int = 10) -> DataFrame:
-    # In hex: bytes with the high bit set, then one without.
-    token = f"regexp_extract(left(_rest, {2 * most_bytes}), '^((?:[89A-F].)*+[0-7].)') AS _token"
-    bits = "0L"
-    for at in reversed(range(most_bytes)):
-        digit = f"bigint(conv(substr(_token, {2 * at + 1}, 2), 16, 10)) & 127"
-        bits = f"if(octet_length(_token) > {2 * at}, ({digit}) | shiftleft({bits}, 7), {'0L' if at else 'NULL'})"
-    kept = [column for column in rows.columns if column not in ("_rest", name)]
-    rest = "if(_token = '', NULL, substr(_rest, octet_length(_token) + 1)) AS _rest"
-    return (
-        rows.selectExpr("*", token)
-        .selectExpr(*kept, f"{bits} AS _bits", rest)
-        .selectExpr(*kept, f"shiftrightunsigned(_bits, 1) ^ -(_bits & 1) AS {name}", "_rest")
-    )
-
+class _Reader:
+    """Reads the same field of all records of a batch at once. A record that runs out is no longer ``ok``."""
 
-def _read_string(rows: DataFrame, name: str) -> DataFrame:
-    sized = _read_long(rows, "_size").withColumn(
-        "_size", F.expr("if(_size >= 0 AND _size <= octet_length(_rest) div 2, int(2 * _size), NULL)")
-    )
-    text = F.expr("make_valid_utf8(string(unhex(substr(_rest, 1, _size))))")
-    return sized.withColumns({name: text, "_rest": F.expr("substr(_rest, _size + 1)")})
+    def __init__(self, records: pa.Array) -> None:
+        filled = pa.concat_arrays([records.fill_null(b"").cast(pa.large_binary())])
+        _, offsets, data = filled.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(records) + 1)
+        self._data = np.pad(np.frombuffer(data or b"", np.uint8), (0, 8))
+        self._at, self._end = bounds[:-1], bounds[1:]
+        self.ok = np.ones(len(records), bool)
 
+    def _advance(self, sizes: np.ndarray | int) -> np.ndarray:
+        self.ok &= (sizes >= 0) & (sizes <= self._end - self._at)
+        start, self._at = self._at, self._at + sizes * self.ok
+        return start
 
-def _read_double(rows: DataFrame, name: str) -> DataFrame:
-    bits = _reverse_bytes("bigint(conv(substr(_rest, 1, 16), 16, -10))")
-    number = f"double(java_method('java.lang.Double', 'longBitsToDouble', {bits}))"
-    read = {name: number, "_rest": "substr(_rest, 17)"}
-    return rows.withColumns({column: F.expr(f"if(octet_length(_rest) >= 16, {read[column]}, NULL)") for column in read})
+    def long(self) -> np.ndarray:
+        bits, more = np.zeros(len(self.ok), np.uint64), self.ok.copy()
+        for shift in range(0, 64, 7):
+            byte = self._data[self._advance(more)] * (more & self.ok)
+            bits |= (byte & 127).astype(np.uint64) << shift
+            more = byte > 127
+            if not more.any():
+                break
+        self.ok &= ~more
+        return (bits >> 1).view(np.int64) ^ -(bits & 1).view(np.int64)
 
+    def string(self) -> pa.Array:
+        start = self._advance(self.long())
+        cuts = np.append(np.column_stack([start, self._at]), len(self._data))
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)[::2].cast(pa.binary())
 
-_READERS = {"string": _read_string, "long": _read_long, "double": _read_double}
+    def double(self) -> np.ndarray:
+        return self._data[self._advance(8)[:, None] + np.arange(8)].view("<f8").ravel()
 
 
 def with_record(rows: DataFrame, name: str, encoded: str, fields: Mapping[str, str]) -> DataFrame:
     """Add a struct of string, long and double fields; null if the bytes end early or hold a negative length."""
-    reading = rows.withColumn("_rest", F.expr(f"hex({encoded})"))
-    for field, kind in fields.items():
-        reading = _READERS[kind](reading, f"_field_{field}")
-    record = F.struct(*(F.col(f"_field_{field}").alias(field) for field in fields))
-    return reading.select(*rows.columns, evaluated_once(F.when(F.col("_rest").isNotNull(), record)).alias(name))
+
+    @F.arrow_udf(", ".join(f"{field} {kind.replace('string', 'binary')}" for field, kind in fields.items()))
+    def read(records: pa.Array) -> pa.Array:
+        reader = _Reader(records)
+        values = [getattr(reader, kind)() for kind in fields.values()]
+        return pa.StructArray.from_arrays(values, list(fields), mask=pa.array(~reader.ok))
+
+    raw = F.col(name)
+    values = (
+        (F.make_valid_utf8(raw[field].cast("string")) if kind == "string" else raw[field]).alias(field)
+        for field, kind in fields.items()
+    )
+    decoded = rows.select("*", evaluated_once(read(F.expr(encoded))).alias(name))
+    return decoded.withColumn(name, F.when(raw.isNotNull(), F.struct(*values)))
