@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidloom.llm.batches import SLICE_BYTES
 from bidloom.llm.exact_dedup import drop_copies, without_white_space
 from bidloom.llm.jaccard import drop_near_copies
 from bidloom.llm.jobs import packing_plan
@@ -19,31 +20,40 @@ from bidloom.sources.scratch import scratch_path, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A stage's input. Python workers serve stage after stage, so by default they are sent small batches."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    return docs.select(*DOCUMENT_COLUMNS)
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier co-trained on these documents rejects, and null or blank texts. Repeats stay."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    docs = _documents(spark, docs)
     return keep_good(docs, fit_quality(docs, read_labels(spark, sf_dir, "quality")))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, null and repeated ones too, keep the longest, then the least id."""
-    return drop_copies(docs.select(*DOCUMENT_COLUMNS), without_white_space("text"), -F.length("text"))
+    return drop_copies(_documents(spark, docs), without_white_space("text"), -F.length("text"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by a five-word Jaccard similarity of 0.8. Texts without words stay."""
-    return drop_near_copies(docs.select(*DOCUMENT_COLUMNS), width=5, threshold=0.8)
+    return drop_near_copies(_documents(spark, docs), width=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin documents until each source, null included, weighs as the root of its size; then shuffle."""
-    return mix_sources(docs.select(*DOCUMENT_COLUMNS), exponent=0.5).select(*DOCUMENT_COLUMNS)
+    return mix_sources(_documents(spark, docs), exponent=0.5).select(*DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row, each repeat on its own, in sequences of 1,024 tokens. A null or empty text is one token."""
-    return packing_plan(docs)
+    return packing_plan(_documents(spark, docs))
 
 
 STAGES = [
