@@ -20,15 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.llm.extraction.dom import Element, Page
+from bidloom.llm.extraction.dom import HEADINGS, Element, Page
 
 # Elements, and words in ids, classes and roles, by which pages name what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
+    consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar widget""".split()
 )
+# A name like "has-sidebar" or "tag-cookies" tells what an element holds or is about, and not what it is.
+_DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_A-Z]\S*")
+# Elements and words that make a "header" the content's own.
+_OWN_HEADER = frozenset("article entry post story td th thead tr".split())
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 # A block of at least this many links, with this share of its text in them, is a menu whatever its name.
@@ -37,7 +42,7 @@ _MENU_LINKS, _MENU_SHARE = 3, 0.8
 # A further part of the content that has no name to go by has at least this share of the core's density sum.
 _PART_SHARE = 0.25
 
-_RUNNING_TEXT = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_RUNNING_TEXT = HEADINGS | {"blockquote", "p", "pre"}
 
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
@@ -50,24 +55,32 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
     return chars / tags * math.log(1 + chars / max(link_chars, 1) * tags / max(links, 1), max(base, 2.0))
 
 
+def _is_named_furniture(element: Element) -> bool:
+    """Inline names within code are for highlighting, where a "comment" is part of the program."""
+    if element.in_code and not element.is_block:
+        return False
+    words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTION.sub("", element.names))}
+    signs = (words & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
+    if signs != {"header"}:
+        return bool(signs)
+    heads_main = element.parent.in_main and element.holds_title
+    return not (element.parent.article or heads_main or _OWN_HEADER & {element.tag, *words})
+
+
 def _mark_furniture(elements: list[Element]) -> None:
     """Sum up characters and tags, and mark what the page names as furniture."""
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.tags += element.tags + 1
         element.parent.is_block |= element.is_block
-        element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
+        element.parent.holds_title |= element.holds_title or element.is_main or element.tag == "h1"
     for element in elements[1:]:
         parent = element.parent
-        signs = {word.lower() for word in _NAME_WORDS.findall(element.names)} & _FURNITURE_NAMES
-        signs |= {element.tag} & _FURNITURE_TAGS
-        if parent.article:
-            signs.discard("header")
-        # A form or a "with-sidebar" layout may wrap the whole page.
-        wraps_page = element.tag == "main" or element.holds_title and 2 * element.chars > elements[0].chars
-        element.furniture = parent.furniture or bool(signs) and not wraps_page
+        # A form or a "sidebar-left" layout may wrap the whole page.
+        wraps_page = element.is_main or element.holds_title and 2 * element.chars > elements[0].chars
+        element.furniture = parent.furniture or _is_named_furniture(element) and not wraps_page
         element.article = parent.article or (element if element.tag == "article" else None)
-        element.in_main = parent.in_main or element.tag == "main"
+        element.in_main = parent.in_main or element.is_main
 
 
 def _is_menu(element: Element) -> bool:
@@ -119,12 +132,27 @@ def _path_to_body(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _titled_rivals(texts: list[Element]) -> list[Element]:
+    """The blocks of a title's container, if that has no article: the page's articles may be mere teasers."""
+    title = next((block for block in texts if block.tag == "h1"), None)
+    container = next((block for block in _path_to_body(title) if block.chars > 2 * title.chars), None)
+    inside = {}
+    for block in texts:
+        if block is container or block.parent in inside:
+            inside[block] = block.article
+    return [] if any(inside.values()) else list(inside)
+
+
 def _eligible(blocks: list[Element]) -> list[Element]:
     """The blocks with text, within the narrowest part that the page declares as its content."""
     texts = [block for block in blocks if block.density_sum and not block.furniture]
     in_articles = [block for block in texts if block.article]
-    titled = [block for block in in_articles if block.article.holds_title]
-    return titled or in_articles or [block for block in texts if block.in_main] or texts
+    if not in_articles:
+        return [block for block in texts if block.in_main] or texts
+    if titled := [block for block in in_articles if block.article.holds_title]:
+        return titled
+    rivals = set(_titled_rivals(texts))
+    return [block for block in texts if block.article or block in rivals]
 
 
 def _continues(core: Element, block: Element) -> bool:

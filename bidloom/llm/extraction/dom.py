@@ -29,6 +29,8 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Such a number names no character, and Python refuses to convert thousands of digits.
@@ -45,6 +47,8 @@ class Element:
     names: str = ""
     hidden: bool = False
     is_block: bool = False
+    is_main: bool = False
+    in_code: bool = False
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
@@ -107,10 +111,14 @@ class Page(HTMLParser):
 
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
-        names = " ".join(attributes[name] for name in ("id", "class", "role") if name in attributes)
+        # A heading's id spells its words for links to point at, and doesn't say what it is.
+        naming = ("class", "role") if tag in HEADINGS else ("id", "class", "role")
+        names = " ".join(attributes[name] for name in naming if name in attributes)
         hidden = tag in _NOT_TEXT or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         element = Element(tag, parent, names, hidden or parent.hidden, tag in _BLOCKS)
         element.links = int(tag == "a" and "href" in attributes)
+        element.is_main = tag == "main" or attributes.get("role") == "main"
+        element.in_code = parent.in_code or parent.tag in ("pre", "code")
         if not element.hidden:
             self.elements.append(element)
         if element.is_block:

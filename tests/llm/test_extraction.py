@@ -99,3 +99,32 @@ def test_the_job_returns_exactly_each_pages_article(spark, week_dir):
 
     expected = sorted((row["page_id"], article(row["html"])) for row in stored_rows(week_dir, "pages"))
     assert rows(jobs.page_texts(spark, week_dir), "page_id", "text") == expected
+
+
+STORY = f"<h1>Title</h1>{paragraphs(ONE, TWO)}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{STORY}</div><div><article><p>Read another story.</p></article></div>",
+        f"<div><h1>Site</h1>All the news.</div><article><h2>Title</h2>{paragraphs(ONE, TWO)}</article>",
+        f'<article class="post tag-cookies category-social">{STORY}</article><footer>{NOISE * 9}</footer>',
+        f'<div class="page has-sidebar no-ads"><div>{STORY}</div></div><div id="comments">{NOISE * 9}</div>',
+        f'<div><div class="post-header"><h1>Title</h1></div><div>{paragraphs(ONE, TWO)}</div></div>',
+        f"<main><header><h1>Title</h1></header><div>{paragraphs(ONE, TWO)}</div></main>",
+        f'<div role="main">{STORY}</div><div>{paragraphs(*[NOISE] * 9)}</div>',
+        f'<article>{STORY}<div id="respond">{NOISE}</div><div class="gdpr">{NOISE}</div></article>',
+    ],
+    ids=["teaser", "site title", "topics", "layout", "post header", "main header", "main role", "reply box"],
+)
+def test_misleading_names_and_elements_do_not_hide_the_article(page):
+    assert main_text(page).split("\n\n") == ["Title", ONE, TWO]
+
+
+def test_furniture_words_in_anchors_code_and_tables_are_content():
+    heading = '<h2 id="related-work">Related work</h2>'
+    code = '<pre><code>x = 1 <span class="token comment"># why</span></code></pre>'
+    table = '<table><tr class="header"><th>Name<tr><td>Value</table>'
+    found = main_text(f"<div>{paragraphs(ONE)}{heading}{code}{table}{paragraphs(TWO)}</div>")
+    assert found.split("\n\n") == [ONE, "Related work", "x = 1 # why", "Name", "Value", TWO]
