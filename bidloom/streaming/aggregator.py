@@ -6,6 +6,8 @@ are cut. Here lateness is judged row by row in arrival order, and the result is
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -73,7 +75,7 @@ class ImpressionAggregator(StreamJob):
         self.history = SnapshotTable(spark, f"{output_dir}/win_history", HISTORY)
         self.counted = AppendTable(spark, f"{output_dir}/counted_impressions", COUNTED)
         self._newest: dict[int, int | None] = {}
-        self._bytes_until_upsert = 0
+        self._bytes_until_upsert: float = 0
 
     def start_from(self, state_entries: DataFrame) -> None:
         """Take a dump of the store as the starting state, unless the job has one already."""
@@ -102,6 +104,16 @@ class ImpressionAggregator(StreamJob):
         super().drain(stream)
         self.upsert()
 
+    def catch_up(self, streams: Iterable[DataFrame]) -> None:
+        """The tables would be out of date until a backlog ends, so they are rewritten only then."""
+        self._bytes_until_upsert = math.inf
+        try:
+            for stream in streams:
+                super().drain(stream)
+        finally:
+            self._bytes_until_upsert = 0
+        self.upsert()
+
     def upsert(self) -> None:
         """Bring ``counters`` and ``history`` up to date with everything counted."""
         number = self.counted.last_number()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +82,11 @@ class StreamJob(ABC):
         """Process the input that is there now, then stop."""
         self.start(stream, interval=None).awaitTermination()
 
+    def catch_up(self, streams: Iterable[DataFrame]) -> None:
+        """Work off a backlog: drain one stream after another, each resuming from the checkpoint."""
+        for stream in streams:
+            self.drain(stream)
+
     def _receive(self, batch: DataFrame) -> DataFrame:
         return batch
 

@@ -60,5 +60,4 @@ def deliveries(job: StreamJob, log: DataFrame, time: str, at_least: int = 2) ->
 
 def replay(job: StreamJob, log: DataFrame, time: str, at_least: int = 2) -> None:
     """Run ``job`` over the whole log, resuming from its checkpoint for each delivery."""
-    for stream in deliveries(job, log, time, at_least):
-        job.drain(stream)
+    job.catch_up(deliveries(job, log, time, at_least))

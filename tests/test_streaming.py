@@ -19,6 +19,7 @@ from bidloom.sources.snapshots import SnapshotCatalog
 from bidloom.streaming.aggregator import ImpressionAggregator
 from bidloom.streaming.auctions import ReloadingAuctions
 from bidloom.streaming.cap_reached import CapReached
+from bidloom.streaming.replay import deliveries
 from bidloom.streaming.totals import DailyDelivery
 from bidloom.streaming.windows import ClosedWindowCounts
 from tests.builders import arrive, arrow_table, impression, inventory, request, stored_rows, table, write_tables
@@ -73,6 +74,20 @@ def test_a_replay_that_failed_goes_on_where_it_was(spark, awkward_dir, out, fail
     assert_matches_sql(JOBS[name](spark, awkward_dir, out, batches=2), sql.load(name), awkward_dir)
 
 
+def test_upserts_after_every_delivery_give_what_a_backfill_writes_once(spark, awkward_dir, out):
+    stepwise = ImpressionAggregator(spark, f"{out}/stepwise")
+    for stream in deliveries(stepwise, read_table(spark, awkward_dir, "impressions"), "arrived_ms", 5):
+        stepwise.drain(stream)
+    assert len(stepwise.counters.commits()) > 1
+    assert_matches_sql(stepwise.summary(), sql.load("impression_aggregator"), awkward_dir)
+
+    streams.impression_aggregator(spark, awkward_dir, f"{out}/backfill")
+    backfill = ImpressionAggregator(spark, f"{out}/backfill")
+    assert len(backfill.counters.commits()) == len(backfill.history.commits()) == 1
+    assert rows(backfill.counters.read()) == rows(stepwise.counters.read())
+    assert rows(backfill.history.read()) == rows(stepwise.history.read())
+
+
 def scrape(instance, ts_millis, reading):
     return (instance, "bidder", "lookup_duration_seconds_bucket", "timeout", None, "+Inf", ts_millis, reading)
 
