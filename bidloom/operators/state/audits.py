@@ -11,7 +11,8 @@ from bidloom.functions.clock import DAY_MS, HOUR_MS, ceil_to, floor_to, steps_be
 from bidloom.operators.inventory.snapshot import with_campaign
 from bidloom.operators.state.counters import PAIR, in_windows, live_counters, running_counters
 from bidloom.plans.records import once
-from bidloom.plans.running import with_preceding
+from bidloom.plans.running import with_preceding, with_preceding_in_ranges, with_row_number
+from bidloom.plans.skew import lookup_join
 from bidloom.policy import DEFAULT_POLICY, Policy
 
 
@@ -34,8 +35,8 @@ def cap_usage(impressions: DataFrame, campaigns: DataFrame, policy: Policy = DEF
 def over_cap_impressions(impressions: DataFrame, campaigns: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The impressions beyond their campaign's cap. The cause is 'lag' if the visible counter was still below it.
 
-    A position in a run is the counter before the window plus a rank inside the window, so only the
-    impressions of one user, campaign and window are ever sorted together.
+    A position in a run is the counter before the window plus a place inside the window, so only the
+    impressions of windows that end above the cap are sorted.
     """
     window = [*PAIR, "window_end_ms"]
     served = in_windows(once(impressions, *PAIR, "ts_millis"), policy)
@@ -50,10 +51,10 @@ def over_cap_impressions(impressions: DataFrame, campaigns: DataFrame, policy: P
 
     seen = counters.withColumns({"early": visible_without(whole_windows + 1), "later": visible_without(whole_windows)})
     overrun = with_campaign(seen, campaigns, "frequency_cap", how="inner", spread_by="user_id")
-    rank = F.row_number().over(Window.partitionBy(*window).orderBy("ts_millis", "record_id"))
+    suspects = lookup_join(served, overrun.where("counter > frequency_cap"), window, "inner")
     return (
-        served.join(overrun.where("counter > frequency_cap"), window)
-        .withColumn("run_position", F.col("counter") - F.col("added") + rank)
+        with_row_number(suspects, window, ["ts_millis", "record_id"], "place")
+        .withColumn("run_position", F.expr("counter - added + place"))
         .where("run_position > frequency_cap")
         .withColumn("visible_count", F.expr(f"if(pmod(ts_millis, {policy.window_ms}) < {turn_ms}, early, later)"))
         .withColumn("cause", F.expr("if(visible_count < frequency_cap, 'lag', 'not_enforced')"))
@@ -65,11 +66,10 @@ def category_repeats(impressions: DataFrame, campaigns: DataFrame, policy: Polic
     """Per date and category, how often a user was served the category again within the history window."""
     served = with_campaign(once(impressions, *PAIR, "category", "ts_millis"), campaigns, "advertiser_id")
     ts, previous_ts = F.col("ts_millis"), F.col("previous.ts_millis")
-    paired = with_preceding(
-        served,
+    paired = with_preceding_in_ranges(
+        served.drop("campaign_id"),
         ["user_id", "category"],
-        [ts, "record_id"],
-        policy.window_end(ts),
+        ["ts_millis", "record_id"],
         previous=(F.max, F.struct(ts, "record_id", "advertiser_id")),
     )
     repeat = ts - previous_ts < policy.history_ms

@@ -55,11 +55,27 @@ def with_preceding(
     )
 
 
-def with_preceding_overall(rows: DataFrame, order: Sequence[str], **columns: tuple[Aggregate, Column]) -> DataFrame:
-    """``with_preceding`` over the whole table, cut into evenly filled ranges. ``order`` must identify a row."""
+def with_preceding_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: tuple[Aggregate, Column]
+) -> DataFrame:
+    """``with_preceding`` in evenly filled ranges, for keys whose rows may all fall in one moment.
+
+    ``order`` must identify a row of a key.
+    """
     # Range bounds are drawn anew on every evaluation, so they are fixed by writing the rows.
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    return with_preceding(ranges, [], order, F.col("_range"), **columns).drop("_range")
+    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    return with_preceding(ranges, keys, order, F.col("_range"), **columns).drop("_range")
+
+
+def with_preceding_overall(rows: DataFrame, order: Sequence[str], **columns: tuple[Aggregate, Column]) -> DataFrame:
+    """The same over the whole table."""
+    return with_preceding_in_ranges(rows, [], order, **columns)
+
+
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1, in as many tasks as they fill."""
+    counted = with_preceding_in_ranges(rows, keys, order, **{name: (F.sum, F.lit(1))})
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
 def with_trailing_sum(rows: DataFrame, keys: Sequence[str], time: str, value: str, width: int, name: str) -> DataFrame:

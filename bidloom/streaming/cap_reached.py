@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from bidloom.operators.inventory.snapshot import with_campaign
 from bidloom.operators.state.counters import PAIR, in_windows, running_counters
 from bidloom.plans.concurrency import side_by_side
+from bidloom.plans.running import with_row_number
 from bidloom.plans.skew import lookup_join
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.sources.outputs import AppendTable, SnapshotTable
 from bidloom.sources.scratch import materialize
 from bidloom.streaming.base import StreamJob
 
+# Up to this rank, Spark cuts each task's rows of a key before it shuffles them.
+_RANK_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def _is_newest_of(impressions: DataFrame) -> Column:
     return F.col("ts_millis") == impressions.agg(F.max("ts_millis")).scalar()
@@ -87,13 +91,16 @@ class CapReached(StreamJob):
         return running_counters(writes, self.policy).withColumn("run_start_ms", run_start)
 
     def _reaching_cap(self, counters: DataFrame, new: DataFrame) -> DataFrame:
-        window = [*PAIR, "window_end_ms"]
+        window, order = [*PAIR, "window_end_ms"], ["ts_millis", "record_id"]
         crossings = (
             with_campaign(counters, self._capped_campaigns, "frequency_cap", how="inner", spread_by="user_id")
             .withColumn("needed", F.expr("frequency_cap - (counter - arrivals)"))
             .where("needed BETWEEN 1 AND arrivals")
         )
-        place = F.row_number().over(Window.partitionBy(*window).orderBy("ts_millis", "record_id"))
-        # No later impression of a window can be the one, and Spark applies this limit before the shuffle too.
+        if self._highest_cap > int(self.spark.conf.get(_RANK_LIMIT)):
+            crossing = lookup_join(new, crossings, window, "inner")
+            return with_row_number(crossing, window, order, "place").where("place = needed")
+        # No later impression of a window can be the one.
+        place = F.row_number().over(Window.partitionBy(*window).orderBy(*order))
         earliest = new.withColumn("place", place).where(F.col("place") <= self._highest_cap)
         return earliest.join(crossings, window).where("place = needed")

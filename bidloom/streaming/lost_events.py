@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from bidloom.functions.clock import SECOND_MS, floor_to, utc_date
 from bidloom.operators.state.counters import PAIR
 from bidloom.outcomes import is_filled
+from bidloom.plans.skew import lookup_join
 from bidloom.sources.outputs import SectionedTable, SnapshotTable
+from bidloom.sources.scratch import materialize
 from bidloom.streaming.base import StreamJob
 
+_MOMENT = ("topic", *PAIR, "ts_millis")
+
 
 def both_topics(results: DataFrame, impressions: DataFrame) -> DataFrame:
     """Filled results and impressions as one stream of events, the input of ``LostEvents``."""
@@ -26,7 +30,8 @@ class LostEvents(StreamJob):
 
     An impression matches a result of the same user and campaign at most ``max_delay_ms`` before it.
     A stream-stream join would have to give up at a watermark and would pair every two events of a
-    burst. Here each event looks only at its nearest possible counterpart among those ``seen``.
+    burst. Here each event looks only at its nearest possible counterpart among those ``seen``. Events of
+    the same millisecond share their fate and look once, so what a task sorts is bounded by the clock.
     """
 
     EVENTS = "topic string, record_id bigint, user_id string, campaign_id string, ts_millis bigint"
@@ -45,9 +50,11 @@ class LostEvents(StreamJob):
         in_reach = ts.between(first_ms - self.max_delay_ms, last_ms + self.max_delay_ms)
         dates = F.explode(F.sequence(utc_date(ts - self.max_delay_ms), utc_date(ts + self.max_delay_ms)))
         nearby = self.seen.read_sections(new.select(dates.alias("event_date")), before=number).where(in_reach)
-        waiting = self.unmatched.read(before=number).unionByName(new).withColumn("waiting", F.lit(True))
-        events = self._with_distance(waiting.unionByName(nearby, allowMissingColumns=True))
-        lost = events.where(f"waiting AND (distance IS NULL OR distance > {self.max_delay_ms})")
+        waiting = self.unmatched.read(before=number).unionByName(new)
+        moments = self._with_distance(waiting.select(*_MOMENT).union(nearby.select(*_MOMENT)).distinct())
+        moment = F.struct(*_MOMENT).alias("moment")
+        alone = materialize(moments.where(f"distance IS NULL OR distance > {self.max_delay_ms}").select(moment))
+        lost = lookup_join(waiting.select("*", moment), alone, ["moment"], "left_semi")
         self.unmatched.write(lost.select(*self.unmatched.columns).distinct(), number)
 
     def _with_distance(self, events: DataFrame) -> DataFrame:

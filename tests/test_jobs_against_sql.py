@@ -4,6 +4,7 @@ import pytest
 
 from bidloom.jobs import sql
 from bidloom.jobs.catalog import JOBS
+from tests.builders import impression, inventory, write_tables
 from tests.comparison import assert_matches_sql
 
 
@@ -15,3 +16,13 @@ def test_on_sample_data(spark, sample_dir, name):
 @pytest.mark.parametrize("name", sql.names())
 def test_on_awkward_data_along_the_paths_for_huge_inputs(spark, awkward_dir, as_if_huge, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), sql.load(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["cap_overshoot", "separation_violations", "stream_cap_reached", "stream_lost_events"])
+def test_on_one_users_bursts_of_a_millisecond_under_a_high_cap(spark, tmp_path, as_if_huge, configure, name):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    log = [impression(at, 5_000 * (at % 2), campaign="c" if at % 7 else "d") for at in range(3_000)]
+    fills = [(at, at, "r", "u", "1", 4_000, "FILLED", "c" if at % 3 else None, 1.0) for at in range(300)]
+    sold = inventory(("c", "X", "1", 2_000), ("d", "X", "1", 2))
+    data = write_tables(tmp_path, **sold, impressions=log + log[::5], auction_results=fills)
+    assert_matches_sql(JOBS[name](spark, data), sql.load(name), data)

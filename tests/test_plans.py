@@ -12,7 +12,7 @@ from bidloom.jobs.common import read_inventory, slots_without_state
 from bidloom.operators.auction.core import Auction
 from bidloom.plans.intervals import POINTS_PER_BLOCK, aggregate_valid_at, in_blocks
 from bidloom.plans.records import thin_copies
-from bidloom.plans.running import with_preceding, with_preceding_overall, with_trailing_sum
+from bidloom.plans.running import with_preceding, with_preceding_overall, with_row_number, with_trailing_sum
 from bidloom.plans.skew import lookup_join
 from tests.comparison import rows
 
@@ -52,6 +52,14 @@ def test_blockwise_running_aggregates_equal_whole_windows(skewed):
     assert rows(overall) == rows(skewed.select("*", F.sum(value).over(earlier), F.min(value).over(earlier)))
 
 
+def test_row_numbers_equal_a_windows_and_cut_a_key_whose_rows_share_one_time(skewed, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    burst, order = skewed.withColumn("time", F.lit(0)), ["time", "record_id"]
+    numbered = with_row_number(burst, ["key"], order, "place")
+    assert rows(numbered) == rows(burst.select("*", F.row_number().over(Window.partitionBy("key").orderBy(*order))))
+    assert len({task for key, task, _ in rows(numbered, "key", "spark_partition_id()", "place") if key == 0}) > 1
+
+
 def test_a_trailing_sum_equals_a_range_frame(skewed):
     complete = skewed.dropna(subset="value")
     frame = Window.partitionBy("key").orderBy("time").rangeBetween(-209, 0)
