@@ -93,12 +93,13 @@ def assign_shards(
 
     The shard follows from ``key``, by default the ``row_id``. Slots follow a hash of the id, so a shard is read in
     shuffled order. They are counted in many stretches per shard, so no task sorts a whole shard or a frequent key.
-    Null is a value like any other, and rows with equal ids take adjacent slots. No rows give no rows.
+    Null is a key like any other. Rows with equal ids take adjacent slots, and those without an id are shuffled by
+    their content. No rows give no rows.
     """
     placed = rows.select(
         carried("region", "rack", "shard", "slot"),
         placement(topology, F.col(key or row_id), seed).alias("place"),
-        F.xxhash64(F.lit(seed), row_id).alias("draw"),
+        F.xxhash64(F.lit(seed), row_id, F.when(F.isnull(row_id), F.struct("*").cast("string"))).alias("draw"),
     ).select("row", "place.*", "draw")
     stretch = F.shiftright("draw", 64 - shuffle_partitions(rows).bit_length())
     return with_preceding(placed, ["shard"], ["draw"], stretch, slot=(F.sum, F.lit(1))).select(

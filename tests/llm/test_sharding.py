@@ -52,9 +52,10 @@ def test_slots_are_gapless_with_null_and_repeated_keys_and_files_follow_them(spa
         assert slots == list(range(len(slots))) != []
 
 
-def test_a_frequent_key_stays_in_one_shard_but_not_in_one_task(spark, configure):
+@pytest.mark.parametrize("doc_id", ["id", "bigint(NULL)"])
+def test_a_frequent_key_stays_in_one_shard_but_not_in_one_task(spark, configure, doc_id):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    pages = spark.range(2_000).selectExpr("id AS doc_id", "'one site' AS site")
+    pages = spark.range(2_000).selectExpr(f"{doc_id} AS doc_id", "'one site' AS site", "map('page', id) AS tags")
     sharded = assign_shards(pages, regular_topology(40), key="site").withColumn("task", F.spark_partition_id())
     spread = rows(sharded, "count(DISTINCT shard)", "count(DISTINCT slot)", "max(slot)", "count(DISTINCT task) > 4")
     assert spread == [(1, 2_000, 1_999, True)]
