@@ -31,7 +31,8 @@ _RANK = ("priority", "doc_id", "text_hash")
 
 def without_white_space(text: Column | str) -> Column:
     """A key under which texts that differ only in ASCII white space are equal."""
-    return F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
+    # Nearly all matches would be spaces, which a plain replacement removes faster.
+    return F.regexp_replace(F.replace(text, F.lit(" ")), r"[\x09-\x0D]", "")
 
 
 def _read_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[Entry]:
