@@ -2,8 +2,11 @@
 
 All sketches sample the same part of the range (FracMinHash; Irber et al., 2022), so a sketch grows with its
 text, the sketch of a union is the union of the sketches, and a short text can be found inside a very long one,
-which sketches of fixed size can't do. A sketch is a sorted ``array<bigint>``. Sketches are comparable only if
-made with the same ``width``, ``fraction`` and ``seed``.
+which sketches of fixed size can't do. That part would hold little or nothing of a short or repetitive text, so
+such a text gets a higher limit, and two sketches are compared up to the lower of their limits.
+
+A sketch is a sorted ``array<bigint>``: every hash up to its limit, and then the limit itself. Only a text without
+words has an empty one. Sketches are comparable only if made with the same ``width`` and ``seed``.
 """
 
 from __future__ import annotations
@@ -17,6 +20,10 @@ from bidloom.plans.skew import lookup_join
 
 _HEX_DIGITS = 15
 _HASH_BITS = 4 * _HEX_DIGITS
+_TOP_HASH = (1 << _HASH_BITS) - 1
+
+# With this many hashes, a resemblance has a standard error of at most 1/16.
+MIN_HASHES = 64
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -24,11 +31,42 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _limit_at(fraction: float) -> Column:
+    return F.lit(int(fraction * (1 << _HASH_BITS)) - 1).cast("bigint")
+
+
+def _limit(sketched: Column) -> Column:
+    return F.coalesce(F.try_element_at(sketched, F.lit(-1)), F.lit(_TOP_HASH))
+
+
+def _hashes(sketched: Column, limit: Column) -> Column:
+    """The hashes of a sketch up to ``limit``."""
+    hashes = _using(sketched, lambda values: F.slice(values, 1, F.greatest(F.size(values) - 1, F.lit(0))))
+    return _using(limit, lambda top: F.filter(hashes, lambda value: value <= top))
+
+
+def _sample(hashes: Column, wanted: Column, known: Column) -> Column:
+    """The sketch with the limit ``wanted``, raised to hold ``MIN_HASHES``. ``hashes`` are complete up to ``known``."""
+
+    def of(values: Column) -> Column:
+        def or_denser(below: Column) -> Column:
+            denser = _using(F.sort_array(F.array_distinct(values)), lowest)
+            scaled = F.array_append(F.sort_array(below), F.least(wanted, known))
+            return F.when(F.size(below) > MIN_HASHES, scaled).when(F.size(values) > 0, denser).otherwise(values)
+
+        return _using(F.array_distinct(F.filter(values, lambda value: value <= wanted)), or_denser)
+
+    def lowest(ascending: Column) -> Column:
+        return F.array_append(F.slice(ascending, 1, MIN_HASHES), F.coalesce(F.get(ascending, MIN_HASHES) - 1, known))
+
+    return _using(hashes, of)
+
+
 def sketch(text: Column, *, width: int = 5, fraction: float = 0.125, seed: int = 0) -> Column:
     """The sketch of a whole text's shingles of ``width`` lower-cased words.
 
-    Fewer words make one shingle. A null or blank text has an empty sketch, as may one with few shingles:
-    with ``n`` of them, at a chance of ``(1 - fraction) ** n``. Equal texts have equal sketches.
+    Fewer words make one shingle. Whatever the ``fraction``, the lowest ``MIN_HASHES`` hashes are kept, so a text with
+    no more distinct shingles is held in full. A null or blank text has an empty sketch. Equal texts have equal ones.
     """
     if width < 1 or not 0 < fraction <= 1:
         raise ValueError("width must be positive and fraction must be in (0, 1]")
@@ -42,33 +80,40 @@ def sketch(text: Column, *, width: int = 5, fraction: float = 0.125, seed: int =
         return F.when(F.size(words) > 0, F.transform(starts, starting_at)).otherwise(F.array())
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S+"), 0)
-    threshold = int(fraction * (1 << _HASH_BITS))
-    return F.sort_array(F.array_distinct(F.filter(_using(words, shingle_hashes), lambda value: value < threshold)))
+    return _sample(_using(words, shingle_hashes), _limit_at(fraction), F.lit(_TOP_HASH))
 
 
 def merge(one: Column, other: Column) -> Column:
-    """The sketch of both texts' shingles together."""
-    return F.sort_array(F.array_union(one, other))
+    """A sketch of both texts' shingles together, at the lower limit. ``coarsen`` trims a raised one again."""
+    hashes = F.sort_array(F.array_union(_hashes(one, _limit(other)), _hashes(other, _limit(one))))
+    limit = F.least(_limit(one), _limit(other))
+    return _using(hashes, lambda values: F.when(F.size(values) > 0, F.array_append(values, limit)).otherwise(values))
 
 
 def coarsen(hashes: Column, fraction: float) -> Column:
     """The sketch that a smaller ``fraction`` would have given."""
-    return F.filter(hashes, lambda value: value < int(fraction * (1 << _HASH_BITS)))
+    return _sample(_hashes(hashes, F.lit(_TOP_HASH)), _limit_at(fraction), _limit(hashes))
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of the shingles of ``part`` that ``whole`` has too; null if ``part`` is empty."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    """The estimated share of the shingles of ``part`` that ``whole`` has too.
+
+    It is null if ``part`` has no hash within the limit of ``whole``, since the sketches then say nothing about it.
+    """
+    sought, held = _hashes(part, _limit(whole)), _hashes(whole, _limit(part))
+    return _using(sought, lambda values: F.try_divide(F.size(F.array_intersect(values, held)), F.size(values)))
 
 
 def resemblance(one: Column, other: Column) -> Column:
-    """The estimated Jaccard similarity. Equal sketches give 1, even two empty ones."""
-    shared = F.size(F.array_intersect(one, other))
-    return F.coalesce(F.try_divide(shared, F.size(one) + F.size(other) - shared), F.lit(1.0))
+    """The estimated Jaccard similarity, exact if both texts are held in full. Two texts without words give 1."""
+    left, right = _hashes(one, _limit(other)), _hashes(other, _limit(one))
+    total = F.size(left) + F.size(right)
+    estimate = _using(F.size(F.array_intersect(left, right)), lambda shared: F.try_divide(shared, total - shared))
+    return F.when(F.size(one) + F.size(other) == 0, 1.0).otherwise(estimate)
 
 
 def to_text(hashes: Column) -> Column:
-    """A sketch as a string, with 15 hexadecimal digits per hash."""
+    """A sketch as a string, with 15 hexadecimal digits for each hash and for the limit."""
     return F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0")), "")
 
 
@@ -82,10 +127,20 @@ def containment_in_collection(docs: DataFrame, collection: DataFrame) -> DataFra
     """(doc_id, containment) of each ``sketch`` of ``docs`` in the merged sketches of a whole ``collection``.
 
     The merged sketch stays a table with a row per hash, so the collection may be of any size. Rows that
-    share a ``doc_id``, null included, are merged too. An empty or null sketch gives null.
+    share a ``doc_id``, null included, are merged too. As in ``merge`` and ``containment``, the lowest limit
+    applies, and a sketch that is null or has no hash within it gives null.
     """
-    merged = collection.select(F.explode("sketch").alias("hash"), F.lit(True).alias("found")).distinct()
-    hashes = docs.select("doc_id", F.explode_outer("sketch").alias("hash")).distinct()
+    limit, own = _limit(F.col("sketch")), _hashes(F.col("sketch"), F.lit(_TOP_HASH))
+    merged = collection.select(F.explode(own).alias("hash"), F.lit(True).alias("found")).distinct()
+    # In a struct, a null id joins like any other.
+    doc = F.struct("doc_id").alias("doc")
+    lowest = F.lit(collection.agg(F.min(limit)).first()[0])
+    limits = docs.groupBy(doc).agg(F.least(F.min(limit), lowest).alias("top"))
+    hashes = (
+        lookup_join(docs.select("doc_id", doc, F.explode_outer(own).alias("hash")), limits, ["doc"], spread_by="hash")
+        .selectExpr("doc_id", "if(hash <= top, hash, NULL) AS hash")
+        .distinct()
+    )
     return (
         lookup_join(hashes, merged, ["hash"], spread_by="doc_id")
         .groupBy("doc_id")

@@ -50,6 +50,38 @@ def test_blank_and_very_short_texts(spark):
     assert likeness(pair(spark, " Two\twords", "two words", fraction=1)) == (1.0, 1.0, 1.0)
 
 
+def test_short_and_repetitive_texts_are_compared_exactly_at_the_default_fraction(spark):
+    texts = [(f"a{at}", f"b{at}", 0.0) for at in range(20)]
+    texts += [(f"a{at} " * 150, f"b{at} " * 150, 0.0) for at in range(20)]
+    texts += [(span(at, at + 10), span(at + 2, at + 12), 0.5) for at in range(0, 400, 20)]
+    a, b = sketch(F.col("a")), sketch(F.col("b"))
+    pairs = frame(spark, "a string, b string, jaccard double", texts)
+    prints, found, true = zip(*rows(pairs.select(fingerprints.to_text(a), resemblance(a, b), "jaccard").toDF(*"xyz")))
+    assert found == true and len(set(prints)) == len(texts)
+
+
+def test_sketches_with_different_limits_meet_at_the_lower_one(spark):
+    a, b = F.col("a"), F.col("b")
+    stored = [fingerprints.from_text(fingerprints.to_text(F.col(name))).alias(name) for name in "ab"]
+    uneven = pair(spark, span(0, 104), span(0, 2_004)).select(*stored)
+    inside, around, similar = likeness(uneven)
+    assert inside == 1.0 and around == similar == pytest.approx(0.05, abs=0.03)
+    assert uneven.select(fingerprints.merge(a, b) == b).first()[0]
+
+    whole = pair(spark, span(0, 200), None).first().a
+    halves = pair(spark, span(0, 110), span(100, 200))
+    assert len(whole) == fingerprints.MIN_HASHES + 1
+    assert halves.select(fingerprints.coarsen(fingerprints.merge(a, b), 0.125)).first()[0] == whole
+
+
+def test_a_collection_is_searched_at_the_lowest_limit(spark):
+    def sketched(*texts):
+        return documents(spark, texts).withColumn("sketch", sketch(F.col("text")))
+
+    docs, collection = sketched((1, span(0, 60)), (2, span(5_000, 5_060))), sketched((7, span(0, 2_000)), (8, "word"))
+    assert rows(fingerprints.containment_in_collection(docs, collection)) == [(1, 1.0), (2, 0.0)]
+
+
 def test_containment_in_a_whole_collection(spark, as_if_huge):
     def sketched(*texts):
         return documents(spark, texts).withColumn("sketch", sketch(F.col("text"), width=1, fraction=1))
