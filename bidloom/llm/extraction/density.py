@@ -2,7 +2,8 @@
 
 Every element gets a density: characters per tag, lowered by links. The element whose children's densities sum
 highest is the core of the content. The lowest density on the path from the body to it is the threshold, and each
-subtree that stays above the threshold contributes its own best element, if that continues the core.
+subtree that stays above the threshold contributes its own best element, if that continues the core. The core's
+siblings above the threshold are kept whole, whatever they are called.
 
 What a page says about itself feeds into this. Text that it names as furniture counts as link text, and if it
 declares an article, the content is sought there and the article is kept whole.
@@ -159,8 +160,14 @@ def _continues(core: Element, block: Element) -> bool:
     """Whether a dense block is running text beside the core, or another container of the core's kind."""
     if block.tag in _RUNNING_TEXT and block.parent is core.parent and block.parent.tag != "body":
         return True
-    alike = (block.tag, block.names) == (core.tag, core.names)
-    return alike and (bool(core.names) or block.density_sum >= _PART_SHARE * core.density_sum)
+    alike = (block.tag, block.kind) == (core.tag, core.kind)
+    named = bool(core.kind or core.names and block.names == core.names)
+    return alike and (named or block.density_sum >= _PART_SHARE * core.density_sum)
+
+
+def _is_sibling(core: Element, block: Element) -> bool:
+    """Two articles side by side are not parts of one text."""
+    return block.parent is core.parent and block.article is core.article
 
 
 def _content_roots(blocks: list[Element]) -> set[Element]:
@@ -174,10 +181,13 @@ def _content_roots(blocks: list[Element]) -> set[Element]:
 
     core = peak[blocks[0]]
     threshold = min(element.density for element in _path_to_body(core))
+    siblings = {block for block in eligible if _is_sibling(core, block)}
     dense, roots = {None}, set()
     for block in blocks:
         if block.parent in dense and block.density >= threshold and block in peak:
             dense.add(block)
+            if block in siblings:
+                roots.add(block)
             if _continues(core, peak[block]):
                 roots.add(peak[block].article or peak[block])
     # A title is too short to count by density. Without a declared article, the last one before the core is taken.

@@ -45,6 +45,7 @@ class Element:
     tag: str
     parent: Element | None
     names: str = ""
+    kind: str = ""
     hidden: bool = False
     is_block: bool = False
     is_main: bool = False
@@ -114,8 +115,9 @@ class Page(HTMLParser):
         # A heading's id spells its words for links to point at, and doesn't say what it is.
         naming = ("class", "role") if tag in HEADINGS else ("id", "class", "role")
         names = " ".join(attributes[name] for name in naming if name in attributes)
+        kind = " ".join(attributes[name] for name in ("class", "role") if name in attributes)
         hidden = tag in _NOT_TEXT or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        element = Element(tag, parent, names, hidden or parent.hidden, tag in _BLOCKS)
+        element = Element(tag, parent, names, kind, hidden or parent.hidden, tag in _BLOCKS)
         element.links = int(tag == "a" and "href" in attributes)
         element.is_main = tag == "main" or attributes.get("role") == "main"
         element.in_code = parent.in_code or parent.tag in ("pre", "code")

@@ -128,3 +128,19 @@ def test_furniture_words_in_anchors_code_and_tables_are_content():
     table = '<table><tr class="header"><th>Name<tr><td>Value</table>'
     found = main_text(f"<div>{paragraphs(ONE)}{heading}{code}{table}{paragraphs(TWO)}</div>")
     assert found.split("\n\n") == [ONE, "Related work", "x = 1 # why", "Name", "Value", TWO]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<section id=a>{}</section><section id=b>{}</section>",
+        "<section class=opening>{}</section><div class=details>{}</div>",
+        "<div><section id=a>{}</section></div><div><section id=b>{}</section></div>",
+    ],
+    ids=["ids", "tags and classes", "wrapped"],
+)
+def test_differently_named_sections_are_all_kept(layout):
+    texts = [prose(seed) for seed in range(10, 19)]
+    sections = layout.format(paragraphs(*texts[:5]), paragraphs(*texts[5:]))
+    page = f"<main><h1>Title</h1>{sections}<section id=comments>{paragraphs(NOISE)}</section></main>"
+    assert main_text(page).split("\n\n") == ["Title", *texts]
