@@ -5,8 +5,9 @@ highest is the core of the content. The lowest density on the path from the body
 subtree that stays above the threshold contributes its own best element, if that continues the core. The core's
 siblings above the threshold are kept whole, whatever they are called.
 
-What a page says about itself feeds into this. Text that it names as furniture counts as link text, and if it
-declares an article, the content is sought there and the article is kept whole.
+What a page says about itself feeds into this. Text that it names as furniture counts as link text. A declared
+article is a hint: the core is sought in it and in the container around it, and its text stays even where it is too
+short to count by density. Its other blocks, those that are mostly links, must lie in the core or reach the threshold.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -94,6 +95,7 @@ def _count_links(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         if element.tag == "a" and element.links:
             element.link_chars = element.chars
+        element.mostly_links = 2 * element.link_chars > element.chars
         element.furniture |= _is_menu(element)
         if not element.furniture:
             element.parent.link_chars += element.link_chars
@@ -133,6 +135,15 @@ def _path_to_body(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _with_descendants(roots: set[Element], blocks: Iterable[Element]) -> set[Element]:
+    """``roots`` and what can be reached from them through ``blocks``, less furniture."""
+    found = set(roots)
+    for block in blocks:
+        if block.parent in found and not block.furniture:
+            found.add(block)
+    return found
+
+
 def _titled_rivals(texts: list[Element]) -> list[Element]:
     """The blocks of a title's container, if that has no article: the page's articles may be mere teasers."""
     title = next((block for block in texts if block.tag == "h1"), None)
@@ -145,13 +156,14 @@ def _titled_rivals(texts: list[Element]) -> list[Element]:
 
 
 def _eligible(blocks: list[Element]) -> list[Element]:
-    """The blocks with text, within the narrowest part that the page declares as its content."""
+    """The blocks with text, in the part of the page where its markup suggests that the content is."""
     texts = [block for block in blocks if block.density_sum and not block.furniture]
     in_articles = [block for block in texts if block.article]
     if not in_articles:
         return [block for block in texts if block.in_main] or texts
-    if titled := [block for block in in_articles if block.article.holds_title]:
-        return titled
+    if titled := {block.article for block in in_articles if block.article.holds_title}:
+        around = _with_descendants({article.parent for article in titled} - {blocks[0]}, blocks)
+        return [block for block in texts if block.article in titled or block in around and not block.article]
     rivals = set(_titled_rivals(texts))
     return [block for block in texts if block.article or block in rivals]
 
@@ -170,7 +182,11 @@ def _is_sibling(core: Element, block: Element) -> bool:
     return block.parent is core.parent and block.article is core.article
 
 
-def _content_roots(blocks: list[Element]) -> set[Element]:
+def _is_text(block: Element) -> bool:
+    return block.tag in _RUNNING_TEXT or block.holds_title or not block.mostly_links
+
+
+def _content_blocks(blocks: list[Element]) -> set[Element]:
     eligible = _eligible(blocks)
     if not eligible:
         return set()
@@ -189,10 +205,16 @@ def _content_roots(blocks: list[Element]) -> set[Element]:
             if block in siblings:
                 roots.add(block)
             if _continues(core, peak[block]):
-                roots.add(peak[block].article or peak[block])
+                roots.add(peak[block])
     # A title is too short to count by density. Without a declared article, the last one before the core is taken.
     titles = [block for block in eligible[: eligible.index(core)] if block.tag == "h1"]
-    return roots if core.article or core.holds_title else roots.union(titles[-1:])
+    if not (core.article or core.holds_title):
+        roots.update(titles[-1:])
+    articles = {root.article for root in roots if root.article}
+    if not core.article:
+        articles.update(block.article for block in eligible if block.article and block.article.holds_title)
+    passing = (block for block in blocks if block.density >= threshold or _is_text(block))
+    return _with_descendants(roots, blocks) | _with_descendants(articles, passing)
 
 
 def main_text(html: str | None) -> str:
@@ -202,9 +224,9 @@ def main_text(html: str | None) -> str:
     _count_furniture_as_links(page.elements)
     blocks = [element for element in page.elements if element.is_block]
     _sum_densities(blocks)
-    content = _content_roots(blocks)
+    content = _content_blocks(blocks)
     for element in page.elements:
-        if element.parent in content and not element.furniture:
+        if element.parent in content and not (element.is_block or element.furniture):
             content.add(element)
     by_block = groupby((text for text in page.texts if text.parent in content), lambda text: text.block)
     paragraphs = (" ".join("".join(text.value for text in texts).split()) for _, texts in by_block)

@@ -54,6 +54,7 @@ class Element:
     tags: int = 0
     link_chars: int = 0
     links: int = 0
+    mostly_links: bool = False
     holds_title: bool = False
     furniture: bool = False
     article: Element | None = None

@@ -144,3 +144,15 @@ def test_differently_named_sections_are_all_kept(layout):
     sections = layout.format(paragraphs(*texts[:5]), paragraphs(*texts[5:]))
     page = f"<main><h1>Title</h1>{sections}<section id=comments>{paragraphs(NOISE)}</section></main>"
     assert main_text(page).split("\n\n") == ["Title", *texts]
+
+
+def test_the_density_sum_finds_a_text_that_goes_on_beside_its_article():
+    page = f"{LINKS}<main><article><h1>Title</h1><p>Brief.</article><div>{paragraphs(ONE, TWO, THREE)}</div></main>"
+    assert main_text(page).split("\n\n") == ["Title", "Brief.", ONE, TWO, THREE]
+
+
+def test_the_threshold_drops_unnamed_teasers_in_an_article_and_leaves_its_short_text():
+    teasers = "".join(f'<div><a href="/{at}">Another story</a> <span>Read on</span></div>' for at in range(6))
+    body = f"<div>{paragraphs(ONE, TWO)}</div><ul><li>Salt<li>Flour</ul>"
+    page = f"<article><h1>Title</h1>Brief.{body}<div>{teasers}</div></article>"
+    assert main_text(page).split("\n\n") == ["Title", "Brief.", ONE, TWO, "Salt", "Flour"]
