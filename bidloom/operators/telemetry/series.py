@@ -9,26 +9,35 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, floor_to
 from bidloom.plans.running import with_preceding, with_trailing_sum
+from bidloom.plans.tasks import count_if_large, in_bounded_tasks
 
 SERIES = ("instance", "service", "metric", "tag", "area", "le")
 HAS_READING = "reading IS NOT NULL AND NOT isnan(reading)"
 
 
-def readings(samples: DataFrame) -> DataFrame:
+def readings(samples: DataFrame, row_count: int | None = None) -> DataFrame:
     """Each sample that has a reading, once."""
-    return samples.where(HAS_READING).select(*SERIES, "ts_millis", "reading").distinct()
+    hour = floor_to(F.col("ts_millis"), HOUR_MS).alias("hour")
+    read = samples.where(HAS_READING).select(*SERIES, "ts_millis", "reading", hour)
+    # A sample takes a few bytes on disk, so one file split may hold more of them than fit in memory.
+    return in_bounded_tasks(read, row_count, *SERIES, "hour").distinct().drop("hour")
 
 
-def _with_previous(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_previous(samples: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
     ts = F.col("ts_millis")
-    paired = with_preceding(samples, keys, [ts], floor_to(ts, HOUR_MS), previous=(F.max, F.struct(ts, "reading")))
+    latest = (F.max, F.struct(ts, "reading"))
+    paired = with_preceding(samples, keys, [ts], floor_to(ts, HOUR_MS), row_count, previous=latest)
     return paired.withColumn("previous", F.col("previous.reading"))
 
 
 def increases(counter_samples: DataFrame) -> DataFrame:
     """What a cumulative counter gained at each sample but its first. A fall means that it restarted at zero."""
+    return _increases(counter_samples, count_if_large(counter_samples))
+
+
+def _increases(counter_samples: DataFrame, row_count: int | None) -> DataFrame:
     return (
-        _with_previous(readings(counter_samples), SERIES)
+        _with_previous(readings(counter_samples, row_count), SERIES, row_count)
         .where("previous IS NOT NULL")
         .selectExpr(
             *SERIES,
@@ -42,7 +51,9 @@ def increases(counter_samples: DataFrame) -> DataFrame:
 def rates(samples: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
     """Each counter's gain per second over the trailing ``span_ms``, without extrapolation."""
     counters = samples.where(F.col("metric").rlike(r"_(bucket|sum|count)\z"))
-    summed = with_trailing_sum(increases(counters), SERIES, "ts_millis", "increase", span_ms, "gained")
+    row_count = count_if_large(counters)
+    gains = _increases(counters, row_count)
+    summed = with_trailing_sum(gains, SERIES, "ts_millis", "increase", span_ms, "gained", row_count)
     return summed.withColumn("rate_per_second", F.col("gained") / (span_ms / SECOND_MS)).drop("gained")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidloom.plans.tasks import in_bounded_tasks
 from bidloom.sources.scratch import materialize
 
 Aggregate = Callable[[Column], Column]
@@ -17,6 +18,7 @@ def with_preceding(
     keys: Sequence[str],
     order: Sequence[Column | str],
     block: Column,
+    row_count: int | None = None,
     **columns: tuple[Aggregate, Column],
 ) -> DataFrame:
     """Add ``name=(aggregate, value)`` over the earlier rows of the same keys; null for the first row.
@@ -24,6 +26,7 @@ def with_preceding(
     ``block`` cuts a key's rows into stretches of bounded size and must not decrease along ``order``.
     Each stretch is sorted on its own, behind one seed row that sums up all earlier stretches, so
     the aggregates must be mergeable: ``F.sum``, ``F.min`` or ``F.max``. Null is a key like any other.
+    Given an approximate ``row_count``, a task sorts a bounded number of rows.
     """
     valued = rows.select(
         "*", block.alias("_block"), *(value.alias(f"_{name}") for name, (_, value) in columns.items())
@@ -48,7 +51,7 @@ def with_preceding(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        valued.unionByName(seeds, allowMissingColumns=True)
+        in_bounded_tasks(valued.unionByName(seeds, allowMissingColumns=True), row_count, *keys, "_block")
         .select(*rows.columns, "_seed", *(total.over(earlier_rows).alias(name) for name, total in totals.items()))
         .where("_seed IS NULL")
         .drop("_seed")
@@ -78,17 +81,21 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
-def with_trailing_sum(rows: DataFrame, keys: Sequence[str], time: str, value: str, width: int, name: str) -> DataFrame:
+def with_trailing_sum(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, width: int, name: str, row_count: int | None = None
+) -> DataFrame:
     """Add the sum of ``value`` over the key's rows in (time - width, time]; a key has one row per time.
 
     With time cut into blocks of ``width``, that is the head of the row's own block plus the tail of
     the block before. Both are running sums, so the cost is linear however dense the rows are, and
-    no large totals are subtracted from each other.
+    no large totals are subtracted from each other. Given an approximate ``row_count``, a task sorts
+    a bounded number of rows.
     """
     offset = F.pmod(time, F.lit(width))
     twice = rows.select("*", offset.alias("_offset"), F.explode(F.lit([False, True])).alias("_own")).withColumn(
         "_block", F.expr(f"{time} - _offset + if(_own, 0, {width})")
     )
+    twice = in_bounded_tasks(twice, row_count and 2 * row_count, *keys, "_block")
     block = Window.partitionBy(*keys, "_block")
     so_far = (Window.unboundedPreceding, Window.currentRow)
     head = F.sum(F.when(F.col("_own"), F.col(value))).over(block.orderBy("_offset", "_own").rowsBetween(*so_far))

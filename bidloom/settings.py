@@ -26,6 +26,9 @@ SMALL_INPUT_BYTES = Limit("spark.bidloom.smallInputBytes", 4 << 20)
 # A key with more rows than this is divided among several tasks.
 HOT_KEY_ROWS = Limit("spark.bidloom.hotKeyRows", 50_000)
 
+# A step that keeps its rows in memory, to sort them or to find copies, gives a task about this many.
+TASK_ROWS = Limit("spark.bidloom.taskRows", 400_000)
+
 # An inventory whose tables are each this small on disk is broadcast without being measured.
 TINY_INVENTORY_BYTES = Limit("spark.bidloom.tinyInventoryBytes", 64 << 10)
 

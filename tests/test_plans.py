@@ -10,6 +10,7 @@ from bidloom import settings
 from bidloom.jobs.catalog import JOBS
 from bidloom.jobs.common import read_inventory, slots_without_state
 from bidloom.operators.auction.core import Auction
+from bidloom.operators.telemetry.series import SERIES, rates
 from bidloom.plans.intervals import POINTS_PER_BLOCK, aggregate_valid_at, in_blocks
 from bidloom.plans.records import thin_copies
 from bidloom.plans.running import with_preceding, with_preceding_overall, with_row_number, with_trailing_sum
@@ -67,6 +68,21 @@ def test_a_trailing_sum_equals_a_range_frame(skewed):
     assert rows(found) == rows(complete.select("*", F.sum("value").over(frame)))
 
 
+@pytest.mark.parametrize("scrapes", [3_000, 9_000])
+def test_more_samples_make_more_tasks_of_counter_rates_not_larger_ones(spark, configure, scrapes):
+    labels = [f"'calls_count' AS {name}" for name in SERIES]
+    samples = spark.range(scrapes).selectExpr(*labels, "id * 15000 AS ts_millis", "double(id % 70) AS reading")
+    expected = rows(rates(samples))
+    configure(settings.SMALL_INPUT_BYTES.key, 0)
+    configure(settings.TASK_ROWS.key, 250)
+
+    found = rates(samples.union(samples.where("reading = 7")))
+
+    assert rows(found) == expected
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count("rate_per_second").alias("rows"))
+    assert max(rows(per_task, "rows"))[0] <= 250
+
+
 def test_points_meet_intervals_of_every_length_exactly_once(spark, skewed):
     points = skewed.select("key", "time")
     intervals = spark.range(400).selectExpr(
