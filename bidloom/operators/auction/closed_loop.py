@@ -1,7 +1,7 @@
 """Auctions whose own wins raise the counters and history that later auctions see.
 
-Only the wins have to be found in order. Spark turns each request into a ballot, its possible winners in
-order, and ``feedback`` walks through each user's ballots and reports what is restricted at each moment.
+Only the wins have to be found in order. Spark turns each request into a ballot, its possible winners by
+price, and ``feedback`` walks through each user's ballots and reports what is restricted at each moment.
 Every request is then auctioned in parallel against those restrictions.
 
 No task walks through more than a set number of one user's requests. A heavier user is settled in
@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.operators.auction import feedback
-from bidloom.operators.auction.core import DEFAULT_SEED, Auction, seeded_draw
+from bidloom.operators.auction.core import DEFAULT_SEED, SIZE, Auction, seeded_draw
 from bidloom.operators.auction.enrichment import RESTRICTIONS, failing_open
 from bidloom.operators.auction.rules import BLOCKING, CAPS_AND_SEPARATION, FLOOR, STATE_FREE_STAGES, ZERO_CAP, ListRule
 from bidloom.operators.auction.shelves import descending, for_offer
 from bidloom.operators.state.counters import in_windows, running_counters
 from bidloom.operators.state.history import MEMBER
 from bidloom.operators.state.user_state import UserState
+from bidloom.plans.sizing import use_all_cores
 from bidloom.plans.skew import lookup_join
+from bidloom.plans.tasks import in_bounded_tasks
 from bidloom.policy import DEFAULT_POLICY, Policy
 from bidloom.settings import HOT_KEY_ROWS
 from bidloom.sources.scratch import materialize
@@ -50,6 +52,11 @@ _CODED_RESTRICTIONS = replace(
 _CHOICE = f"""
     struct({_CAMPAIGN_CODE} AS campaign, {_CATEGORY_CODE} AS category, coalesce(frequency_cap, {_NO_CAP}) AS cap)
 """
+_OFFER_CODE = "xxhash64(creative_id, campaign_id, category, bid_price, frequency_cap)"
+_NO_CODES = "CAST(array() AS array<bigint>)"
+
+# What the state-free stages and the draw read of a slot.
+_ASKED = ("record_id", "request_id", *SIZE, "bidfloor", "bcat", "badv")
 
 
 def wins_in(impressions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -82,13 +89,24 @@ def _ballots(rows: DataFrame, choices: str = "choices") -> DataFrame:
     return _steps(rows, feedback.BALLOT, "moment", "window_end_ms", choices)
 
 
-def _in_walking_order(steps: DataFrame, shard: str = "0L") -> DataFrame:
-    return (
-        steps.withColumn("shard", F.expr(shard))
-        .select(*feedback.STEP, *(F.col("choices")[name].alias(name) for name in feedback.CHOICE))
-        .repartition("user_id", "shard")
-        .sortWithinPartitions("user_id", "shard", "moment", "kind")
-    )
+def _unsharded(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shard", F.expr("0L"))
+
+
+def _sorted(steps: DataFrame) -> DataFrame:
+    return steps.sortWithinPartitions("user_id", "shard", "moment", "kind")
+
+
+def _in_walking_order(steps: DataFrame, row_count: int | None = None) -> DataFrame:
+    walker = ("user_id", "shard")
+    return _sorted(in_bounded_tasks(steps, row_count, *walker) if row_count else steps.repartition(*walker))
+
+
+def _for_walk(steps: DataFrame, offers: str = _NO_CODES, salt: str = "NULL") -> DataFrame:
+    """Ordered steps in the columns that a walk takes."""
+    choices = (f"coalesce(choices.{name}, array()) AS {name}" for name in feedback.CHOICE)
+    salted = steps.withColumn("salt", F.expr(f"binary({salt})"))
+    return salted.selectExpr(*feedback.STEP, *choices, f"{offers} AS offers")
 
 
 class ClosedLoop:
@@ -97,11 +115,20 @@ class ClosedLoop:
     def __init__(self, offers: DataFrame, policy: Policy = DEFAULT_POLICY, seed: int = DEFAULT_SEED) -> None:
         self.policy = policy
         draw = seeded_draw(seed, per="request_id")
-        self._ranking = Auction(offers.withColumn("choice", F.expr(_CHOICE)), STATE_FREE_STAGES, draw, carry=["choice"])
+        offers = offers.withColumns({"choice": F.expr(_CHOICE), "code": F.expr(_OFFER_CODE)})
+        self._ranking = Auction(offers, STATE_FREE_STAGES, draw, carry=["choice", "code"])
         self._auction = Auction(offers, (BLOCKING, _CODED_RESTRICTIONS, FLOOR), draw)
         self._caps = offers.select("campaign_id", "frequency_cap").distinct()
         self._task_rows = HOT_KEY_ROWS.of(offers.sparkSession)
-        self._walk = feedback.Walk(policy.disorder_ms, policy.cap_window_ms, policy.history_ms)
+
+        # An inventory that every executor holds anyway also goes to the walk, so that ballots need only its codes.
+        self._coded = self._ranking.shelves.broadcast and not self._ranking.shelves.paged
+        # A request's salt followed by an offer's suffix is the text that the draw hashes.
+        self._salt, suffix = f"concat_ws('|', '{seed:d}', string(request_id))", "concat_ws('|', '', creative_id)"
+        table = offers.selectExpr("code", "bid_price", suffix, "choice").collect() if self._coded else []
+        by_code = {code: (price, text.encode(), *choice) for code, price, text, choice in table}
+        shared = offers.sparkSession.sparkContext.broadcast(by_code)
+        self._walk = feedback.Walk(policy.disorder_ms, policy.cap_window_ms, policy.history_ms, shared)
 
     def run(self, slots: DataFrame, earlier: DataFrame | None = None, stored: UserState | None = None) -> DataFrame:
         """The decision on every slot.
@@ -114,18 +141,19 @@ class ClosedLoop:
         given = self._given(wins if earlier is None else wins.unionByName(earlier), stored)
 
         enforced = timed.where("NOT fail_open")
-        users = enforced.groupBy("user_id").count()
+        users = materialize(enforced.groupBy("user_id").count(), "users")
+        ballots, most = users.agg(F.sum("count"), F.max("count")).first()
         given = given.join(users, "user_id", "left_semi")
         heavy = users.where(F.col("count") > self._task_rows).select("user_id")
-        if not heavy.isEmpty():
+        if (most or 0) > self._task_rows:
             heavy, given = materialize(heavy, "heavy-users"), materialize(given, "given")
             theirs = lookup_join(enforced, heavy, ["user_id"], "left_semi")
             given = given.unionByName(self._settle_in_passes(theirs, given.join(heavy, "user_id", "left_semi")))
             enforced = lookup_join(enforced, heavy, ["user_id"], "left_anti")
 
-        steps = _in_walking_order(given.unionByName(_ballots(self._with_choices(enforced))))
-        found = steps.mapInArrow(self._walk.restrictions, feedback.RESTRICTIONS)
-        restricted = lookup_join(timed, materialize(found, "restrictions"), ["user_id", "moment"])
+        steps = self._with_ballots(_unsharded(given), _unsharded(enforced), ballots)
+        found = materialize(steps.mapInArrow(self._walk.restrictions, feedback.RESTRICTIONS), "restrictions")
+        restricted = lookup_join(timed, found, ["user_id", "moment"])
         return self._auction.run(failing_open(restricted, RESTRICTIONS))
 
     def _with_moments(self, slots: DataFrame, stored: UserState | None) -> DataFrame:
@@ -134,8 +162,11 @@ class ClosedLoop:
         if stored is None:
             return slots.withColumn("moment", moment)
         lapse = F.col("expires_ms") + 1
-        off_beat = stored.counters.where(self.policy.moment(lapse) != lapse)
-        lapses = off_beat.groupBy("user_id").agg(F.collect_set(lapse).alias("lapses"))
+        first, last = slots.agg(F.min(moment), F.max("ts_millis")).first()
+        off_beat = stored.counters.where(lapse.between(first, last) & (self.policy.moment(lapse) != lapse))
+        lapses = materialize(off_beat.groupBy("user_id").agg(F.collect_set(lapse).alias("lapses")), "lapses")
+        if lapses.isEmpty():
+            return slots.withColumn("moment", moment)
         moment = F.greatest(moment, F.expr("array_max(filter(lapses, lapse -> lapse <= ts_millis))"))
         return materialize(lookup_join(slots, lapses, ["user_id"]).withColumn("moment", moment).drop("lapses"))
 
@@ -158,12 +189,25 @@ class ClosedLoop:
     def _known_wins(self, wins: DataFrame, window_end: str, choice: str) -> DataFrame:
         return _steps(wins, feedback.KNOWN_WIN, f"{window_end} - {self.policy.window_ms}", window_end, choice, "added")
 
+    def _with_ballots(self, known: DataFrame, slots: DataFrame, row_count: int | None = None) -> DataFrame:
+        """The input of a walk: the ``known`` steps and a ballot per slot. Both have a ``shard``."""
+        ballot = f"{feedback.BALLOT} AS kind", "window_end_ms AS at_ms", "1L AS added"
+        asked = slots.selectExpr("user_id", "shard", "moment", *ballot, *_ASKED)
+        if not self._coded:
+            return _for_walk(_in_walking_order(known.unionByName(self._with_choices(asked), allowMissingColumns=True)))
+        # A ballot is larger than its slot, so it is filled in after the shuffle and the sort.
+        ordered = _in_walking_order(known.unionByName(asked, allowMissingColumns=True), row_count)
+        # Spark drops a sort below a join unless a filter like this stands between. The last sort is then free.
+        steps = _sorted(self._ranking.screen_in_place(ordered.where(F.spark_partition_id() >= 0)))
+        offers = f"coalesce(transform({FLOOR.survivors}, at -> offer_code[at]), array())"
+        return _for_walk(steps, offers, f"if(choices IS NULL, {self._salt}, NULL)")
+
     def _with_choices(self, slots: DataFrame) -> DataFrame:
         """Add the campaigns that only user state could stop, in the order in which they would win."""
         ranked = for_offer(f"struct({{bid_price}}, {self._ranking.draw}, {{choice}} AS choice)")
         return self._ranking.summarize(
             slots, ranked=descending(f"transform({FLOOR.survivors}, at -> {ranked})")
-        ).selectExpr(*slots.columns, "coalesce(array_distinct(ranked.choice), array()) AS choices")
+        ).selectExpr(*slots.columns, "ranked.choice AS choices")
 
     def _unconditional_wins(self, slots: DataFrame) -> DataFrame:
         winner = [F.col(f"winner_{name}").alias(name) for name in ("campaign_id", "category")]
@@ -203,7 +247,8 @@ class ClosedLoop:
 
     def _next_stretches(self, ahead: DataFrame, known: DataFrame, task_rows: int) -> DataFrame:
         """Per user: the ``first`` moment ahead that can win, or null, and how far and in how many shards to settle."""
-        trial = _in_walking_order(known.unionByName(_ballots(ahead))).mapInArrow(self._walk.wins, feedback.WINS)
+        steps = _for_walk(_in_walking_order(_unsharded(known.unionByName(_ballots(ahead)))))
+        trial = steps.mapInArrow(self._walk.wins, feedback.WINS)
         return (
             ahead.join(trial.groupBy("user_id").agg(F.min("moment").alias("first")), "user_id", "left")
             .where("first IS NULL OR moment >= first")
@@ -218,14 +263,13 @@ class ClosedLoop:
         )
 
     def _wins_in_stretches(self, slots: DataFrame, stretches: DataFrame, known: DataFrame) -> DataFrame:
-        """Equal ballots of a moment are merged into one with a count. Every shard gets the user's known steps."""
+        """A crowded moment's slots are dealt into shards. Every shard gets the user's known steps."""
         due = lookup_join(slots, stretches, ["user_id"], "inner").where("moment BETWEEN first AND last")
-        ballots = _ballots(self._with_choices(due))
-        merged = ballots.groupBy(*ballots.drop("added").columns).agg(F.count_if(F.size("choices") > 0).alias("added"))
-        steps = lookup_join(
-            known.unionByName(merged.where("added > 0")), stretches, ["user_id"], "inner", spread_by="choices"
+        known = lookup_join(known, stretches, ["user_id"], "inner", spread_by="choices")
+        steps = self._with_ballots(
+            known.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))")),
+            due.withColumn("shard", F.expr("pmod(xxhash64(record_id), shards)")),
         )
-        shards = f"if(kind = {feedback.BALLOT}, array(pmod(xxhash64(choices), shards)), sequence(0L, shards - 1))"
-        wins = _in_walking_order(steps, f"explode({shards})").mapInArrow(self._walk.wins, feedback.WINS)
+        wins = steps.mapInArrow(self._walk.wins, feedback.WINS)
         per_window = wins.groupBy("user_id", "at_ms", *feedback.CHOICE).agg(F.sum("added").alias("added"))
         return self._known_wins(per_window, "at_ms", f"array(struct({', '.join(feedback.CHOICE)}))")

@@ -71,8 +71,12 @@ class Auction:
 
     def screen(self, slots: DataFrame) -> DataFrame:
         """Per slot and shelf page: the offers, the positions left after each step, and the page's ``leaders``."""
+        return self.screen_in_place(use_all_cores(slots, "record_id"))
+
+    def screen_in_place(self, slots: DataFrame) -> DataFrame:
+        """``screen`` for slots that the caller has already dealt to tasks."""
         listed = [f"{positions_with(rule.attribute, rule.listed)} AS {name}" for rule, name in self._listed.items()]
-        rows = self.shelves.attach(use_all_cores(slots, "record_id")).selectExpr("*", *listed)
+        rows = self.shelves.attach(slots).selectExpr("*", *listed)
         for stage, entering in zip(self.stages, self.steps):
             rows = rows.selectExpr("*", f"{self._survivors(stage, entering)} AS {stage.survivors}")
         leaders = f"filter({self.steps[-1]}, at -> offer_bid_price[at] = page_bid) AS leaders"

@@ -1,8 +1,8 @@
 """The one sequential step of a closed loop: walking through a user's ballots in time order.
 
 Spark has already matched, filtered and ranked each request's candidates. What remains is to take the
-first that the user's earlier wins allow. Rows stream through; only one user's counters are held.
-Campaigns and categories are integer codes.
+best that the user's earlier wins allow, with a draw if several bid the same. Rows stream through; only
+one user's counters are held. Offers, campaigns and categories are integer codes.
 """
 
 from __future__ import annotations
@@ -10,18 +10,21 @@ from __future__ import annotations
 import math
 import sys
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from hashlib import md5
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 
 # A step's kind. Within a moment, steps are taken in this order.
 STORED_COUNTER, STORED_WIN, KNOWN_WIN, BALLOT = range(4)
 
 # A ballot lists its choices in the three arrays; the other kinds have one element in each. ``at_ms`` is the
 # end of the window in which a win falls, or a stored counter's expiry. ``added`` counts requests or wins.
+# A ballot with a ``salt`` lists the codes of its ``offers`` instead, highest price first. Among equal prices the
+# greatest MD5 of its salt and the offer's suffix wins.
 CHOICE = ("campaign", "category", "cap")
-STEP = ("user_id", "shard", "moment", "kind", "at_ms", "added")
+STEP = ("user_id", "shard", "moment", "kind", "at_ms", "added", "salt")
 
 WINS = "user_id string, moment bigint, at_ms bigint, added bigint, campaign bigint, category bigint, cap bigint"
 RESTRICTIONS = "user_id string, moment bigint, capped_campaigns array<bigint>, recent_categories array<bigint>"
@@ -57,11 +60,29 @@ class _Exposure:
             self.recent = {code: end for code, end in self.recent.items() if end > window_end - self.history_ms}
         self.capped_until = {code: expiry for code, expiry in self.capped_until.items() if now <= expiry}
 
+    def first_allowed(self, choices: Iterable[tuple]) -> tuple[int, int, int] | None:
+        capped, recent = self.capped_until, self.recent
+        return next((choice for choice in choices if choice[0] not in capped and choice[1] not in recent), None)
+
+    def best(self, offers: Iterable[tuple], salt: bytes) -> tuple[int, int, int] | None:
+        """The winning choice. Only the allowed offers at the winning price take part in a draw."""
+        capped, recent, leaders = self.capped_until, self.recent, []
+        for offer in offers:
+            price, _, campaign, category, _ = offer
+            if leaders and price != leaders[0][0]:
+                break
+            if category not in recent and campaign not in capped:
+                leaders.append(offer)
+        if len(leaders) > 1:
+            return max((md5(salt + offer[1], usedforsecurity=False).digest(), offer[2:]) for offer in leaders)[1]
+        return leaders[0][2:] if leaders else None
+
 
 class Walk:
-    """Takes steps sorted by user, shard, moment and kind."""
+    """Takes steps sorted by user, shard, moment and kind. ``offers`` maps a code to price, suffix and choice."""
 
-    def __init__(self, disorder_ms: int, cap_window_ms: int, history_ms: int) -> None:
+    def __init__(self, disorder_ms: int, cap_window_ms: int, history_ms: int, offers: Broadcast) -> None:
+        self._offers = offers
         self._timing = disorder_ms, cap_window_ms, history_ms
         self._walker = self._now = self._reported = self._exposure = None
 
@@ -84,19 +105,18 @@ class Walk:
 
     def _ballots(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         """Each ballot's user, moment, window end, count and winning choice, if any."""
-        offsets = batch[CHOICE[0]].offsets.to_pylist()
-        values = [memoryview(batch[name].values.to_numpy()) for name in CHOICE]
-        steps = zip(*(batch[name].to_pylist() for name in STEP), offsets, offsets[1:])
-        for user, shard, now, kind, at_ms, added, first, last in steps:
+        *values, codes = (memoryview(batch[name].values.to_numpy()) for name in (*CHOICE, "offers"))
+        steps = zip(*(_as_list(batch[name]) for name in STEP), _slices(batch[CHOICE[0]]), _slices(batch["offers"]))
+        offer_of = self._offers.value.__getitem__
+        for user, shard, now, kind, at_ms, added, salt, listed, coded in steps:
             if (user, shard) != self._walker:
                 self._walker, self._now, self._exposure = (user, shard), now, _Exposure(*self._timing)
-            exposure, choices = self._exposure, zip(*(column[first:last] for column in values))
+            exposure, choices = self._exposure, None if salt else zip(*(column[listed] for column in values))
             if now != self._now:
                 self._now = now
                 exposure.advance(now)
             if kind == BALLOT:
-                capped, recent = exposure.capped_until, exposure.recent
-                won = next((choice for choice in choices if choice[0] not in capped and choice[1] not in recent), None)
+                won = exposure.best(map(offer_of, codes[coded]), salt) if salt else exposure.first_allowed(choices)
                 if won:
                     exposure.hidden.append((at_ms, added, *won))
                 yield user, now, at_ms, added, won
@@ -110,6 +130,17 @@ class Walk:
                 exposure.set_counter(campaign, cap, added, math.inf if at_ms is None else at_ms)
 
 
+def _as_list(values: pa.Array) -> list:
+    """The way through NumPy is faster, but would turn a null number into NaN."""
+    has_null_numbers = values.null_count and pa.types.is_integer(values.type)
+    return values.to_pylist() if has_null_numbers else values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _slices(lists: pa.ListArray) -> Iterator[slice]:
+    offsets = _as_list(lists.offsets)
+    return map(slice, offsets, offsets[1:])
+
+
 def _as_batch(rows: list[tuple], types: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
     if rows:
         yield pa.record_batch(list(map(pa.array, zip(*rows), types)), [str(at) for at in range(len(types))])

@@ -5,6 +5,7 @@ import pytest
 from bidloom.functions.clock import DAY_MS, HOUR_MS
 from bidloom.jobs import replays, streams
 from bidloom.jobs.common import read_inventory
+from bidloom.operators.auction import closed_loop
 from bidloom.policy import Policy
 from bidloom.settings import HOT_KEY_ROWS, MICRO_BATCH_BYTES
 from bidloom.sources.inputs import read_table, stream_table
@@ -39,6 +40,28 @@ def test_a_crowded_moment_is_shared_among_tasks(spark, tmp_path, configure):
     assert rows(replays.closed_loop_replay(spark, data)) == expected_results(data)
 
 
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("hot_key_rows", [7, 1_000])
+def test_ties_are_drawn_without_hashing_every_candidate(spark, tmp_path, configure, monkeypatch, hot_key_rows):
+    configure(HOT_KEY_ROWS.key, hot_key_rows)
+    tied = inventory(*((f"cé{number}", f"K{number % 9}", str(1 + number % 2), 2) for number in range(24)))
+    requests = [request(at, at * 400_000, user=f"u{at % 3}", bcat=[f"K{at % 9}"]) for at in range(45)]
+    data, plans = write_tables(tmp_path, **tied, bid_requests=requests), {}
+
+    def recording(result, label="rows", materialize=closed_loop.materialize):
+        plans[label] = plan_of(result)
+        return materialize(result, label)
+
+    monkeypatch.setattr(closed_loop, "materialize", recording)
+    assert rows(streams.live_feedback_loop(spark, data, batches=1)) == expected_results(data)
+    after_sorting = plans["restrictions"].partition("Sort [")[0]
+    assert "BroadcastHashJoin [width" in after_sorting
+    assert "md5" not in after_sorting
+
+
 def test_wins_count_only_once_visible_and_counters_expire(spark, tmp_path, out):
     story = [
         (0, "first"),
