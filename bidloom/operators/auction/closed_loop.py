@@ -13,6 +13,7 @@ among tasks. Heavy users soon have every category in their history, and so most
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from bidloom.operators.auction.shelves import descending, for_offer
 from bidloom.operators.state.counters import in_windows, running_counters
 from bidloom.operators.state.history import MEMBER
 from bidloom.operators.state.user_state import UserState
-from bidloom.plans.sizing import use_all_cores
+from bidloom.plans.concurrency import side_by_side
+from bidloom.plans.sizing import spread_before_join, use_all_cores
 from bidloom.plans.skew import lookup_join
 from bidloom.plans.tasks import in_bounded_tasks
 from bidloom.policy import DEFAULT_POLICY, Policy
@@ -117,7 +119,7 @@ class ClosedLoop:
         draw = seeded_draw(seed, per="request_id")
         offers = offers.withColumns({"choice": F.expr(_CHOICE), "code": F.expr(_OFFER_CODE)})
         self._ranking = Auction(offers, STATE_FREE_STAGES, draw, carry=["choice", "code"])
-        self._auction = Auction(offers, (BLOCKING, _CODED_RESTRICTIONS, FLOOR), draw)
+        self._auction = Auction(offers, (BLOCKING, _CODED_RESTRICTIONS, FLOOR), draw, spread=False)
         self._caps = offers.select("campaign_id", "frequency_cap").distinct()
         self._task_rows = HOT_KEY_ROWS.of(offers.sparkSession)
 
@@ -153,7 +155,7 @@ class ClosedLoop:
 
         steps = self._with_ballots(_unsharded(given), _unsharded(enforced), ballots)
         found = materialize(steps.mapInArrow(self._walk.restrictions, feedback.RESTRICTIONS), "restrictions")
-        restricted = lookup_join(timed, found, ["user_id", "moment"])
+        restricted = lookup_join(spread_before_join(timed, found, "record_id"), found, ["user_id", "moment"])
         return self._auction.run(failing_open(restricted, RESTRICTIONS))
 
     def _with_moments(self, slots: DataFrame, stored: UserState | None) -> DataFrame:
@@ -216,7 +218,12 @@ class ClosedLoop:
 
     def _settle_in_passes(self, slots: DataFrame, given: DataFrame) -> DataFrame:
         """Steps that stand in for these heavy users' slots: their wins, and one empty ballot per moment."""
-        moments = materialize(self._moments(slots), "moments")
+        slots = materialize(slots.select("user_id", "ts_millis", "moment", "window_end_ms", *_ASKED), "heavy-slots")
+        moments, given = side_by_side(
+            slots.sparkSession,
+            partial(materialize, self._moments(slots), "moments"),
+            partial(materialize, given, "heavy-given"),
+        )
         won, task_rows = given.limit(0), self._task_rows
         ahead = moments.where(f"place <= {task_rows}")
         while True:

@@ -38,7 +38,7 @@ class Auction:
     Slots come from ``first_slots``, with the user's ``capped_campaigns`` and ``recent_categories``
     added, and ``record_id`` identifies them. Among equal bids the greatest ``draw`` wins, an expression
     written like a rule's. ``keys`` are the columns on which slot and offer must agree, and ``carry``
-    names further offer columns to keep.
+    names further offer columns to keep. Without ``spread``, slots stay in the tasks that they come in.
     """
 
     def __init__(
@@ -48,6 +48,7 @@ class Auction:
         draw: str = seeded_draw(),
         keys: Sequence[str] = SIZE,
         carry: Sequence[str] = (),
+        spread: bool = True,
     ) -> None:
         names = [stage.name for stage in stages]
         if len(set(names)) < len(names) or not all(name.isidentifier() for name in names):
@@ -55,6 +56,7 @@ class Auction:
         self.stages = tuple(stages)
         self.steps = ["initial", *(stage.survivors for stage in stages)]
         self.draw = draw
+        self._spread = spread
 
         rules = [rule for stage in stages for rule in stage.rules]
         # The column that holds the positions which each list rule drops.
@@ -71,7 +73,7 @@ class Auction:
 
     def screen(self, slots: DataFrame) -> DataFrame:
         """Per slot and shelf page: the offers, the positions left after each step, and the page's ``leaders``."""
-        return self.screen_in_place(use_all_cores(slots, "record_id"))
+        return self.screen_in_place(use_all_cores(slots, "record_id") if self._spread else slots)
 
     def screen_in_place(self, slots: DataFrame) -> DataFrame:
         """``screen`` for slots that the caller has already dealt to tasks."""

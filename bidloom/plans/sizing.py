@@ -27,3 +27,8 @@ def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     if rows.isStreaming or input_bytes(rows) > cores * (16 << 20):
         return rows
     return rows.repartition(cores, *key)
+
+
+def spread_before_join(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
+    """``use_all_cores`` while the rows are still narrow, unless their join with ``lookup`` shuffles them anyway."""
+    return use_all_cores(rows, *key) if will_be_broadcast(lookup) else rows

@@ -4,7 +4,7 @@ import pytest
 
 from bidloom.functions.clock import DAY_MS, HOUR_MS
 from bidloom.jobs import replays, streams
-from bidloom.jobs.common import read_inventory
+from bidloom.jobs.common import read_inventory, read_slots
 from bidloom.operators.auction import closed_loop
 from bidloom.policy import Policy
 from bidloom.settings import HOT_KEY_ROWS, MICRO_BATCH_BYTES
@@ -62,6 +62,14 @@ def test_ties_are_drawn_without_hashing_every_candidate(spark, tmp_path, configu
     assert "md5" not in after_sorting
 
 
+def test_slots_are_not_shuffled_again_once_they_carry_their_restrictions(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    data = write_tables(tmp_path, **TWO, bid_requests=[request(1, 0), request(2, 60_000)])
+    decided = closed_loop.ClosedLoop(read_inventory(spark, data).offers()).run(read_slots(spark, data))
+    assert rows(decided, "record_id", "winner_campaign_id") == [(1, "first"), (2, "second")]
+    assert "hashpartitioning(record_id" not in plan_of(decided)
+
+
 def test_wins_count_only_once_visible_and_counters_expire(spark, tmp_path, out):
     story = [
         (0, "first"),
