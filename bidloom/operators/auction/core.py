@@ -148,6 +148,17 @@ class Auction:
         return positions
 
 
+def passes(stages: Sequence[Stage]) -> str:
+    """Whether these stages keep the offer, in a row that has the columns of one slot and one offer."""
+
+    def drops(rule: Rule | ListRule) -> str:
+        if isinstance(rule, ListRule):
+            return f"array_contains(CAST({rule.listed} AS array<string>), string({rule.derived_as or rule.attribute}))"
+        return f"({rule.applies}) AND ({rule.drops.format_map({name: name for name in offer_columns_in(rule.drops)})})"
+
+    return f"({' OR '.join(drops(rule) for stage in stages for rule in stage.rules)}) IS NOT TRUE"
+
+
 def each_offer(screened: DataFrame, positions: str) -> DataFrame:
     """One row per position ``at``, with the columns of its offer."""
     # From an inner explode Spark would infer a filter that evaluates all the stages a second time.

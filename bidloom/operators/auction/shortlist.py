@@ -4,36 +4,32 @@ Slots see a shortlist: the best few campaigns of each advertiser and category, t
 advertisers of each category, and the best categories. Whatever is cut from a group is represented
 by a stand-in that bids as much as the best of it and has only the attributes that the group shares.
 A stand-in therefore gets at least as far as any offer behind it. A slot whose result rests on a
-real offer is settled; the few others are auctioned again on a longer shortlist.
+real offer is settled; the few others are auctioned again on a longer shortlist. Most are settled by
+the best offer of some category, so the first attempt shows only those and their stand-ins.
 
 That gives the price. The winner is then drawn among all offers of the slot's size at that price.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.operators.auction.core import (
-    DEFAULT_SEED,
-    OFFER_COLUMNS,
-    SIZE,
-    Auction,
-    one_offer_per_campaign,
-    seeded_draw,
-)
-from bidloom.operators.auction.enrichment import RESTRICTIONS, with_state
+from bidloom.operators.auction.core import DEFAULT_SEED, OFFER_COLUMNS, SIZE, Auction, one_offer_per_campaign
+from bidloom.operators.auction.enrichment import RESTRICTIONS, restrictions, with_restrictions
 from bidloom.operators.auction.shelves import Summary
+from bidloom.operators.auction.ties import WINNER, Ties
 from bidloom.operators.state.user_state import UserState
+from bidloom.plans.sizing import spread_before_join
 from bidloom.sources.scratch import materialize
 
 _CATEGORIES_PER_DEPTH = 16
 _DEPTH_GROWTH = 8
-_SLOT_COLUMNS = ("record_id", *SIZE, "bidfloor", "bcat", "badv", *RESTRICTIONS)
-_WINNER_COLUMNS = ("record_id", "nbr", "winner_campaign_id", "winner_creative_id", "winner_price")
+_LISTS = ("bcat", "badv", *RESTRICTIONS)
+_SLOT_COLUMNS = ("record_id", *SIZE, "bidfloor", *_LISTS)
 
 
 def _best_of(members: DataFrame, shared: Sequence[str], depth: int) -> DataFrame:
@@ -69,9 +65,29 @@ def shortlist(offers: DataFrame, depth: int) -> DataFrame:
     return _best_of(categories, [], depth * _CATEGORIES_PER_DEPTH).select(*SIZE, F.inline("offers"))
 
 
+def _heads(shown: DataFrame) -> DataFrame:
+    """A shortlist cut to the best offer of each category, and a stand-in for the category's others."""
+    members = shown.select(
+        "*",
+        F.expr("if(frequency_cap <= 0, NULL, bid_price) AS strength"),
+        F.struct(F.col("campaign_id").isNull(), "campaign_id").alias("first_id"),
+        F.array(F.struct(*OFFER_COLUMNS)).alias("offers"),
+    )
+    return _best_of(members, ["category"], 1).select(*SIZE, F.inline("offers"))
+
+
+def _ever_longer(offers: DataFrame, depth: int) -> Iterator[DataFrame]:
+    shown = materialize(shortlist(offers, depth), "shortlist")
+    yield materialize(_heads(shown), "heads")
+    while True:
+        yield shown
+        depth *= _DEPTH_GROWTH
+        shown = materialize(shortlist(offers, depth), "shortlist")
+
+
 def _attempt(slots: DataFrame, shown: DataFrame) -> DataFrame:
     """Each slot's no-bid reason or price on this shortlist. It is ``settled`` if a real offer got as far as any."""
-    auction = Auction(shown)
+    auction = Auction(shown, spread=False)
 
     def reach(depth: int, positions: str) -> str:
         real = f"exists({positions}, at -> offer_creative_id[at] IS NOT NULL)"
@@ -84,24 +100,31 @@ def _attempt(slots: DataFrame, shown: DataFrame) -> DataFrame:
     )
 
 
-def _prices(slots: DataFrame, offers: DataFrame, depth: int) -> DataFrame:
-    settled = []
-    while True:
-        attempt = materialize(_attempt(slots, materialize(shortlist(offers, depth), "shortlist")), "attempt")
-        settled.append(attempt.where("settled"))
-        slots = attempt.where("NOT settled").select(*_SLOT_COLUMNS)
-        if slots.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        depth *= _DEPTH_GROWTH
+def _decide(slots: DataFrame, shown: DataFrame, ties: Ties) -> DataFrame:
+    """An attempt and the first draw in one pass. Only slots that are not ``done`` keep their lists."""
+    drawn = ties.first_draw(_attempt(slots, shown).withColumnRenamed("nbr", "reason"))
+    judged = drawn.selectExpr("*", "settled AND (reason IS NOT NULL OR winner_creative_id IS NOT NULL) AS done")
+    return judged.withColumns({name: F.expr(f"if(done, NULL, {name})") for name in _LISTS})
 
 
 def find_winners(
     slots: DataFrame, offers: DataFrame, state: UserState, seed: int = DEFAULT_SEED, depth: int = 3
 ) -> DataFrame:
-    """Each slot's no-bid reason or winner under the standard stages, exactly as the full auction would find them."""
+    """Each slot's exact no-bid reason or price under the standard stages, and a winner drawn evenly at that price."""
     offers = materialize(offers.select(*SIZE, *OFFER_COLUMNS), "offers")
     caps = offers.selectExpr("campaign_id AS id", "frequency_cap").distinct()
-    priced = _prices(with_state(slots, state, caps).select(*_SLOT_COLUMNS), offers, depth)
-    ties = Auction(offers.withColumn("price", F.col("bid_price")), draw=seeded_draw(seed), keys=(*SIZE, "price"))
-    winners = ties.run(priced.where("nbr IS NULL").drop("nbr")).select(*_WINNER_COLUMNS)
-    return winners.unionByName(priced.where("nbr IS NOT NULL").select("record_id", "nbr"), allowMissingColumns=True)
+    per_user = materialize(restrictions(state, caps), "restrictions")
+    slots = with_restrictions(spread_before_join(slots, per_user, "record_id"), per_user).select(*_SLOT_COLUMNS)
+    found, winner = [], (*WINNER, "price AS winner_price")
+    for shown in _ever_longer(offers, depth):
+        ties = Ties(offers, shown, seed)
+        attempt = materialize(_decide(slots, shown, ties), "attempt")
+        found.append(attempt.where("done").selectExpr("record_id", "reason AS nbr", *winner))
+        undrawn, unsettled = attempt.selectExpr("count_if(settled AND NOT done)", "count_if(NOT settled)").first()
+        if undrawn:
+            drawn = ties.further_draws(attempt.where("settled AND NOT done").select(*_SLOT_COLUMNS, "price"))
+            found += [part.selectExpr("record_id", "int(NULL) AS nbr", *winner) for part in drawn]
+        if not unsettled:
+            break
+        slots = attempt.where("NOT settled").select(*_SLOT_COLUMNS)
+    return reduce(DataFrame.unionByName, found)

@@ -184,6 +184,28 @@ def test_a_shortlist_draws_among_all_tied_creatives_as_the_full_auction_does(spa
     assert wins == pytest.approx([200] * 11, abs=4 * math.sqrt(200))
 
 
+def test_a_large_tie_is_drawn_evenly_without_showing_each_slot_all_of_it(spark, tmp_path, monkeypatch):
+    categories = ["rare", *["some"] * 9, *["most"] * 90]
+    tied = inventory(*((f"c{number}", category, "2", 1) for number, category in enumerate(categories)))
+    requests = [request(at, bcat=["most"]) for at in range(2_000)]
+    requests += [request(-1 - at // 2, bcat=["most", "some"]) for at in range(40)]
+    data, drawn_in_full, run = write_tables(tmp_path, **tied, bid_requests=requests), [], Auction.run
+
+    def counting(auction, slots, **summaries):
+        decided = run(auction, slots, **summaries)
+        drawn_in_full.append(decided.where("candidates_initial = 100").count())
+        return decided
+
+    monkeypatch.setattr(Auction, "run", counting)
+    found = auctions.auction_large_inventory(spark, data)
+
+    assert sum(drawn_in_full) < 100
+    assert rows(found.where("record_id < 0"), "winner_campaign_id", "winner_price") == [("c0", 2.0)] * 40
+    wins = dict(rows(found.where("record_id >= 0").groupBy("winner_campaign_id").count()))
+    assert wins == pytest.approx({f"c{number}": 200 for number in range(10)}, abs=4 * math.sqrt(200))
+    assert sum(wins.values()) == 2_000
+
+
 def test_the_shortlist_stays_short_and_is_deepened_where_it_cannot_decide(spark, tmp_path):
     names = [f"c{bid}" for bid in range(1, 41)]
     domains = [f"{name}.example" for name in names]
