@@ -22,7 +22,7 @@ from bidloom.sources.scratch import materialize
 def _replay(spark: SparkSession, data_dir: str, timelines: Timelines) -> DataFrame:
     inventory = read_inventory(spark, data_dir)
     slots = with_state_as_of(read_slots(spark, data_dir), timelines, inventory.campaigns)
-    return results_of(Auction(inventory.offers()).run(slots))
+    return results_of(Auction(inventory.offers(), spread=False).run(slots))
 
 
 def enrichment_asof(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -17,6 +17,7 @@ from bidloom.operators.requests.slots import slot_size
 from bidloom.operators.state.counters import PAIR, counter_writes, in_windows, rolling_timeline, sliding_timeline
 from bidloom.operators.state.history import category_timeline, sliding_category_timeline
 from bidloom.plans.intervals import aggregate_valid_at
+from bidloom.plans.sizing import spread_before_join
 from bidloom.plans.skew import lookup_join
 from bidloom.policy import DEFAULT_POLICY, Policy
 
@@ -45,7 +46,12 @@ class Timelines(NamedTuple):
 
 
 def _look_back(
-    slots: DataFrame, asked: Sequence[str], timelines: Timelines, collected: Column, where: str = "true"
+    slots: DataFrame,
+    asked: Sequence[str],
+    timelines: Timelines,
+    collected: Column,
+    where: str = "true",
+    spread: bool = False,
 ) -> DataFrame:
     """Join to each slot what its ``asked`` columns and its moment find in the timelines."""
     timed = slots.withColumn("moment", timelines.policy.moment(F.col("ts_millis")))
@@ -54,14 +60,19 @@ def _look_back(
     intervals = timelines.counters.unionByName(history, allowMissingColumns=True)
     categories = F.expr("sort_array(flatten(collect_list(recent_categories))) AS recent_categories")
     answers = aggregate_valid_at(questions, intervals, ["user_id"], "moment", collected, categories, where=where)
+    if spread:
+        timed = spread_before_join(timed, answers, "record_id")
     return lookup_join(timed, answers, questions.columns).drop("moment")
 
 
 def with_state_as_of(slots: DataFrame, timelines: Timelines, campaigns: DataFrame) -> DataFrame:
-    """Add ``capped_campaigns`` and ``recent_categories`` as they were at each slot's ``ts_millis``."""
+    """Add ``capped_campaigns`` and ``recent_categories`` as they were at each slot's ``ts_millis``.
+
+    The slots come back spread over the cores, so an auction need not shuffle them again along with these lists.
+    """
     capped = enrichment.at_cap(timelines.counters, campaigns).select(*_INTERVAL, "campaign_id")
     collected = F.collect_list("campaign_id").alias("capped_campaigns")
-    found = _look_back(slots, ["user_id"], timelines._replace(counters=capped), collected)
+    found = _look_back(slots, ["user_id"], timelines._replace(counters=capped), collected, spread=True)
     return enrichment.failing_open(found, enrichment.RESTRICTIONS)
 
 
