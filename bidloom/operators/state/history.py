@@ -12,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.functions.clock import floor_to
+from bidloom.functions.clock import floor_to, period_number
 from bidloom.functions.store_keys import history_member
 from bidloom.operators.state.counters import sliding_timeline
+from bidloom.plans.intervals import merge_touching
 from bidloom.policy import DEFAULT_POLICY, Policy
 
 MEMBER = ("user_id", "campaign_id", "category")
 
+# A timeline's blocks are this many histories long, so that few wins have to be copied to a second block.
+HISTORIES_PER_BLOCK = 6
+
 
 def trimmed_history(wins: DataFrame, policy: Policy = DEFAULT_POLICY, stored: DataFrame | None = None) -> DataFrame:
     """The latest window end (``score_ms``) of each member that the user's last write left in place.
@@ -38,41 +42,43 @@ def trimmed_history(wins: DataFrame, policy: Policy = DEFAULT_POLICY, stored: Da
 
 
 def _presence(wins: DataFrame, length: int) -> DataFrame:
-    """When each member is in the history, as one row per member and block of the history's length.
+    """When each member is in the history, as one row per member and period of the history's length.
 
-    Wins inside a block keep the member present from ``since`` to the block's end, and those of the
-    block before keep it present ``until`` their time is up.
+    The wins of a period keep the member present ``since`` the first of them ``until`` the last one's time is up.
     """
-    pieces = f"""inline(array(
-        named_struct('block', block, 'since', window_end_ms, 'until', NULL),
-        named_struct('block', block + {length}, 'since', NULL, 'until', window_end_ms + {length})))"""
+    end = F.col("window_end_ms")
     return (
-        wins.selectExpr(*MEMBER, pieces)
-        .groupBy(*MEMBER, "block")
-        .agg(F.expr("struct(category, min(since) AS since, max(until) AS until) AS member"))
-        .select("user_id", "block", "member")
+        wins.where(end.isNotNull())
+        .groupBy(*MEMBER, floor_to(end, length))
+        .agg(F.min(end).alias("since"), (F.max(end) + length).alias("until"))
+        .select(*MEMBER, "since", "until")
     )
 
 
 def category_timeline(wins: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A user's recent categories after each write, valid until the next one.
 
-    A write is compared with one entry per member of its block, not with every win of the past hour.
-    A block holds at most one write per window and one entry per campaign and category.
+    A write is compared with the unbroken presences of its block, not with every win of the past hour.
+    A block holds at most one write per window and a few presences per campaign and category.
     """
-    wins = wins.withColumn("block", floor_to(F.col("window_end_ms"), policy.history_ms))
-    next_write = "lead(window_end_ms) OVER (PARTITION BY user_id ORDER BY window_end_ms)"
-    writes = (
-        wins.select("user_id", "block", "window_end_ms")
-        .distinct()
-        .selectExpr("user_id", "block", f"struct(window_end_ms AS written, {next_write} AS rewritten) AS write")
+    next_write = F.lead("written").over(Window.partitionBy("user_id").orderBy("written"))
+    writes = wins.selectExpr("user_id", "window_end_ms AS written").distinct().withColumn("rewritten", next_write)
+    width = HISTORIES_PER_BLOCK * policy.history_ms
+    first, last = (period_number(F.coalesce("written", time), width) for time in ("since", "until"))
+    by_block = (
+        writes.unionByName(_presence(wins, policy.history_ms), allowMissingColumns=True)
+        .withColumn("block", F.explode_outer(F.sequence(first, last)))
+        .repartition("user_id", "block")
     )
     return (
-        writes.unionByName(_presence(wins, policy.history_ms), allowMissingColumns=True)
+        merge_touching(by_block, ["user_id", "block", "campaign_id", "category"], "since", "until")
         .groupBy("user_id", "block")
-        .agg(F.collect_list("write").alias("writes"), F.collect_list("member").alias("members"))
+        .agg(
+            F.expr("collect_list(struct(written, rewritten)) FILTER (WHERE since IS NULL) AS writes"),
+            F.expr("collect_list(struct(category, since, until)) FILTER (WHERE since IS NOT NULL) AS members"),
+        )
         .selectExpr("user_id", "members", "inline(writes)")
-        .selectExpr("*", "filter(members, member -> member.since <= written OR written < member.until) AS present")
+        .selectExpr("*", "filter(members, member -> member.since <= written AND written < member.until) AS present")
         .select(
             "user_id",
             policy.visible_from(F.col("written")).alias("valid_from_ms"),

@@ -12,6 +12,22 @@ POINTS_PER_BLOCK = 32
 _END_OF_TIME = (1 << 63) - 1
 
 
+def merge_touching(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """One interval for each gapless series of a key's intervals, none of which may lie inside another.
+
+    Further columns are those of the last in the series. Rows without a start and an end stay as they are.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    continues = F.lag(end).over(in_order) >= F.col(start)
+    continued = F.lead(start).over(in_order) <= F.col(end)
+    return (
+        intervals.withColumns({"_continues": continues, "_continued": continued})
+        .withColumn(start, F.max(F.expr(f"if(_continues, NULL, {start})")).over(in_order))
+        .where("_continued IS NOT TRUE")
+        .select(*intervals.columns)
+    )
+
+
 def in_blocks(points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Per key and block, the arrays of its ``points`` and of the ``intervals`` that hold any of them.
 

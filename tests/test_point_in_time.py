@@ -1,13 +1,15 @@
 """State as of a request's time: what its lookup shuffles, and what it makes of incomplete and repeated rows."""
 
+import random
 import re
 
 import pytest
 
 from bidloom.functions.clock import HOUR_MS
+from bidloom.jobs import sql
 from bidloom.jobs.catalog import JOBS
 from tests.builders import imp, impression, inventory, request, write_tables
-from tests.comparison import rows
+from tests.comparison import assert_matches_sql, rows
 
 
 def shuffled_columns(result, capsys):
@@ -60,3 +62,39 @@ def test_a_replay_shuffles_requests_once_and_without_their_state(spark, sample_d
     shuffles = shuffled_columns(JOBS["auction_asof_replay"](spark, sample_dir), capsys)
     of_requests = [columns for columns in shuffles if "request_id" in columns]
     assert len(of_requests) == 1 and not of_requests[0] & {"capped_campaigns", "recent_categories"}
+
+
+def test_the_lookup_takes_incomplete_and_repeated_rows(spark, gappy_dir):
+    assert rows(JOBS["enrichment_asof"](spark, gappy_dir)) == [
+        *[(1, "u", [("c", 2)], ["X"])] * 2,
+        (2, "v", [("c", 1)], [None, "Y"]),
+        (3, "u", [], []),
+        (4, "anonymous", [], []),
+        (6, "u", [], []),
+        (7, "u", [("c", 2)], ["X"]),
+        (8, "u", [("c", 2)], ["X"]),
+    ]
+
+
+def test_the_category_timeline_takes_incomplete_and_repeated_rows(spark, gappy_dir):
+    assert rows(JOBS["recent_category_timeline"](spark, gappy_dir)) == [
+        (None, 12_000, None, ["X"], 1),
+        ("u", None, 12_000, [], 0),
+        ("u", 12_000, None, ["X"], 1),
+        ("v", 12_000, None, [None, "Y"], 2),
+    ]
+
+
+def test_wins_around_full_hours_stay_recent_for_exactly_an_hour(spark, tmp_path):
+    draw = random.Random(0)
+    times = [hour * HOUR_MS + offset for hour in range(-14, 15) for offset in (-20_000, -10_000, 0)]
+    log = [impression(at, *map(draw.choice, (times, "uvw", "cd", "XYZ"))) for at in range(600)]
+    data = write_tables(tmp_path, impressions=log)
+    assert_matches_sql(JOBS["recent_category_timeline"](spark, data), sql.load("recent_category_timeline"), data)
+
+
+def test_wins_are_reduced_before_they_are_copied_and_collected_after_the_last_shuffle(spark, sample_dir, capsys):
+    JOBS["recent_category_timeline"](spark, sample_dir).explain()
+    steps = re.findall(r"Exchange|Generate|partial_collect_list|FileScan", capsys.readouterr().out)
+    assert ("Generate", "FileScan") not in zip(steps, steps[1:])
+    assert "partial_collect_list" not in steps[steps.index("Exchange") :]
