event_frame_publish: write frames once, without a scratch copy

Symptom: Publishing 3.3 million events read 13.3 million rows.
Evidence: All encoded frames went to a scratch table that was scanned in full three times: to choose the sort ranges, to shuffle, and for the result.
Fix: Events are dealt into ranges, encoded once and written straight to the frames table, which also gives the result. A log is searched for unencodable records only if the write counted some. in_shard_order now takes the two logs instead of frames.
Effect: at 1 GB of input CPU 776 -> 714 s, shuffle 3.96 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 1.54 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3298 -> 3468 s, shuffle 23.71 -> 23.55 GB, spill 0.00 -> 0.00 GB, read 33.92 -> 9.23 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 682 -> 791 s, shuffle 3.83 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 1.56 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from bidloom.jobs.common import output_folder
 from bidloom.operators import frames
@@ -19,17 +20,28 @@ def event_frame_publish(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes ``frames`` by topic and shard, ready to refill a topic, and lists the ``unencodable_records``.
     """
     folder = output_folder(spark, output_dir)
-    impressions = frames.impression_frames(read_table(spark, data_dir, "impressions").distinct())
-    results = frames.result_frames(read_table(spark, data_dir, "auction_results").distinct())
-    encoded = materialize(impressions.unionByName(results), "frames")
-    ordered = frames.in_shard_order(encoded.where("payload IS NOT NULL"))
-    unencodable = encoded.where("payload IS NULL").select("topic", "record_id")
-    side_by_side(
+    impressions = read_table(spark, data_dir, "impressions").distinct()
+    results = read_table(spark, data_dir, "auction_results").distinct()
+    left_out = Observation()
+    ordered = frames.in_shard_order(impressions, results).observe(
+        left_out,
+        F.expr("count_if(payload IS NULL AND topic = 'impressions') AS impressions"),
+        F.expr("count_if(payload IS NULL AND topic = 'auction_results') AS auction_results"),
+    )
+    written = publish(ordered.where("payload IS NOT NULL"), f"{folder}/frames", partition_by=["topic", "shard"])
+
+    def search(topic: str, unencodable: DataFrame) -> DataFrame:
+        """A log is read a second time only if the write has left out some of its records."""
+        return materialize(unencodable, "unencodable") if left_out.get.get(topic) != 0 else unencodable.limit(0)
+
+    bad_impressions, bad_results = side_by_side(
         spark,
-        lambda: publish(ordered, f"{folder}/frames", partition_by=["topic", "shard"]),
-        lambda: publish(unencodable, f"{folder}/unencodable_records"),
+        lambda: search("impressions", frames.unencodable_impressions(impressions)),
+        lambda: search("auction_results", frames.unencodable_results(results)),
     )
-    return encoded.drop("arrived_ms")
+    unencodable = bad_impressions.unionByName(bad_results)
+    publish(unencodable.select("topic", "record_id"), f"{folder}/unencodable_records")
+    return written.unionByName(unencodable).drop("arrived_ms")
 
 
 def impression_frame_ingest(

@@ -65,12 +65,33 @@ def result_frames(results: DataFrame) -> DataFrame:
     return _frames(results, "auction_results", RESULT_SCHEMA_ID, fields)
 
 
-def in_shard_order(frames: DataFrame) -> DataFrame:
-    """Order frames so that a shard's files, read by name, give each user's records together as they arrived.
+def _lacks_any(*names: str) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
 
-    The ranges are cut by row count, so neither a shard nor a heavy user is left to a single task.
+
+def unencodable_impressions(impressions: DataFrame) -> DataFrame:
+    """The ``impression_frames`` that have no payload, found without encoding the others."""
+    return impression_frames(impressions.where(_lacks_any(*IMPRESSION_FIELDS)))
+
+
+def unencodable_results(results: DataFrame) -> DataFrame:
+    """The ``result_frames`` that have no payload, found without encoding the others."""
+    incomplete = _lacks_any("request_id", "user_id", "imp_id", "ts_millis", "outcome", *FUNNEL_COLUMNS)
+    return result_frames(results.where(incomplete | ~F.col("outcome").isin(*OUTCOMES)))
+
+
+def in_shard_order(impressions: DataFrame, results: DataFrame) -> DataFrame:
+    """Both topics' frames, so that a shard's files, read by name, give each user's records together as they arrived.
+
+    The ranges are cut by row count, so neither a shard nor a heavy user is left to a single task. Spark evaluates
+    their input once more to choose the cuts, so events are encoded only after they have been dealt out.
     """
-    return frames.orderBy(*SHARD_ORDER)
+
+    def in_ranges(events: DataFrame) -> DataFrame:
+        return events.repartitionByRange(user_shard(), "user_id", "arrived_ms", "record_id")
+
+    frames = impression_frames(in_ranges(impressions)).unionByName(result_frames(in_ranges(results)))
+    return frames.sortWithinPartitions(*SHARD_ORDER)
 
 
 def decode_impressions(frames: DataFrame) -> DataFrame:

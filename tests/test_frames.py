@@ -114,6 +114,50 @@ def test_published_topics_hold_each_record_once_in_its_users_order(spark, awkwar
     assert all(arrivals == sorted(arrivals) for arrivals in users)
 
 
+def result(record_id):
+    return (record_id, record_id, "r", "u", "1", 0, "FILLED", "c", 1.0, 4, 3, 2, 1)
+
+
+def with_each_value_missing(build):
+    return [(*build(at)[:at], None, *build(at)[at + 1 :]) for at in range(len(build(0)))]
+
+
+def test_records_that_lack_a_required_value_are_reported_and_returned_once(spark, tmp_path, out):
+    # Made up for the test: record N lacks column N, every row comes twice, and id 2 names two different impressions.
+    impressions = [*with_each_value_missing(lambda at: impression(at, 0)), impression(2, None)]
+    results = with_each_value_missing(result)
+    data = write_tables(tmp_path, impressions=impressions * 2, auction_results=results * 2)
+    expected = [("auction_results", at) for at in (2, 3, 4, 5, 6, 9, 10, 11, 12)]
+    expected += [("impressions", at) for at in (2, 2, 3, 4, 5, 6, 7)]
+
+    published = topics.event_frame_publish(spark, data, out)
+
+    assert published.count() == len(impressions) + len(results)
+    assert rows(published.where("payload IS NULL"), "topic", "record_id") == expected
+    assert rows(latest(spark, f"{out}/unencodable_records")) == expected
+    assert rows(latest(spark, f"{out}/frames"), *published.columns) == rows(published.where("payload IS NOT NULL"))
+
+
+def test_empty_logs_give_no_frames_and_an_empty_report(spark, tmp_path, out):
+    assert rows(topics.event_frame_publish(spark, write_tables(tmp_path), out)) == []
+    assert rows(latest(spark, f"{out}/unencodable_records"), "topic", "record_id") == []
+
+
+def test_encodable_records_are_returned_from_the_published_table_not_from_a_copy(spark, tmp_path, out):
+    data = write_tables(tmp_path, impressions=[impression(1, 0)], auction_results=[result(1)])
+    published = topics.event_frame_publish(spark, data, out)
+    assert [f"{out}/frames/" in file for file in published.inputFiles()] == [True, True]
+
+
+def test_a_heavy_users_records_are_written_by_several_tasks_in_arrival_order(spark, tmp_path, configure, out):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    data = write_tables(tmp_path, auction_results=[result(at * 7 % 1_000) for at in range(1_000)])
+    topics.event_frame_publish(spark, data, out)
+    files = sorted(Path(out).glob("frames/*/topic=auction_results/shard=*/*.parquet"))
+    arrivals = [row["arrived_ms"] for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert len(files) > 4 and arrivals == list(range(1_000))
+
+
 def test_frames_pass_through_the_kafka_record_layout(spark):
     encoded = frames.impression_frames(table(spark, "impressions", [impression(1, 9)]))
     sent = connectors.to_kafka_records(encoded).first()
