@@ -78,10 +78,11 @@ def with_state_as_of(slots: DataFrame, timelines: Timelines, campaigns: DataFram
 
 def look_up_as_of(slots: DataFrame, timelines: Timelines, campaigns: DataFrame, creatives: DataFrame) -> DataFrame:
     """What a lookup that never fails would have returned for each slot."""
+    counters = timelines.counters.select(*_INTERVAL, "campaign_id", "counter")
     found = _look_back(
         slots.withColumn("slot_size", slot_size()),
         ["user_id", "slot_size"],
-        timelines._replace(counters=enrichment.with_sizes_on_offer(timelines.counters, campaigns, creatives)),
+        timelines._replace(counters=enrichment.with_sizes_on_offer(counters, campaigns, creatives)),
         F.expr("sort_array(collect_list(struct(campaign_id, counter)) FILTER (WHERE counter > 0)) AS freq_counts"),
         where="sizes IS NULL OR array_contains(sizes, slot_size)",
     )

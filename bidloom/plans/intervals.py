@@ -34,13 +34,22 @@ def in_blocks(points: DataFrame, intervals: DataFrame, keys: Sequence[str], time
     Blocks are cut by the rank of a point among its key's, not by its time, so neither bursts nor stray times enlarge
     one. Ranking sorts a key's rows in one task; callers pass one point per moment, which the clock bounds.
     """
-    at_points = points.select(*keys, F.struct("*").alias("point"), F.col(time).alias("start"), F.col(time).alias("end"))
+    # Ranking needs keys and times as columns. The structs get their times afterwards, so that no row holds them twice.
+    at_points = points.select(
+        *keys,
+        F.col(time).alias("start"),
+        F.col(time).alias("end"),
+        F.struct(*points.drop(*keys, time).columns).alias("point"),
+    )
     spans = intervals.select(
         *keys,
-        F.struct(*intervals.drop(*keys).columns).alias("span"),
         F.col("valid_from_ms").alias("start"),
         F.coalesce("valid_to_ms", F.lit(_END_OF_TIME)).alias("end"),
+        F.struct(*intervals.drop(*keys, "valid_from_ms", "valid_to_ms").columns).alias("span"),
     )
+    point = F.col("point").withField(time, F.col("start"))
+    valid_to = F.nullif("end", F.lit(_END_OF_TIME))
+    span = F.col("span").withField("valid_from_ms", F.col("start")).withField("valid_to_ms", valid_to)
 
     def points_before(moment: str) -> Column:
         earlier = Window.partitionBy(*keys).orderBy(moment).rangeBetween(Window.unboundedPreceding, -1)
@@ -51,6 +60,7 @@ def in_blocks(points: DataFrame, intervals: DataFrame, keys: Sequence[str], time
         .dropna(subset=list(keys))
         .withColumns({"first": points_before("start"), "last": points_before("end") - F.isnull("point").cast("int")})
         .where("first <= last")
+        .withColumns({"point": point, "span": span})
         .withColumn("block", F.expr(f"explode(sequence(first div {POINTS_PER_BLOCK}, last div {POINTS_PER_BLOCK}))"))
         .repartition(*keys, "block")
         .groupBy(*keys, "block")

@@ -98,3 +98,10 @@ def test_wins_are_reduced_before_they_are_copied_and_collected_after_the_last_sh
     steps = re.findall(r"Exchange|Generate|partial_collect_list|FileScan", capsys.readouterr().out)
     assert ("Generate", "FileScan") not in zip(steps, steps[1:])
     assert "partial_collect_list" not in steps[steps.index("Exchange") :]
+
+
+def test_rows_are_ranked_without_second_copies_of_their_user_and_times(spark, sample_dir, capsys):
+    JOBS["enrichment_asof"](spark, sample_dir).explain("formatted")
+    before_ranking = capsys.readouterr().out.split("count(point#")[0]
+    structs = re.findall(r"struct\(.*? AS (?:point|span)#", before_ranking)
+    assert len(structs) == 3 and not re.search("user_id|moment|valid_from_ms|valid_to_ms|added", " ".join(structs))
